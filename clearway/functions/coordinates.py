@@ -11,13 +11,23 @@ def is_on_globe(lat: Column, lng: Column) -> Column:
     return lat.between(-90, 90) & lng.between(-180, 180)
 
 
-def grid_step(degrees: Column, decimals: int) -> Column:
-    """A coordinate in whole tenths (``decimals=1``), hundredths (2) and so on of a degree.
+def round_degrees(degrees: Column, decimals: int, halves_to_even: bool = False) -> Column:
+    """A coordinate rounded as it is written, by default with halves away from zero.
 
-    The number is rounded as it is written, halves away from zero, so 1.005 gives 101 hundredths
-    although its binary value is slightly below 1.005.
+    So 1.005 gives 1.01 although its binary value is slightly below 1.005. Spark's functions round
+    like that by way of text, which is slow, so only the values close to a half are left to them.
     """
-    return F.rint(F.round(degrees, decimals) * 10**decimals).cast("int")
+    scaled = degrees * 10**decimals
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(degrees) <= 360)
+    as_written = (F.bround if halves_to_even else F.round)(degrees, decimals)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 10**decimals + 0.0).otherwise(as_written)
+
+
+def grid_step(degrees: Column, decimals: int) -> Column:
+    """A coordinate in whole tenths (``decimals=1``), hundredths (2) and so on of a degree."""
+    return F.rint(round_degrees(degrees, decimals) * 10**decimals).cast("int")
 
 
 def is_in_box(lat: Column, lng: Column, box: Column) -> Column:

@@ -1,26 +1,37 @@
 """Strict splitting and typing of CSV lines.
 
-Spark's CSV reader is lenient: it pads short lines, closes open quotes and takes ``NaN`` or ``1d``
-for numbers. A load that must account for every line needs the exact rules below.
+Spark's CSV reader is lenient: it closes open quotes, trims numbers, and takes ``NaN`` or ``1d`` for
+a number and a bare date for a time. A load that must account for every line needs the rules below.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-from clearway.functions.times import parse_time
-from clearway.functions.values import decode, first_match
-
-# Possessive quantifiers keep the matcher from backtracking or recursing on very long fields.
+from pyspark.sql.types import StructType
+
+from clearway.functions.times import TIME_PATTERN
+from clearway.functions.values import first_match
+
+# How a value of each type is written. Possessive quantifiers keep the matcher from backtracking
+# or recursing on very long fields.
+_FORMATS = {
+    "int": r"[+-]?\d++",
+    "bigint": r"[+-]?\d++",
+    "double": r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?",
+    "timestamp_ntz": rf"{TIME_PATTERN}(?:\.\d++)?",
+    "boolean": "(?i:true|false)",
+}
+_TEXT_FIELD = r'(?:[^",]++|"[^"]*+")*+'
 _COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
-_CLOSED_QUOTES = r'\A(?:[^"]++|"[^"]*+")*+\z'
-_WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 _LONGEST_INFERRED_TIME = len("yyyy-MM-dd HH:mm:ss.nnnnnnnnn")
 
 # The types that inference tries, narrowest first, and the bit that stands for each.
 _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8, "boolean": 16}
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, split at the commas outside double quotes."""
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
@@ -29,47 +40,61 @@ def split_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    return F.when(field.startswith('"') & field.like('"%"'), inner).otherwise(field)
+
 
+def has_shape(line: Column, n_fields: int) -> Column:
+    """Whether the line has just so many fields, and closes every quote that it opens."""
+    return _matches(line, ",".join([_TEXT_FIELD] * n_fields))
 
-def quotes_are_closed(line: Column) -> Column:
-    """Whether every opening quote of the line has its closing one."""
-    return line.rlike(_CLOSED_QUOTES)
 
+def is_written_as(line: Column, schema: StructType) -> Column:
+    """Whether the line has the schema's shape, and each field is empty or written like its type.
 
-def typed_field(field: Column, type_name: str) -> Column:
-    """An untrimmed field as a value of the named SQL type; null if it is empty or doesn't fit."""
-    match type_name:
-        case "string":
-            return F.when(field != "", field)
-        case "int" | "bigint":
-            return F.when(field.rlike(_WHOLE_NUMBER), field.try_cast(type_name))
-        case "double":
-            return F.when(field.rlike(_DECIMAL_NUMBER), field.try_cast(type_name))
-        case "timestamp_ntz":
-            return parse_time(field, allow_fraction=True)
-        case "boolean":
-            return decode(F.lower(field), {"true": True, "false": False})
-    raise ValueError(f"CSV fields can't be read as {type_name}")
+    One match over the line is much cheaper than one for each field. It doesn't see that a number
+    is too large or a date impossible; ``typed_fields`` gives null for those.
+    """
+
+    def field_pattern(type_name: str) -> str:
+        if type_name == "string":
+            return _TEXT_FIELD
+        return f'(?:{_FORMATS[type_name]}|"{_FORMATS[type_name]}"|""|)'
+
+    return _matches(line, ",".join(field_pattern(f.dataType.simpleString()) for f in schema))
+
+
+def typed_fields(fields: str, schema: StructType) -> list[str]:
+    """SQL for the schema's columns from the named array of texts; empty fields are null."""
+    return [
+        f"CASE WHEN get({fields}, {place}) <> '' "
+        f"THEN try_cast(get({fields}, {place}) AS {column.dataType.simpleString()}) END "
+        f"AS `{column.name}`"
+        for place, column in enumerate(schema)
+    ]
 
 
 def fitting_types(field: Column) -> Column:
     """The types that a non-empty field fits, as bits that ``bit_and`` intersects over a column."""
 
-    def fits(type_name: str) -> Column:
-        return typed_field(field, type_name).isNotNull()
+    def looks_like(type_name: str) -> Column:
+        return _matches(field, _FORMATS[type_name])
 
     bits = _TYPE_BITS
+    whole = F.when(~field.contains(".") & looks_like("bigint"), field.try_cast("bigint"))
     number_bits = (
-        F.when(fits("int"), bits["int"] | bits["bigint"] | bits["double"])
-        .when(fits("bigint"), bits["bigint"] | bits["double"])
-        .otherwise(bits["double"])
+        F.when(whole.isNull(), bits["double"])
+        .when(whole.between(-(2**31), 2**31 - 1), bits["int"] | bits["bigint"] | bits["double"])
+        .otherwise(bits["bigint"] | bits["double"])
+    )
+    is_time = (
+        looks_like("timestamp_ntz")
+        & (F.length(field) <= _LONGEST_INFERRED_TIME)
+        & field.try_cast("timestamp_ntz").isNotNull()
     )
-    is_time = fits("timestamp_ntz") & (F.length(field) <= _LONGEST_INFERRED_TIME)
     return (
-        F.when(field.rlike(_DECIMAL_NUMBER), number_bits)
+        F.when(looks_like("boolean"), bits["boolean"])
+        .when(looks_like("double"), number_bits)
         .when(is_time, bits["timestamp"])
-        .when(fits("boolean"), bits["boolean"])
         .otherwise(0)
     )
 

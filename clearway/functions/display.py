@@ -42,4 +42,5 @@ def place_text(city: Column, street: Column) -> Column:
 
 def location_text(lat: Column, lng: Column) -> Column:
     """A text like ``[35.1200, -75.5940]``."""
-    return F.format_string("[%.4f, %.4f]", lat, lng)
+    # Adding zero turns -0.0 into 0.0.
+    return F.format_string("[%.4f, %.4f]", lat + 0.0, lng + 0.0)

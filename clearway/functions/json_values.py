@@ -1,48 +1,94 @@
-"""Strict, type-aware access to JSON text through Spark's variant type.
+"""Strict, type-aware reading of JSON objects.
 
-``from_json`` is too forgiving for messages from other senders: it ignores text after the first
-value, and turns numbers and whole objects into strings where the schema wants a string.
+On its own ``from_json`` is too forgiving for messages from other senders: it ignores text after
+the first value, salvages fields from broken text, and turns numbers and whole objects into strings
+where the schema wants a string. ``read_well_formed`` costs one parse and answers only when none of
+that can have happened. ``read_as_variants`` copes with any text, at several times the price.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+}
+_ERROR = StructField("_error", StringType())
+# What from_json makes of a value that stands where a string should.
+_COERCED_TEXT = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
+# The kinds of variant, as schema_of_variant names them, that count as a value of each type.
+# Numbers come as several kinds; of the others only strings and booleans would cast to a number.
+_RIGHT_KIND = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "NOT IN ('STRING', 'BOOLEAN')"}
+
+
+def leaves(schema: StructType) -> Iterator[tuple[str, str]]:
+    """The dotted path and the type name of every scalar field of a nested schema."""
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from ((f"{field.name}.{path}", kind) for path, kind in leaves(field.dataType))
+        else:
+            yield field.name, field.dataType.simpleString()
+
 
+def _read_within(before: str, text: Column, after: str, *fields: StructField) -> Column:
+    framed = F.concat(F.lit(before), text, F.lit(after))
+    return F.from_json(framed, StructType([*fields, _ERROR]), _STRICT)
 
-def parse_strict_json(text: Column) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
 
-    The parser stops after the first value without looking at the rest. So the text is parsed as
-    the first element of an array whose second is the text's own hash, and accepted only if the
-    parser finds that hash in second place.
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one strict JSON value.
+
+    Nothing else can stand both as the content of an array and as the value of a key.
     """
-    end_mark = F.xxhash64(text)
-    framed = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
-    pairs = F.array(F.try_parse_json(framed))
-
-    def checked_value(pair: Column) -> Column:
-        reached_end = F.try_variant_get(pair, "$[1]", "bigint") == end_mark
-        return F.when(reached_end, F.try_variant_get(pair, "$[0]", "variant"))
-
-    # Going through a lambda parses the text once although the result is used twice.
-    return F.transform(pairs, checked_value)[0]
-
-
-def is_json_object(document: Column) -> Column:
-    """Whether a variant is an object, as opposed to an array, a scalar or JSON's null."""
-    return F.schema_of_variant(document).startswith("OBJECT")
-
-
-def json_field(document: Column, path: str, type_name: str) -> Column:
-    """The value at a path as 'string', 'int' or 'double'; null if absent or of another kind."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    match type_name:
-        case "string":
-            is_right_kind = kind == "STRING"
-        case "int":
-            is_right_kind = kind == "BIGINT"
-        case "double":
-            # Numbers come as several kinds; of the others, only these two would cast to a number.
-            is_right_kind = ~kind.isin("STRING", "BOOLEAN")
-        case _:
-            raise ValueError(f"JSON fields can't be read as {type_name}")
-    return F.when(is_right_kind, F.try_variant_get(document, path, type_name))
+    fits_array = _read_within('{"values":[', text, "]}")["_error"].isNull()
+    fits_object = _read_within('{"value":', text, "}")["_error"].isNull()
+    return text.isNotNull() & fits_array & fits_object
+
+
+def read_well_formed(text: Column, schema: StructType) -> Column:
+    """The text as a struct if it is beyond doubt one JSON object that fits the schema."""
+
+    def sole_value(frame: Column) -> Column:
+        value = F.get(frame["values"], 0)
+        is_sure = frame["_error"].isNull() & (F.size(frame["values"]) == 1)
+        return F.when(is_sure, value)
+
+    # Read inside an array, which text without a closing bracket can't end, nothing goes unseen.
+    frame = _read_within('{"values":[', text, "]}", StructField("values", ArrayType(schema)))
+    # Going through a lambda parses the text once although the result is used three times.
+    return F.when(~text.contains("]"), F.transform(F.array(frame), sole_value)[0])
+
+
+def has_doubtful_text(record: str, schema: StructType) -> Column:
+    """Whether a string in the named result of ``read_well_formed`` may not have been one."""
+    paths = [path for path, type_name in leaves(schema) if type_name == "string"]
+    tests = [f"{record}.{path} RLIKE r'{_COERCED_TEXT}'" for path in paths]
+    return F.expr(f"({' OR '.join(['false', *tests])}) IS TRUE")
+
+
+def read_as_variants(text: Column, schema: StructType) -> Column:
+    """The schema's fields as variants, which keep their JSON kind; null unless it is an object."""
+    return F.when(is_json(text) & starts_as_object(text), F.from_json(text, _untyped(schema)))
+
+
+def starts_as_object(text: Column) -> Column:
+    """Whether a JSON text is an object, as opposed to an array, a scalar or null."""
+    return text.rlike(r"\A\s*+\{")
+
+
+def _untyped(schema: StructType) -> StructType:
+    untyped = StructType()
+    for field in schema:
+        is_nested = isinstance(field.dataType, StructType)
+        untyped.add(field.name, _untyped(field.dataType) if is_nested else VariantType())
+    return untyped
+
+
+def variant_as(variant: str, type_name: str) -> str:
+    """SQL for the named variant as 'string', 'int' or 'double'; null if it is of another kind."""
+    is_right_kind = f"schema_of_variant({variant}) {_RIGHT_KIND[type_name]}"
+    return f"CASE WHEN {is_right_kind} THEN try_cast({variant} AS {type_name}) END"

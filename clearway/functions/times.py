@@ -1,8 +1,8 @@
 """Clock arithmetic on ``timestamp_ntz``.
 
-All times are wall-clock readings without a zone. Spark's ``unix_timestamp``, ``date_trunc`` and
-``timestamp_diff`` pass through the session's zone and go wrong around daylight saving changes;
-the expressions here give the same answer in every session.
+All times are wall-clock readings without a zone. Spark's ``date_trunc`` and ``timestamp_diff`` pass
+through the session's zone and go wrong around daylight saving changes; the expressions here give
+the same answer in every session.
 """
 
 from pyspark.sql import Column
@@ -15,34 +15,30 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 # yyyy-MM-dd HH:mm:ss
-_TIME_PATTERN = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
+TIME_PATTERN = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 # The last hours of the night, morning and afternoon slots; the evening slot takes the rest.
 _SLOT_LAST_HOURS = (5, 11, 17)
-_SECONDS_FROM_YEAR_ONE_TO_EPOCH = 719_162 * DAY
 
 
-def _midnight(date: str) -> Column:
-    return F.lit(date).cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
 
 
-def parse_time(text: Column, allow_fraction: bool = False) -> Column:
-    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``, else null.
-
-    A fraction of a second, if allowed, is cut to microseconds.
-    """
-    fraction = r"(\.\d+)?" if allow_fraction else ""
-    return F.when(text.rlike(rf"\A{_TIME_PATTERN}{fraction}\z"), text.try_cast("timestamp_ntz"))
+def parse_time(text: Column) -> Column:
+    """A real time written exactly as ``yyyy-MM-dd HH:mm:ss``, else null."""
+    return F.when(text.rlike(rf"\A{TIME_PATTERN}\z"), text.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since 1970, with any fraction cut off the clock reading."""
-    # Casting an interval cuts towards zero, so count from a date before every real time.
-    return (time - _midnight("0001-01-01")).cast("long") - _SECONDS_FROM_YEAR_ONE_TO_EPOCH
+    # Spark cuts towards zero, which before 1970 lands on the following second.
+    cut = F.unix_timestamp(time)
+    return cut - ((time < _epoch()) & (from_epoch(cut) > time)).cast("int")
 
 
 def from_epoch(amount: Column, unit: str = "SECOND") -> Column:
     """The time that lies ``amount`` units after the start of 1970."""
-    return F.timestamp_add(unit, amount, _midnight("1970-01-01"))
+    return F.timestamp_add(unit, amount, _epoch())
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

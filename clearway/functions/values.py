@@ -57,3 +57,12 @@ def share_if(condition: Column) -> Column:
 def text_array(texts: Sequence[str]) -> Column:
     """A constant array of texts, handed to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a ``select``, each worked out once for a row.
+
+    Spark pushes a filter below a plain projection by copying the projected expression into every
+    place where the filter names it. It doesn't do that to the output of a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))

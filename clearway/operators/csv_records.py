@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearway.functions import severity
-from clearway.functions.csv_fields import quotes_are_closed, split_fields, typed_field
+from clearway.functions.csv_fields import has_shape, is_written_as, split_fields, typed_fields
 from clearway.functions.values import any_of
 from clearway.sources.schemas import ACCIDENT
 
@@ -15,26 +15,27 @@ VERDICTS = (SKIPPED, BAD_SHAPE, BAD_TYPE, BAD_REQUIRED, ACCEPTED)
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Export lines with the columns of ``ACCIDENT`` and the first of ``VERDICTS`` that applies."""
-    text, fields = F.col("line_text"), F.col("fields")
-    typed = {
-        column.name: typed_field(F.get(fields, place), column.dataType.simpleString())
+    text = F.col("line_text")
+    well_written = F.when(is_written_as(text, ACCIDENT), split_fields(text))
+    out_of_range = [
+        F.isnull(column.name) & (F.get("fields", place) != "")
         for place, column in enumerate(ACCIDENT)
-    }
-    misfits = [
-        F.isnull(column.name) & (F.get(fields, place) != "")
-        for place, column in enumerate(ACCIDENT)
-        if column.dataType.simpleString() != "string"
+        if column.dataType.simpleString() in ("int", "bigint", "timestamp_ntz")
     ]
     has_required = F.isnotnull("accident_id") & F.col("severity").isin(*severity.NAMES)
     verdict = (
         F.when(F.col("is_header") | (text == ""), SKIPPED)
-        .when((F.size(fields) != len(ACCIDENT)) | ~quotes_are_closed(text), BAD_SHAPE)
-        .when(any_of(misfits), BAD_TYPE)
+        .when(F.isnull("fields") & ~has_shape(text, len(ACCIDENT)), BAD_SHAPE)
+        .when(F.isnull("fields") | any_of(out_of_range), BAD_TYPE)
         .when(has_required, ACCEPTED)
         .otherwise(BAD_REQUIRED)
     )
-    parsed = lines.withColumn("fields", split_fields(text)).withColumns(typed)
-    return parsed.withColumn("verdict", verdict).drop("fields", "is_header")
+    return (
+        lines.withColumn("fields", well_written)
+        .selectExpr("*", *typed_fields("fields", ACCIDENT))
+        .withColumn("verdict", verdict)
+        .drop("fields", "is_header")
+    )
 
 
 def accepted_rows(checked: DataFrame, *keep: str) -> DataFrame:

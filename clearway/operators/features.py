@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clearway.functions.coordinates import round_degrees
 from clearway.functions.times import parse_time, time_slot
 from clearway.functions.values import as_bit, is_missing
 from clearway.operators.vocabulary import OTHER, VOCABULARY_SIZES
@@ -53,6 +54,13 @@ def _clock_inputs(start: Column, weather_time: Column) -> dict[str, Column]:
     }
 
 
+def _place_inputs(halves_to_even: bool) -> dict[str, Column]:
+    return {
+        name: round_degrees(F.col(name), COORDINATE_DECIMALS, halves_to_even)
+        for name in COORDINATES
+    }
+
+
 def flag_bits(*flags: str) -> dict[str, Column]:
     """A 0-or-1 column ``<flag>_bin`` for each road flag."""
     return {f"{flag}_bin": as_bit(F.col(flag)) for flag in flags}
@@ -61,7 +69,7 @@ def flag_bits(*flags: str) -> dict[str, Column]:
 def training_inputs(start: Column, weather_time: Column) -> dict[str, Column]:
     """The inputs that training derives; the others are copied. Coordinates round halves up."""
     return {
-        **{name: F.round(name, COORDINATE_DECIMALS) for name in COORDINATES},
+        **_place_inputs(halves_to_even=False),
         **_clock_inputs(start, weather_time),
         **flag_bits("junction"),
     }
@@ -74,7 +82,7 @@ def serving_inputs(start: Column) -> dict[str, Column]:
     knows no vocabulary.
     """
     return {
-        **{name: F.bround(name, COORDINATE_DECIMALS) for name in COORDINATES},
+        **_place_inputs(halves_to_even=True),
         **_clock_inputs(start, start),
         **flag_bits("junction"),
         **{name: F.coalesce(name, F.lit(OTHER)) for name in VOCABULARY_SIZES},

@@ -1,34 +1,26 @@
 """Writing and reading the JSON prediction messages."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from clearway.functions import json_values
 from clearway.functions.durations import class_minutes, class_name
-from clearway.functions.json_values import is_json_object, json_field, parse_strict_json
 from clearway.functions.severity import severity_level
+from clearway.functions.values import computed_once
 from clearway.operators.sizing import spread
 from clearway.sources.schemas import MESSAGE
 
 # What a message says in place of a text that the report lacks.
 ABSENT_TEXT = "None"
 # Message fields that get a more telling name as columns.
-_COLUMN_NAMES = {"timestamp": "epoch_seconds", "time": "time_text"}
+_COLUMN_NAMES = {"timestamp": "epoch_seconds", "details.time": "time_text"}
 
 
-def _leaves(schema: StructType, parent: str = "$") -> Iterator[tuple[str, str, str]]:
-    """Column name, JSON path and type name of every scalar field of a nested schema."""
-    for field in schema:
-        path = f"{parent}.{field.name}"
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, path)
-        else:
-            yield _COLUMN_NAMES.get(field.name, field.name), path, field.dataType.simpleString()
+def _column_name(path: str) -> str:
+    return _COLUMN_NAMES.get(path, path.rpartition(".")[2])
 
 
-MESSAGE_COLUMNS = tuple(name for name, _, _ in _leaves(MESSAGE))
+MESSAGE_COLUMNS = tuple(_column_name(path) for path, _ in json_values.leaves(MESSAGE))
 
 
 def message_payload(report: Column, severity: Column, duration_class: Column) -> Column:
@@ -67,22 +59,30 @@ def parse_messages(records: DataFrame) -> DataFrame:
     A message is usable if it is one strict JSON object with a numeric location. Any other field
     that is absent or of the wrong type is null. No payload can make this fail.
     """
-    # JSON allows a key to be repeated, and the last value counts. Spark offers that reading only
-    # as a setting of the session.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload, document = F.col("payload"), F.col("document")
-    # As the output of a generator the document is parsed once; in a plain projection, filters on
-    # its fields would each get their own copy of the parser call.
-    parsed = records.withColumn("document", F.explode(F.array(parse_strict_json(payload))))
-    fields = {name: json_field(document, path, kind) for name, path, kind in _leaves(MESSAGE)}
+    payload, record = F.col("payload"), F.col("record")
+    needs_care = record.isNull() | json_values.has_doubtful_text("record", MESSAGE)
+    readings = computed_once(
+        plain=F.when(~needs_care, record),
+        odd=F.when(needs_care, json_values.read_as_variants(payload, MESSAGE)),
+    )
+    fields = [
+        f"coalesce(plain.{path}, {json_values.variant_as(f'odd.{path}', type_name)}) "
+        f"AS {_column_name(path)}"
+        for path, type_name in json_values.leaves(MESSAGE)
+    ]
     fault = (
         F.when(_has_location(), None)
         .when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*\z"), "empty")
-        .when(document.isNull(), "not_json")
-        .when(is_json_object(document), "no_location")
+        .when(~json_values.is_json(payload), "not_json")
+        .when(json_values.starts_as_object(payload), "no_location")
         .otherwise("not_object")
     )
-    return parsed.withColumns(fields).withColumn("fault", fault).drop("document")
+    return (
+        records.withColumn("record", json_values.read_well_formed(payload, MESSAGE))
+        .select(*records.columns, readings)
+        .selectExpr("* EXCEPT (plain, odd)", *fields)
+        .withColumn("fault", fault)
+    )
 
 
 def _has_location() -> Column:
