@@ -9,12 +9,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clearway.catalog import all_jobs
-from clearway.models.store import ModelStore, load_model
+from clearway.models.store import ModelStore, export_models, load_model
 from clearway.operators.metrics import LABELS
-from clearway.plans.loading import load_exports, merge_exports
+from clearway.plans.loading import load_by_name, load_exports, merge_exports
 from clearway.plans.training import retrain, train_from_exports
 from clearway.session import build_session
-from clearway.sources.exports import read_export_lines, read_trusted_csv, stream_export_text
+from clearway.sources.exports import read_export_lines, stream_export_text
+from clearway.sources.foreign import read_csv
 from clearway.sources.schemas import REPORT
 from clearway.sources.tables import file_stream, read_table, save_table
 from clearway.sources.topics import open_topic
@@ -36,7 +37,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show the size, inferred schema and first rows of clean CSV files."""
-    rows = read_trusted_csv(spark, args.csv_dir, infer_schema=True)
+    rows = read_csv(spark, args.csv_dir, infer_types=True)
     print(f"{rows.count()} rows, {len(rows.columns)} columns")
     rows.printSchema()
     rows.show(args.rows)
@@ -44,7 +45,8 @@ def _preview(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the history in a folder of tables with CSV exports."""
-    load_exports(spark, args.csv_dir, args.data_dir)
+    load = load_by_name if args.by_name else load_exports
+    load(spark, args.csv_dir, args.data_dir)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -74,13 +76,18 @@ def _import_model(spark: SparkSession, args: Namespace) -> None:
     ModelStore(spark, args.model_dir).save({args.name: model})
 
 
+def _export_models(spark: SparkSession, args: Namespace) -> None:
+    """Write the current models as the two model tables that the batch jobs read."""
+    export_models(spark, ModelStore(spark, args.model_dir).load(), args.data_dir)
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the reports that land in a folder, and publish a message for each."""
     store, topic = ModelStore(spark, args.model_dir), open_topic(spark, args.topic)
     if args.follow_models:
-        service = ReloadingScoringService(spark, store, args.output_dir, topic)
+        service = ReloadingScoringService(spark, store, args.output_dir, topic, args.aligned)
     else:
-        service = ScoringService(spark, store.load(), args.output_dir, topic)
+        service = ScoringService(spark, store.load(), args.output_dir, topic, args.aligned)
     _stream(service, file_stream(spark).load(args.report_dir, args.format, REPORT), args)
 
 
@@ -113,6 +120,8 @@ _ARGUMENTS = {
     "source_dir": {"help": "folder of the model to import"},
     "topic": {"help": "a shared folder, or kafka://host:port/name"},
     "name": {"choices": list(LABELS)},
+    "--aligned": {"action": "store_true", "help": "derive the inputs by the rules of training"},
+    "--by-name": {"action": "store_true", "help": "match columns by header name, and be lenient"},
     "--every": {"default": POLL_INTERVAL, "help": "how often to look for input (%(default)s)"},
     "--follow-models": {"action": "store_true", "help": "switch to newly saved models"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
@@ -137,14 +146,15 @@ def build_parser() -> argparse.ArgumentParser:
         return subparser
 
     command("preview", _preview, "csv_dir", "--rows")
-    command("load", _load, "csv_dir", "data_dir")
+    command("load", _load, "csv_dir", "data_dir", "--by-name")
     command("merge", _merge, "csv_dir", "data_dir")
     command("watch", _watch, "csv_dir", "output_dir", *_STREAMING)
     command("train", _train, "csv_dir", "model_dir", "--hold-out")
     command("retrain", _retrain, "data_dir", "model_dir")
     command("import-model", _import_model, "name", "source_dir", "model_dir")
-    scoring = ("model_dir", "report_dir", "topic", "output_dir", "--format", "--follow-models")
-    command("score", _score, *scoring, *_STREAMING)
+    command("export-models", _export_models, "model_dir", "data_dir")
+    scoring_options = ("--format", "--follow-models", "--aligned", *_STREAMING)
+    command("score", _score, "model_dir", "report_dir", "topic", "output_dir", *scoring_options)
     command("consume", _consume, "topic", "output_dir", "--name", *_STREAMING)
     command("show-map", _show_map, "output_dir", "--name", "--rows")
 
@@ -152,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     run = command("run", _run, "data_dir", "--output", "--rows")
     run.add_argument("job", choices=jobs, metavar="job", help="one of those listed below")
     run.formatter_class = argparse.RawDescriptionHelpFormatter
-    run.epilog = "\n".join(f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    summaries = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())
+    run.epilog = "\n".join(summaries)
     return parser
 
 

@@ -34,7 +34,8 @@ REDUCED_VISIBILITY = ("Light Rain", "Light Snow", "Mist")
 def hour_band(hour: Column) -> Column:
     """A struct of the hour's twilight, traffic_factor and risk_factor; null for a null hour."""
     bands = [(hour <= last, F.struct(*map(F.lit, values))) for last, *values in HOUR_BANDS]
-    return first_match(bands).cast("struct<twilight:string,traffic_factor:double,risk_factor:double>")
+    fields = "struct<twilight:string,traffic_factor:double,risk_factor:double>"
+    return first_match(bands).cast(fields)
 
 
 def day_or_night(hour: Column) -> Column:

@@ -1,5 +1,7 @@
 """Positions on the map, in degrees."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,18 @@ def grid_step(degrees: Column, decimals: int) -> Column:
     return F.rint(round_degrees(degrees, decimals) * 10**decimals).cast("int")
 
 
+def map_tile(lat: Column, lng: Column, zoom: int) -> tuple[Column, Column]:
+    """The x and y of the Web Mercator tile that shows a point; polar points get the edge tiles."""
+    from_west = (lng + 180) / 360
+    from_north = (1 - F.asinh(F.tan(F.radians(lat))) / math.pi) / 2
+
+    def tile_no(fraction: Column) -> Column:
+        within_map = F.least(F.greatest(fraction * 2**zoom, F.lit(0)), F.lit(2**zoom - 1))
+        return within_map.cast("int")
+
+    return tile_no(from_west), tile_no(from_north)
+
+
 def is_in_box(lat: Column, lng: Column, box: Column) -> Column:
     """Whether a point lies in a box, edges included; null if a coordinate is missing.
 

@@ -1,7 +1,8 @@
 """Strict splitting and typing of CSV lines.
 
-Spark's CSV reader is lenient: it closes open quotes, trims numbers, and takes ``NaN`` or ``1d`` for
-a number and a bare date for a time. A load that must account for every line needs the rules below.
+Spark's CSV parser is lenient: it closes open quotes, trims numbers, and takes ``NaN`` or ``1d`` for
+a number and a bare date for a time. A load that must account for every line checks how the line is
+written before handing it to that parser.
 """
 
 from pyspark.sql import Column
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from clearway.functions.times import TIME_PATTERN
 from clearway.functions.values import first_match
 
+RANGE_ERROR = "range_error"
+
 # How a value of each type is written. Possessive quantifiers keep the matcher from backtracking
 # or recursing on very long fields.
 _FORMATS = {
@@ -21,6 +24,7 @@ _FORMATS = {
     "boolean": "(?i:true|false)",
 }
 _TEXT_FIELD = r'(?:[^",]++|"[^"]*+")*+'
+_PLAIN_OR_QUOTED_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _COMMA_AND_FIELD = r',((?:[^",]++|"[^"]*+"?)*+)'
 _LONGEST_INFERRED_TIME = len("yyyy-MM-dd HH:mm:ss.nnnnnnnnn")
 
@@ -48,29 +52,39 @@ def has_shape(line: Column, n_fields: int) -> Column:
     return _matches(line, ",".join([_TEXT_FIELD] * n_fields))
 
 
-def is_written_as(line: Column, schema: StructType) -> Column:
+def _is_written_as(line: Column, schema: StructType, text_field: str) -> Column:
     """Whether the line has the schema's shape, and each field is empty or written like its type.
 
-    One match over the line is much cheaper than one for each field. It doesn't see that a number
-    is too large or a date impossible; ``typed_fields`` gives null for those.
+    One match over the line is much cheaper than one for each field.
     """
 
     def field_pattern(type_name: str) -> str:
         if type_name == "string":
-            return _TEXT_FIELD
+            return text_field
         return f'(?:{_FORMATS[type_name]}|"{_FORMATS[type_name]}"|""|)'
 
     return _matches(line, ",".join(field_pattern(f.dataType.simpleString()) for f in schema))
 
 
-def typed_fields(fields: str, schema: StructType) -> list[str]:
-    """SQL for the schema's columns from the named array of texts; empty fields are null."""
-    return [
-        f"CASE WHEN get({fields}, {place}) <> '' "
-        f"THEN try_cast(get({fields}, {place}) AS {column.dataType.simpleString()}) END "
-        f"AS `{column.name}`"
-        for place, column in enumerate(schema)
-    ]
+def _with_all_fields_quoted(line: Column) -> Column:
+    escaped = F.transform(split_fields(line), lambda field: F.regexp_replace(field, '"', '""'))
+    return F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
+
+
+def read_record(line: Column, schema: StructType) -> Column:
+    """The line as a struct of the schema, or null if it isn't written like one.
+
+    Empty fields are null. The extra field ``RANGE_ERROR`` is set if a number is too large for its
+    type or a date is impossible.
+    """
+    well_written = (
+        F.when(_is_written_as(line, schema, _PLAIN_OR_QUOTED_FIELD), line)
+        # Spark wouldn't honour quotes that open in the middle of a field.
+        .when(_is_written_as(line, schema, _TEXT_FIELD), _with_all_fields_quoted(line))
+    )
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    options = {"escape": '"', "columnNameOfCorruptRecord": RANGE_ERROR}
+    return F.from_csv(well_written, f"{columns}, {RANGE_ERROR} string", options)
 
 
 def fitting_types(field: Column) -> Column:

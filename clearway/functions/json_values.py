@@ -22,7 +22,11 @@ _ERROR = StructField("_error", StringType())
 _COERCED_TEXT = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 # The kinds of variant, as schema_of_variant names them, that count as a value of each type.
 # Numbers come as several kinds; of the others only strings and booleans would cast to a number.
-_RIGHT_KIND = {"string": "= 'STRING'", "int": "= 'BIGINT'", "double": "NOT IN ('STRING', 'BOOLEAN')"}
+_RIGHT_KIND = {
+    "string": "= 'STRING'",
+    "int": "= 'BIGINT'",
+    "double": "NOT IN ('STRING', 'BOOLEAN')",
+}
 
 
 def leaves(schema: StructType) -> Iterator[tuple[str, str]]:

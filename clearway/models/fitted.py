@@ -1,69 +1,111 @@
 """Forests fitted with Spark ML."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.models.parallel import for_each
+from clearway.models.tabular import InputEncoding, TableForest, fetch_nodes
 from clearway.operators.features import CATEGORY_INPUTS, INPUTS
 from clearway.operators.metrics import LABELS, N_CLASSES
 from clearway.operators.splits import SEED
-from clearway.operators.vocabulary import fit_vocabulary
+from clearway.operators.vocabulary import fetch_vocabulary, fit_vocabulary
+from clearway.sources.folders import scratch_folder
 
 N_TREES = 20
 MAX_DEPTH = 5
 MAX_BINS = 216
 
+# Where the columns of forest_nodes are found in a forest saved by Spark ML.
+_SAVED_NODE_FIELDS = {
+    "tree_no": "treeID",
+    "node_no": "nodeData.id",
+    "left_no": "nodeData.leftChild",
+    "right_no": "nodeData.rightChild",
+    "feature_no": "nodeData.split.featureIndex",
+    "split_values": "nodeData.split.leftCategoriesOrThreshold",
+    "class_counts": "nodeData.impurityStats",
+}
+
 
 @dataclass(frozen=True)
 class FittedForest:
-    """A Spark ML pipeline of string indexers, a vector assembler and a random forest.
-
-    The assembler must take the inputs in the order of ``INPUTS``. What the pipeline calls them is
-    free, so one that was fitted elsewhere on the raw CSV column names works as well.
-    """
+    """A Spark ML pipeline of string indexers, an assembler of ``INPUTS`` and a random forest."""
 
     pipeline: PipelineModel
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FittedForest":
-        return cls(PipelineModel.read().session(spark).load(path))
+        """Load a saved pipeline that takes the inputs in our order, whatever it calls them.
+
+        So one that was fitted elsewhere, on the sources' own column names, works as well.
+        """
+        pipeline = PipelineModel.read().session(spark).load(path)
+        *indexers, assembler, _ = pipeline.stages
+        our_names = dict(zip(assembler.getInputCols(), INPUTS, strict=True))
+        for indexer in indexers:
+            if indexer.isSet("inputCol"):
+                indexer.setInputCol(our_names.pop(indexer.getOutputCol()))
+            else:
+                indexer.setInputCols([our_names.pop(name) for name in indexer.getOutputCols()])
+        assembler.setInputCols([our_names.get(name, name) for name in assembler.getInputCols()])
+        return cls(pipeline)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.pipeline.write().session(spark).save(path)
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
-        """Add a struct of prediction and probability; rows that lack a number are skipped."""
-        inputs = [F.col(name).alias(own) for name, own in zip(INPUTS, self._inputs(), strict=True)]
-        scored = self.pipeline.transform(rows.select(F.struct("*").alias("_row"), *inputs))
+        """Add a struct of prediction and probability; rows that lack a number are skipped.
+
+        Spark doesn't move a filter past a string indexer, so filter before scoring.
+        """
         score = F.struct(
             F.col("prediction").cast("int").alias("prediction"),
             vector_to_array("probability").alias("probability"),
         )
-        return scored.select("_row.*", score.alias(into))
+        return self.pipeline.transform(rows).select(*rows.columns, score.alias(into))
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity decrease, averaged over the trees."""
         shares = self.pipeline.stages[-1].featureImportances.toArray().tolist()
         return dict(zip(INPUTS, shares, strict=True))
 
-    def _inputs(self) -> list[str]:
-        *indexers, assembler, _ = self.pipeline.stages
-        sources = {}
-        for indexer in indexers:
-            sources.update(_source_columns(indexer))
-        return [sources.get(column, column) for column in assembler.getInputCols()]
-
-
-def _source_columns(indexer: StringIndexerModel) -> dict[str, str]:
-    if indexer.isSet("inputCol"):
-        return {indexer.getOutputCol(): indexer.getInputCol()}
-    return dict(zip(indexer.getOutputCols(), indexer.getInputCols(), strict=True))
+    @cached_property
+    def known_values(self) -> dict[str, list[str]]:
+        """The values of each category input, in index order."""
+        known = {}
+        for indexer in self.pipeline.stages[:-2]:
+            names = [indexer.getInputCol()] if indexer.isSet("inputCol") else indexer.getInputCols()
+            known.update(zip(names, map(list, indexer.labelsArray), strict=True))
+        return known
+
+    def as_tables(self, spark: SparkSession, name: str) -> TableForest:
+        """The same forest in table form, which scores faster and can explain its predictions."""
+        # Spark ML shows its trees only in the files that it saves.
+        path = f"{scratch_folder(spark)}/forest"
+        self.pipeline.stages[-1].write().session(spark).save(path)
+        nodes = spark.read.parquet(f"{path}/data").select(
+            F.lit(name).alias("model_name"),
+            *(F.col(saved).alias(column) for column, saved in _SAVED_NODE_FIELDS.items()),
+        )
+        # On very few rows a tree may draw none; it then has no vote.
+        voting = nodes.where(F.array_max("class_counts") > 0)
+        inputs = [
+            Row(
+                feature_name=input_name,
+                feature_no=place,
+                is_category=input_name in self.known_values,
+                known_values=self.known_values.get(input_name, []),
+            )
+            for place, input_name in enumerate(INPUTS)
+        ]
+        return TableForest(InputEncoding(inputs), fetch_nodes(voting))
 
 
 class Trainer:
@@ -73,12 +115,8 @@ class Trainer:
     """
 
     def __init__(self, rows: DataFrame, max_bins: int = MAX_BINS):
-        n_rows = rows.count()
-        if not n_rows:
-            raise ValueError("There are no complete accidents to learn from")
         self._max_bins = max_bins
-        # Spark ML has no more bins than rows, and needs one for each value and one for the unseen.
-        indexer = _fit_indexer(rows, max_values=min(max_bins, n_rows) - 1)
+        indexer = _fit_indexer(rows, max_bins)
         indexed = dict(zip(indexer.getInputCols(), indexer.getOutputCols(), strict=True))
         assembler = VectorAssembler(
             inputCols=[indexed.get(name, name) for name in INPUTS],
@@ -102,15 +140,21 @@ class Trainer:
         return for_each(self._encoded.sparkSession, LABELS, self.fit)
 
 
-def _fit_indexer(rows: DataFrame, max_values: int) -> StringIndexerModel:
-    """Index each category's values by frequency; any beyond ``max_values`` count as unseen.
+def _fit_indexer(rows: DataFrame, max_bins: int) -> StringIndexerModel:
+    """Index each category's values by frequency, keeping a slot for unseen ones.
 
-    Fitted on the rows themselves, ``StringIndexer`` would fetch every distinct value. It is shown
-    the commonest only, each repeated so that their order by frequency is the true one.
+    A forest needs a bin for every index, so values beyond that count as unseen. Fitted on the rows
+    themselves, ``StringIndexer`` would fetch every distinct value. It is shown the commonest only,
+    each repeated so that their order by frequency is the true one.
     """
-    vocabulary = fit_vocabulary(rows, dict.fromkeys(CATEGORY_INPUTS, max_values))
-    examples = vocabulary.select(
-        F.explode(F.sequence("value_rank", F.lit(max_values))),
+    vocabulary = fetch_vocabulary(fit_vocabulary(rows, dict.fromkeys(CATEGORY_INPUTS, max_bins)))
+    one_column = vocabulary.where(F.col("column_name") == CATEGORY_INPUTS[0]).collect()
+    # Spark ML has no more bins than rows.
+    n_bins = min(max_bins, sum(entry.n_rows for entry in one_column))
+    if not n_bins:
+        raise ValueError("There are no complete accidents to learn from")
+    examples = vocabulary.coalesce(1).select(
+        F.explode(F.array_repeat("value_rank", n_bins - F.col("value_rank"))),
         *(
             F.when(F.col("column_name") == name, F.col("category_value")).alias(name)
             for name in CATEGORY_INPUTS

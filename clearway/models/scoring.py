@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearway.models.store import Models
-from clearway.operators.features import with_report_inputs
-from clearway.operators.messages import message_payload
+from clearway.operators.features import INPUTS, with_aligned_inputs, with_report_inputs
+from clearway.operators.messages import ANNOUNCED_FIELDS, message_payload
 from clearway.operators.metrics import LABELS
 
 
@@ -30,10 +30,18 @@ def labelled_predictions(accidents: DataFrame, models: Models, *keep: str) -> Da
     return by_model.where(F.isnotnull("label"))
 
 
-def prediction_messages(reports: DataFrame, models: Models) -> DataFrame:
-    """The key, payload and event_id of a message for each scorable raw report, in row order."""
+def prediction_messages(reports: DataFrame, models: Models, aligned: bool = False) -> DataFrame:
+    """The key, payload and event_id of a message for each scorable raw report, in row order.
+
+    With ``aligned`` the inputs are derived as in training; see ``with_aligned_inputs``.
+    """
     report = F.col("report")
-    scored = with_scores(with_report_inputs(reports.withColumn("report", F.struct("*"))), models)
+    reports = reports.withColumn("report", F.struct(*ANNOUNCED_FIELDS))
+    if aligned:
+        inputs = with_aligned_inputs(reports, models["severity"].known_values)
+    else:
+        inputs = with_report_inputs(reports)
+    scored = with_scores(inputs.select("event_id", report, *INPUTS), models)
     severity, duration = F.col("severity_score.prediction"), F.col("duration_score.prediction")
     return scored.select(
         F.concat_ws(",", report["start_lat"], report["start_lng"]).alias("key"),

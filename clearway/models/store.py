@@ -1,13 +1,13 @@
 """The folder through which training hands models to scoring."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clearway.models.fitted import FittedForest
 from clearway.models.parallel import for_each
-from clearway.models.tabular import TableForest, load_table_forests
+from clearway.models.tabular import TableForest, load_table_forests, model_tables
 from clearway.operators.metrics import LABELS
 from clearway.sources.folders import Folder, NumberedParts, scratch_folder
-from clearway.sources.tables import table_path
+from clearway.sources.tables import save_table, table_path
 
 Model = FittedForest | TableForest
 Models = dict[str, Model]
@@ -56,3 +56,11 @@ def load_model(spark: SparkSession, path: str, name: str) -> Model:
     if Folder(spark, table_path(path, "forest_nodes")).exists():
         return load_table_forests(spark, path)[name]
     return FittedForest.load(spark, path)
+
+
+def export_models(spark: SparkSession, models: Models, folder: str | None) -> dict[str, DataFrame]:
+    """Replace a folder's model_inputs and forest_nodes, which the batch jobs score with."""
+    folder = folder or scratch_folder(spark)
+    forests = for_each(spark, models, lambda name: models[name].as_tables(spark, name))
+    tables = model_tables(spark, list(forests.values()))
+    return {name: save_table(rows, folder, name) for name, rows in tables.items()}

@@ -4,7 +4,7 @@ Spark ML can't load this form, and the same trees written as CASE expressions ru
 slower than an Arrow function. So encoding stays in the JVM, and only the walk is done in numpy.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clearway.functions.values import any_of, decode, is_missing, text_array
 from clearway.models import tree_arrays
 from clearway.operators.sizing import collect_at_most
+from clearway.sources.schemas import TABLES
 from clearway.sources.tables import read_table, table_from_rows, table_path
 
 # A model is sent to every task, so its size is checked when it is loaded.
@@ -89,10 +90,16 @@ class TableForest:
     encoding: InputEncoding
     nodes: list[Row]
 
+    @property
+    def known_values(self) -> dict[str, list[str]]:
+        return self.encoding.known_values
+
     def save(self, spark: SparkSession, path: str) -> None:
-        for name, rows in (("model_inputs", self.encoding.inputs), ("forest_nodes", self.nodes)):
-            table = table_from_rows(spark, name, [row.asDict() for row in rows])
-            table.coalesce(1).write.parquet(table_path(path, name))
+        for name, rows in model_tables(spark, [self]).items():
+            rows.write.parquet(table_path(path, name))
+
+    def as_tables(self, spark: SparkSession, name: str) -> "TableForest":
+        return self
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         """Add a struct of prediction and probability; rows that lack a number are skipped."""
@@ -122,11 +129,31 @@ class TableForest:
         return walk_forest(self.encoding.vector)
 
 
+def model_tables(spark: SparkSession, forests: Sequence[TableForest]) -> dict[str, DataFrame]:
+    """The model_inputs and forest_nodes tables of forests that were fitted together."""
+    encoding = forests[0].encoding
+    if any(forest.encoding != encoding for forest in forests):
+        raise ValueError("Forests can share tables only if they have the same category indexes")
+    contents = {
+        "model_inputs": encoding.inputs,
+        "forest_nodes": [node for forest in forests for node in forest.nodes],
+    }
+    return {
+        name: table_from_rows(spark, [row.asDict() for row in rows], TABLES[name]).coalesce(1)
+        for name, rows in contents.items()
+    }
+
+
+def fetch_nodes(nodes: DataFrame) -> list[Row]:
+    """Rows of forest_nodes, in tree order."""
+    fetched = collect_at_most(nodes, MAX_NODES, "A forest")
+    return sorted(fetched, key=lambda node: (node.tree_no, node.node_no))
+
+
 def load_table_forests(spark: SparkSession, folder: str) -> dict[str, TableForest]:
     """The forests in a folder's model_inputs and forest_nodes tables, by model name."""
     encoding = InputEncoding.load(spark, folder)
-    nodes = collect_at_most(read_table(spark, folder, "forest_nodes"), MAX_NODES, "A forest")
     forests: dict[str, list[Row]] = {}
-    for node in sorted(nodes, key=lambda node: (node.tree_no, node.node_no)):
+    for node in fetch_nodes(read_table(spark, folder, "forest_nodes")):
         forests.setdefault(node.model_name, []).append(node)
     return {name: TableForest(encoding, own_nodes) for name, own_nodes in forests.items()}

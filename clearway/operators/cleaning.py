@@ -10,9 +10,13 @@ from clearway.functions.durations import duration_class, duration_minutes
 from clearway.functions.values import any_of, is_missing
 from clearway.operators.features import INPUTS, MEASUREMENTS, PLAIN_CATEGORIES, with_history_inputs
 from clearway.operators.percentiles import exact_duration_percentiles
-from clearway.operators.sizing import spread
-from clearway.operators.vocabulary import collapse_rare, fit_vocabulary, name_unknown_weather
-from clearway.sources.tables import materialize
+from clearway.operators.vocabulary import (
+    collapse_rare,
+    fetch_vocabulary,
+    fit_vocabulary,
+    listed_values,
+    name_unknown_weather,
+)
 
 # Durations above this percentile are taken for records that were closed late.
 CUT_PERCENT = 99
@@ -74,8 +78,9 @@ def clean_history(history: DataFrame, keep: Sequence[str] = ("accident_id",)) ->
     the cut and the vocabulary; after them the rows are only filtered and projected.
     """
     trimmed, cut_minutes = trim_durations(name_unknown_weather(history))
-    vocabulary = materialize(fit_vocabulary(trimmed))
-    columns = [*INPUTS, "duration_class", "severity"]
-    complete = spread(trimmed.where(~lacks_an_input() & F.isnotnull("severity")))
-    rows = collapse_rare(with_history_inputs(complete), vocabulary).select(*keep, *columns)
-    return TrainingData(rows, vocabulary, cut_minutes)
+    vocabulary = fetch_vocabulary(fit_vocabulary(trimmed))
+    complete = trimmed.where(~lacks_an_input() & F.isnotnull("severity"))
+    rows = collapse_rare(with_history_inputs(complete), listed_values(vocabulary))
+    return TrainingData(
+        rows.select(*keep, *INPUTS, "duration_class", "severity"), vocabulary, cut_minutes
+    )

@@ -1,49 +1,66 @@
 """Turning export lines into typed accidents, with a verdict on every line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearway.functions import severity
-from clearway.functions.csv_fields import has_shape, is_written_as, split_fields, typed_fields
-from clearway.functions.values import any_of
+from clearway.functions.csv_fields import RANGE_ERROR, has_shape, read_record
+from clearway.functions.values import computed_once
 from clearway.sources.schemas import ACCIDENT
+from clearway.sources.sinks import PartedTable
 
 SKIPPED, ACCEPTED = "skipped", "accepted"
-BAD_SHAPE, BAD_TYPE, BAD_REQUIRED = "bad_shape", "bad_type", "bad_required"
-VERDICTS = (SKIPPED, BAD_SHAPE, BAD_TYPE, BAD_REQUIRED, ACCEPTED)
+REJECTIONS = BAD_SHAPE, BAD_TYPE, BAD_REQUIRED = "bad_shape", "bad_type", "bad_required"
+VERDICTS = (SKIPPED, *REJECTIONS, ACCEPTED)
+
+
+def has_required_fields(accident_id: Column, level: Column) -> Column:
+    """Whether an accident may enter the history; never null."""
+    return accident_id.isNotNull() & level.isNotNull() & level.isin(*severity.NAMES)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Export lines with the columns of ``ACCIDENT`` and the first of ``VERDICTS`` that applies."""
-    text = F.col("line_text")
-    well_written = F.when(is_written_as(text, ACCIDENT), split_fields(text))
-    out_of_range = [
-        F.isnull(column.name) & (F.get("fields", place) != "")
-        for place, column in enumerate(ACCIDENT)
-        if column.dataType.simpleString() in ("int", "bigint", "timestamp_ntz")
-    ]
-    has_required = F.isnotnull("accident_id") & F.col("severity").isin(*severity.NAMES)
-    verdict = (
+    """Parse export lines, and give each the first of ``VERDICTS`` that applies.
+
+    The result has file_name, position, verdict and the columns of ``ACCIDENT``. The raw text is
+    kept only for rejected lines, in the struct ``rejection``.
+    """
+    text, record, verdict = F.col("line_text"), F.col("record"), F.col("verdict")
+    first_verdict = (
         F.when(F.col("is_header") | (text == ""), SKIPPED)
-        .when(F.isnull("fields") & ~has_shape(text, len(ACCIDENT)), BAD_SHAPE)
-        .when(F.isnull("fields") | any_of(out_of_range), BAD_TYPE)
-        .when(has_required, ACCEPTED)
+        .when(record.isNull() & ~has_shape(text, len(ACCIDENT)), BAD_SHAPE)
+        .when(record.isNull() | record[RANGE_ERROR].isNotNull(), BAD_TYPE)
+        .when(has_required_fields(record["accident_id"], record["severity"]), ACCEPTED)
         .otherwise(BAD_REQUIRED)
     )
+    rejection = F.struct("file_name", text, verdict.alias("reason"))
     return (
-        lines.withColumn("fields", well_written)
-        .selectExpr("*", *typed_fields("fields", ACCIDENT))
-        .withColumn("verdict", verdict)
-        .drop("fields", "is_header")
+        lines.select("*", computed_once(record=read_record(text, ACCIDENT)))
+        .withColumn("verdict", first_verdict)
+        .withColumn("rejection", F.when(verdict.isin(*REJECTIONS), rejection))
+        .select("file_name", "position", "verdict", "record.*", "rejection")
+        .drop(RANGE_ERROR)
     )
 
 
-def accepted_rows(checked: DataFrame, *keep: str) -> DataFrame:
-    """The accidents of the accepted lines, with the lines' ``keep`` columns."""
-    return checked.where(F.col("verdict") == ACCEPTED).select(*ACCIDENT.names, *keep)
+def accepted_lines(checked: DataFrame) -> DataFrame:
+    """The checked lines that hold an accident."""
+    return checked.where(F.col("verdict") == ACCEPTED).drop("verdict", "rejection")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines to quarantine: where they came from, their raw text and what is wrong."""
-    rejected = checked.where(~F.col("verdict").isin(SKIPPED, ACCEPTED))
-    return rejected.select("file_name", "line_text", F.col("verdict").alias("reason"))
+    """The lines to quarantine: their file_name, their raw line_text and the reason."""
+    return checked.where(F.isnotnull("rejection")).select("rejection.*")
+
+
+def store_lines(
+    lines: DataFrame, history: PartedTable, quarantine: PartedTable, part_no: int | None = None
+) -> None:
+    """Parse export lines once, writing accidents to one table and rejected lines to the other."""
+    checked = check_lines(lines).where(F.col("verdict") != SKIPPED)
+    history.write_sifted(
+        checked.select(*ACCIDENT.names, "rejection"),
+        keep=F.isnull("rejection"),
+        set_aside=lambda others: quarantine.write(rejected_lines(others), part_no),
+        number=part_no,
+    )

@@ -1,12 +1,20 @@
 """The 21 model inputs, as training derives them from accidents and serving from reports."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearway.functions.coordinates import round_degrees
 from clearway.functions.times import parse_time, time_slot
-from clearway.functions.values import as_bit, is_missing
-from clearway.operators.vocabulary import OTHER, VOCABULARY_SIZES
+from clearway.functions.values import any_of, as_bit, is_missing
+from clearway.operators.keys import first_per_key
+from clearway.operators.vocabulary import (
+    OTHER,
+    VOCABULARY_SIZES,
+    collapse_rare,
+    name_unknown_weather,
+)
 
 # The inputs in the order of the feature vector. weather_day is, despite its name, a month.
 INPUTS = (
@@ -35,12 +43,21 @@ INPUTS = (
 # Text inputs whose rare values are not collapsed; a null in one keeps a row out of training.
 PLAIN_CATEGORIES = ("state", "wind_direction", "sunrise_sunset", "civil_twilight")
 CATEGORY_INPUTS = (*PLAIN_CATEGORIES, *VOCABULARY_SIZES)
-NUMBER_INPUTS = tuple(name for name in INPUTS if name not in CATEGORY_INPUTS)
 
 COORDINATES = ("start_lat", "start_lng")
 READINGS = ("temperature_f", "humidity_pct", "pressure_in", "visibility_mi", "wind_speed_mph")
 MEASUREMENTS = (*COORDINATES, *READINGS)
 COORDINATE_DECIMALS = 1
+# The columns of an accident that the inputs and the two labels come from.
+TRAINING_SOURCES = (
+    "severity",
+    "start_time",
+    "end_time",
+    "weather_timestamp",
+    "junction",
+    *MEASUREMENTS,
+    *CATEGORY_INPUTS,
+)
 
 
 def _clock_inputs(start: Column, weather_time: Column) -> dict[str, Column]:
@@ -95,8 +112,8 @@ def with_history_inputs(history: DataFrame) -> DataFrame:
 
 
 def distinct_reports(deliveries: DataFrame) -> DataFrame:
-    """Each report once. Copies are merged within each task before the shuffle."""
-    return deliveries.dropDuplicates(["event_id"])
+    """Each report once, however often it was delivered."""
+    return first_per_key(deliveries, "event_id")
 
 
 def report_start() -> Column:
@@ -110,15 +127,24 @@ def with_report_inputs(reports: DataFrame) -> DataFrame:
     return timed.withColumns(serving_inputs(F.col("started_at"))).drop("started_at")
 
 
-def report_faults() -> Column:
-    """The names of the fields that keep a raw report from being scored, in ascending order."""
-    faults = {"start_time": report_start().isNull()}
-    faults.update({name: is_missing(name) for name in MEASUREMENTS})
-    return F.array_compact(F.array(*(F.when(faults[name], name) for name in sorted(faults))))
+def with_aligned_inputs(reports: DataFrame, known_values: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Like ``with_report_inputs``, but by the rules of training and with a model's vocabulary.
+
+    A rare city then reaches the model as the 'Other' that it learned from, not as an unseen value.
+    """
+    start = F.col("started_at")
+    timed = name_unknown_weather(reports).withColumn("started_at", report_start())
+    derived = timed.withColumns(training_inputs(start, start)).drop("started_at")
+    return collapse_rare(derived, {name: known_values[name] for name in VOCABULARY_SIZES})
 
 
 def split_scorable(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The raw reports that the models can score, and the others with their ``bad_fields``."""
-    faults = report_faults()
-    rejects = reports.select("event_id", "received_at", "start_time", faults.alias("bad_fields"))
-    return reports.where(F.size(faults) == 0), rejects.where(F.size("bad_fields") > 0)
+    faults = {name: is_missing(name) for name in MEASUREMENTS}
+    faults["start_time"] = report_start().isNull()
+    is_faulty = any_of(faults.values())
+    bad_fields = F.array_compact(F.array(*(F.when(faults[name], name) for name in sorted(faults))))
+    rejects = reports.where(is_faulty).select(
+        "event_id", "received_at", "start_time", bad_fields.alias("bad_fields")
+    )
+    return reports.where(~is_faulty), rejects

@@ -10,7 +10,16 @@ from clearway.functions.values import computed_once
 from clearway.operators.sizing import spread
 from clearway.sources.schemas import MESSAGE
 
-# What a message says in place of a text that the report lacks.
+# The fields of a report that its message repeats, and what it says for a text that is missing.
+ANNOUNCED_FIELDS = (
+    "start_lat",
+    "start_lng",
+    "temperature_f",
+    "weather_condition",
+    "start_time",
+    "city",
+    "street",
+)
 ABSENT_TEXT = "None"
 # Message fields that get a more telling name as columns.
 _COLUMN_NAMES = {"timestamp": "epoch_seconds", "details.time": "time_text"}

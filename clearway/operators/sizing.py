@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from clearway.sources.tables import materialize
+
 BROADCAST_BYTES = 16 * 1024**2
 # Compressed input that is worth a task of its own when every row takes real work.
 BYTES_PER_BUSY_TASK = 128 * 1024
@@ -15,6 +17,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Prepare a filtered or aggregated join side, whose estimate is that of its whole input.
+
+    Unless even that is small, the rows are stored first. Their true size then decides the join
+    before the other side has been shuffled for nothing.
+    """
+    return rows if estimated_bytes(rows) <= BROADCAST_BYTES else materialize(rows)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast only if it is small.
 
@@ -31,14 +42,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a modest input out to all cores before costly per-row work.
 
-    A large input has enough file splits of its own, and is returned without a shuffle.
+    A large input, or one in many files, has enough tasks of its own and is not shuffled.
     """
     if rows.isStreaming:
         return rows
     size = estimated_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // BYTES_PER_BUSY_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SPLIT_BYTES // 2 else rows
+    if tasks < 2 or 2 * size >= tasks * SPLIT_BYTES or len(rows.inputFiles()) >= tasks:
+        return rows
+    return rows.repartition(tasks)
 
 
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearway.functions.values import decode
+from clearway.functions.values import decode, is_one_of
 from clearway.operators.running import balanced_blocks, running_totals
 from clearway.operators.sizing import collect_at_most
-from clearway.sources.tables import materialize
+from clearway.sources.tables import materialize, table_from_rows
 
 # How many values of each long-tailed input the models keep, what the others become, and the
 # wording that stands for unknown weather.
@@ -79,7 +79,16 @@ def fit_vocabulary(rows: DataFrame, sizes: Mapping[str, int] = VOCABULARY_SIZES)
     return commonest(value_counts(rows, list(sizes)), sizes)
 
 
-def listed_values(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def fetch_vocabulary(vocabulary: DataFrame) -> DataFrame:
+    """Compute a vocabulary once, so that using it again costs no pass over the data."""
+    entries = collect_at_most(vocabulary, MAX_VOCABULARY_ROWS, "The vocabulary")
+    rows = [entry.asDict() for entry in entries]
+    return table_from_rows(vocabulary.sparkSession, rows, vocabulary.schema)
+
+
+def listed_values(
+    vocabulary: DataFrame, columns: Sequence[str] = tuple(VOCABULARY_SIZES)
+) -> dict[str, list[str]]:
     """The non-null values that a vocabulary lists for each column, commonest first."""
     entries = collect_at_most(vocabulary, MAX_VOCABULARY_ROWS, "The vocabulary")
     listed = {column: [] for column in columns}
@@ -89,13 +98,11 @@ def listed_values(vocabulary: DataFrame, columns: Sequence[str]) -> dict[str, li
     return listed
 
 
-def collapse_rare(
-    rows: DataFrame, vocabulary: DataFrame, columns: Sequence[str] = tuple(VOCABULARY_SIZES)
-) -> DataFrame:
-    """Replace null and every value that the vocabulary doesn't list with 'Other'; no shuffle."""
+def collapse_rare(rows: DataFrame, listed: Mapping[str, Sequence[str]]) -> DataFrame:
+    """In each column of ``listed``, replace null and unlisted values with 'Other'; no shuffle."""
     return rows.withColumns(
         {
-            column: F.when(F.col(column).isin(values), F.col(column)).otherwise(OTHER)
-            for column, values in listed_values(vocabulary, columns).items()
+            column: F.when(is_one_of(column, values), F.col(column)).otherwise(OTHER)
+            for column, values in listed.items()
         }
     )

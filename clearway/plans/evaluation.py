@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.functions.values import share_if
+from clearway.operators.keys import first_per_key
 from clearway.operators.metrics import N_CLASSES, confusion_counts, label_scores, quality_metrics
 from clearway.operators.running import balanced_blocks, running_totals
 from clearway.sources.tables import materialize, read_table
@@ -22,7 +23,7 @@ CONFIDENCE_BINS = 10
 def _cases(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     answered = read_table(spark, data_dir, "score_log").where(F.isnotnull("prediction"))
     history = read_table(spark, data_dir, "accident_history")
-    return label_scores(answered.dropDuplicates(["score_id"]), history, keep)
+    return label_scores(first_per_key(answered, "score_id"), history, keep)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from clearway.functions.coordinates import grid_step, is_on_globe
 from clearway.functions.severity import is_severe
 from clearway.operators.regions import label_regions
 from clearway.operators.running import running_totals
-from clearway.operators.sizing import lookup
+from clearway.operators.sizing import lookup, with_known_size
 from clearway.operators.vocabulary import commonest_value
 from clearway.sources.tables import materialize, read_table
 
@@ -64,4 +64,5 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = cells.groupBy(region).agg(
         F.count("*").alias("region_cells"), F.sum("n_accidents").alias("region_accidents")
     )
-    return lookup(cells, totals, region).select(*cells.columns, "region_cells", "region_accidents")
+    with_totals = lookup(cells, with_known_size(totals), region)
+    return with_totals.select(*cells.columns, "region_cells", "region_accidents")

@@ -7,10 +7,13 @@ from clearway.functions.csv_fields import fitting_types, narrowest_type, split_f
 from clearway.operators.csv_records import (
     ACCEPTED,
     VERDICTS,
-    accepted_rows,
+    accepted_lines,
     check_lines,
+    has_required_fields,
     rejected_lines,
+    store_lines,
 )
+from clearway.operators.keys import first_per_key
 from clearway.operators.sizing import broadcast_if_small, lookup, spread
 from clearway.sources.exports import (
     archived_export_lines,
@@ -19,15 +22,38 @@ from clearway.sources.exports import (
     unpack_archive,
 )
 from clearway.sources.folders import scratch_folder
+from clearway.sources.foreign import conform, read_csv
 from clearway.sources.schemas import ACCIDENT
-from clearway.sources.tables import cached, materialize, read_stored_copy, read_table, save_table
+from clearway.sources.sinks import SnapshotTable
+from clearway.sources.tables import (
+    materialize,
+    read_stored_copy,
+    read_table,
+    save_table,
+    table_path,
+)
 
 
 def load_exports(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the accident_history and quarantine tables with the exports under ``csv_dir``."""
-    with cached(check_lines(read_export_lines(spark, csv_dir))) as checked:
-        save_table(rejected_lines(checked), output_dir, "quarantine")
-        return save_table(accepted_rows(checked), output_dir, "accident_history")
+    history = SnapshotTable(spark, table_path(output_dir, "accident_history"), ACCIDENT)
+    quarantine = SnapshotTable(spark, table_path(output_dir, "quarantine"))
+    store_lines(read_export_lines(spark, csv_dir), history, quarantine)
+    return history.read()
+
+
+def load_by_name(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Replace the accident_history table with CSV files whose columns are matched by name.
+
+    Rows without an id or a severity level go to the table unlabelled_accidents.
+    """
+    history = SnapshotTable(spark, table_path(output_dir, "accident_history"), ACCIDENT)
+    history.write_sifted(
+        conform(read_csv(spark, csv_dir), ACCIDENT),
+        keep=has_required_fields(F.col("accident_id"), F.col("severity")),
+        set_aside=lambda others: save_table(others, output_dir, "unlabelled_accidents"),
+    )
+    return history.read()
 
 
 def unpacked_exports(spark: SparkSession, data_dir: str) -> str:
@@ -53,9 +79,9 @@ def merge_exports(history: DataFrame, lines: DataFrame, output_dir: str) -> Data
     """
     checked = materialize(check_lines(lines))
     save_table(rejected_lines(checked), output_dir, "quarantine")
-    restated = accepted_rows(checked, "file_name", "position")
-    last_line = F.max_by(F.struct(*ACCIDENT.names), F.struct("file_name", "position"))
-    winners = restated.groupBy("accident_id").agg(last_line.alias("row")).select("row.*")
+    restated = accepted_lines(checked)
+    latest_first = (F.desc("file_name"), F.desc("position"))
+    winners = first_per_key(restated, "accident_id", *latest_first).select(ACCIDENT.names)
 
     restated_ids = broadcast_if_small(restated.select("accident_id").distinct())
     kept = history.join(restated_ids, "accident_id", "anti")

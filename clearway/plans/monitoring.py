@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearway.functions.values import nan_to_null
-from clearway.models.tabular import InputEncoding
+from clearway.models.scoring import with_scores
+from clearway.models.tabular import InputEncoding, load_table_forests
 from clearway.operators.cleaning import clean_history
-from clearway.operators.features import COORDINATES, READINGS, distinct_reports, serving_inputs
+from clearway.operators.features import (
+    COORDINATES,
+    READINGS,
+    distinct_reports,
+    serving_inputs,
+    with_aligned_inputs,
+    with_report_inputs,
+)
 from clearway.operators.percentiles import exact_percentiles
 from clearway.operators.running import balanced_blocks
 from clearway.operators.vocabulary import VOCABULARY_SIZES, commonest_value, value_counts
@@ -37,6 +45,30 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skew_effect_on_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the live reports by what each forest predicts as served and as it was trained.
+
+    Rows with two different classes are predictions that aligning serving with training changes.
+    """
+    models = load_table_forests(spark, data_dir)
+    reports = distinct_reports(read_table(spark, data_dir, "live_reports"))
+    as_served = with_report_inputs(reports.withColumn("report", F.struct("*")))
+    served = with_scores(as_served, models, "served").select(
+        "report.*", *(f"{name}_served" for name in models)
+    )
+    as_trained = with_aligned_inputs(served, models["severity"].known_values)
+    outcomes = [
+        F.struct(
+            F.lit(name).alias("model_name"),
+            F.col(f"{name}_served.prediction").alias("served_class"),
+            F.col(f"{name}_aligned.prediction").alias("aligned_class"),
+        )
+        for name in models
+    ]
+    by_model = with_scores(as_trained, models, "aligned").select(F.inline(F.array(*outcomes)))
+    return by_model.groupBy(by_model.columns).agg(F.count("*").alias("n_reports"))
+
+
 def unseen_category_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by day how many live values the saved models have never seen."""
     encoding = InputEncoding.load(spark, data_dir)

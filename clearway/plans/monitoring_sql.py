@@ -1,6 +1,7 @@
 """The results of the monitoring jobs in DuckDB SQL."""
 
 from clearway.plans import shared_sql as shared
+from clearway.plans.scoring_sql import PREPARED, SCORES_OF_PREPARED
 
 SKEW_BY_INPUT = f"""
 WITH {shared.TRAINING},
@@ -67,3 +68,29 @@ SELECT feature_name, bin_no, n_history, n_live, (q - p) * ln(q / p) AS psi_term,
     sum((q - p) * ln(q / p)) OVER (PARTITION BY feature_name) AS psi
 FROM shares
 """
+
+
+def _known_or_other(column: str, value: str) -> str:
+    known = f"SELECT unnest(known_values) FROM model_inputs WHERE feature_name = '{column}'"
+    return f"CASE WHEN {value} IN ({known}) THEN {value} ELSE 'Other' END AS {column}"
+
+
+_PREPARED_AS_IN_TRAINING = f"""{shared.REPORTS},
+accidents AS (
+    SELECT started AS weather_timestamp, * REPLACE (
+        started AS start_time,
+        {_known_or_other("city", "city")}, {_known_or_other("street", "street")},
+        {_known_or_other("weather_condition", "coalesce(weather_condition, 'NULL')")}
+    )
+    FROM reports
+),
+prepared AS (SELECT event_id AS id, * FROM ({shared.with_history_inputs("accidents")}))"""
+
+SERVED_AND_ALIGNED_CLASSES = f"""
+SELECT model_name, served.prediction AS served_class, aligned.prediction AS aligned_class,
+    count(*) AS n_reports
+FROM (WITH RECURSIVE {PREPARED}, {SCORES_OF_PREPARED} FROM scores) served
+JOIN (WITH RECURSIVE {_PREPARED_AS_IN_TRAINING}, {SCORES_OF_PREPARED} FROM scores) aligned
+    USING (id, model_name)
+GROUP BY ALL
+"""

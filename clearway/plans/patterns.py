@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from clearway.functions.durations import duration_minutes
 from clearway.functions.severity import is_severe
-from clearway.functions.times import DAY, epoch_seconds, from_epoch, month_start, time_slot
+from clearway.functions.times import epoch_seconds, from_epoch, month_start, time_slot
 from clearway.operators.enrichment import with_weather_category
+from clearway.operators.intervals import overlap_summary
 from clearway.operators.percentiles import exact_duration_percentiles
-from clearway.operators.running import running_totals
 from clearway.operators.sizing import lookup
 from clearway.sources.schemas import ROAD_FLAGS
 from clearway.sources.tables import materialize, read_table
@@ -16,8 +16,6 @@ from clearway.sources.tables import materialize, read_table
 SUBTOTAL = -1
 TOP_STREETS = 5
 TRAILING_MONTHS = 12
-# A city has at most one change for each second, so a block of two weeks has 1.2 million at most.
-SWEEP_BLOCK_SECONDS = 14 * DAY
 
 
 def weekly_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,17 +111,18 @@ def top_streets_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five streets with the most accidents in every city."""
     city = ["state", "city"]
     accidents = read_table(spark, data_dir, "accident_history").dropna(subset=[*city, "street"])
-    streets = accidents.groupBy(*city, "street").agg(
+    counts = accidents.groupingSets([[*city, "street"], city], *city, "street").agg(
         F.count("*").alias("n_accidents"), F.count_if(is_severe()).alias("n_severe")
     )
-    # The totals are joined in rather than windowed: a window that only ranks lets each task pass
-    # on just its own top streets, however many a city has.
+    # The city's total, with a null street, takes the first place. A window that only ranks lets
+    # each task pass on just its own first rows, however many streets a city has.
     by_count = Window.partitionBy(city).orderBy(F.desc("n_accidents"), "street")
     return (
-        streets.withColumn("street_rank", F.row_number().over(by_count))
-        .where(F.col("street_rank") <= TOP_STREETS)
-        .join(accidents.groupBy(city).count(), city)
-        .withColumn("city_share", F.col("n_accidents") / F.col("count"))
+        counts.withColumn("place", F.row_number().over(by_count))
+        .where(F.col("place") <= 1 + TOP_STREETS)
+        .withColumn("city_share", F.col("n_accidents") / F.first("n_accidents").over(by_count))
+        .where(F.isnotnull("street"))
+        .withColumn("street_rank", F.col("place") - 1)
         .select(*city, "street_rank", "street", "n_accidents", "n_severe", "city_share")
     )
 
@@ -157,35 +156,14 @@ def monthly_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_open_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each city's most accidents open at once, and its total time with any open.
-
-    Every accident adds one at its start and takes one away at its end; the running sum of those
-    changes is the number open.
-    """
+    """Find each city's most accidents open at once, and its total time with any open."""
     city = ["state", "city"]
+    accidents = read_table(spark, data_dir, "accident_history").dropna(subset=city)
     start, end = epoch_seconds(F.col("start_time")), epoch_seconds(F.col("end_time"))
-    second, change, is_start = F.col("second"), F.col("change"), F.col("end_no") == 0
-    changes = (
-        read_table(spark, data_dir, "accident_history")
-        .dropna(subset=city)
-        .where(end > start)
-        .select(*city, F.posexplode(F.array(start, end)).alias("end_no", "second"))
-        .groupBy(*city, "second")
-        .agg(
-            F.count_if(is_start).alias("n_starts"),
-            F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"),
-        )
-    )
-    block = F.floor(second / SWEEP_BLOCK_SECONDS)
-    swept = running_totals(changes, city, [second], block, open=(F.sum, change))
-
-    n_open = F.col("running_open")
-    # Blocked time is the sum of the instants at which a city clears, less those when it blocks.
-    clears_or_blocks = (n_open - change > 0).cast("int") - (n_open > 0).cast("int")
-    first_peak = F.min(F.struct(-n_open, second))["second"]
-    return swept.groupBy(city).agg(
-        F.sum("n_starts").alias("n_accidents"),
-        F.max(n_open).alias("peak_open"),
-        from_epoch(first_peak).alias("peak_at"),
-        F.sum(clears_or_blocks * second).alias("blocked_seconds"),
+    return overlap_summary(accidents, city, start, end).select(
+        *city,
+        F.col("n_intervals").alias("n_accidents"),
+        "peak_open",
+        from_epoch(F.col("peak_second")).alias("peak_at"),
+        F.col("covered_seconds").alias("blocked_seconds"),
     )

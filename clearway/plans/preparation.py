@@ -18,6 +18,7 @@ from clearway.operators.vocabulary import (
     VOCABULARY_SIZES,
     collapse_rare,
     fit_vocabulary,
+    listed_values,
     name_unknown_weather,
     rank_all,
     value_counts,
@@ -66,14 +67,14 @@ def apply_vocabulary_to_reports(
     """Collapse rare values in live reports with the stored vocabulary of the history."""
     vocabulary = fit_category_vocabulary(spark, data_dir, output_dir)
     reports = distinct_reports(read_table(spark, data_dir, "live_reports"))
-    return _cleaned_texts(collapse_rare(name_unknown_weather(reports), vocabulary))
+    return _cleaned_texts(collapse_rare(name_unknown_weather(reports), listed_values(vocabulary)))
 
 
 def collapse_rare_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse rare values in live reports against the reports' own commonest values."""
     reports = distinct_reports(read_table(spark, data_dir, "live_reports"))
     vocabulary = fit_vocabulary(reports, dict.fromkeys(VOCABULARY_SIZES, BATCH_VOCABULARY_SIZE))
-    return _cleaned_texts(collapse_rare(reports, vocabulary))
+    return _cleaned_texts(collapse_rare(reports, listed_values(vocabulary)))
 
 
 def _cleaned_texts(reports: DataFrame) -> DataFrame:

@@ -69,10 +69,15 @@ def score_reports(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return save_table(scores, output_dir, "report_scores")
 
 
-def publish_reports(deliveries: DataFrame, models: Models, topic: Topic) -> str:
-    """Publish one message for each scorable report, and return the run's name as a producer."""
-    scorable, _ = split_scorable(deliveries)
-    messages = prediction_messages(in_arrival_order(distinct_reports(scorable)), models)
+def publish_reports(
+    deliveries: DataFrame, models: Models, topic: Topic, in_order: bool = False
+) -> str:
+    """Publish one message for each scorable report, and return the run's name as a producer.
+
+    ``in_order`` sends them in order of arrival, at the price of a second shuffle.
+    """
+    reports = distinct_reports(split_scorable(deliveries)[0])
+    messages = prediction_messages(in_arrival_order(reports) if in_order else reports, models)
     producer = f"batch-{uuid.uuid4().hex}"
     topic.publish(messages, producer, batch_id=0)
     return producer

@@ -2,7 +2,7 @@
 
 from clearway.plans import shared_sql as shared
 
-_PREPARED = f"""{shared.REPORTS},
+PREPARED = f"""{shared.REPORTS},
 prepared AS (
     SELECT event_id AS id, * REPLACE (
             {shared.serving_coordinate("start_lat")} AS start_lat,
@@ -69,7 +69,7 @@ scores AS (
     )
 )"""
 
-SERVING_FEATURES = f"WITH {_PREPARED} SELECT event_id, {shared.INPUTS} FROM prepared"
+SERVING_FEATURES = f"WITH {PREPARED} SELECT event_id, {shared.INPUTS} FROM prepared"
 
 _FAULTS = ", ".join(
     f"CASE WHEN {shared.is_missing(name)} THEN '{name}' END" for name in shared.MEASURED
@@ -84,11 +84,11 @@ FROM reports WHERE started IS NULL OR {shared.LACKS_A_NUMBER}
 """
 
 REPORT_VECTORS = f"""
-WITH {_PREPARED}, {_VECTORS} SELECT id AS event_id, features, n_unknown FROM vectors
+WITH {PREPARED}, {_VECTORS} SELECT id AS event_id, features, n_unknown FROM vectors
 """
 
 REPORT_SCORES = f"""
-WITH RECURSIVE {_PREPARED}, {SCORES_OF_PREPARED}
+WITH RECURSIVE {PREPARED}, {SCORES_OF_PREPARED}
 SELECT id AS event_id, s.prediction AS severity, s.probability AS severity_probability,
     d.prediction AS duration_class, d.probability AS duration_probability
 FROM scores s JOIN scores d USING (id)
@@ -96,7 +96,7 @@ WHERE s.model_name = 'severity' AND d.model_name = 'duration'
 """
 
 SEVERITY_EXPLANATIONS = f"""
-WITH RECURSIVE {_PREPARED}, {SCORES_OF_PREPARED},
+WITH RECURSIVE {PREPARED}, {SCORES_OF_PREPARED},
 steps AS (
     SELECT id, prediction, probability, parent.feature_no,
         child.shares[prediction + 1] AS share, parent.shares[prediction + 1] AS parent_share

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.functions import severity
-from clearway.functions.display import place_text, severity_text
+from clearway.functions.coordinates import is_on_globe, map_tile
+from clearway.functions.display import marker_colour, place_text, severity_text
 from clearway.functions.times import HOUR, seconds_between
+from clearway.functions.values import as_bit
 from clearway.operators.markers import LOCATION, duration_text, marker_updates, merge_markers
 from clearway.operators.messages import (
     dead_letters,
@@ -18,6 +20,9 @@ from clearway.operators.sizing import spread
 from clearway.sources.folders import scratch_folder
 from clearway.sources.tables import materialize, read_stored_copy, read_table, save_table
 
+# From a continent on one screen down to a town.
+CLUSTER_ZOOMS = (4, 6, 8, 10, 12)
+
 
 def _rated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "topic_messages")
@@ -101,6 +106,33 @@ def marker_popups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the markers of each map tile into one, for zoom levels that can't show them all.
+
+    A cluster stands at its markers' centre, with their largest radius and worst colour. Markers
+    off the globe are in no tile. Coarser levels are summed from the finest, not from the markers.
+    """
+    messages = usable_messages(read_table(spark, data_dir, "topic_messages"))
+    lat, lng, finest = F.col("lat"), F.col("lng"), max(CLUSTER_ZOOMS)
+    x, y = map_tile(lat, lng, finest)
+    totals = (
+        *(F.sum(name).alias(name) for name in ("lat", "lng", "n_markers", "n_severe")),
+        *(F.max(name).alias(name) for name in ("radius", "level")),
+    )
+    return (
+        merge_markers(marker_updates(messages.where(is_on_globe(lat, lng))))
+        .withColumns({"n_markers": F.lit(1), "n_severe": as_bit(severity.is_severe("level"))})
+        .groupBy(x.alias("x"), y.alias("y"))
+        .agg(*totals)
+        .withColumn("zoom", F.explode(F.lit(list(CLUSTER_ZOOMS))))
+        .groupBy("zoom", *(F.expr(f"{axis} >> ({finest} - zoom) AS tile_{axis}") for axis in "xy"))
+        .agg(*totals)
+        .withColumns({name: F.col(name) / F.col("n_markers") for name in LOCATION})
+        .withColumn("colour", marker_colour(F.col("level")))
+        .drop("level")
+    )
+
+
 def marker_severity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each marker's runs of equal severity, to replay the map's colours at any offset.
 

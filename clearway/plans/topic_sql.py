@@ -49,6 +49,22 @@ FROM messages WHERE level IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY lat, lng ORDER BY msg_offset DESC) = 1
 """
 
+MARKERS_BY_TILE = f"""
+WITH {shared.MESSAGES},
+markers AS (
+    SELECT lat, lng, arg_max(radius, msg_offset) AS radius,
+        arg_max(level, msg_offset) FILTER (level IS NOT NULL) AS level,
+        radians(least(greatest(lat, -85.05), 85.05)) AS angle
+    FROM messages WHERE abs(lat) <= 90 AND abs(lng) <= 180 GROUP BY lat, lng
+)
+SELECT zoom, least(floor((lng + 180) / 360 * 2 ** zoom), 2 ** zoom - 1)::INT AS tile_x,
+    floor((1 - ln(tan(angle) + 1 / cos(angle)) / pi()) / 2 * 2 ** zoom)::INT AS tile_y,
+    avg(lat) AS lat, avg(lng) AS lng, count(*) AS n_markers,
+    count(*) FILTER (level >= 3) AS n_severe, max(radius) AS radius,
+    coalesce({shared.severity_colour("max(level)")}, '#9ca3af') AS colour
+FROM (SELECT *, unnest([4, 6, 8, 10, 12]) AS zoom FROM markers) GROUP BY zoom, tile_x, tile_y
+"""
+
 SEVERITY_RUNS = f"""
 WITH {shared.MESSAGES},
 numbered AS (

@@ -8,23 +8,13 @@ it). They come from CSV files, or from the archive table that keeps such files l
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.operators.sizing import lookup, spread
-from clearway.sources.schemas import ACCIDENT
+from clearway.operators.sizing import lookup, spread, with_known_size
 from clearway.sources.tables import file_stream
 
 # An unpacked export is cut into files of at most this many lines, about 100 MB.
 LINES_PER_FILE = 250_000
 
 
-def read_trusted_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
-    """Read exports that are known to be clean; a malformed line fails the job.
-
-    With ``infer_schema`` the names come from the header and the types from an extra pass.
-    """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", recursiveFileLookup=True)
-    return reader.csv(path, inferSchema=True) if infer_schema else reader.csv(path, ACCIDENT)
-
-
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The export lines of all files under a folder. Large files are read by many tasks."""
     return as_export_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
@@ -48,7 +38,7 @@ def as_export_lines(text: DataFrame) -> DataFrame:
     position = F.struct("split_start", F.monotonically_increasing_id().alias("row_no"))
     lines = text.select("file_name", position.alias("position"), "line_text")
     # Headers are compared by hash, so finding each file's first line needs no sort of its text.
-    headers = (
+    headers = with_known_size(
         lines.where(F.col("position.split_start") == 0)
         .groupBy("file_name")
         .agg(F.min_by(F.xxhash64("line_text"), "position.row_no").alias("header_hash"))
@@ -60,7 +50,7 @@ def as_export_lines(text: DataFrame) -> DataFrame:
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The ``header`` of each ``file_name`` in the archive."""
     first_lines = archive.where(F.col("line_no") == 1)
-    return first_lines.select("file_name", F.col("line_text").alias("header"))
+    return with_known_size(first_lines.select("file_name", F.col("line_text").alias("header")))
 
 
 def archived_export_lines(archive: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -104,16 +105,22 @@ class NumberedParts:
                 f"{self.root.path} is already past part {number}; "
                 "it was written by a stream with another checkpoint"
             )
-        staged = self.root.child(f"_staged-{uuid.uuid4().hex}")
-        try:
+        with self.staging() as staged:
             write(staged.path)
             part = Folder(self.root.spark, self.path(number))
             if not part.exists():
                 staged.move_to(part)
                 self._made_here[number] = part
+        return number
+
+    @contextmanager
+    def staging(self) -> Iterator[Folder]:
+        """A fresh name beside the parts that readers ignore; what is left under it is removed."""
+        staged = self.root.child(f"_staged-{uuid.uuid4().hex}")
+        try:
+            yield staged
         finally:
             staged._remove()
-        return number
 
     def retire(self, numbers: Iterable[int]) -> None:
         """Remove superseded parts, but only those that this object wrote itself."""

@@ -1,4 +1,7 @@
-"""Replaying stored input through a landing folder, to rehearse a service with stops in between."""
+"""Replaying stored input through a landing folder, to run a service over it with a stop midway.
+
+A wave that has already landed is not delivered again, so a replay can itself be resumed.
+"""
 
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -8,32 +11,39 @@ from pyspark.sql import functions as F
 
 from clearway.functions.times import epoch_seconds
 from clearway.sources.exports import stream_export_text, unpack_archive
-from clearway.sources.folders import NumberedParts, scratch_folder
+from clearway.sources.folders import NumberedParts
 from clearway.sources.tables import file_stream
 
+WAVES = 2
+
 
-def replay_table(rows: DataFrame, arrival_time: str, waves: int) -> Iterator[DataFrame]:
+def replay_table(
+    rows: DataFrame, arrival_time: str, landing_dir: str, waves: int = WAVES
+) -> Iterator[DataFrame]:
     """Deliver all rows in ``waves`` equal spans of time, yielding the same stream after each."""
-    spark = rows.sparkSession
     second = epoch_seconds(F.col(arrival_time))
     first, last = rows.agg(F.min(second), F.max(second)).fillna(0).first()
     wave_no = F.floor((second - first) * waves / (last - first + 1))
-    for landing in _deliver(rows, wave_no, waves, lambda wave, path: wave.write.parquet(path)):
-        yield file_stream(spark).schema(rows.schema).parquet(landing)
+    for _ in _land(rows, wave_no, waves, lambda wave, path: wave.write.parquet(path), landing_dir):
+        yield file_stream(rows.sparkSession).schema(rows.schema).parquet(landing_dir)
 
 
-def replay_exports(archive: DataFrame, waves: int) -> Iterator[DataFrame]:
+def replay_exports(archive: DataFrame, landing_dir: str, waves: int = WAVES) -> Iterator[DataFrame]:
     """Deliver all archived exports as CSV files in ``waves``, yielding their stream after each."""
     wave_no = F.pmod(F.xxhash64("file_name"), waves)
-    for landing in _deliver(archive, wave_no, waves, unpack_archive):
-        yield stream_export_text(archive.sparkSession, landing)
-
-
-def _deliver(
-    rows: DataFrame, wave_no: Column, waves: int, write: Callable[[DataFrame, str], None]
-) -> Iterator[str]:
-    landing = scratch_folder(rows.sparkSession)
-    landed = NumberedParts(rows.sparkSession, landing, "wave")
+    for _ in _land(archive, wave_no, waves, unpack_archive, landing_dir):
+        yield stream_export_text(archive.sparkSession, landing_dir)
+
+
+def _land(
+    rows: DataFrame,
+    wave_no: Column,
+    waves: int,
+    write: Callable[[DataFrame, str], None],
+    landing_dir: str,
+) -> Iterator[None]:
+    landed = NumberedParts(rows.sparkSession, landing_dir, "wave")
     for number in range(waves):
-        landed.commit(partial(write, rows.where(wave_no == number)))
-        yield landing
+        if not landed.has(number):
+            landed.commit(partial(write, rows.where(wave_no == number)), number)
+        yield

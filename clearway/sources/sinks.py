@@ -6,14 +6,16 @@ appending a repeated micro-batch doubles it. Here every write is one numbered su
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clearway.sources.folders import NumberedParts
+from clearway.sources.folders import Folder, NumberedParts
 
 
-class _PartedTable:
+class PartedTable:
+    """Numbered Parquet folders; a subclass says which of them make up the table."""
+
     label = "batch"
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
@@ -22,16 +24,40 @@ class _PartedTable:
         self._schema = schema
         self._parts = NumberedParts(spark, path, self.label)
 
-    def _write(self, rows: DataFrame, number: int | None) -> int:
+    def write(self, rows: DataFrame, number: int | None = None) -> int:
+        """Store rows as the given or the next part, unless that part is already there."""
         self._schema = rows.schema
         return self._parts.commit(rows.write.parquet, number)
 
+    def write_sifted(
+        self,
+        rows: DataFrame,
+        keep: Column,
+        set_aside: Callable[[DataFrame], object],
+        number: int | None = None,
+    ) -> int:
+        """``write`` the rows to keep and hand the others to ``set_aside``, computing each once.
+
+        One partitioned write feeds both outputs, where a cache would have to hold all the rows.
+        """
+
+        def write(path: str) -> None:
+            with self._parts.staging() as both:
+                rows.withColumn("kept", keep).write.partitionBy("kept").parquet(both.path)
+                kept, others = both.child("kept=true"), both.child("kept=false")
+                kept.create()
+                others.create()
+                set_aside(self.spark.read.schema(rows.schema).parquet(others.path))
+                kept.move_to(Folder(self.spark, path))
+
+        return self._parts.commit(write, number)
+
     def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*paths)
 
 
-class SnapshotTable(_PartedTable):
+class SnapshotTable(PartedTable):
     """A table that is replaced as a whole; its content is its greatest ``version=N`` folder."""
 
     label = "version"
@@ -47,7 +73,7 @@ class SnapshotTable(_PartedTable):
 
         A stream passes its batch id as the version, which makes a repeated batch harmless.
         """
-        version = self._write(rows, version)
+        version = self.write(rows, version)
         self._parts.retire([version - self.GRACE_VERSIONS - 1])
         return self.read(version)
 
@@ -61,12 +87,12 @@ class SnapshotTable(_PartedTable):
         return self._read(self.path if version is None else self._parts.path(version))
 
 
-class AppendTable(_PartedTable):
+class AppendTable(PartedTable):
     """A table that grows by one ``batch=N`` folder for each micro-batch."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is already there, and return its stored rows."""
-        return self._read(self._parts.path(self._write(rows, batch_id)))
+        return self._read(self._parts.path(self.write(rows, batch_id)))
 
     def read(self) -> DataFrame:
         """All batches so far. Before the first, that takes a declared schema."""
@@ -75,7 +101,7 @@ class AppendTable(_PartedTable):
         return self._read(self.path).drop(self.label)
 
 
-class MergeTable(_PartedTable):
+class MergeTable(PartedTable):
     """A keyed table that a stream upserts into without rewriting it for every micro-batch.
 
     Each batch stores its own partial result, and ``merge`` combines partial results on reading; it
@@ -96,7 +122,7 @@ class MergeTable(_PartedTable):
         folded = self._chain(batch_id - 1, down_to=batch_id - self._span(batch_id))
         if folded:
             rows = rows.unionByName(self._read(*map(self._parts.path, folded)))
-        self._write(self._merge(rows), batch_id)
+        self.write(self._merge(rows), batch_id)
         # Folded parts stay until the next fold, for readers and for a repeat of this batch.
         if folded and folded != self._superseded:
             self._parts.retire(self._superseded)

@@ -1,4 +1,4 @@
-"""Reading and writing named Parquet tables. A table ``name`` lies at ``<folder>/<name>.parquet``."""
+"""Reading and writing Parquet tables. A table ``name`` lies at ``<folder>/<name>.parquet``."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from clearway.sources.folders import scratch_folder
 from clearway.sources.schemas import TABLES
@@ -42,9 +43,9 @@ def read_stored_copy(spark: SparkSession, folder: str, name: str, seed_folder: s
     return read_table(spark, folder if is_saved else seed_folder, name)
 
 
-def table_from_rows(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
-    """A few Python dicts as rows of an input table; absent keys are null."""
-    schema = TABLES[name]
+def table_from_rows(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
+    """A few Python dicts as rows of a schema; absent keys are null."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
 
 

@@ -155,6 +155,7 @@ def run_consumer_service(
 ) -> DataFrame:
     """Stream the stored topic through the whole consumer, restarting it midway; give its ledger."""
     service = ConsumerService(spark, output_dir)
-    for topic in replay_table(read_table(spark, data_dir, "topic_messages"), "sent_at", waves=2):
+    records = read_table(spark, data_dir, "topic_messages")
+    for topic in replay_table(records, "sent_at", service.landing_dir):
         service.catch_up(topic)
     return service.result()

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from clearway.functions.severity import is_severe
 from clearway.functions.times import month_start
-from clearway.operators.csv_records import accepted_rows, check_lines, rejected_lines
+from clearway.operators.csv_records import store_lines
 from clearway.sources.exports import as_export_lines
 from clearway.sources.replay import replay_exports
 from clearway.sources.schemas import ACCIDENT
 from clearway.sources.sinks import AppendTable
-from clearway.sources.tables import cached, read_table
+from clearway.sources.tables import read_table
 from clearway.streaming.job import StreamJob
 
 
@@ -23,9 +23,7 @@ class ExportLoader(StreamJob):
         self.quarantine = AppendTable(spark, self.path("quarantine"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(check_lines(as_export_lines(batch))) as checked:
-            self.quarantine.append(rejected_lines(checked), batch_id)
-            self.history.append(accepted_rows(checked), batch_id)
+        store_lines(as_export_lines(batch), self.history, self.quarantine, batch_id)
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -36,7 +34,8 @@ def stream_ingest_csv_exports(
 ) -> DataFrame:
     """Stream the archived exports into a history, with a restart midway, and count by month."""
     loader = ExportLoader(spark, output_dir)
-    for exports in replay_exports(read_table(spark, data_dir, "accident_csv_lines"), waves=2):
+    archive = read_table(spark, data_dir, "accident_csv_lines")
+    for exports in replay_exports(archive, loader.landing_dir):
         loader.catch_up(exports)
     return (
         loader.result()

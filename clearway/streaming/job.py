@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -89,6 +90,11 @@ class StreamJob(ABC):
                 time.sleep(pause)
                 pause = min(2 * pause, LONGEST_RETRY_SECONDS)
 
+    @property
+    def landing_dir(self) -> str:
+        """Where a replay of stored input for this job puts its files."""
+        return f"{self.output_dir}/landing"
+
     def path(self, table: str) -> str:
         """Where one of the job's tables lies."""
         return table_path(self.output_dir, table)

@@ -23,7 +23,8 @@ log = logging.getLogger(__name__)
 class ScoringService(StreamJob):
     """Publishes one message for each report, and sets the unscorable ones aside.
 
-    If no topic is given, it publishes to the folder ``topic`` beside its tables.
+    If no topic is given, it publishes to the folder ``topic`` beside its tables. With
+    ``aligned`` it derives the inputs as training did; see ``with_aligned_inputs``.
     """
 
     producer = "scoring-service"
@@ -34,9 +35,11 @@ class ScoringService(StreamJob):
         models: Models,
         output_dir: str | None = None,
         topic: Topic | None = None,
+        aligned: bool = False,
     ):
         super().__init__(spark, output_dir)
         self.models = models
+        self.aligned = aligned
         self.topic = topic or FolderTopic(spark, f"{self.output_dir}/topic")
         self.rejects = AppendTable(spark, self.path("rejected_reports"))
 
@@ -51,7 +54,7 @@ class ScoringService(StreamJob):
 
     def messages(self, reports: DataFrame) -> DataFrame:
         """The messages for one batch of scorable reports."""
-        return prediction_messages(reports, self.models)
+        return prediction_messages(reports, self.models, self.aligned)
 
     def result(self) -> DataFrame:
         """Each report's ``status``, with its message if it was sent. Needs a folder topic."""
@@ -74,10 +77,11 @@ class ReloadingScoringService(ScoringService):
         store: ModelStore,
         output_dir: str | None = None,
         topic: Topic | None = None,
+        aligned: bool = False,
     ):
         self.model_store = store
         self.versions = store.latest_versions()
-        super().__init__(spark, store.load(self.versions), output_dir, topic)
+        super().__init__(spark, store.load(self.versions), output_dir, topic, aligned)
 
     def messages(self, reports: DataFrame) -> DataFrame:
         latest = self.model_store.latest_versions()
@@ -88,9 +92,10 @@ class ReloadingScoringService(ScoringService):
         return super().messages(reports).withColumns(headers)
 
 
-def replay_reports(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    """The stream of the stored live reports, after their earlier and after their later half."""
-    return replay_table(read_table(spark, data_dir, "live_reports"), "received_at", waves=2)
+def replay_reports(job: StreamJob, data_dir: str) -> Iterator[DataFrame]:
+    """A job's stream of the stored live reports, after their earlier and their later half."""
+    reports = read_table(job.spark, data_dir, "live_reports")
+    return replay_table(reports, "received_at", job.landing_dir)
 
 
 def stream_scoring_service(
@@ -98,7 +103,7 @@ def stream_scoring_service(
 ) -> DataFrame:
     """Stream the live reports through the scoring service, restarting it midway."""
     service = ScoringService(spark, load_table_forests(spark, data_dir), output_dir)
-    for reports in replay_reports(spark, data_dir):
+    for reports in replay_reports(service, data_dir):
         service.catch_up(reports)
     return service.result().select(
         "event_id", "status", "severity", "duration_class", "duration_name", "lat", "lng", "payload"

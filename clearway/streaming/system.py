@@ -22,7 +22,7 @@ def retrain_and_serve_map(
     retrain(spark, data_dir, store)
     scorer = ScoringService(spark, store.load(), f"{output_dir}/scorer")
     consumer = ConsumerService(spark, output_dir)
-    for reports in replay_reports(spark, data_dir):
+    for reports in replay_reports(scorer, data_dir):
         scorer.catch_up(reports)
         consumer.catch_up(scorer.topic.subscribe(consumer.name))
     return consumer.map.result().select("lat", "lng", "n_messages", "radius", "colour")
@@ -41,7 +41,7 @@ def stream_swap_retrained_models(
     store = ModelStore(spark, f"{output_dir}/models")
     store.save(load_table_forests(spark, data_dir))
     scorer = ReloadingScoringService(spark, store, f"{output_dir}/scorer")
-    waves = replay_reports(spark, data_dir)
+    waves = replay_reports(scorer, data_dir)
     query = scorer.start(next(waves), every="100 milliseconds")
     try:
         query.processAllAvailable()

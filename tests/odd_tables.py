@@ -34,8 +34,9 @@ TEXTS = {
     "sunrise_sunset": ["Day", "Night"],
     "civil_twilight": ["Day", "Night", "Dawn"],
 }
-PLACES = [(35.25, -75.35), (35.35, -75.25), (1.005, -1.005), (0.0, 0.0), (-0.0, 0.04), (35.0, -76.0)]
-PLACES += [(0.01, -0.01), (0.02, -0.02), (90.0, 180.0), (91.0, 10.0), (35.12345, -75.00005)]
+PLACES = [(35.25, -75.35), (35.35, -75.25), (1.005, -1.005), (0.0, 0.0), (-0.0, 0.04)]
+PLACES += [(35.0, -76.0), (0.01, -0.01), (0.02, -0.02), (90.0, 180.0), (91.0, 10.0)]
+PLACES += [(35.12345, -75.00005)]
 READING_VALUES = [0.0, -0.0, 0.5, 1.5, 10.0, 20.0, 20.05, 29.92, 45.0, 60.0, -88.0, 810.0]
 # New York's clocks skipped the first of these hours and repeated the second.
 MOMENTS = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(2022, 12, 31, 23)]
@@ -172,7 +173,8 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _moment(rng: random.Random) -> datetime:
-    shift = timedelta(minutes=30 * rng.randrange(-30, 30), microseconds=rng.choice([0, 0, 1, 700_000]))
+    shift = timedelta(minutes=30 * rng.randrange(-30, 30))
+    shift += timedelta(microseconds=rng.choice([0, 0, 1, 700_000]))
     return rng.choice(MOMENTS) + _hot(rng, [timedelta(0), shift, shift, shift])
 
 

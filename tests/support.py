@@ -34,7 +34,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         differences = {
-            name: (got[name], value) for name, value in wanted.items() if not _same(got[name], value)
+            name: (got[name], value)
+            for name, value in wanted.items()
+            if not _same(got[name], value)
         }
         assert not differences, got
 

@@ -69,6 +69,7 @@ JOBS = {
     evaluation.class_ranking_quality: evaluation_sql.AUC_BY_CLASS,
     evaluation.compare_model_versions: evaluation_sql.VERSIONS_HEAD_TO_HEAD,
     monitoring.train_serve_skew: monitoring_sql.SKEW_BY_INPUT,
+    monitoring.skew_effect_on_predictions: monitoring_sql.SERVED_AND_ALIGNED_CLASSES,
     monitoring.unseen_category_rates: monitoring_sql.UNSEEN_VALUES_BY_DAY,
     monitoring.measurement_drift: monitoring_sql.STABILITY_BY_BIN,
     enrichment.enrich_hour_band: enrichment_sql.HOUR_CONDITIONS,
@@ -93,6 +94,7 @@ JOBS = {
     topic.message_delivery_audit: topic_sql.DELIVERY_BY_DAY,
     topic.upsert_map_markers: topic_sql.MERGED_MARKERS,
     topic.marker_popups: topic_sql.CURRENT_POPUPS,
+    topic.cluster_map_markers: topic_sql.MARKERS_BY_TILE,
     topic.marker_severity_history: topic_sql.SEVERITY_RUNS,
     ingest.stream_ingest_csv_exports: ingest_sql.LOADED_ROWS_BY_MONTH,
     consumer.stream_parse_messages: consumer_sql.FLAT_MESSAGES,
