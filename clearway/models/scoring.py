@@ -7,6 +7,7 @@ from clearway.models.store import Models
 from clearway.operators.features import INPUTS, with_aligned_inputs, with_report_inputs
 from clearway.operators.messages import ANNOUNCED_FIELDS, message_payload
 from clearway.operators.metrics import LABELS
+from clearway.operators.sizing import sort_rows
 
 
 def with_scores(rows: DataFrame, models: Models, suffix: str = "score") -> DataFrame:
@@ -52,4 +53,4 @@ def prediction_messages(reports: DataFrame, models: Models, aligned: bool = Fals
 
 def in_arrival_order(reports: DataFrame) -> DataFrame:
     """Sort reports before publishing, so that on the map a later one overrides an earlier one."""
-    return reports.orderBy("received_at", "event_id")
+    return sort_rows(reports, "received_at", "event_id")

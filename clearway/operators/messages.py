@@ -70,12 +70,9 @@ def parse_messages(records: DataFrame) -> DataFrame:
     """
     payload, record = F.col("payload"), F.col("record")
     needs_care = record.isNull() | json_values.has_doubtful_text("record", MESSAGE)
-    readings = computed_once(
-        plain=F.when(~needs_care, record),
-        odd=F.when(needs_care, json_values.read_as_variants(payload, MESSAGE)),
-    )
+    variants = F.when(needs_care, json_values.read_as_variants(payload, MESSAGE))
     fields = [
-        f"coalesce(plain.{path}, {json_values.variant_as(f'odd.{path}', type_name)}) "
+        f"if(odd IS NULL, record.{path}, {json_values.variant_as(f'odd.{path}', type_name)}) "
         f"AS {_column_name(path)}"
         for path, type_name in json_values.leaves(MESSAGE)
     ]
@@ -88,8 +85,8 @@ def parse_messages(records: DataFrame) -> DataFrame:
     )
     return (
         records.withColumn("record", json_values.read_well_formed(payload, MESSAGE))
-        .select(*records.columns, readings)
-        .selectExpr("* EXCEPT (plain, odd)", *fields)
+        .select("*", computed_once(odd=variants))
+        .selectExpr("* EXCEPT (record, odd)", *fields)
         .withColumn("fault", fault)
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clearway.sources.tables import materialize
 
 BROADCAST_BYTES = 16 * 1024**2
+ONE_TASK_SORT_BYTES = 4 * 1024**2
 # Compressed input that is worth a task of its own when every row takes real work.
 BYTES_PER_BUSY_TASK = 128 * 1024
 # Spark's default size of a file split.
@@ -54,6 +55,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks)
 
 
+def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
+    """``orderBy``, which for a handful of rows skips the sampling pass and the shuffle."""
+    if estimated_bytes(rows) <= ONE_TASK_SORT_BYTES:
+        return rows.coalesce(1).sortWithinPartitions(*order)
+    return rows.orderBy(*order)
+
+
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that is small by design, and fail rather than fetch a large one."""
     fetched = rows.take(max_rows + 1)

@@ -110,21 +110,20 @@ def _column_sketches(
     The tasks' sketches are merged in two stages; a single task would otherwise have to merge one
     for every file split of the table.
     """
-    partial = (
-        table.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("merge_group")
-        .agg(
-            *(F.count(name).alias(f"{name}_count") for name in table.columns),
-            *(sketch(F.col(name)).alias(name) for name in table.columns),
-        )
-    )
-    merged = [
+    summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.sum(f"{name}_count").alias("n_values"),
-            merge(F.col(name)).alias("sketch"),
+            F.count(name).alias("n_values"),
+            sketch(F.col(name)).alias("sketch"),
         )
         for name in table.columns
     ]
-    columns = partial.agg(F.array(*merged).alias("columns")).select(F.inline("columns"))
-    return columns.where(F.col("n_values") > 0)
+    return (
+        table.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.array(*summaries).alias("columns"))
+        .select(F.inline("columns"))
+        .where(F.col("n_values") > 0)
+        .groupBy("column_name")
+        .agg(F.sum("n_values").alias("n_values"), merge(F.col("sketch")).alias("sketch"))
+    )

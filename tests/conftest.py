@@ -5,7 +5,7 @@ import pytest
 from clearway.session import build_session
 from tests import odd_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.expected_messages")
 
 
 @pytest.fixture(scope="session")
@@ -32,13 +32,13 @@ def sample_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
-    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
+def learnable_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("learnable"), odd_tables.build_learnable())
 
 
 @pytest.fixture(scope="session")

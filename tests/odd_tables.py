@@ -11,6 +11,7 @@ import json
 import math
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -137,6 +138,21 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def build_learnable(seed: int = 11) -> dict[str, list[dict]]:
+    """The same tables, with accidents whose labels follow from two inputs nine times in ten."""
+    rng = random.Random(seed)
+    tables = build()
+    history = [_accident(rng, accident_id) for accident_id in range(2500)]
+    for accident in history:
+        if accident["start_time"] and rng.random() < 0.9:
+            accident["severity"] = 2 if (accident["visibility_mi"] or 0) > 5 else 4
+            minutes = 10 if accident["sunrise_sunset"] == "Day" else 100
+            accident["end_time"] = accident["start_time"] + timedelta(minutes=minutes)
+    texts = [csv_line(ACCIDENT.names), *(csv_line(csv_fields(row)) for row in history), "a,b"]
+    lines = _rows("accident_csv_lines", *(("all.csv", n, text) for n, text in enumerate(texts, 1)))
+    return {**tables, "accident_history": history, "accident_csv_lines": lines}
+
+
 def write(folder, tables: dict[str, list[dict]]) -> str:
     """Store tables as Parquet files, and return the folder."""
     for name, rows in tables.items():
@@ -144,6 +160,13 @@ def write(folder, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def add_part(folder, table: str, rows: list[dict]) -> None:
+    """Add one more file to a table that is a folder."""
+    parts = Path(folder, f"{table}.parquet")
+    parts.mkdir(parents=True, exist_ok=True)
+    write_rows(f"{parts}/{len(list(parts.iterdir()))}.parquet", table, rows)
+
+
 def write_rows(path: str, table: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[table])), path)
 
@@ -154,6 +177,10 @@ def csv_line(values) -> str:
     return text.getvalue()
 
 
+def csv_fields(accident: dict) -> list:
+    return [None if accident.get(name) is NAN else accident.get(name) for name in ACCIDENT.names]
+
+
 def _rows(table: str, *rows: tuple) -> list[dict]:
     return [dict(zip(TABLES[table].names, row, strict=True)) for row in rows]
 
@@ -232,8 +259,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
         header = csv_line(f"{name},{file_name}" for name in ACCIDENT.names)
         texts = [header]
         for _ in range(length):
-            accident = _accident(rng, _hot(rng, range(590, 640)))
-            fields = [None if accident.get(n) is NAN else accident.get(n) for n in ACCIDENT.names]
+            fields = csv_fields(_accident(rng, _hot(rng, range(590, 640))))
             if file_name != "b.csv.1" and rng.random() < 0.3:
                 place, text = rng.choice(CSV_DAMAGE)
                 fields[place] = text

@@ -1,13 +1,29 @@
 """Comparing results regardless of row order and floating-point noise."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clearway.sources.schemas import TABLES
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB query over the tables in a folder."""
     return _arrow_result(sql, data_dir).to_pylist()
@@ -16,7 +32,9 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 def _arrow_result(sql: str, data_dir: str):
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -24,6 +42,13 @@ def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict() for row in result.collect()]
 
 
+def by_key(rows: list[dict], key: str) -> dict:
+    """Rows by a column that must be unique."""
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows)
+    return keyed
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = _arrow_result(sql, data_dir)
     assert result.columns == expected.column_names
