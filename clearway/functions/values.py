@@ -59,13 +59,6 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
-def is_one_of(column: str, texts: Sequence[str]) -> Column:
-    """``isin`` for a long list of texts, handed to the JVM in one call."""
-    # Written in hexadecimal, a text needs no escaping, whose rules depend on session settings.
-    literals = ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
-    return F.expr(f"`{column}` IN ({literals})" if texts else "false")
-
-
 def computed_once(**columns: Column) -> Column:
     """Costly columns for a ``select``, each worked out once for a row.
 

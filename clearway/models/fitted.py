@@ -1,5 +1,6 @@
 """Forests fitted with Spark ML."""
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clearway.models.parallel import for_each
 from clearway.models.tabular import InputEncoding, TableForest, fetch_nodes
-from clearway.operators.features import CATEGORY_INPUTS, INPUTS
+from clearway.operators.features import CATEGORY_INPUTS, INPUTS, MEASUREMENTS
 from clearway.operators.metrics import LABELS, N_CLASSES
 from clearway.operators.splits import SEED
 from clearway.operators.vocabulary import fetch_vocabulary, fit_vocabulary
@@ -124,7 +125,9 @@ class Trainer:
             handleInvalid="skip",
         )
         self._encoders = [indexer, assembler]
-        self._encoded = assembler.transform(indexer.transform(rows))
+        # Spark ML refuses to learn from infinite values, although trees need only their order.
+        finite = rows.replace({math.inf: 1e300, -math.inf: -1e300}, subset=list(MEASUREMENTS))
+        self._encoded = assembler.transform(indexer.transform(finite))
 
     def fit(self, name: str, max_depth: int = MAX_DEPTH, n_trees: int = N_TREES) -> FittedForest:
         """Fit the 'severity' or the 'duration' model."""

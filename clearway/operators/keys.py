@@ -1,5 +1,9 @@
 """Choosing one row among those that share a key."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,3 +16,21 @@ def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order, key))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Pass each key of a stream once, however late its copies come. Only keys are kept as state.
+
+    On a stream ``dropDuplicates`` shuffles every copy to the key's task, so a flood of copies is
+    thinned out first, where it is read. That needs no memory beyond one Arrow batch of keys.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = None
+        for batch in batches:
+            keys = pc.unique(batch[key])
+            fresh = keys if recent is None else keys.filter(pc.invert(pc.is_in(keys, recent)))
+            recent = keys
+            yield batch.take(pc.index_in(fresh, batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clearway.sources.tables import materialize
 
 BROADCAST_BYTES = 16 * 1024**2
-ONE_TASK_SORT_BYTES = 4 * 1024**2
+ONE_TASK_SORT_BYTES = 512 * 1024
 # Compressed input that is worth a task of its own when every row takes real work.
 BYTES_PER_BUSY_TASK = 128 * 1024
 # Spark's default size of a file split.

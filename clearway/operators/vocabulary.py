@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clearway.functions.values import decode, is_one_of
+from clearway.functions.values import decode
 from clearway.operators.running import balanced_blocks, running_totals
 from clearway.operators.sizing import collect_at_most
 from clearway.sources.tables import materialize, table_from_rows
@@ -102,7 +102,7 @@ def collapse_rare(rows: DataFrame, listed: Mapping[str, Sequence[str]]) -> DataF
     """In each column of ``listed``, replace null and unlisted values with 'Other'; no shuffle."""
     return rows.withColumns(
         {
-            column: F.when(is_one_of(column, values), F.col(column)).otherwise(OTHER)
+            column: F.when(F.col(column).isin(*values), F.col(column)).otherwise(OTHER)
             for column, values in listed.items()
         }
     )

@@ -3,13 +3,14 @@
 A wave that has already landed is not delivered again, so a replay can itself be resumed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearway.functions.times import epoch_seconds
+from clearway.functions.times import epoch_seconds, from_epoch
 from clearway.sources.exports import stream_export_text, unpack_archive
 from clearway.sources.folders import NumberedParts
 from clearway.sources.tables import file_stream
@@ -21,29 +22,27 @@ def replay_table(
     rows: DataFrame, arrival_time: str, landing_dir: str, waves: int = WAVES
 ) -> Iterator[DataFrame]:
     """Deliver all rows in ``waves`` equal spans of time, yielding the same stream after each."""
-    second = epoch_seconds(F.col(arrival_time))
-    first, last = rows.agg(F.min(second), F.max(second)).fillna(0).first()
-    wave_no = F.floor((second - first) * waves / (last - first + 1))
-    for _ in _land(rows, wave_no, waves, lambda wave, path: wave.write.parquet(path), landing_dir):
+    time = F.col(arrival_time)
+    first, last = rows.agg(epoch_seconds(F.min(time)), epoch_seconds(F.max(time))).fillna(0).first()
+    borders = [from_epoch(F.lit(first + (last + 1 - first) * n // waves)) for n in range(waves + 1)]
+    parts = (rows.where((time >= start) & (time < end)) for start, end in pairwise(borders))
+    for _ in _land(parts, lambda part, path: part.write.parquet(path), landing_dir):
         yield file_stream(rows.sparkSession).schema(rows.schema).parquet(landing_dir)
 
 
 def replay_exports(archive: DataFrame, landing_dir: str, waves: int = WAVES) -> Iterator[DataFrame]:
     """Deliver all archived exports as CSV files in ``waves``, yielding their stream after each."""
     wave_no = F.pmod(F.xxhash64("file_name"), waves)
-    for _ in _land(archive, wave_no, waves, unpack_archive, landing_dir):
+    parts = (archive.where(wave_no == number) for number in range(waves))
+    for _ in _land(parts, unpack_archive, landing_dir):
         yield stream_export_text(archive.sparkSession, landing_dir)
 
 
 def _land(
-    rows: DataFrame,
-    wave_no: Column,
-    waves: int,
-    write: Callable[[DataFrame, str], None],
-    landing_dir: str,
+    parts: Iterable[DataFrame], write: Callable[[DataFrame, str], None], landing_dir: str
 ) -> Iterator[None]:
-    landed = NumberedParts(rows.sparkSession, landing_dir, "wave")
-    for number in range(waves):
+    for number, part in enumerate(parts):
+        landed = NumberedParts(part.sparkSession, landing_dir, "wave")
         if not landed.has(number):
-            landed.commit(partial(write, rows.where(wave_no == number)), number)
+            landed.commit(partial(write, part), number)
         yield

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from clearway.functions.severity import is_severe
 from clearway.functions.times import MINUTE, epoch_seconds, hour_start, seconds_between
 from clearway.functions.values import as_bit
+from clearway.operators.keys import first_deliveries
 from clearway.operators.markers import LOCATION, drawn_markers, marker_updates, merge_markers
 from clearway.operators.messages import message_identity, usable_messages
 from clearway.operators.running import running_totals
 from clearway.sources.sinks import MergeTable, SnapshotTable, sum_by
 from clearway.sources.tables import cached, stream_table
 from clearway.streaming.consumer import TopicJob
-from clearway.streaming.job import StreamJob, first_deliveries
+from clearway.streaming.job import StreamJob
 
 EPISODE_GAP_SECONDS = 30 * MINUTE
 ACTIVE_HOURS = 24
@@ -111,10 +112,10 @@ class ActiveMarkers(TopicJob):
     def store_messages(self, messages: DataFrame, batch_id: int) -> None:
         expiry = F.timestamp_add("HOUR", F.lit(ACTIVE_HOURS), "updated_at")
         updates = marker_updates(messages).withColumn("expires_at", expiry)
-        known = self.state.with_previous(updates, batch_id)
-        with cached(merge_markers(known, [*LOCATION, "expires_at"])) as by_expiry:
-            clock = by_expiry.select(F.max("updated_at")).scalar()
-            active = by_expiry.where(F.col("expires_at") > clock)
+        with cached(self.state.with_previous(updates, batch_id)) as known:
+            clock = known.select(F.max("updated_at")).scalar()
+            unexpired = known.where(F.col("expires_at") > clock)
+            active = merge_markers(unexpired, [*LOCATION, "expires_at"])
             state = self.state.replace(_drop_outlived(active), batch_id)
         markers = merge_markers(state, LOCATION, F.max("expires_at").alias("expires_at"))
         self.table.replace(drawn_markers(markers, "last_offset", "expires_at"), batch_id)

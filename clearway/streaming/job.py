@@ -1,4 +1,4 @@
-"""What all streaming jobs share: starting, resuming, restarting and dropping repeated rows."""
+"""What all streaming jobs share: starting, resuming and restarting after a failure."""
 
 import logging
 import time
@@ -9,7 +9,6 @@ from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clearway.sources.folders import runs_on_one_machine, scratch_folder
@@ -20,7 +19,6 @@ log = logging.getLogger(__name__)
 POLL_INTERVAL = "2 seconds"
 FIRST_RETRY_SECONDS = 1
 LONGEST_RETRY_SECONDS = 60
-DUPLICATE_SALTS = 64
 
 # No job here drops late rows, so state grows with the stream and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -30,6 +28,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk the default way to write checkpoints starts several processes for every file.
+_LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamJob(ABC):
@@ -105,6 +110,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, while a starting stream takes its copy."""
     defaults = dict(_STATE_SETTINGS)
     if runs_on_one_machine(spark):
+        defaults.update(_LOCAL_SETTINGS)
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
@@ -114,13 +120,3 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each key once, however late its copies come. Only the keys are kept as state.
-
-    On a stream ``dropDuplicates`` shuffles every copy to the key's task. A salted pass comes first,
-    so that a flood of copies is shared by many tasks and few of them reach that one.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DUPLICATE_SALTS)
-    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])

@@ -8,6 +8,7 @@ from clearway.functions.times import HOUR, hour_start, seconds_between
 from clearway.functions.values import any_of, as_bit, is_missing
 from clearway.models.tabular import InputEncoding
 from clearway.operators.features import MEASUREMENTS, report_start
+from clearway.operators.keys import first_deliveries
 from clearway.operators.sizing import lookup
 from clearway.operators.vocabulary import (
     VOCABULARY_SIZES,
@@ -17,7 +18,7 @@ from clearway.operators.vocabulary import (
 )
 from clearway.sources.sinks import MergeTable, SnapshotTable, sum_by
 from clearway.sources.tables import read_table, stream_table
-from clearway.streaming.job import StreamJob, first_deliveries
+from clearway.streaming.job import StreamJob
 
 LATE_SECONDS = HOUR
 

@@ -10,12 +10,13 @@ from clearway.models.scoring import in_arrival_order, prediction_messages
 from clearway.models.store import Models, ModelStore
 from clearway.models.tabular import load_table_forests
 from clearway.operators.features import split_scorable
+from clearway.operators.keys import first_deliveries
 from clearway.operators.messages import parse_messages
 from clearway.sources.replay import replay_table
 from clearway.sources.sinks import AppendTable
 from clearway.sources.tables import cached, read_table
 from clearway.sources.topics import FolderTopic, Topic
-from clearway.streaming.job import StreamJob, first_deliveries
+from clearway.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +28,6 @@ class ScoringService(StreamJob):
     ``aligned`` it derives the inputs as training did; see ``with_aligned_inputs``.
     """
 
-    producer = "scoring-service"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -47,10 +46,12 @@ class ScoringService(StreamJob):
         return first_deliveries(source, "event_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Batch ids count within a checkpoint, so the id that it gives the query names the producer.
+        producer = f"scorer-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         with cached(batch):
             scorable, rejects = split_scorable(batch)
             self.rejects.append(rejects, batch_id)
-            self.topic.publish(self.messages(in_arrival_order(scorable)), self.producer, batch_id)
+            self.topic.publish(self.messages(in_arrival_order(scorable)), producer, batch_id)
 
     def messages(self, reports: DataFrame) -> DataFrame:
         """The messages for one batch of scorable reports."""

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clearway.functions.times import HOUR, epoch_seconds, month_start, seconds_between
+from clearway.operators.keys import first_deliveries
 from clearway.operators.metrics import label_scores
 from clearway.operators.sizing import broadcast_if_small
 from clearway.sources.sinks import AppendTable, MergeTable, sum_by
 from clearway.sources.tables import cached, read_table, stream_table
-from clearway.streaming.job import StreamJob, first_deliveries
+from clearway.streaming.job import StreamJob
 
 PAIRING_SECONDS = HOUR
 

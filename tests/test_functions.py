@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clearway.functions import conditions, display, durations, severity, times
 from clearway.functions.coordinates import map_tile, round_degrees
-from clearway.functions.values import is_one_of
+from clearway.operators.vocabulary import collapse_rare
 from clearway.sources.tables import table_from_rows
 from tests.odd_tables import BAD_TIMES, CITIES, MOMENTS
 
@@ -72,12 +72,12 @@ def test_epoch_seconds_cut_the_fraction_in_any_zone_and_era(evaluate):
     assert evaluate(times.epoch_seconds, "timestamp_ntz", moments) == expected
 
 
-def test_listed_texts_match_verbatim(evaluate):
+def test_listed_texts_match_verbatim(spark):
     listed = [*CITIES[::2], "O'Hare", "back\\slash", "${spark.master}"]
-    values = [*CITIES, *listed, "OHare"]
-    found = evaluate(lambda _: is_one_of("value", listed), "string", values)
-    assert found == [value in listed for value in values]
-    assert evaluate(lambda _: is_one_of("value", []), "string", ["a"]) == [False]
+    values = [*CITIES, *listed, "OHare", None]
+    rows = table_from_rows(spark, [{"a": text, "b": text} for text in values], "a string, b string")
+    found = collapse_rare(rows, {"a": listed, "b": []}).collect()
+    assert found == [(text if text in listed else "Other", "Other") for text in values]
 
 
 def test_poles_and_date_line_lie_in_the_edge_tiles(evaluate):

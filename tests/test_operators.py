@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from clearway.operators.intervals import overlap_summary
+from clearway.operators.keys import first_deliveries
 from clearway.operators.metrics import quality_metrics
 from clearway.operators.regions import GRID_SIDE, TILE_SIDES, label_regions
 from clearway.operators.running import balanced_blocks, running_totals
@@ -16,7 +17,7 @@ from clearway.operators.sizing import collect_at_most
 from clearway.plans.preparation import split_train_test
 from clearway.sources.tables import table_from_rows
 from tests import odd_tables
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, rows_of, run_sql, settings
 
 
 def test_running_totals_continue_across_blocks(spark):
@@ -76,6 +77,14 @@ def test_regions_match_a_flood_fill(spark, tile_sides):
     assert {row[:2]: row[2:] for row in label_regions(table, tile_sides).collect()} == expected
 
 
+def test_copies_are_dropped_within_and_across_arrow_batches(spark):
+    keys = [0 if n % 3 == 0 else n % 50 for n in range(400)] + [0] * 40
+    rows = table_from_rows(spark, [{"key": key, "n": -key} for key in keys], "key long, n long")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = first_deliveries(rows.coalesce(2), "key").collect()
+    assert sorted(found) == [(key, -key) for key in range(50)]
+
+
 def test_quality_metrics_equal_those_of_spark_ml(spark):
     rng = random.Random(4)
     rows = [{"label": rng.randint(0, 3), "prediction": rng.randint(1, 4)} for _ in range(500)]

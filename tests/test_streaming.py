@@ -113,6 +113,14 @@ def test_scorer_neither_loses_nor_doubles_a_message(spark, tmp_path, crash_after
     assert_matches_sql(service.rejects.read(), scoring_sql.REJECTED_REPORTS, data_dir)
 
 
+def test_scorer_with_a_new_checkpoint_is_not_taken_for_a_repeat(spark, odd_dir, tmp_path):
+    models, topic = load_table_forests(spark, odd_dir), FolderTopic(spark, str(tmp_path))
+    for _ in range(2):
+        service = scorer.ScoringService(spark, models, topic=topic)
+        service.catch_up(stream_table(spark, odd_dir, "live_reports"))
+    assert set(Counter(row.event_id for row in topic.read().collect()).values()) == {2}
+
+
 def test_aligned_scorer_predicts_from_the_inputs_of_training(spark, odd_dir):
     service = scorer.ScoringService(spark, load_table_forests(spark, odd_dir), aligned=True)
     sent = service.catch_up(stream_table(spark, odd_dir, "live_reports")).topic.read().collect()
