@@ -2,15 +2,19 @@
 
 On its own ``from_json`` is too forgiving for messages from other senders: it ignores text after
 the first value, salvages fields from broken text, and turns numbers and whole objects into strings
-where the schema wants a string. ``read_well_formed`` costs one parse and answers only when none of
-that can have happened. ``read_as_variants`` copes with any text, at several times the price.
+where the schema wants a string. ``read_strictly`` takes the result of one plain parse only when
+none of that can have happened, and reads the few other texts again, field by field.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+
+from clearway.functions.values import any_of
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,13 +24,6 @@ _STRICT = {
 _ERROR = StructField("_error", StringType())
 # What from_json makes of a value that stands where a string should.
 _COERCED_TEXT = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
-# The kinds of variant, as schema_of_variant names them, that count as a value of each type.
-# Numbers come as several kinds; of the others only strings and booleans would cast to a number.
-_RIGHT_KIND = {
-    "string": "= 'STRING'",
-    "int": "= 'BIGINT'",
-    "double": "NOT IN ('STRING', 'BOOLEAN')",
-}
 
 
 def leaves(schema: StructType) -> Iterator[tuple[str, str]]:
@@ -38,9 +35,9 @@ def leaves(schema: StructType) -> Iterator[tuple[str, str]]:
             yield field.name, field.dataType.simpleString()
 
 
-def _read_within(before: str, text: Column, after: str, *fields: StructField) -> Column:
-    framed = F.concat(F.lit(before), text, F.lit(after))
-    return F.from_json(framed, StructType([*fields, _ERROR]), _STRICT)
+def read_strictly(text: Column, schema: StructType) -> Column:
+    """One strict JSON object as a struct, else null. Absent and mistyped fields are null."""
+    return F.coalesce(_read_well_formed(text, schema), _read_field_by_field(text, schema))
 
 
 def is_json(text: Column) -> Column:
@@ -53,46 +50,56 @@ def is_json(text: Column) -> Column:
     return text.isNotNull() & fits_array & fits_object
 
 
-def read_well_formed(text: Column, schema: StructType) -> Column:
+def starts_as_object(text: Column) -> Column:
+    """Whether a JSON text is an object, as opposed to an array, a scalar or null."""
+    return text.rlike(r"\A\s*+\{")
+
+
+def _read_within(before: str, text: Column, after: str, *fields: StructField) -> Column:
+    framed = F.concat(F.lit(before), text, F.lit(after))
+    return F.from_json(framed, StructType([*fields, _ERROR]), _STRICT)
+
+
+def _parsed_once(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(parsed)``; as the argument of a lambda it isn't parsed again for every mention."""
+    return F.transform(F.array(parsed), use)[0]
+
+
+def _read_well_formed(text: Column, schema: StructType) -> Column:
     """The text as a struct if it is beyond doubt one JSON object that fits the schema."""
+    text_paths = [path.split(".") for path, type_name in leaves(schema) if type_name == "string"]
 
     def sole_value(frame: Column) -> Column:
         value = F.get(frame["values"], 0)
-        is_sure = frame["_error"].isNull() & (F.size(frame["values"]) == 1)
-        return F.when(is_sure, value)
+        doubts = [frame["_error"].isNotNull(), F.size(frame["values"]) != 1]
+        doubts += [reduce(getitem, path, value).rlike(_COERCED_TEXT) for path in text_paths]
+        return F.when(any_of(doubts), None).otherwise(value)
 
     # Read inside an array, which text without a closing bracket can't end, nothing goes unseen.
     frame = _read_within('{"values":[', text, "]}", StructField("values", ArrayType(schema)))
-    # Going through a lambda parses the text once although the result is used three times.
-    return F.when(~text.contains("]"), F.transform(F.array(frame), sole_value)[0])
-
-
-def has_doubtful_text(record: str, schema: StructType) -> Column:
-    """Whether a string in the named result of ``read_well_formed`` may not have been one."""
-    paths = [path for path, type_name in leaves(schema) if type_name == "string"]
-    tests = [f"{record}.{path} RLIKE r'{_COERCED_TEXT}'" for path in paths]
-    return F.expr(f"({' OR '.join(['false', *tests])}) IS TRUE")
+    return F.when(~text.contains("]"), _parsed_once(frame, sole_value))
 
 
-def read_as_variants(text: Column, schema: StructType) -> Column:
-    """The schema's fields as variants, which keep their JSON kind; null unless it is an object."""
-    return F.when(is_json(text) & starts_as_object(text), F.from_json(text, _untyped(schema)))
+def _read_field_by_field(text: Column, schema: StructType) -> Column:
+    """Read the fields as variants, which keep their JSON kind, and type those of the right kind."""
+    variants = F.from_json(text, _untyped(schema))
+    typed = _parsed_once(variants, lambda record: _typed(record, schema))
+    return F.when(starts_as_object(text) & is_json(text), typed)
 
 
-def starts_as_object(text: Column) -> Column:
-    """Whether a JSON text is an object, as opposed to an array, a scalar or null."""
-    return text.rlike(r"\A\s*+\{")
-
-
-def _untyped(schema: StructType) -> StructType:
-    untyped = StructType()
-    for field in schema:
-        is_nested = isinstance(field.dataType, StructType)
-        untyped.add(field.name, _untyped(field.dataType) if is_nested else VariantType())
-    return untyped
+def _untyped(wanted: DataType) -> DataType:
+    if isinstance(wanted, StructType):
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in wanted])
+    return VariantType()
 
 
-def variant_as(variant: str, type_name: str) -> str:
-    """SQL for the named variant as 'string', 'int' or 'double'; null if it is of another kind."""
-    is_right_kind = f"schema_of_variant({variant}) {_RIGHT_KIND[type_name]}"
-    return f"CASE WHEN {is_right_kind} THEN try_cast({variant} AS {type_name}) END"
+def _typed(value: Column, wanted: DataType) -> Column:
+    if isinstance(wanted, StructType):
+        return F.struct(*(_typed(value[f.name], f.dataType).alias(f.name) for f in wanted))
+    kind, type_name = F.schema_of_variant(value), wanted.simpleString()
+    if type_name == "double":
+        # Numbers come as several kinds; of the others only these two would cast to a number.
+        is_right_kind = ~kind.isin("STRING", "BOOLEAN")
+    else:
+        is_right_kind = kind == {"string": "STRING", "int": "BIGINT"}[type_name]
+    return F.when(is_right_kind, value.try_cast(type_name))

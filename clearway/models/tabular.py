@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.functions.values import any_of, decode, is_missing, text_array
+from clearway.functions.values import decode, text_array
 from clearway.models import tree_arrays
 from clearway.operators.sizing import collect_at_most
 from clearway.sources.schemas import TABLES
@@ -43,11 +43,9 @@ class InputEncoding:
         """The values of each category input, in index order."""
         return {row.feature_name: row.known_values for row in self.inputs if row.is_category}
 
-    @cached_property
-    def has_all_numbers(self) -> Column:
-        """Whether a row can be encoded."""
-        gaps = [is_missing(row.feature_name) for row in self.inputs if not row.is_category]
-        return ~any_of(gaps)
+    def encodable(self, rows: DataFrame) -> DataFrame:
+        """The rows in which no number is null or NaN."""
+        return rows.dropna(subset=[row.feature_name for row in self.inputs if not row.is_category])
 
     @cached_property
     def vector(self) -> Column:
@@ -103,7 +101,7 @@ class TableForest:
 
     def score(self, rows: DataFrame, into: str) -> DataFrame:
         """Add a struct of prediction and probability; rows that lack a number are skipped."""
-        return rows.where(self.encoding.has_all_numbers).withColumn(into, self._score)
+        return self.encoding.encodable(rows).withColumn(into, self._score)
 
     def explain(self, rows: DataFrame, into: str) -> DataFrame:
         """Like ``score``, with prediction, base_share, contributions by input and final_share."""
@@ -111,7 +109,7 @@ class TableForest:
             self._trees.explain,
             "prediction int, base_share double, contributions array<double>, final_share double",
         )
-        return rows.where(self.encoding.has_all_numbers).withColumn(into, explanation)
+        return self.encoding.encodable(rows).withColumn(into, explanation)
 
     @cached_property
     def _score(self) -> Column:

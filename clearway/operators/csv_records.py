@@ -15,8 +15,8 @@ VERDICTS = (SKIPPED, *REJECTIONS, ACCEPTED)
 
 
 def has_required_fields(accident_id: Column, level: Column) -> Column:
-    """Whether an accident may enter the history; never null."""
-    return accident_id.isNotNull() & level.isNotNull() & level.isin(*severity.NAMES)
+    """Whether an accident may enter the history."""
+    return accident_id.isNotNull() & level.isin(*severity.NAMES)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +56,10 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 def store_lines(
     lines: DataFrame, history: PartedTable, quarantine: PartedTable, part_no: int | None = None
 ) -> None:
-    """Parse export lines once, writing accidents to one table and rejected lines to the other."""
+    """Parse export lines once, writing accidents to one table and rejected lines to the other.
+
+    The history's files keep an empty ``rejection`` column, which its declared schema hides.
+    """
     checked = check_lines(lines).where(F.col("verdict") != SKIPPED)
     history.write_sifted(
         checked.select(*ACCIDENT.names, "rejection"),

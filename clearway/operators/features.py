@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clearway.functions.coordinates import round_degrees
 from clearway.functions.times import parse_time, time_slot
-from clearway.functions.values import any_of, as_bit, is_missing
+from clearway.functions.values import any_of, as_bit, computed_once, is_missing
 from clearway.operators.keys import first_per_key
 from clearway.operators.vocabulary import (
     OTHER,
@@ -123,7 +123,7 @@ def report_start() -> Column:
 
 def with_report_inputs(reports: DataFrame) -> DataFrame:
     """Reports with the model inputs, which replace raw columns of the same name."""
-    timed = reports.withColumn("started_at", report_start())
+    timed = reports.select("*", computed_once(started_at=report_start()))
     return timed.withColumns(serving_inputs(F.col("started_at"))).drop("started_at")
 
 
@@ -133,7 +133,7 @@ def with_aligned_inputs(reports: DataFrame, known_values: Mapping[str, Sequence[
     A rare city then reaches the model as the 'Other' that it learned from, not as an unseen value.
     """
     start = F.col("started_at")
-    timed = name_unknown_weather(reports).withColumn("started_at", report_start())
+    timed = name_unknown_weather(reports).select("*", computed_once(started_at=report_start()))
     derived = timed.withColumns(training_inputs(start, start)).drop("started_at")
     return collapse_rare(derived, {name: known_values[name] for name in VOCABULARY_SIZES})
 

@@ -1,5 +1,7 @@
 """Writing and reading the JSON prediction messages."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,14 +70,16 @@ def parse_messages(records: DataFrame) -> DataFrame:
     A message is usable if it is one strict JSON object with a numeric location. Any other field
     that is absent or of the wrong type is null. No payload can make this fail.
     """
-    payload, record = F.col("payload"), F.col("record")
-    needs_care = record.isNull() | json_values.has_doubtful_text("record", MESSAGE)
-    variants = F.when(needs_care, json_values.read_as_variants(payload, MESSAGE))
-    fields = [
-        f"if(odd IS NULL, record.{path}, {json_values.variant_as(f'odd.{path}', type_name)}) "
-        f"AS {_column_name(path)}"
-        for path, type_name in json_values.leaves(MESSAGE)
-    ]
+    message, fault = _payload_readers()
+    fields = [f"message.{path} AS {_column_name(path)}" for path, _ in json_values.leaves(MESSAGE)]
+    parsed = records.select("*", message).selectExpr("* EXCEPT (message)", *fields)
+    return parsed.withColumn("fault", fault)
+
+
+@cache
+def _payload_readers() -> tuple[Column, Column]:
+    """The message and its fault; large expressions that a stream would build for every batch."""
+    payload = F.col("payload")
     fault = (
         F.when(_has_location(), None)
         .when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*\z"), "empty")
@@ -83,12 +87,7 @@ def parse_messages(records: DataFrame) -> DataFrame:
         .when(json_values.starts_as_object(payload), "no_location")
         .otherwise("not_object")
     )
-    return (
-        records.withColumn("record", json_values.read_well_formed(payload, MESSAGE))
-        .select("*", computed_once(odd=variants))
-        .selectExpr("* EXCEPT (record, odd)", *fields)
-        .withColumn("fault", fault)
-    )
+    return computed_once(message=json_values.read_strictly(payload, MESSAGE)), fault
 
 
 def _has_location() -> Column:

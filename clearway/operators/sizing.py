@@ -13,18 +13,22 @@ BYTES_PER_BUSY_TASK = 128 * 1024
 SPLIT_BYTES = 128 * 1024**2
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of a result, from the files or cached rows behind it."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files or cached rows behind a result.
+
+    Spark's estimate of the result itself can be far too low once most columns are dropped.
+    """
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(place).stats().sizeInBytes()) for place in range(inputs.size()))
 
 
 def with_known_size(rows: DataFrame) -> DataFrame:
-    """Prepare a filtered or aggregated join side, whose estimate is that of its whole input.
+    """Prepare a filtered or aggregated join side, which may be much smaller than its input.
 
-    Unless even that is small, the rows are stored first. Their true size then decides the join
-    before the other side has been shuffled for nothing.
+    Unless even the input is small, the rows are stored first. Their true size then decides the
+    join before the other side has been shuffled for nothing.
     """
-    return rows if estimated_bytes(rows) <= BROADCAST_BYTES else materialize(rows)
+    return rows if input_bytes(rows) <= BROADCAST_BYTES else materialize(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -32,7 +36,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
     A larger side is left to a shuffle join, in which adaptive execution splits hot keys.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if input_bytes(rows) <= BROADCAST_BYTES else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
@@ -47,7 +51,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size = estimated_bytes(rows)
+    size = input_bytes(rows)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // BYTES_PER_BUSY_TASK)
     if tasks < 2 or 2 * size >= tasks * SPLIT_BYTES or len(rows.inputFiles()) >= tasks:
@@ -57,7 +61,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
     """``orderBy``, which for a handful of rows skips the sampling pass and the shuffle."""
-    if estimated_bytes(rows) <= ONE_TASK_SORT_BYTES:
+    if input_bytes(rows) <= ONE_TASK_SORT_BYTES:
         return rows.coalesce(1).sortWithinPartitions(*order)
     return rows.orderBy(*order)
 

@@ -47,7 +47,7 @@ def hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     block = F.floor(F.log2("n_accidents"))
     up_to = running_totals(ties, [], ["n_accidents"], block, cells=(F.sum, F.col("count")))
     cell_rank = F.col("total_cells") - F.col("running_cells") + 1
-    ranks = up_to.select("n_accidents", cell_rank.alias("cell_rank"))
+    ranks = with_known_size(up_to.select("n_accidents", cell_rank.alias("cell_rank")))
     return lookup(cells, ranks, "n_accidents").select(*cells.columns, "cell_rank")
 
 

@@ -14,7 +14,7 @@ from clearway.operators.csv_records import (
     store_lines,
 )
 from clearway.operators.keys import first_per_key
-from clearway.operators.sizing import broadcast_if_small, lookup, spread
+from clearway.operators.sizing import broadcast_if_small, lookup, spread, with_known_size
 from clearway.sources.exports import (
     archived_export_lines,
     archived_headers,
@@ -83,7 +83,7 @@ def merge_exports(history: DataFrame, lines: DataFrame, output_dir: str) -> Data
     latest_first = (F.desc("file_name"), F.desc("position"))
     winners = first_per_key(restated, "accident_id", *latest_first).select(ACCIDENT.names)
 
-    restated_ids = broadcast_if_small(restated.select("accident_id").distinct())
+    restated_ids = broadcast_if_small(with_known_size(restated.select("accident_id").distinct()))
     kept = history.join(restated_ids, "accident_id", "anti")
     replaced = history.join(restated_ids, "accident_id", "semi").select(
         "accident_id", F.lit("replaced").alias("merge_action")

@@ -47,8 +47,7 @@ def assemble_report_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the scorable live reports as vectors, with the saved models' category indexes."""
     encoding = InputEncoding.load(spark, data_dir)
     return (
-        prepare_serving_features(spark, data_dir)
-        .where(encoding.has_all_numbers)
+        encoding.encodable(prepare_serving_features(spark, data_dir))
         .select("event_id", encoding.vector.alias("features"))
         .withColumn("n_unknown", encoding.count_unknown(F.col("features")))
     )

@@ -43,7 +43,8 @@ class PartedTable:
 
         def write(path: str) -> None:
             with self._parts.staging() as both:
-                rows.withColumn("kept", keep).write.partitionBy("kept").parquet(both.path)
+                sifted = rows.withColumn("kept", keep.eqNullSafe(True))
+                sifted.write.partitionBy("kept").parquet(both.path)
                 kept, others = both.child("kept=true"), both.child("kept=false")
                 kept.create()
                 others.create()

@@ -6,6 +6,7 @@ import pytest
 
 from clearway.catalog import all_jobs
 from clearway.cli import main
+from clearway.models.store import ModelStore
 from clearway.plans import patterns_sql, scoring_sql
 from clearway.sources.tables import read_table
 from clearway.streaming.consumer import ConsumerService
@@ -13,20 +14,43 @@ from tests import odd_tables
 from tests.support import assert_matches_sql, run_sql
 
 
-def test_from_exports_to_the_map(spark, learnable_dir, tmp_path, capsys):
-    def run(command: str, *words: str) -> str:
-        main([command, *(w if w[0] == "-" else str(tmp_path / w) for w in words)])
-        return capsys.readouterr().out
-
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Runs a command beside a folder of exports and one of reports, and gives its output."""
     tables = odd_tables.build_learnable()
     files = {
         "exports/all.csv": [line["line_text"] for line in tables["accident_csv_lines"]],
         "reports/all.json": [json.dumps(row, default=str) for row in tables["live_reports"]],
+        "named/two.csv": ["ID,Severity,Humidity(%)", "A-1,2,40.5", "A-9000,3,"],
     }
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
 
+    def run_command(command: str, *words: str) -> str:
+        main([*command.split(), *(w if w[0] == "-" else str(tmp_path / w) for w in words)])
+        return capsys.readouterr().out
+
+    return run_command
+
+
+def test_every_way_of_loading(spark, run, tmp_path):
+    assert "Humidity(%): double" in run("preview", "named")
+    run("load", "named", "merged", "--by-name")
+    run("merge", "exports", "merged")
+    run("watch", "exports", "watched", "--once")
+    for folder, n_accidents in {"merged": 2501, "watched": 2500}.items():
+        assert read_table(spark, f"{tmp_path}/{folder}", "accident_history").count() == n_accidents
+
+
+def test_imported_forest_becomes_the_next_version(spark, run, odd_dir, tmp_path):
+    run("train", "exports", "models", "--hold-out")
+    run("import-model duration", odd_dir, "models")
+    versions = ModelStore(spark, f"{tmp_path}/models").latest_versions()
+    assert versions == {"severity": 0, "duration": 1}
+
+
+def test_from_exports_to_the_map(spark, run, learnable_dir, tmp_path):
     run("load", "exports", "tables")
     run("retrain", "tables", "models")
     run("export-models", "models", "tables")

@@ -78,6 +78,10 @@ def test_filters_do_not_copy_the_parsing_of_a_payload(spark, odd_dir):
     assert plan.count("from_json(StructField(values") == 1
 
 
+def test_filters_do_not_copy_the_parsing_of_a_start_time(spark, odd_dir):
+    assert plan_of(scoring.explain_severity_predictions(spark, odd_dir)).count("RLIKE") == 1
+
+
 def test_both_forests_share_one_trip_to_python(spark, odd_dir):
     plan = plan_of(scoring.backtest_saved_forests(spark, odd_dir))
     assert re.findall(r"\w+EvalPython", plan) == ["ArrowEvalPython"]
@@ -86,7 +90,7 @@ def test_both_forests_share_one_trip_to_python(spark, odd_dir):
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_lines_of_a_large_archive_meet_their_headers_without_a_shuffle(spark, odd_dir, monkeypatch):
     archive = read_table(spark, odd_dir, "accident_csv_lines")
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", sizing.estimated_bytes(archive) // 2)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", sizing.input_bytes(archive) // 2)
     assert not re.search(r"\bExchange", plan_of(archived_export_lines(archive)))
 
 
