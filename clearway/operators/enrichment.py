@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearway.functions.coordinates import is_in_box
-from clearway.operators.sizing import lookup
+from clearway.operators.sizing import lookup, with_known_size
 
 SMALLEST_CELL_DEGREES = 0.001
 
@@ -17,7 +17,8 @@ def with_weather_category(rows: DataFrame, categories: DataFrame) -> DataFrame:
     by_wording = listed.groupBy("weather_condition").agg(
         F.min("category").alias("category"), F.count("*").cast("int").alias("n_categories")
     )
-    return lookup(rows, by_wording, "weather_condition").fillna({"n_categories": 0})
+    categorized = lookup(rows, with_known_size(by_wording), "weather_condition")
+    return categorized.fillna({"n_categories": 0})
 
 
 def with_enclosing_boxes(rows: DataFrame, boxes: DataFrame, lat: Column, lng: Column) -> DataFrame:
@@ -47,7 +48,7 @@ def with_enclosing_boxes(rows: DataFrame, boxes: DataFrame, lat: Column, lng: Co
     )
     placed = rows.withColumns({"_row": cell(_clamp(lat)), "_column": cell(_clamp(lng))})
     enclosing = F.filter(F.coalesce("boxes", F.array()), lambda box: is_in_box(lat, lng, box))
-    nearby = lookup(placed, by_cell, ["_row", "_column"])
+    nearby = lookup(placed, with_known_size(by_cell), ["_row", "_column"])
     return nearby.select(*rows.columns, enclosing.alias("boxes"))
 
 

@@ -53,6 +53,10 @@ class PartedTable:
 
         return self._parts.commit(write, number)
 
+    def read_part(self, number: int) -> DataFrame:
+        """The rows of one part alone."""
+        return self._read(self._parts.path(number))
+
     def _read(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*paths)
@@ -85,7 +89,7 @@ class SnapshotTable(PartedTable):
     def read(self, version: int | None = None) -> DataFrame:
         """The given or the current version. A path without versions is read as plain Parquet."""
         version = self.version() if version is None else version
-        return self._read(self.path if version is None else self._parts.path(version))
+        return self._read(self.path) if version is None else self.read_part(version)
 
 
 class AppendTable(PartedTable):
@@ -93,7 +97,7 @@ class AppendTable(PartedTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch unless it is already there, and return its stored rows."""
-        return self._read(self._parts.path(self.write(rows, batch_id)))
+        return self.read_part(self.write(rows, batch_id))
 
     def read(self) -> DataFrame:
         """All batches so far. Before the first, that takes a declared schema."""

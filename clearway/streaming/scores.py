@@ -1,80 +1,86 @@
 """Following the stream of logged model scores."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clearway.functions.times import HOUR, epoch_seconds, month_start, seconds_between
+from clearway.functions.times import HOUR, epoch_seconds, from_epoch, month_start, seconds_between
 from clearway.operators.keys import first_deliveries
-from clearway.operators.metrics import label_scores
+from clearway.operators.metrics import LABELS, label_scores
 from clearway.operators.sizing import broadcast_if_small
 from clearway.sources.sinks import AppendTable, MergeTable, sum_by
 from clearway.sources.tables import cached, read_table, stream_table
 from clearway.streaming.job import StreamJob
 
 PAIRING_SECONDS = HOUR
+PAIRING_KEYS = ("accident_id", "model_version")
+SCORE_IDS = ("severity_score_id", "duration_score_id")
 
 
 class ScorePairs(StreamJob):
     """Pairs the severity and duration scores that one version gave an accident within an hour.
 
-    The join has no watermark, so partners meet however far apart they arrive. An outer join would
-    need one; instead every entry is also stored alone, and hidden on reading once it has a pair.
+    Partners may arrive any time apart. A stream-to-stream join would then hold every entry in its
+    state for good, and all of a much-scored accident in one task. Here entries wait in a table, and
+    each batch is joined with those near it in time, so adaptive execution can split a hot key.
     """
 
-    SHARED = ("accident_id", "model_version")
-    IDS = ("severity_score_id", "duration_score_id")
-
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.table = AppendTable(spark, self.path("score_pairs"))
+        self.entries = MergeTable(spark, self.path("score_entries"), merge=lambda rows: rows)
+        self.pairs = AppendTable(spark, self.path("score_pairs"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        severities = self._entries(source, "severity", prediction_as="severity")
-        durations = self._entries(source, "duration", prediction_as="duration_class")
-        own_slot = _pairing_slot("severity_at")
-        slots_in_reach = F.array(
-            _pairing_slot("duration_at", -PAIRING_SECONDS),
-            _pairing_slot("duration_at", PAIRING_SECONDS),
-        )
-        left = first_deliveries(severities, "severity_score_id")
-        right = first_deliveries(durations, "duration_score_id")
-        apart = F.abs(seconds_between(F.col("severity_at"), F.col("duration_at")))
-        return (
-            left.withColumn("slot", own_slot)
-            .join(right.withColumn("slot", F.explode(slots_in_reach)), [*self.SHARED, "slot"])
-            .where(apart <= PAIRING_SECONDS)
-            .unionByName(severities, allowMissingColumns=True)
-            .unionByName(durations, allowMissingColumns=True)
-            .select(*self.SHARED, *self.IDS, "severity", "duration_class")
-        )
-
-    def _entries(self, source: DataFrame, name: str, prediction_as: str) -> DataFrame:
-        return source.where((F.col("model_name") == name) & F.isnotnull("prediction")).select(
-            *self.SHARED,
-            F.col("score_id").alias(f"{name}_score_id"),
-            F.col("prediction").alias(prediction_as),
-            F.col("scored_at").alias(f"{name}_at"),
-        )
+        answered = source.where(F.col("model_name").isin(*LABELS) & F.isnotnull("prediction"))
+        return first_deliveries(answered.drop("probability"), "score_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
+        self.entries.upsert(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
+        entries, time, arrived_in = self.entries.read(), F.col("scored_at"), F.col("arrived_in")
+        new = self.entries.read_part(batch_id).where(arrived_in == batch_id)
+        span = new.agg(epoch_seconds(F.min(time)), epoch_seconds(F.max(time)) + 1)
+        first, last = map(F.lit, span.fillna(0).first())
+        near = entries.where(
+            time.between(from_epoch(first - PAIRING_SECONDS), from_epoch(last + PAIRING_SECONDS))
+        )
+        new, earlier = broadcast_if_small(new), near.where(arrived_in < batch_id)
+        self.pairs.append(_pair_up(new, near).unionByName(_pair_up(earlier, new)), batch_id)
 
     def result(self) -> DataFrame:
-        stored = self.table.read()
-        rows = pairs = stored.dropna(subset=self.IDS)
-        for own_id, other_id in (self.IDS, reversed(self.IDS)):
-            alone = stored.where(F.isnull(other_id)).dropDuplicates([own_id])
-            rows = rows.unionByName(alone.join(pairs.select(own_id).distinct(), own_id, "anti"))
-        return rows
+        """All pairs, and the entries that are in none so far."""
+        pairs = self.pairs.read()
+        paired = pairs.select(F.explode(F.array(*SCORE_IDS)).alias("score_id")).distinct()
+        alone = self.entries.read().join(paired, "score_id", "anti")
+        own_side = {
+            column: F.when(F.col("model_name") == name, F.col(field))
+            for name in LABELS
+            for field, column in _pair_columns(name).items()
+        }
+        return pairs.unionByName(alone.withColumns(own_side).select(pairs.columns))
+
 
+def _pair_columns(model_name: str) -> dict[str, str]:
+    """What a pair calls the fields of one model's entry."""
+    return {"score_id": f"{model_name}_score_id", "prediction": LABELS[model_name]}
 
-def _pairing_slot(time: str, shift_seconds: int = 0) -> Column:
-    """The slot of time that is part of the join key.
 
-    It spreads the entries of a much-scored accident over tasks, and has each compared only with
-    those close to it. Slots are twice as long as the reach, so an entry's partners lie in two.
+def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The pairs of a severity entry on the left and a duration entry on the right.
+
+    A slot of time is part of the join key, so an entry is compared only with those close to it.
+    Slots are twice as long as the reach, so its partners lie in two of them.
     """
-    return F.floor((epoch_seconds(F.col(time)) + shift_seconds) / (2 * PAIRING_SECONDS))
+
+    def side(entries: DataFrame, name: str, *shifts: int) -> DataFrame:
+        second = epoch_seconds(F.col("scored_at"))
+        slots = F.array(*(F.floor((second + shift) / (2 * PAIRING_SECONDS)) for shift in shifts))
+        own = entries.where(F.col("model_name") == name).withColumn("slot", F.explode(slots))
+        return own.withColumnsRenamed({**_pair_columns(name), "scored_at": f"{name}_at"})
+
+    severities = side(left, "severity", 0)
+    durations = side(right, "duration", -PAIRING_SECONDS, PAIRING_SECONDS)
+    apart = F.abs(seconds_between(F.col("severity_at"), F.col("duration_at")))
+    pairs = severities.join(durations, [*PAIRING_KEYS, "slot"]).where(apart <= PAIRING_SECONDS)
+    return pairs.select(*PAIRING_KEYS, *SCORE_IDS, *LABELS.values())
 
 
 class RunningAccuracy(StreamJob):

@@ -173,6 +173,21 @@ def test_older_message_shows_again_when_a_newer_one_expires(spark, tmp_path):
     assert deliver((4, 34, 2, 0), (5, 10, 3, 4)) == ({2: "#9ca3af"}, 1)
 
 
+def test_partners_exactly_an_hour_apart_meet_across_batches(spark, tmp_path):
+    noon, hour, tick = datetime(2024, 1, 1, 12, 0, 0, 900), timedelta(hours=1), timedelta.resolution
+    batches = {
+        "duration": {1: noon - hour - tick, 2: noon - hour, 3: noon + hour, 4: noon + hour + tick},
+        "severity": {5: noon},
+    }
+    for name, times in batches.items():
+        entry = {"accident_id": 1, "model_name": name, "model_version": 1, "prediction": 2}
+        rows = [{**entry, "score_id": key, "scored_at": time} for key, time in times.items()]
+        odd_tables.add_part(tmp_path, "score_log", rows)
+        result = scores.stream_join_model_scores(spark, str(tmp_path), f"{tmp_path}/output")
+    found = Counter(map(tuple, result.select(*scores.SCORE_IDS).collect()))
+    assert found == Counter([(None, 1), (5, 2), (5, 3), (None, 4)])
+
+
 def test_whole_system_shows_the_last_message_of_each_location(spark, learnable_dir, tmp_path):
     markers = system.retrain_and_serve_map(spark, learnable_dir, str(tmp_path)).collect()
     sql = f"""SELECT DISTINCT event_id, start_lat, start_lng
