@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clearway.sources.tables import materialize
 
 BROADCAST_BYTES = 16 * 1024**2
+STREAM_SALTS = 64
 ONE_TASK_SORT_BYTES = 512 * 1024
 # Compressed input that is worth a task of its own when every row takes real work.
 BYTES_PER_BUSY_TASK = 128 * 1024
@@ -41,7 +42,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
     """Add the columns of a table with unique keys; rows without a match stay, with nulls."""
-    return rows.join(broadcast_if_small(table), on, "left")
+    if not rows.isStreaming or input_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(broadcast_if_small(table), on, "left")
+    # A stateful stream runs without adaptive execution, so its hot keys have to be salted.
+    keys = [on] if isinstance(on, str) else on
+    salted = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(STREAM_SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def spread(rows: DataFrame) -> DataFrame:

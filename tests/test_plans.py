@@ -19,6 +19,7 @@ from clearway.plans import (
 )
 from clearway.sources.exports import archived_export_lines
 from clearway.sources.tables import read_table
+from clearway.streaming import reports
 from tests.support import assert_matches_sql, settings
 from tests.test_jobs_against_sql import JOBS
 
@@ -102,6 +103,7 @@ def test_lines_of_a_large_archive_meet_their_headers_without_a_shuffle(spark, od
     hotspots.hotspot_regions,
     loading.audit_csv_load,
     outcomes.expected_clearance_time,
+    reports.stream_report_quality,
 )
 def test_tables_too_large_to_broadcast_are_joined_another_way(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", 0)
