@@ -64,17 +64,27 @@ def balanced_blocks(basis: DataFrame, *order: Column | str) -> Column:
     that the ordered rows derive from. They affect the balance only, never a result.
     """
     key = F.struct(*order)
-    keys = basis.select(key.alias("key"))
     n_blocks = min(MAX_BLOCKS, BLOCKS_PER_CORE * basis.sparkSession.sparkContext.defaultParallelism)
+    return borders_up_to(key, sample_borders(basis, key, n_blocks), n_blocks)
+
+
+def sample_borders(basis: DataFrame, key: Column, n_blocks: int) -> Column:
+    """A constant, ascending array of about ``n_blocks`` evenly spaced values of a struct."""
+    keys = basis.select(key.alias("key"))
     n_samples = n_blocks * SAMPLES_PER_BLOCK
     sample = keys.sample(n_samples / max(n_samples, basis.count()), seed=0)
     ascending = F.sort_array(F.collect_list("key"))
     chosen = F.filter(ascending, lambda _, place: place % SAMPLES_PER_BLOCK == 0)
     as_json = sample.agg(F.to_json(chosen)).first()[0]
-    borders = F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
+    return F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType))
+
+
+def borders_up_to(key: Column, borders: Column, n_blocks: int) -> Column:
+    """How many of the borders sampled for ``n_blocks`` are no greater than the key."""
 
     def binary_search_step(below: Column, step: Column) -> Column:
         return F.when(F.get(borders, below + step - 1) <= key, below + step).otherwise(below)
 
-    steps = F.lit([2**power for power in reversed(range(n_blocks.bit_length()))])
+    # A sample may come out larger than asked for, which the first step allows for.
+    steps = F.lit([2**power for power in reversed(range(n_blocks.bit_length() + 1))])
     return F.aggregate(steps, F.lit(0), binary_search_step)

@@ -33,6 +33,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must not exist yet."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that doesn't exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -40,6 +48,7 @@ class Folder:
 
     def _remove(self) -> None:
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def _remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
@@ -68,6 +77,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed, with all that it holds, when the block ends."""
+    folder = Folder(spark, scratch_folder(spark))
+    try:
+        yield folder.path
+    finally:
+        folder._remove()
+
+
 class NumberedParts:
     """Subfolders named ``<label>=<number>`` that appear whole and never change.
 
