@@ -25,10 +25,22 @@ def spark():
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Ten thousand accidents, which is enough for the models to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir():
+    """Tables that are small enough to check by brute force."""
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
