@@ -67,7 +67,7 @@ class Mixture:
     No document is drawn more than ``max_copies`` times on average; with 1, rates are plain
     probabilities. A value with too few tokens for its target is taken whole, which leaves the
     sample that much smaller. Targets that contradict each other are met in favour of the last.
-    Fitting ends when no rate moves by more than ``tolerance`` of itself in a sweep.
+    Fitting ends when a sweep moves no more than ``tolerance`` of the sample between cells.
     """
 
     targets: Mapping[str, Target]
@@ -111,8 +111,8 @@ class Mixture:
             for name, goal in goals.items():
                 cells = self._scaled(cells, name, goal)
             cells = work.store("cells", cells)
-            step = F.abs(F.col("rate") - F.col("last_rate"))
-            if cells.where(step > self.tolerance * F.col("last_rate")).isEmpty():
+            moved = F.sum(F.col("n_tokens") * F.abs(F.col("rate") - F.col("last_rate")))
+            if (cells.agg(moved).first()[0] or 0.0) <= self.tolerance * budget:
                 return cells
         log.warning("The sampling rates still moved after %d sweeps", self.max_sweeps)
         return cells
@@ -132,7 +132,8 @@ class Mixture:
     def _scaled(self, cells: DataFrame, name: str, goal: Column) -> DataFrame:
         factor = F.coalesce(F.try_divide(goal, "drawn"), F.lit(1.0))
         factors = _margins(cells, name).select("value", factor.alias("factor"))
-        joined = cells.join(broadcast_if_small(factors), F.col("cell")[name].eqNullSafe(F.col("value")))
+        has_value = F.col("cell")[name].eqNullSafe(F.col("value"))
+        joined = cells.join(broadcast_if_small(factors), has_value)
         rate = F.least(F.col("rate") * F.col("factor"), F.lit(self.max_copies))
         return joined.withColumn("rate", rate).drop("value", "factor")
 
