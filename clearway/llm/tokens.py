@@ -82,6 +82,7 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._cached_words = tokenizer, cached_words
+        self._added = list(tokenizer.get_added_tokens_decoder().values())
         self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +93,9 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: max(0, len(data) - 1)] = (data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))
         spaces = np.flatnonzero(is_cut)
-        is_cut[spaces[np.isin(data[spaces + 1], SPACE_LEADS)]] = False
+        # Before more white space or a special token, a run of white space stays together.
+        no_words = [*SPACE_LEADS, *(token.content.encode()[0] for token in self._added)]
+        is_cut[spaces[np.isin(data[spaces + 1], no_words)]] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, word_bounds = flat_bytes(self._look_up(binary_rows(data, cuts)))
@@ -100,13 +103,13 @@ class Encoder:
 
     def _keeps_words_apart(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
-        added = self._tokenizer.get_added_tokens_decoder().values()
+        takes_space = (t.lstrip or t.rstrip or t.content.split() != [t.content] for t in self._added)
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(t.lstrip or t.rstrip or t.content.split() != [t.content] for t in added)
+            and not any(takes_space)
         )
 
     def _look_up(self, words: pa.Array) -> pa.Array:
