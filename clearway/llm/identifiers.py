@@ -55,36 +55,44 @@ IDENTIFIERS = {
 }
 
 
-def matches_with_gaps(pattern: str) -> Column:
-    """Each match in ``text`` as its ``value`` and the ``gap``, in code points, since the last."""
+def _matches(pattern: str) -> Column:
+    """Each match in ``text``, with the code points and bytes from the last one's end to its own."""
 
-    def paired(values: Column) -> Column:
+    def measured(value: Column, gap: Column) -> Column:
+        step = F.concat(gap, value)
+        sizes = F.length(step).alias("n_chars"), F.octet_length(step).alias("n_bytes")
+        return F.struct(value.alias("value"), *sizes)
+
+    def with_gaps(values: Column) -> Column:
         gaps = F.slice(F.split("text", pattern), 1, F.size(values))
-        pairs = F.zip_with(
-            values, gaps, lambda v, gap: F.struct(v.alias("value"), F.length(gap).alias("gap"))
-        )
-        return F.when(F.size(values) > 0, pairs)
+        return F.when(F.size(values) > 0, F.zip_with(values, gaps, measured))
 
-    return let(F.regexp_extract_all("text", F.lit(pattern), 0), paired)
+    return let(F.regexp_extract_all("text", F.lit(pattern), 0), with_gaps)
 
 
 def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """All matches of named patterns: ``digest``, ``kind``, ``value``, ``start`` and ``end``.
+    """All matches of named patterns: ``digest``, ``kind``, ``value`` and their offsets.
 
-    Offsets are running sums of gaps and matches within a text, in code points with an open end.
+    These are running sums within a text: ``start`` and the exclusive ``end`` in code points, and
+    ``first_byte`` and ``end_byte``, at which a text can be cut without scanning it.
     """
     by_kind = [
-        F.struct(F.lit(kind).alias("kind"), matches_with_gaps(pattern).alias("matches"))
+        F.struct(F.lit(kind).alias("kind"), _matches(pattern).alias("matches"))
         for kind, pattern in patterns.items()
     ]
     lists = texts.select("digest", F.inline(F.array(*by_kind)))
-    lists = lists.where(F.col("matches").isNotNull()).repartition("digest")
     matches = lists.select("digest", "kind", F.posexplode("matches").alias("place", "match"))
-    length = F.length("match.value")
     so_far = Window.partitionBy("digest", "kind").orderBy("place")
-    end = F.sum(F.col("match.gap") + length).over(so_far)
-    return matches.select(
-        "digest", "kind", "match.value", (end - length).alias("start"), end.alias("end")
+    value, end, end_byte = F.col("value"), F.col("end"), F.col("end_byte")
+    ends = matches.select(
+        "digest",
+        "kind",
+        "match.value",
+        F.sum("match.n_chars").over(so_far).alias("end"),
+        F.sum("match.n_bytes").over(so_far).alias("end_byte"),
+    )
+    return ends.withColumns(
+        {"start": end - F.length(value), "first_byte": end_byte - F.octet_length(value)}
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clearway.llm.columns import let
 from clearway.llm.identifiers import find_identifiers, locate
 from clearway.llm.skew import salted_lookup
-from clearway.llm.texts import distinct_texts, text_digest
+from clearway.llm.texts import bytes_between, distinct_texts, text_digest
 from clearway.llm.workspace import Workspace, keep
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -115,33 +115,36 @@ class Sanitiser:
 
 
 def _listed(spans: DataFrame) -> DataFrame:
-    """Each text's spans in order, each with where the text before it is ``free_from`` others.
+    """Each text's spans in order, each with the byte up to which earlier ones have ``masked``.
 
     Terms that lie inside an identifier are masked with it, and need no span of their own.
     """
     is_term = F.col("kind") == "term"
     along_text = Window.partitionBy("digest").orderBy("start", is_term, "end", "kind")
-    reach = F.max("end").over(along_text.rowsBetween(Window.unboundedPreceding, -1))
-    placed = spans.withColumns(
-        {"place": F.row_number().over(along_text), "free_from": F.coalesce(reach, F.lit(0))}
-    )
-    visible = placed.where(~is_term | (F.col("end") > F.col("free_from")))
-    span = F.struct("place", "free_from", "start", "end", "kind", "replacement")
+    reach = F.max("end_byte").over(along_text.rowsBetween(Window.unboundedPreceding, -1))
+    placed = spans.withColumn("masked", F.coalesce(reach, F.lit(0)))
+    visible = placed.where(~is_term | (F.col("end_byte") > F.col("masked")))
+    order = "start", is_term.alias("is_term"), "end", "kind"
+    span = F.struct(*order, "replacement", "masked", "first_byte", "end_byte")
     return visible.groupBy("digest").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def _masked(found: Column) -> dict[str, Column]:
-    spans, text = F.coalesce(found["spans"], F.array()), F.col("text")
+    spans = F.coalesce(found["spans"], F.array())
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
+    def rewritten(content: Column) -> Column:
+        def up_to_end(span: Column) -> Column:
+            shown = bytes_between(content, span["masked"], span["first_byte"])
+            return F.when(span["end_byte"] > span["masked"], F.concat(shown, span["replacement"]))
 
-    def up_to_end(span: Column) -> Column:
-        shown = F.concat(between(span["free_from"], span["start"]), span["replacement"])
-        return F.when(span["end"] > span["free_from"], shown)
+        masked = F.coalesce(F.array_max(spans["end_byte"]), F.lit(0))
+        rest = bytes_between(content, masked, F.octet_length(content))
+        return F.concat(F.array_join(F.transform(spans, up_to_end), ""), rest)
+
+    def published(span: Column) -> Column:
+        return span.dropFields("is_term", "masked", "first_byte", "end_byte")
 
-    tail = between(F.coalesce(F.array_max(spans["end"]), F.lit(0)), F.length(text))
     return {
-        "pii_spans": F.transform(spans, lambda span: span.dropFields("place", "free_from")),
-        "sanitised_text": F.concat(F.array_join(F.transform(spans, up_to_end), ""), tail),
+        "pii_spans": F.transform(spans, published),
+        "sanitised_text": let(F.col("text").cast("binary"), rewritten),
     }

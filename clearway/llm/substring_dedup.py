@@ -30,7 +30,7 @@ from clearway.llm.suffix_arrays import (
     suffix_array,
     words_at,
 )
-from clearway.llm.texts import distinct_texts, text_digest, text_or_empty
+from clearway.llm.texts import bytes_between, distinct_texts, text_digest, text_or_empty
 from clearway.llm.workspace import Workspace, keep
 
 SPAN = "digest binary, start long, end long"
@@ -199,10 +199,9 @@ def _cut_out(removed: Column) -> dict[str, Column]:
     spans = F.coalesce(removed["spans"], F.array())
 
     def gap_before(content: Column, place: Column) -> Column:
-        start = F.coalesce(F.get(spans, place - 1)["end"], F.lit(0)).cast("int")
-        end = F.coalesce(F.get(spans, place)["start"], F.octet_length(content)).cast("int")
-        # Casts between binary and string keep the bytes as they are, valid UTF-8 or not.
-        return F.substring(content, start + 1, end - start).cast("string")
+        start = F.coalesce(F.get(spans, place - 1)["end"], F.lit(0))
+        end = F.coalesce(F.get(spans, place)["start"], F.octet_length(content))
+        return bytes_between(content, start, end)
 
     gaps = let(
         text_or_empty().cast("binary"),

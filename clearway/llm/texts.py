@@ -19,6 +19,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def bytes_between(content: Column, start: Column, end: Column) -> Column:
+    """A range of a binary value as a string of the very same bytes, valid UTF-8 or not."""
+    return F.substring(content, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+
+
 def text_digest() -> Column:
     """The 16 bytes that stand for a text: half of its SHA-256. Null counts as empty."""
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
