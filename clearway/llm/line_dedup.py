@@ -13,10 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.columns import let, places, spare_name, total
+from clearway.llm.columns import let, places, total
 from clearway.llm.line_suffixes import PLACE_BITS, line_suffix_array
 from clearway.llm.texts import sortable_id
 from clearway.llm.workspace import Workspace, keep, ship_package
+from clearway.operators.joins import spare_name
 from clearway.operators.keys import first_per_key
 
 # Intervals are closed within ever wider ranges of the array: those of ranks that differ only in

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway.llm.columns import count_where
-from clearway.llm.skew import salt, with_sorted_blocks
+from clearway.llm.skew import with_sorted_blocks
 from clearway.llm.workspace import Workspace
+from clearway.operators.joins import salt
 
 # Ranks are the number of a block of the order, and in these low bits the place within the block.
 PLACE_BITS = 32

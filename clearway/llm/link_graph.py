@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.skew import salt
 from clearway.llm.urls import host_of
 from clearway.llm.workspace import Workspace
+from clearway.operators.joins import salt
 
 # The target of an anchor that names a host, from its two slashes on.
 ANCHOR_TARGET = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?(//[^\s"'<>/?#]+)"""

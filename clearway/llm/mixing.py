@@ -96,7 +96,7 @@ class Mixture:
             n_copies = F.ceil(fitted["rate"] - bits / 2**RANDOM_BITS)
             return {"sampling_rate": fitted["rate"], "n_copies": n_copies.cast("int")}
 
-        return salted_lookup(stored, cell, rates, "doc_id", draw)
+        return salted_lookup(stored, cell, rates, "doc_id", draw, may_broadcast=True)
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The mixture itself: a row for each draw of a document, with ``copy_no`` from 0."""

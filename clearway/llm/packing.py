@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.skew import salt
 from clearway.llm.tokens import TOKEN
 from clearway.llm.workspace import keep
+from clearway.operators.joins import salt
 from clearway.operators.running import running_totals
 from clearway.operators.sizing import broadcast_if_small, collect_at_most
 from clearway.sources.tables import table_from_rows

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.columns import count_where, let, places, spare_name, total
+from clearway.llm.columns import count_where, let, places, total
 from clearway.llm.texts import WORD, text_or_empty, words
+from clearway.operators.joins import spare_name
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣▪]\s"

@@ -5,42 +5,37 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clearway.llm.columns import spare_name
+from clearway.operators.joins import salted_join, shuffle_partitions, spare_name
 from clearway.operators.running import MAX_BLOCKS, borders_up_to, sample_borders
+from clearway.operators.sizing import BROADCAST_BYTES, input_bytes
 
 BLOCKS_PER_PARTITION = 4
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt(rows: DataFrame, *spread_by: Column | str) -> Column:
-    """A repeatable number that deals the rows of a hot key over all shuffle partitions."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(rows))).cast("int")
-
-
 def salted_lookup(
     rows: DataFrame,
     key: Column,
     table: DataFrame,
     spread_by: Column | str,
     columns: Callable[[Column], dict[str, Column]] | None = None,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """Left join ``rows`` to a table whose first column is a unique key, splitting hot keys.
 
-    A table row is copied only to the salts at which its key occurs, so neither side grows beyond
-    ``rows``, which are read twice. ``columns`` makes the columns to set from the matching row, a
-    struct that is null without a match. By default they are the table's other columns.
+    ``columns`` makes the columns to set from the matching row, a struct that is null without a
+    match. By default they are the table's other columns. With ``may_broadcast``, a stored table
+    is broadcast instead if its files are small.
     """
-    key_name, salt_name, match = (spare_name(rows, name) for name in ("key", "salt", "match"))
+    key_name, match = spare_name(rows, "key"), spare_name(rows, "match")
     table_key, *values = table.columns
-    salted = rows.withColumns({key_name: key, salt_name: salt(rows, spread_by)})
+    keyed = rows.withColumn(key_name, key)
     matches = table.select(F.col(table_key).alias(key_name), F.struct(*values).alias(match))
-    copies = salted.select(key_name, salt_name).distinct().join(matches, key_name)
+    if may_broadcast and input_bytes(table) <= BROADCAST_BYTES:
+        joined = keyed.join(F.broadcast(matches), key_name, "left")
+    else:
+        joined = salted_join(keyed, matches, [key_name], spread_by, "left")
     added = columns(F.col(match)) if columns else {name: F.col(match)[name] for name in values}
-    joined = salted.join(copies, [key_name, salt_name], "left")
-    return joined.withColumns(added).drop(key_name, salt_name, match)
+    return joined.withColumns(added).drop(key_name, match)
 
 
 def with_sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:

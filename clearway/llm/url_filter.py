@@ -74,7 +74,7 @@ class UrlFilter:
             }
 
         located = pages.withColumns({"host": host, "path": path})
-        return salted_lookup(located, F.col("host"), hosts, "url", verdicts)
+        return salted_lookup(located, F.col("host"), hosts, "url", verdicts, may_broadcast=True)
 
     def judge_hosts(self, hosts: DataFrame, links: DataFrame) -> DataFrame:
         """``host``, ``trust``, ``distrust`` and ``verdict`` for the seeds and all that they reach.

@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.llm.columns import let, spare_name
+from clearway.llm.columns import let
 from clearway.llm.workspace import ship_package
+from clearway.operators.joins import spare_name
 
 BLANK_LINE = "\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
