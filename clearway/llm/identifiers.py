@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clearway.functions.values import any_of
 from clearway.llm.columns import let, places, total
 
 
@@ -80,7 +81,7 @@ def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
         F.struct(F.lit(kind).alias("kind"), _matches(pattern).alias("matches"))
         for kind, pattern in patterns.items()
     ]
-    lists = texts.select("digest", F.inline(F.array(*by_kind)))
+    lists = texts.repartition("digest").select("digest", F.inline(F.array(*by_kind)))
     matches = lists.select("digest", "kind", F.posexplode("matches").alias("place", "match"))
     so_far = Window.partitionBy("digest", "kind").orderBy("place")
     value, end, end_byte = F.col("value"), F.col("end"), F.col("end_byte")
@@ -96,16 +97,19 @@ def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     )
 
 
-def find_identifiers(texts: DataFrame) -> DataFrame:
-    """The valid identifiers in texts with a unique ``digest``; see ``locate`` for the columns.
+def has_identifier() -> Column:
+    """Whether ``text`` holds a valid identifier."""
+    return any_of(
+        F.exists(F.regexp_extract_all("text", F.lit(rule.pattern), 0), rule.is_valid)
+        for rule in IDENTIFIERS.values()
+    )
 
-    In place of the value comes ``entity``, which is equal for all spellings of one identifier.
-    """
-    value, kinds = F.col("value"), IDENTIFIERS.items()
-    entities = [
+
+def entity() -> Column:
+    """What all spellings of a located identifier have in common; null for any other match."""
+    value = F.col("value")
+    canonical = [
         F.when(F.col("kind") == kind, F.when(rule.is_valid(value), rule.canonical(value)))
-        for kind, rule in kinds
+        for kind, rule in IDENTIFIERS.items()
     ]
-    found = locate(texts, {kind: rule.pattern for kind, rule in kinds})
-    entity = F.concat("kind", F.lit(":"), F.coalesce(*entities))
-    return found.withColumn("entity", entity).where(F.col("entity").isNotNull()).drop("value")
+    return F.concat("kind", F.lit(":"), F.coalesce(*canonical))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway.llm.columns import let
-from clearway.llm.identifiers import find_identifiers, locate
+from clearway.llm.identifiers import IDENTIFIERS, entity, has_identifier, locate
 from clearway.llm.skew import salted_lookup
 from clearway.llm.texts import bytes_between, distinct_texts, text_digest
 from clearway.llm.workspace import Workspace, keep
@@ -53,25 +53,34 @@ class Sanitiser:
         """
         with Workspace() as work:
             texts = work.store("texts", distinct_texts(docs))
-            mentions = work.store("mentions", find_identifiers(texts))
-            exposed = texts if self.everywhere else texts.join(mentions, "digest", "semi")
-            terms = locate(exposed, {"term": TERM}).withColumn("value", F.lower("value"))
-            terms = work.store("terms", terms)
-            disclosing = work.store("disclosing", self._disclosing_forms(texts, mentions, terms))
-            masked = salted_lookup(terms, F.col("value"), self._replacements(disclosing), "digest")
-            masked = masked.where(F.col("replacement").isNotNull()).drop("value")
+            exposed = texts if self.everywhere else texts.where(has_identifier())
+            matches = work.store("matches", self._matches_in_context(exposed))
+            mentions = matches.where(F.col("entity").isNotNull())
+            terms = matches.where(F.col("kind") == "term").withColumn("value", F.lower("value"))
+            disclosing = work.store("forms", self._disclosing_forms(texts, mentions, terms))
+            replacements = work.store("forms", self._replacements(disclosing))
+            masked = salted_lookup(terms, F.col("value"), replacements, "digest", may_broadcast=True)
             label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
-            labelled = mentions.drop("entity").withColumn("replacement", label)
-            spans = keep(_listed(labelled.unionByName(masked)))
+            spans = mentions.withColumn("replacement", label).unionByName(masked)
+            spans = keep(_listed(spans.where(F.col("replacement").isNotNull())))
         return salted_lookup(docs, text_digest(), spans, "doc_id", _masked)
 
+    def _matches_in_context(self, texts: DataFrame) -> DataFrame:
+        """All identifiers and terms, each with the ``close_entities`` that start near its start."""
+        patterns = {kind: rule.pattern for kind, rule in IDENTIFIERS.items()} | {"term": TERM}
+        along_text = Window.partitionBy("digest").orderBy("start")
+        context = along_text.rangeBetween(-self.context_chars, self.context_chars)
+        matches = locate(texts, patterns).withColumn("entity", entity())
+        return matches.withColumn("close_entities", F.collect_list("entity").over(context))
+
     def _stem(self, term: Column) -> Column:
         return F.concat(F.left(term, F.lit(self.stem_chars)), F.lit("*"))
 
     def _disclosing_forms(self, texts: DataFrame, mentions: DataFrame, terms: DataFrame) -> DataFrame:
         """The terms and stems that reach the threshold for some entity."""
         forms = F.explode(F.array("value", self._stem(F.col("value")))).alias("form")
-        close = self._close_terms(mentions, terms).select("digest", "entity", forms).distinct()
+        close = terms.withColumn("entity", F.explode("close_entities"))
+        close = close.select("digest", "entity", forms).distinct()
         together = close.groupBy("entity", "form").agg(F.count("*").alias("n_both"))
         together = together.where(F.col("n_both") >= self.min_texts)
         entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("n_entity"))
@@ -84,16 +93,6 @@ class Sanitiser:
         counted = self._form_counts(texts).join(limits, "form")
         return counted.where(F.col("count") <= F.col("max_texts")).select("form")
 
-    def _close_terms(self, mentions: DataFrame, terms: DataFrame) -> DataFrame:
-        """Pair by zones of a text, so that a long list of identifiers does not square the work."""
-        reach = self.context_chars
-        first, last = F.col("start") - reach, F.col("end") + reach
-        zones = F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach))).alias("zone")
-        contexts = mentions.select("digest", "entity", first.alias("low"), last.alias("high"), zones)
-        zoned = terms.withColumn("zone", F.floor(F.col("start") / reach))
-        paired = zoned.join(contexts, ["digest", "zone"])
-        return paired.where(F.col("start").between(F.col("low"), F.col("high")))
-
     def _form_counts(self, texts: DataFrame) -> DataFrame:
         """In how many texts each term and each stem occurs."""
         spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
