@@ -9,18 +9,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from clearway.catalog import all_jobs
+from clearway.models.fitted import MAX_BINS, FitSettings
 from clearway.models.store import ModelStore, export_models, load_model
+from clearway.operators.history import history_table
 from clearway.operators.metrics import LABELS
 from clearway.plans.loading import load_by_name, load_exports, merge_exports
-from clearway.plans.training import retrain, train_from_exports
+from clearway.plans.scoring import publish_source_reports
+from clearway.plans.training import retrain, train_by_header, train_from_exports
 from clearway.session import build_session
-from clearway.sources.exports import read_export_lines, stream_export_text
-from clearway.sources.foreign import read_csv
+from clearway.sources.exports import read_export_lines, stored_with_headers, stream_export_text
+from clearway.sources.foreign import read_csv, stream_json_reports
 from clearway.sources.schemas import REPORT
-from clearway.sources.tables import file_stream, read_table, save_table
+from clearway.sources.sinks import KEPT_VERSIONS, SnapshotTable
+from clearway.sources.tables import file_stream, save_table, table_path
 from clearway.sources.topics import open_topic
 from clearway.streaming.consumer import DEFAULT_CONSUMER, ConsumerService
-from clearway.streaming.ingest import ExportLoader
+from clearway.streaming.ingest import ExportLoader, ExportMerger
 from clearway.streaming.job import POLL_INTERVAL, StreamJob
 from clearway.streaming.scorer import ReloadingScoringService, ScoringService
 
@@ -28,13 +32,18 @@ from clearway.streaming.scorer import ReloadingScoringService, ScoringService
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run one job on a folder of tables, and show or store its result."""
     job = all_jobs()[args.job]
-    stores_tables = len(inspect.signature(job).parameters) > 2
-    result = job(spark, args.data_dir, *([args.output] if stores_tables else []))
+    _, _, *optional = inspect.signature(job).parameters
+    options = {name: _settings(args) if name == "settings" else args.output for name in optional}
+    result = job(spark, args.data_dir, **options)
     if args.output:
         result = save_table(result, args.output, args.job)
     result.show(args.rows)
 
 
+def _settings(args: Namespace) -> FitSettings:
+    return FitSettings(args.max_bins, args.fit_partitions)
+
+
 def _preview(spark: SparkSession, args: Namespace) -> None:
     """Show the size, inferred schema and first rows of clean CSV files."""
     rows = read_csv(spark, args.csv_dir, infer_types=True)
@@ -51,23 +60,32 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert further CSV exports into a loaded history."""
-    history = read_table(spark, args.data_dir, "accident_history")
+    history = history_table(spark, args.data_dir)
     merge_exports(history, read_export_lines(spark, args.csv_dir), args.data_dir)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
-    """Append CSV exports to a history as they land in a folder."""
-    _stream(ExportLoader(spark, args.output_dir), stream_export_text(spark, args.csv_dir), args)
+    """Append or upsert CSV exports into a history as they land in a folder."""
+    job = (ExportMerger if args.merge else ExportLoader)(spark, args.output_dir)
+    _stream(job, stream_export_text(spark, args.csv_dir), args)
+
+
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a table that its newest versions no longer need."""
+    table = SnapshotTable(spark, table_path(args.data_dir, args.table), kept_versions=args.keep)
+    for path in table.superseded().values():
+        print(path)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and save both models straight from CSV exports, and show their quality."""
-    train_from_exports(spark, args.csv_dir, args.model_dir, args.hold_out).show()
+    train = train_by_header if args.by_name else train_from_exports
+    train(spark, args.csv_dir, args.model_dir, args.hold_out, _settings(args)).show()
 
 
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Train and save both models from the history in a folder of tables."""
-    retrain(spark, args.data_dir, ModelStore(spark, args.model_dir))
+    retrain(spark, args.data_dir, ModelStore(spark, args.model_dir), _settings(args))
 
 
 def _import_model(spark: SparkSession, args: Namespace) -> None:
@@ -84,11 +102,22 @@ def _export_models(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the reports that land in a folder, and publish a message for each."""
     store, topic = ModelStore(spark, args.model_dir), open_topic(spark, args.topic)
+    options = args.output_dir, topic, args.aligned, args.in_order
     if args.follow_models:
-        service = ReloadingScoringService(spark, store, args.output_dir, topic, args.aligned)
+        service = ReloadingScoringService(spark, store, *options)
     else:
-        service = ScoringService(spark, store.load(), args.output_dir, topic, args.aligned)
-    _stream(service, file_stream(spark).load(args.report_dir, args.format, REPORT), args)
+        service = ScoringService(spark, store.load(), *options)
+    if args.format == "json":
+        _stream(service, stream_json_reports(spark, args.report_dir), args)
+    else:
+        _stream(service, file_stream(spark).schema(REPORT).parquet(args.report_dir), args)
+
+
+def _score_csv(spark: SparkSession, args: Namespace) -> None:
+    """Score CSV files of reports under their source's column names, with or without ids."""
+    models, topic = ModelStore(spark, args.model_dir).load(), open_topic(spark, args.topic)
+    with stored_with_headers(read_export_lines(spark, args.csv_dir)) as (lines, headers):
+        publish_source_reports(lines, headers, models, topic, args.output_dir)
 
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
@@ -118,20 +147,27 @@ _ARGUMENTS = {
     "output_dir": {"help": "folder for the stream's tables and checkpoint"},
     "report_dir": {"help": "folder in which report files land"},
     "source_dir": {"help": "folder of the model to import"},
+    "table": {"help": "name of a table"},
     "topic": {"help": "a shared folder, or kafka://host:port/name"},
     "name": {"choices": list(LABELS)},
     "--aligned": {"action": "store_true", "help": "derive the inputs by the rules of training"},
-    "--by-name": {"action": "store_true", "help": "match columns by header name, and be lenient"},
+    "--by-name": {"action": "store_true", "help": "match columns by header name"},
     "--every": {"default": POLL_INTERVAL, "help": "how often to look for input (%(default)s)"},
+    "--fit-partitions": {"type": int, "help": "partitions to fit in; by default by row count"},
     "--follow-models": {"action": "store_true", "help": "switch to newly saved models"},
     "--format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--hold-out": {"action": "store_true", "help": "don't learn from the measured rows"},
+    "--in-order": {"action": "store_true", "help": "sort each batch by arrival before sending"},
+    "--keep": {"type": int, "default": KEPT_VERSIONS, "help": "versions to keep (%(default)s)"},
+    "--max-bins": {"type": int, "default": MAX_BINS, "help": "bins of a forest (%(default)s)"},
+    "--merge": {"action": "store_true", "help": "upsert by accident id instead of appending"},
     "--name": {"default": DEFAULT_CONSUMER, "help": "the consumer's name (%(default)s)"},
     "--once": {"action": "store_true", "help": "stop after catching up"},
     "--output": {"help": "folder for the result and for the job's own tables"},
     "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
 }
 _STREAMING = ("--every", "--once")
+_FITTING = ("--max-bins", "--fit-partitions")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -148,18 +184,20 @@ def build_parser() -> argparse.ArgumentParser:
     command("preview", _preview, "csv_dir", "--rows")
     command("load", _load, "csv_dir", "data_dir", "--by-name")
     command("merge", _merge, "csv_dir", "data_dir")
-    command("watch", _watch, "csv_dir", "output_dir", *_STREAMING)
-    command("train", _train, "csv_dir", "model_dir", "--hold-out")
-    command("retrain", _retrain, "data_dir", "model_dir")
+    command("watch", _watch, "csv_dir", "output_dir", "--merge", *_STREAMING)
+    command("superseded", _superseded, "data_dir", "table", "--keep")
+    command("train", _train, "csv_dir", "model_dir", "--by-name", "--hold-out", *_FITTING)
+    command("retrain", _retrain, "data_dir", "model_dir", *_FITTING)
     command("import-model", _import_model, "name", "source_dir", "model_dir")
     command("export-models", _export_models, "model_dir", "data_dir")
-    scoring_options = ("--format", "--follow-models", "--aligned", *_STREAMING)
+    scoring_options = ("--format", "--follow-models", "--aligned", "--in-order", *_STREAMING)
     command("score", _score, "model_dir", "report_dir", "topic", "output_dir", *scoring_options)
+    command("score-csv", _score_csv, "model_dir", "csv_dir", "topic", "output_dir")
     command("consume", _consume, "topic", "output_dir", "--name", *_STREAMING)
     command("show-map", _show_map, "output_dir", "--name", "--rows")
 
     jobs = all_jobs()
-    run = command("run", _run, "data_dir", "--output", "--rows")
+    run = command("run", _run, "data_dir", "--output", "--rows", *_FITTING)
     run.add_argument("job", choices=jobs, metavar="job", help="one of those listed below")
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     summaries = (f"{name}\n    {job.__doc__.splitlines()[0]}" for name, job in jobs.items())

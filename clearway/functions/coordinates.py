@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clearway.functions.values import is_missing
 
+EARTH_RADIUS_MILES = 3958.8
+
 
 def is_on_globe(lat: Column, lng: Column) -> Column:
     """Whether both coordinates lie in their valid ranges; never true for null or NaN."""
@@ -32,6 +34,16 @@ def grid_step(degrees: Column, decimals: int) -> Column:
     return F.rint(round_degrees(degrees, decimals) * 10**decimals).cast("int")
 
 
+def miles_between(lat: Column, lng: Column, other_lat: Column, other_lng: Column) -> Column:
+    """The great-circle distance by the haversine formula, which is exact for close points too."""
+
+    def haversine(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    across = F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * haversine(lng - other_lng)
+    return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(haversine(lat - other_lat) + across))
+
+
 def map_tile(lat: Column, lng: Column, zoom: int) -> tuple[Column, Column]:
     """The x and y of the Web Mercator tile that shows a point; polar points get the edge tiles."""
     from_west = (lng + 180) / 360

@@ -66,8 +66,9 @@ def _is_written_as(line: Column, schema: StructType, text_field: str) -> Column:
     return _matches(line, ",".join(field_pattern(f.dataType.simpleString()) for f in schema))
 
 
-def _with_all_fields_quoted(line: Column) -> Column:
-    escaped = F.transform(split_fields(line), lambda field: F.regexp_replace(field, '"', '""'))
+def quoted_line(fields: Column) -> Column:
+    """A line of an array of fields, all of them in quotes."""
+    escaped = F.transform(fields, lambda field: F.replace(field, F.lit('"'), F.lit('""')))
     return F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
 
 
@@ -80,7 +81,7 @@ def read_record(line: Column, schema: StructType) -> Column:
     well_written = (
         F.when(_is_written_as(line, schema, _PLAIN_OR_QUOTED_FIELD), line)
         # Spark wouldn't honour quotes that open in the middle of a field.
-        .when(_is_written_as(line, schema, _TEXT_FIELD), _with_all_fields_quoted(line))
+        .when(_is_written_as(line, schema, _TEXT_FIELD), quoted_line(split_fields(line)))
     )
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     options = {"escape": '"', "columnNameOfCorruptRecord": RANGE_ERROR}

@@ -59,6 +59,11 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
+def number_array(numbers: Sequence[int]) -> Column:
+    """Like ``text_array``, for longs."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), "array<long>")
+
+
 def computed_once(**columns: Column) -> Column:
     """Costly columns for a ``select``, each worked out once for a row.
 

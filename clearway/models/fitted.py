@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from clearway.models.tabular import InputEncoding, TableForest, fetch_nodes
 from clearway.operators.features import CATEGORY_INPUTS, INPUTS, MEASUREMENTS
 from clearway.operators.metrics import LABELS, N_CLASSES
 from clearway.operators.splits import SEED
-from clearway.operators.vocabulary import fetch_vocabulary, fit_vocabulary
+from clearway.operators.vocabulary import value_counts
 from clearway.sources.folders import scratch_folder
 
 N_TREES = 20
 MAX_DEPTH = 5
 MAX_BINS = 216
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 1_000_000
 
 # Where the columns of forest_nodes are found in a forest saved by Spark ML.
 _SAVED_NODE_FIELDS = {
@@ -109,15 +111,33 @@ class FittedForest:
         return TableForest(InputEncoding(inputs), fetch_nodes(voting))
 
 
+@dataclass(frozen=True)
+class FitSettings:
+    """``max_bins`` must exceed the number of values of every category.
+
+    The rows are fitted in ``n_partitions``, by default eight and one more for each million rows.
+    """
+
+    max_bins: int = MAX_BINS
+    n_partitions: int | None = None
+
+
 class Trainer:
     """Fits forests on one set of cleaned rows, whose categories are indexed once for all of them.
 
-    The rows are read several times, so they should come from a stored table.
+    The rows are read several times, so they should come from a stored table. Bootstrap samples
+    follow the layout of the rows, so these are dealt and sorted by their content: equal rows and
+    settings give equal forests, whatever the files and the cluster.
     """
 
-    def __init__(self, rows: DataFrame, max_bins: int = MAX_BINS):
-        self._max_bins = max_bins
-        indexer = _fit_indexer(rows, max_bins)
+    def __init__(self, rows: DataFrame, settings: FitSettings = FitSettings()):
+        self._max_bins = settings.max_bins
+        n_rows, most_values = _count_values(rows, settings.max_bins)
+        indexer = StringIndexer(
+            inputCols=list(CATEGORY_INPUTS),
+            outputCols=[f"{name}_index" for name in CATEGORY_INPUTS],
+            handleInvalid="keep",
+        ).fit(rows)
         indexed = dict(zip(indexer.getInputCols(), indexer.getOutputCols(), strict=True))
         assembler = VectorAssembler(
             inputCols=[indexed.get(name, name) for name in INPUTS],
@@ -127,7 +147,15 @@ class Trainer:
         self._encoders = [indexer, assembler]
         # Spark ML refuses to learn from infinite values, although trees need only their order.
         finite = rows.replace({math.inf: 1e300, -math.inf: -1e300}, subset=list(MEASUREMENTS))
-        self._encoded = assembler.transform(indexer.transform(finite))
+        weighted = finite.select(*INPUTS, *LABELS.values(), F.lit(1.0).alias("weight"))
+        content = F.xxhash64(*weighted.columns)
+        if n_rows <= most_values:
+            # Spark ML has no more bins than rows. A row without weight makes room for the unseen.
+            weightless = weighted.sort(content).limit(1).withColumn("weight", F.lit(0.0))
+            weighted = weighted.union(weightless)
+        n_partitions = settings.n_partitions or LEAST_PARTITIONS + n_rows // ROWS_PER_PARTITION
+        laid_out = weighted.repartition(n_partitions, content).sortWithinPartitions(content)
+        self._encoded = assembler.transform(indexer.transform(laid_out))
 
     def fit(self, name: str, max_depth: int = MAX_DEPTH, n_trees: int = N_TREES) -> FittedForest:
         """Fit the 'severity' or the 'duration' model."""
@@ -135,36 +163,32 @@ class Trainer:
         classes = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES}}
         label = F.col(LABELS[name]).cast("double").alias("label", metadata=classes)
         forest = RandomForestClassifier(
-            numTrees=n_trees, maxDepth=max_depth, maxBins=self._max_bins, impurity="gini", seed=SEED
-        ).fit(self._encoded.select("features", label))
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            maxBins=self._max_bins,
+            impurity="gini",
+            weightCol="weight",
+            seed=SEED,
+        ).fit(self._encoded.select("features", label, "weight"))
         return FittedForest(PipelineModel([*self._encoders, forest]))
 
     def fit_both(self) -> dict[str, FittedForest]:
         return for_each(self._encoded.sparkSession, LABELS, self.fit)
 
 
-def _fit_indexer(rows: DataFrame, max_bins: int) -> StringIndexerModel:
-    """Index each category's values by frequency, keeping a slot for unseen ones.
+def _count_values(rows: DataFrame, max_bins: int) -> tuple[int, int]:
+    """The number of rows and the most values that a category has, which must fit the bins.
 
-    A forest needs a bin for every index, so values beyond that count as unseen. Fitted on the rows
-    themselves, ``StringIndexer`` would fetch every distinct value. It is shown the commonest only,
-    each repeated so that their order by frequency is the true one.
+    That bound also makes it safe for the indexer to fetch every value.
     """
-    vocabulary = fetch_vocabulary(fit_vocabulary(rows, dict.fromkeys(CATEGORY_INPUTS, max_bins)))
-    one_column = vocabulary.where(F.col("column_name") == CATEGORY_INPUTS[0]).collect()
-    # Spark ML has no more bins than rows.
-    n_bins = min(max_bins, sum(entry.n_rows for entry in one_column))
-    if not n_bins:
+    categories = value_counts(rows, list(CATEGORY_INPUTS)).groupBy("column_name")
+    sizes = categories.agg(F.count("*"), F.sum("n_rows")).collect()
+    if not sizes:
         raise ValueError("There are no complete accidents to learn from")
-    examples = vocabulary.coalesce(1).select(
-        F.explode(F.array_repeat("value_rank", n_bins - F.col("value_rank"))),
-        *(
-            F.when(F.col("column_name") == name, F.col("category_value")).alias(name)
-            for name in CATEGORY_INPUTS
-        ),
-    )
-    return StringIndexer(
-        inputCols=list(CATEGORY_INPUTS),
-        outputCols=[f"{name}_index" for name in CATEGORY_INPUTS],
-        handleInvalid="keep",
-    ).fit(examples)
+    name, n_values, n_rows = max(sizes, key=lambda size: size[1])
+    if n_values >= max_bins:
+        raise ValueError(
+            f"{name} has {n_values} values, which with the slot for unseen ones do not fit "
+            f"{max_bins} bins; raise max_bins to {n_values + 1} or more"
+        )
+    return n_rows, n_values

@@ -1,13 +1,20 @@
 """Applying models to rows. Scores stay on their rows, so nothing is joined or shuffled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clearway.models.store import Models
-from clearway.operators.features import INPUTS, with_aligned_inputs, with_report_inputs
+from clearway.operators.features import (
+    INPUTS,
+    in_vocabulary,
+    with_report_inputs,
+    with_uncollapsed_inputs,
+)
 from clearway.operators.messages import ANNOUNCED_FIELDS, message_payload
 from clearway.operators.metrics import LABELS
-from clearway.operators.sizing import sort_rows
+from clearway.operators.vocabulary import VOCABULARY_SIZES
 
 
 def with_scores(rows: DataFrame, models: Models, suffix: str = "score") -> DataFrame:
@@ -31,26 +38,40 @@ def labelled_predictions(accidents: DataFrame, models: Models, *keep: str) -> Da
     return by_model.where(F.isnotnull("label"))
 
 
-def prediction_messages(reports: DataFrame, models: Models, aligned: bool = False) -> DataFrame:
-    """The key, payload and event_id of a message for each scorable raw report, in row order.
+def with_aligned_scores(reports: DataFrame, models: Models) -> DataFrame:
+    """Score raw reports on inputs derived as in training, each model with its own vocabulary."""
+    rows = with_uncollapsed_inputs(reports).withColumn("uncollapsed", F.struct(*VOCABULARY_SIZES))
+    restored = {name: F.col("uncollapsed")[name] for name in VOCABULARY_SIZES}
+    for name, model in models.items():
+        collapsed = in_vocabulary(rows, model.known_values)
+        rows = with_scores(collapsed, {name: model}).withColumns(restored)
+    return rows.drop("uncollapsed")
+
+
+def prediction_messages(
+    reports: DataFrame,
+    models: Models,
+    aligned: bool = False,
+    headers: Sequence[str] = ("event_id",),
+) -> DataFrame:
+    """The key, payload and ``headers`` of a message for each scorable raw report, in row order.
 
     With ``aligned`` the inputs are derived as in training; see ``with_aligned_inputs``.
     """
     report = F.col("report")
     reports = reports.withColumn("report", F.struct(*ANNOUNCED_FIELDS))
     if aligned:
-        inputs = with_aligned_inputs(reports, models["severity"].known_values)
+        scored = with_aligned_scores(reports, models)
     else:
-        inputs = with_report_inputs(reports)
-    scored = with_scores(inputs.select("event_id", report, *INPUTS), models)
+        scored = with_scores(with_report_inputs(reports).select(*headers, report, *INPUTS), models)
     severity, duration = F.col("severity_score.prediction"), F.col("duration_score.prediction")
     return scored.select(
         F.concat_ws(",", report["start_lat"], report["start_lng"]).alias("key"),
         message_payload(report, severity, duration).alias("payload"),
-        "event_id",
+        *headers,
     )
 
 
 def in_arrival_order(reports: DataFrame) -> DataFrame:
     """Sort reports before publishing, so that on the map a later one overrides an earlier one."""
-    return sort_rows(reports, "received_at", "event_id")
+    return reports.orderBy("received_at", "event_id")

@@ -14,39 +14,56 @@ Models = dict[str, Model]
 
 
 class ModelStore:
-    """Models at ``<path>/<model name>/version=N``; the greatest version is the model.
+    """Models at ``<path>/<model name>/version=N``, and releases that name the current versions.
 
-    Saving replaces a model in one step, so a scorer never loads half of one, and the versions
-    before it remain for a rollback. No path means scratch space.
+    Models saved together take effect together, by one new release, so a scorer never loads half of
+    a pair. Earlier versions remain for a rollback. No path means scratch space.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or scratch_folder(spark)
+        self._releases = NumberedParts(spark, f"{self.path}/releases", "release")
 
     def save(self, models: Models) -> None:
-        def save_one(name: str) -> None:
-            self._versions(name).commit(lambda path: models[name].save(self.spark, path))
+        """Make the given models current; any other stays as it is."""
 
-        for_each(self.spark, models, save_one)
+        def save_one(name: str) -> int:
+            return self._versions(name).commit(lambda path: models[name].save(self.spark, path))
+
+        if models:
+            self.release(for_each(self.spark, models, save_one))
+
+    def release(self, versions: dict[str, int]) -> None:
+        """Make saved versions current, which is also how to roll back."""
+        current = self.released_versions() | versions
+        self._releases.commit(lambda path: self._version_list(path).write_json(current))
+
+    def released_versions(self) -> dict[str, int]:
+        """The current version of each model that has one."""
+        latest = self._releases.latest()
+        return {} if latest is None else self._version_list(self._releases.path(latest)).read_json()
 
     def latest_versions(self) -> dict[str, int]:
         """The current version of the severity and of the duration model."""
-        versions = {name: self._versions(name).latest() for name in LABELS}
-        for name, version in versions.items():
-            if version is None:
+        versions = self.released_versions()
+        for name in LABELS:
+            if name not in versions:
                 raise FileNotFoundError(f"No {name} model has been saved in {self.path}")
-        return versions
+        return {name: versions[name] for name in LABELS}
 
     def load(self, versions: dict[str, int] | None = None) -> Models:
         """The given versions by model name, or the current version of both models."""
-        versions = versions or self.latest_versions()
+        versions = self.latest_versions() if versions is None else versions
 
         def load_one(name: str) -> Model:
             return load_model(self.spark, self._versions(name).path(versions[name]), name)
 
         return for_each(self.spark, versions, load_one)
 
+    def _version_list(self, release_path: str) -> Folder:
+        return Folder(self.spark, release_path).child("versions.json")
+
     def _versions(self, name: str) -> NumberedParts:
         return NumberedParts(self.spark, f"{self.path}/{name}", "version")
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from clearway.functions import severity
 from clearway.functions.csv_fields import RANGE_ERROR, has_shape, read_record
 from clearway.functions.values import computed_once
+from clearway.operators.joins import salted_join
+from clearway.sources.exports import first_lines
 from clearway.sources.schemas import ACCIDENT
 from clearway.sources.sinks import PartedTable
 
@@ -23,24 +25,31 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """Parse export lines, and give each the first of ``VERDICTS`` that applies.
 
     The result has file_name, position, verdict and the columns of ``ACCIDENT``. The raw text is
-    kept only for rejected lines, in the struct ``rejection``.
+    kept only for rejected lines, in the struct ``rejection``. Unless the lines say which
+    ``is_header``, headers are rejected like any line that is no accident; ``rejected_lines`` picks
+    them out of those few, so that no file has to be read twice.
     """
-    text, record, verdict = F.col("line_text"), F.col("record"), F.col("verdict")
+    text, record = F.col("line_text"), F.col("record")
+    is_header = F.col("is_header") if "is_header" in lines.columns else F.lit(False)
     first_verdict = (
-        F.when(F.col("is_header") | (text == ""), SKIPPED)
+        F.when(is_header | (text == ""), SKIPPED)
         .when(record.isNull() & ~has_shape(text, len(ACCIDENT)), BAD_SHAPE)
         .when(record.isNull() | record[RANGE_ERROR].isNotNull(), BAD_TYPE)
         .when(has_required_fields(record["accident_id"], record["severity"]), ACCEPTED)
         .otherwise(BAD_REQUIRED)
     )
-    rejection = F.struct("file_name", text, verdict.alias("reason"))
-    return (
-        lines.select("*", computed_once(record=read_record(text, ACCIDENT)))
-        .withColumn("verdict", first_verdict)
-        .withColumn("rejection", F.when(verdict.isin(*REJECTIONS), rejection))
-        .select("file_name", "position", "verdict", "record.*", "rejection")
-        .drop(RANGE_ERROR)
-    )
+    typed = lines.select("*", computed_once(record=read_record(text, ACCIDENT)))
+    verdict = first_verdict.alias("verdict")
+    checked = typed.select("file_name", "position", text, verdict, "record.*")
+    return with_rejections(checked.drop(RANGE_ERROR))
+
+
+def with_rejections(checked: DataFrame) -> DataFrame:
+    """Keep ``line_text`` only for rejected lines, with their reason in the struct ``rejection``."""
+    verdict = F.col("verdict")
+    rejection = F.struct("line_text", verdict.alias("reason"))
+    is_rejected = ~verdict.isin(SKIPPED, ACCEPTED)
+    return checked.withColumn("rejection", F.when(is_rejected, rejection)).drop("line_text")
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
@@ -49,21 +58,24 @@ def accepted_lines(checked: DataFrame) -> DataFrame:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The lines to quarantine: their file_name, their raw line_text and the reason."""
-    return checked.where(F.isnotnull("rejection")).select("rejection.*")
+    """The lines to quarantine, from all the stored lines: file_name, raw line_text and reason."""
+    texts = checked.select("file_name", "position", "rejection.*")
+    rejected = texts.where(F.isnotnull("reason"))
+    with_headers = salted_join(rejected, first_lines(texts), ["file_name"], "position")
+    is_header = F.col("line_text").eqNullSafe(F.col("header"))
+    return with_headers.where(~is_header).select("file_name", "line_text", "reason")
 
 
-def store_lines(
-    lines: DataFrame, history: PartedTable, quarantine: PartedTable, part_no: int | None = None
+def store_checked(
+    checked: DataFrame, history: PartedTable, quarantine: PartedTable, part_no: int | None = None
 ) -> None:
-    """Parse export lines once, writing accidents to one table and rejected lines to the other.
+    """Compute checked lines once, writing accidents to one table and rejected lines to the other.
 
-    The history's files keep an empty ``rejection`` column, which its declared schema hides.
+    The history's files also keep where each row came from, which its declared schema hides.
     """
-    checked = check_lines(lines).where(F.col("verdict") != SKIPPED)
     history.write_sifted(
-        checked.select(*ACCIDENT.names, "rejection"),
-        keep=F.isnull("rejection"),
-        set_aside=lambda others: quarantine.write(rejected_lines(others), part_no),
+        checked,
+        keep=F.col("verdict") == ACCEPTED,
+        set_aside=lambda written: quarantine.write(rejected_lines(written), part_no),
         number=part_no,
     )

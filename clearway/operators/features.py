@@ -48,16 +48,9 @@ COORDINATES = ("start_lat", "start_lng")
 READINGS = ("temperature_f", "humidity_pct", "pressure_in", "visibility_mi", "wind_speed_mph")
 MEASUREMENTS = (*COORDINATES, *READINGS)
 COORDINATE_DECIMALS = 1
-# The columns of an accident that the inputs and the two labels come from.
-TRAINING_SOURCES = (
-    "severity",
-    "start_time",
-    "end_time",
-    "weather_timestamp",
-    "junction",
-    *MEASUREMENTS,
-    *CATEGORY_INPUTS,
-)
+# The columns of a report that the inputs come from, and those of an accident that training needs.
+SERVING_SOURCES = ("start_time", "junction", *MEASUREMENTS, *CATEGORY_INPUTS)
+TRAINING_SOURCES = ("severity", "end_time", "weather_timestamp", *SERVING_SOURCES)
 
 
 def _clock_inputs(start: Column, weather_time: Column) -> dict[str, Column]:
@@ -132,10 +125,19 @@ def with_aligned_inputs(reports: DataFrame, known_values: Mapping[str, Sequence[
 
     A rare city then reaches the model as the 'Other' that it learned from, not as an unseen value.
     """
+    return in_vocabulary(with_uncollapsed_inputs(reports), known_values)
+
+
+def with_uncollapsed_inputs(reports: DataFrame) -> DataFrame:
+    """The part of ``with_aligned_inputs`` that is the same for every model."""
     start = F.col("started_at")
     timed = name_unknown_weather(reports).select("*", computed_once(started_at=report_start()))
-    derived = timed.withColumns(training_inputs(start, start)).drop("started_at")
-    return collapse_rare(derived, {name: known_values[name] for name in VOCABULARY_SIZES})
+    return timed.withColumns(training_inputs(start, start)).drop("started_at")
+
+
+def in_vocabulary(rows: DataFrame, known_values: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Collapse the cities, streets and weather that a model doesn't know."""
+    return collapse_rare(rows, {name: known_values[name] for name in VOCABULARY_SIZES})
 
 
 def split_scorable(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,7 +146,6 @@ def split_scorable(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     faults["start_time"] = report_start().isNull()
     is_faulty = any_of(faults.values())
     bad_fields = F.array_compact(F.array(*(F.when(faults[name], name) for name in sorted(faults))))
-    rejects = reports.where(is_faulty).select(
-        "event_id", "received_at", "start_time", bad_fields.alias("bad_fields")
-    )
+    traces = [name for name in ("event_id", "received_at", "raw_text") if name in reports.columns]
+    rejects = reports.where(is_faulty).select(*traces, "start_time", bad_fields.alias("bad_fields"))
     return reports.where(~is_faulty), rejects

@@ -1,9 +1,5 @@
 """Choosing one row among those that share a key."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +15,14 @@ def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Pass each key of a stream once, however late its copies come. Only keys are kept as state.
+    """Pass each key of a stream in update mode once, however late its copies come.
 
-    On a stream ``dropDuplicates`` shuffles every copy to the key's task, so a flood of copies is
-    thinned out first, where it is read. That needs no memory beyond one Arrow batch of keys.
+    ``dropDuplicates`` would shuffle every copy to the key's task. An aggregate thins a flood of
+    them out where they are read, at the price of keeping a row per key: select few columns first.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent = None
-        for batch in batches:
-            keys = pc.unique(batch[key])
-            fresh = keys if recent is None else keys.filter(pc.invert(pc.is_in(keys, recent)))
-            recent = keys
-            yield batch.take(pc.index_in(fresh, batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    # On a stream this is the time of the micro-batch, which a repeat after a crash keeps.
+    batch_time = F.current_timestamp()
+    seen = stream.select(key, F.struct(*stream.columns).alias("row"), batch_time.alias("time"))
+    is_new = (F.min("time") == F.max("time")).alias("is_new")
+    by_key = seen.groupBy(key).agg(F.first("row").alias("row"), is_new)
+    return by_key.where("is_new").select("row.*")

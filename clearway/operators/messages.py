@@ -9,7 +9,6 @@ from clearway.functions import json_values
 from clearway.functions.durations import class_minutes, class_name
 from clearway.functions.severity import severity_level
 from clearway.functions.values import computed_once
-from clearway.operators.sizing import spread
 from clearway.sources.schemas import MESSAGE
 
 # The fields of a report that its message repeats, and what it says for a text that is missing.
@@ -101,7 +100,7 @@ def keep_usable(parsed: DataFrame) -> DataFrame:
 
 def usable_messages(records: DataFrame) -> DataFrame:
     """Parse topic records and keep the usable messages."""
-    return keep_usable(parse_messages(spread(records)))
+    return keep_usable(parse_messages(records))
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:

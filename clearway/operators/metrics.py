@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clearway.functions.durations import duration_class, duration_minutes
 from clearway.functions.values import decode
+from clearway.operators.joins import salted_join
 
 # The label column that each model predicts. Both have classes from 0 to N_CLASSES - 1.
 LABELS = {"severity": "severity", "duration": "duration_class"}
@@ -25,10 +26,19 @@ def with_model_label(rows: DataFrame) -> DataFrame:
     return rows.withColumn("label", label).where(F.isnotnull("label")).drop(*LABELS.values())
 
 
-def label_scores(scores: DataFrame, history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The scores whose accident has a label, with it and the accident's ``keep`` columns."""
-    truth = with_duration_label(history).select("accident_id", *LABELS.values(), *keep)
-    return with_model_label(scores.join(truth, "accident_id"))
+def accident_labels(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each accident's id, its two labels and its ``keep`` columns."""
+    return with_duration_label(history).select("accident_id", *LABELS.values(), *keep)
+
+
+def label_scores(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """The scores whose accident has a label among ``accident_labels``, with that label.
+
+    Single entries are salted by their score_id. Scores without one must be summed by accident.
+    """
+    if "score_id" in scores.columns:
+        return with_model_label(salted_join(scores, labels, ["accident_id"], "score_id"))
+    return with_model_label(scores.join(labels, "accident_id"))
 
 
 def latest_predictions(score_log: DataFrame) -> DataFrame:

@@ -7,11 +7,6 @@ from clearway.sources.tables import materialize
 
 BROADCAST_BYTES = 16 * 1024**2
 STREAM_SALTS = 64
-ONE_TASK_SORT_BYTES = 512 * 1024
-# Compressed input that is worth a task of its own when every row takes real work.
-BYTES_PER_BUSY_TASK = 128 * 1024
-# Spark's default size of a file split.
-SPLIT_BYTES = 128 * 1024**2
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -51,28 +46,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a modest input out to all cores before costly per-row work.
-
-    A large input, or one in many files, has enough tasks of its own and is not shuffled.
-    """
-    if rows.isStreaming:
-        return rows
-    size = input_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // BYTES_PER_BUSY_TASK)
-    if tasks < 2 or 2 * size >= tasks * SPLIT_BYTES or len(rows.inputFiles()) >= tasks:
-        return rows
-    return rows.repartition(tasks)
-
-
-def sort_rows(rows: DataFrame, *order: str) -> DataFrame:
-    """``orderBy``, which for a handful of rows skips the sampling pass and the shuffle."""
-    if input_bytes(rows) <= ONE_TASK_SORT_BYTES:
-        return rows.coalesce(1).sortWithinPartitions(*order)
-    return rows.orderBy(*order)
-
-
 def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a table that is small by design, and fail rather than fetch a large one."""
     fetched = rows.take(max_rows + 1)

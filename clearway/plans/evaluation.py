@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from clearway.functions.values import share_if
 from clearway.operators.keys import first_per_key
-from clearway.operators.metrics import N_CLASSES, confusion_counts, label_scores, quality_metrics
+from clearway.operators.metrics import (
+    N_CLASSES,
+    accident_labels,
+    confusion_counts,
+    label_scores,
+    quality_metrics,
+)
 from clearway.operators.running import balanced_blocks, running_totals
 from clearway.sources.tables import materialize, read_table
 
@@ -23,7 +29,7 @@ CONFIDENCE_BINS = 10
 def _cases(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     answered = read_table(spark, data_dir, "score_log").where(F.isnotnull("prediction"))
     history = read_table(spark, data_dir, "accident_history")
-    return label_scores(first_per_key(answered, "score_id"), history, keep)
+    return label_scores(first_per_key(answered, "score_id"), accident_labels(history, keep))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +137,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("model_version", "prediction"))).alias("answers"))
         .where(F.size("answers") > 1)
     )
-    cases = label_scores(answers, read_table(spark, data_dir, "accident_history"))
+    cases = label_scores(answers, accident_labels(read_table(spark, data_dir, "accident_history")))
     patterns = cases.groupBy("model_name", "label", "answers").count()
     older_answers = F.slice("answers", 1, F.col("place"))
     pairs = patterns.select("*", F.posexplode("answers").alias("place", "new")).withColumn(

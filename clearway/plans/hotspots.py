@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from clearway.functions.coordinates import grid_step, is_on_globe
 from clearway.functions.severity import is_severe
+from clearway.functions.times import epoch_seconds
+from clearway.operators.chains import with_primaries, with_roots
+from clearway.operators.cleaning import trim_durations
 from clearway.operators.regions import label_regions
 from clearway.operators.running import running_totals
 from clearway.operators.sizing import lookup, with_known_size
@@ -12,6 +15,7 @@ from clearway.operators.vocabulary import commonest_value
 from clearway.sources.tables import materialize, read_table
 
 DENSE_CELL_ACCIDENTS = 3
+SECONDARY_MILES = 2
 
 
 def _accidents_on_grid(spark: SparkSession, data_dir: str, decimals: int) -> DataFrame:
@@ -66,3 +70,22 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with_totals = lookup(cells, with_known_size(totals), region)
     return with_totals.select(*cells.columns, "region_cells", "region_accidents")
+
+
+def link_secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link accidents to an earlier one nearby that still blocked the road, and trace the chains."""
+    trimmed, _ = trim_durations(read_table(spark, data_dir, "accident_history"))
+    accidents = trimmed.where(is_on_globe(F.col("start_lat"), F.col("start_lng"))).select(
+        "accident_id",
+        F.col("start_lat").alias("lat"),
+        F.col("start_lng").alias("lng"),
+        epoch_seconds(F.col("start_time")).alias("second"),
+        epoch_seconds(F.col("end_time")).alias("end_second"),
+    )
+    links = with_primaries(materialize(accidents), SECONDARY_MILES).select(
+        "accident_id",
+        F.col("primary.accident_id").alias("primary_id"),
+        "primary.gap_seconds",
+        "primary.gap_miles",
+    )
+    return with_roots(links)

@@ -1,6 +1,6 @@
 """The results of the hotspot jobs in DuckDB SQL."""
 
-from clearway.plans.shared_sql import as_written
+from clearway.plans.shared_sql import TRIMMED, as_written
 
 
 def _placed(cells_per_degree: int) -> str:
@@ -41,3 +41,28 @@ SELECT y AS cell_lat, x AS cell_lng, n_accidents, region[1] AS region_lat, regio
     sum(n_accidents) OVER (PARTITION BY region)::BIGINT AS region_accidents
 FROM dense JOIN (SELECT y, x, min(origin) AS region FROM flood GROUP BY y, x) USING (y, x)
 """
+
+ACCIDENT_CHAINS = f"""
+WITH RECURSIVE {TRIMMED},
+used AS (
+    SELECT accident_id AS id, radians(start_lat) AS lat, radians(start_lng) AS lng,
+        floor(epoch(start_time))::BIGINT AS began, floor(epoch(end_time))::BIGINT AS ended
+    FROM trimmed WHERE start_lat BETWEEN -90 AND 90 AND start_lng BETWEEN -180 AND 180
+),
+primaries AS (
+    SELECT a.id, b.id AS primary_id, a.began - b.began AS gap_seconds,
+        2 * 3958.8 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2
+            + cos(a.lat) * cos(b.lat) * sin((a.lng - b.lng) / 2) ** 2))) AS gap_miles
+    FROM used a JOIN used b ON b.began < a.began AND b.ended > a.began
+    WHERE gap_miles <= 2
+    QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY b.began DESC, b.id) = 1
+),
+steps AS (
+    SELECT id, id AS reached, 0::BIGINT AS n FROM used
+    UNION ALL
+    SELECT steps.id, primary_id, n + 1 FROM steps JOIN primaries ON primaries.id = reached
+)
+SELECT id AS accident_id, primary_id, gap_seconds, gap_miles,
+    arg_max(reached, n) AS root_id, max(n) AS chain_depth
+FROM steps LEFT JOIN primaries USING (id) GROUP BY ALL
+"""

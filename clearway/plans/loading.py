@@ -9,50 +9,43 @@ from clearway.operators.csv_records import (
     VERDICTS,
     accepted_lines,
     check_lines,
-    has_required_fields,
     rejected_lines,
-    store_lines,
+    store_checked,
 )
-from clearway.operators.keys import first_per_key
-from clearway.operators.sizing import broadcast_if_small, lookup, spread, with_known_size
+from clearway.operators.history import history_table, restatements
+from clearway.operators.named_records import check_named_accidents
+from clearway.operators.sizing import lookup
+from clearway.sources.buckets import KeyedTable
 from clearway.sources.exports import (
     archived_export_lines,
     archived_headers,
     read_export_lines,
+    stored_with_headers,
     unpack_archive,
 )
 from clearway.sources.folders import scratch_folder
-from clearway.sources.foreign import conform, read_csv
 from clearway.sources.schemas import ACCIDENT
 from clearway.sources.sinks import SnapshotTable
-from clearway.sources.tables import (
-    materialize,
-    read_stored_copy,
-    read_table,
-    save_table,
-    table_path,
-)
+from clearway.sources.tables import materialize, read_table, save_table, stored, table_path
 
 
 def load_exports(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the accident_history and quarantine tables with the exports under ``csv_dir``."""
     history = SnapshotTable(spark, table_path(output_dir, "accident_history"), ACCIDENT)
     quarantine = SnapshotTable(spark, table_path(output_dir, "quarantine"))
-    store_lines(read_export_lines(spark, csv_dir), history, quarantine)
+    store_checked(check_lines(read_export_lines(spark, csv_dir)), history, quarantine)
     return history.read()
 
 
 def load_by_name(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
     """Replace the accident_history table with CSV files whose columns are matched by name.
 
-    Rows without an id or a severity level go to the table unlabelled_accidents.
+    Each file may have its own columns in its own order. Bad lines replace the quarantine table.
     """
     history = SnapshotTable(spark, table_path(output_dir, "accident_history"), ACCIDENT)
-    history.write_sifted(
-        conform(read_csv(spark, csv_dir), ACCIDENT),
-        keep=has_required_fields(F.col("accident_id"), F.col("severity")),
-        set_aside=lambda others: save_table(others, output_dir, "unlabelled_accidents"),
-    )
+    quarantine = SnapshotTable(spark, table_path(output_dir, "quarantine"))
+    with stored_with_headers(read_export_lines(spark, csv_dir)) as (lines, headers):
+        store_checked(check_named_accidents(lines, headers), history, quarantine)
     return history.read()
 
 
@@ -71,26 +64,20 @@ def ingest_history_csv(
     return load_exports(spark, csv_dir, output_dir or scratch_folder(spark))
 
 
-def merge_exports(history: DataFrame, lines: DataFrame, output_dir: str) -> DataFrame:
-    """Store the history with export lines upserted; of an accident's lines the last one wins.
+def merge_exports(history: KeyedTable, lines: DataFrame, output_dir: str) -> DataFrame:
+    """Upsert export lines into a ``history_table``; of an accident's lines the last one wins.
 
-    While the exports are small their ids are broadcast, and the wide history is copied without a
-    shuffle.
+    Only the id ranges that the lines name are read and rewritten. Returns the whole history with
+    the ``merge_action`` that this merge took.
     """
-    checked = materialize(check_lines(lines))
-    save_table(rejected_lines(checked), output_dir, "quarantine")
-    restated = accepted_lines(checked)
-    latest_first = (F.desc("file_name"), F.desc("position"))
-    winners = first_per_key(restated, "accident_id", *latest_first).select(ACCIDENT.names)
-
-    restated_ids = broadcast_if_small(with_known_size(restated.select("accident_id").distinct()))
-    kept = history.join(restated_ids, "accident_id", "anti")
-    replaced = history.join(restated_ids, "accident_id", "semi").select(
-        "accident_id", F.lit("replaced").alias("merge_action")
-    )
-    changed = winners.join(replaced, "accident_id", "left").fillna({"merge_action": "inserted"})
-    merged = kept.withColumn("merge_action", F.lit("kept")).unionByName(changed)
-    return save_table(merged, output_dir, "accident_history")
+    with stored(check_lines(lines)) as checked:
+        save_table(rejected_lines(checked), output_dir, "quarantine")
+        with stored(restatements(accepted_lines(checked), history)) as changes:
+            action = F.when(F.col("is_known"), "replaced").otherwise("inserted")
+            actions = materialize(changes.select("accident_id", action.alias("merge_action")))
+            history.upsert(changes)
+    merged = lookup(history.read().select(ACCIDENT.names), actions, "accident_id")
+    return merged.fillna({"merge_action": "kept"})
 
 
 def merge_csv_into_history(
@@ -98,7 +85,7 @@ def merge_csv_into_history(
 ) -> DataFrame:
     """Upsert new and restated accidents from the archived exports into a stored history."""
     output_dir = output_dir or scratch_folder(spark)
-    history = read_stored_copy(spark, output_dir, "accident_history", seed_folder=data_dir)
+    history = history_table(spark, output_dir, read_table(spark, data_dir, "accident_history"))
     return merge_exports(history, _archived_lines(spark, data_dir), output_dir)
 
 
@@ -129,7 +116,7 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     is_record = (text != F.col("header")) & (F.size("fields") == F.col("n_columns"))
     record_fields = F.posexplode_outer(F.when(is_record, F.col("fields")))
     evidence = (
-        lookup(spread(archive), shapes, "file_name")
+        lookup(archive, shapes, "file_name")
         .withColumn("fields", split_fields(text))
         .select("file_name", record_fields.alias("place", "field"))
         .where(F.col("field") != "")

@@ -15,9 +15,11 @@ from clearway.operators.features import (
     with_aligned_inputs,
     with_report_inputs,
 )
+from clearway.operators.metrics import N_CLASSES
 from clearway.operators.percentiles import exact_percentiles
 from clearway.operators.running import balanced_blocks
 from clearway.operators.vocabulary import VOCABULARY_SIZES, commonest_value, value_counts
+from clearway.plans.scoring import prepare_serving_features
 from clearway.sources.tables import materialize, read_table
 
 # The inputs that serving derives by other rules than training.
@@ -105,7 +107,7 @@ def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     edges_below = F.size(F.filter(F.coalesce("edges", F.array()), lambda edge: edge < value))
     bins = (
         # One row of at most nine edges for each reading.
-        histogram.join(F.broadcast(_history_edges(histogram)), "feature_name", "left")
+        histogram.join(F.broadcast(_deciles(histogram, "n_history")), "feature_name", "left")
         .withColumn("bin_no", F.when(value.isNull(), MISSING_BIN).otherwise(edges_below))
         .groupBy("feature_name", "bin_no")
         .agg(F.sum("n_history").alias("n_history"), F.sum("n_live").alias("n_live"))
@@ -119,10 +121,49 @@ def measurement_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return terms.withColumn("psi", F.sum("psi_term").over(feature))
 
 
-def _history_edges(histogram: DataFrame) -> DataFrame:
-    seen = histogram.where(F.isnotnull("value") & (F.col("n_history") > 0))
+def weather_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the saved forests' live predictions would move if one reading were different.
+
+    Each reading is set to each of its deciles in all scorable reports, while all else stays.
+    """
+    models = load_table_forests(spark, data_dir)
+    reports = materialize(with_scores(prepare_serving_features(spark, data_dir), models, "actual"))
+    readings = reports.unpivot([], READINGS, "feature_name", "value")
+    histogram = materialize(readings.groupBy(readings.columns).agg(F.count("*").alias("n_rows")))
+    # One row of at most nine values for each reading.
+    trials = [
+        F.struct(F.lit(name).alias("feature_name"), F.lit(value).alias("trial_value"))
+        for name, values in _deciles(histogram, "n_rows").collect()
+        for value in values
+    ]
+    trials = F.array(*trials).cast("array<struct<feature_name string, trial_value double>>")
+    changed = {
+        name: F.when(F.col("feature_name") == name, F.col("trial_value")).otherwise(F.col(name))
+        for name in READINGS
+    }
+    scored = with_scores(reports.select("*", F.inline(trials)).withColumns(changed), models)
+    responses = [
+        F.struct(
+            F.lit(name).alias("model_name"),
+            F.col(f"{name}_score.probability").alias("probability"),
+            (F.col(f"{name}_score.prediction") - F.col(f"{name}_actual.prediction")).alias("shift"),
+        )
+        for name in models
+    ]
+    means = (F.avg(F.col("probability")[label]) for label in range(N_CLASSES))
+    by_model = scored.select("feature_name", "trial_value", F.inline(F.array(*responses)))
+    return by_model.groupBy("model_name", "feature_name", "trial_value").agg(
+        F.count("*").alias("n_reports"),
+        F.array(*means).alias("mean_probability"),
+        F.count_if(F.col("shift") > 0).alias("n_higher"),
+        F.count_if(F.col("shift") < 0).alias("n_lower"),
+    )
+
+
+def _deciles(histogram: DataFrame, count: str) -> DataFrame:
+    seen = histogram.where(F.isnotnull("value") & (F.col(count) > 0))
     deciles = exact_percentiles(
-        seen.withColumnRenamed("n_history", "n_rows"),
+        seen.withColumnRenamed(count, "n_rows"),
         ["feature_name"],
         "value",
         DRIFT_EDGE_PERCENTS,

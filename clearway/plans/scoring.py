@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clearway.functions.values import any_of
 from clearway.models.scoring import (
     in_arrival_order,
     labelled_predictions,
@@ -13,8 +14,11 @@ from clearway.models.scoring import (
 )
 from clearway.models.store import Models
 from clearway.models.tabular import InputEncoding, load_table_forests
+from clearway.operators.csv_records import BAD_SHAPE, accepted_lines
 from clearway.operators.features import (
     INPUTS,
+    MEASUREMENTS,
+    SERVING_SOURCES,
     distinct_reports,
     split_scorable,
     with_history_inputs,
@@ -22,10 +26,11 @@ from clearway.operators.features import (
 )
 from clearway.operators.messages import MESSAGE_COLUMNS, parse_messages
 from clearway.operators.metrics import with_duration_label
-from clearway.operators.sizing import spread
+from clearway.operators.named_records import read_named_fields, requiring
 from clearway.operators.vocabulary import OTHER, VOCABULARY_SIZES
+from clearway.sources.exports import archived_headers
 from clearway.sources.folders import scratch_folder
-from clearway.sources.tables import read_table, save_table
+from clearway.sources.tables import read_table, save_table, stored
 from clearway.sources.topics import FolderTopic, Topic
 
 
@@ -77,11 +82,56 @@ def publish_reports(
     """
     reports = distinct_reports(split_scorable(deliveries)[0])
     messages = prediction_messages(in_arrival_order(reports) if in_order else reports, models)
+    return _publish_once(messages, topic)
+
+
+def _publish_once(messages: DataFrame, topic: Topic) -> str:
     producer = f"batch-{uuid.uuid4().hex}"
     topic.publish(messages, producer, batch_id=0)
     return producer
 
 
+def publish_source_reports(
+    lines: DataFrame, headers: DataFrame, models: Models, topic: Topic, output_dir: str
+) -> str:
+    """Publish a message for each report among export lines, and return the run's producer name.
+
+    Fields are found by the names in the ``headers``, and no id is needed. Lines that can't be
+    scored go to the table rejected_lines, with their raw text and the reason.
+    """
+    has_gap = any_of(F.isnull(name) for name in ("start_time", *MEASUREMENTS))
+    with stored(requiring(read_named_fields(lines, headers, SERVING_SOURCES), ~has_gap)) as checked:
+        origin = ["file_name", "position"]
+        rejects = checked.where(F.isnotnull("rejection")).select(*origin, "rejection.*")
+        save_table(rejects, output_dir, "rejected_lines")
+        to_the_second = F.substring_index(F.col("start_time").cast("string"), ".", 1)
+        reports = accepted_lines(checked).withColumn("start_time", to_the_second)
+        return _publish_once(prediction_messages(reports, models, headers=origin), topic)
+
+
+def score_source_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Score the archived exports as reports, so that each line ends as a message or a reject."""
+    output_dir = output_dir or scratch_folder(spark)
+    topic, models = FolderTopic(spark, f"{output_dir}/topic"), load_table_forests(spark, data_dir)
+    archive = read_table(spark, data_dir, "accident_csv_lines")
+    lines = archive.withColumnRenamed("line_no", "position")
+    producer = publish_source_reports(lines, archived_headers(archive), models, topic, output_dir)
+
+    origin = "file_name", F.col("position").alias("line_no")
+    sent = parse_messages(topic.read().where(F.col("producer") == producer)).select(
+        *origin,
+        F.lit("sent").alias("status"),
+        F.col("severity").cast("int"),
+        *("duration_class", "lat", "lng", "payload"),
+    )
+    status = F.when(F.col("reason") == BAD_SHAPE, "broken").otherwise("unscorable")
+    rejects = read_table(spark, output_dir, "rejected_lines")
+    rejected = rejects.select(*origin, status.alias("status"))
+    return sent.unionByName(rejected, allowMissingColumns=True)
+
+
 def publish_prediction_messages(
     spark: SparkSession, data_dir: str, topic_dir: str | None = None
 ) -> DataFrame:
@@ -89,7 +139,7 @@ def publish_prediction_messages(
     topic = FolderTopic(spark, topic_dir or scratch_folder(spark))
     reports = read_table(spark, data_dir, "live_reports")
     producer = publish_reports(reports, load_table_forests(spark, data_dir), topic)
-    published = parse_messages(spread(topic.read().where(F.col("producer") == producer)))
+    published = parse_messages(topic.read().where(F.col("producer") == producer))
     return published.select("event_id", "payload", *MESSAGE_COLUMNS).drop("epoch_seconds")
 
 
@@ -102,7 +152,7 @@ def explain_severity_predictions(spark: SparkSession, data_dir: str) -> DataFram
 
 def backtest_saved_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole history with the saved forests and measure them year by year."""
-    history = spread(read_table(spark, data_dir, "accident_history"))
+    history = read_table(spark, data_dir, "accident_history")
     accidents = (
         with_duration_label(with_history_inputs(history))
         .fillna(OTHER, list(VOCABULARY_SIZES))

@@ -8,7 +8,13 @@ from clearway.functions.coordinates import is_on_globe, map_tile
 from clearway.functions.display import marker_colour, place_text, severity_text
 from clearway.functions.times import HOUR, seconds_between
 from clearway.functions.values import as_bit
-from clearway.operators.markers import LOCATION, duration_text, marker_updates, merge_markers
+from clearway.operators.markers import (
+    LOCATION,
+    duration_text,
+    marker_updates,
+    merge_markers,
+    newest_first,
+)
 from clearway.operators.messages import (
     dead_letters,
     message_identity,
@@ -16,12 +22,15 @@ from clearway.operators.messages import (
     usable_messages,
 )
 from clearway.operators.running import balanced_blocks, running_totals
-from clearway.operators.sizing import spread
+from clearway.operators.sizing import broadcast_if_small, lookup
+from clearway.sources.buckets import KeyedTable
 from clearway.sources.folders import scratch_folder
-from clearway.sources.tables import materialize, read_stored_copy, read_table, save_table
+from clearway.sources.tables import materialize, read_table, save_table, stored, table_path
 
 # From a continent on one screen down to a town.
 CLUSTER_ZOOMS = (4, 6, 8, 10, 12)
+# The stored markers are bucketed by squares of this many degrees.
+MARKER_SQUARE_DEGREES = 5
 
 
 def _rated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +42,7 @@ def dead_letter_messages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the messages that the consumer can't use, each with its reason."""
-    parsed = parse_messages(spread(read_table(spark, data_dir, "topic_messages")))
+    parsed = parse_messages(read_table(spark, data_dir, "topic_messages"))
     return save_table(dead_letters(parsed), output_dir, "dead_letters")
 
 
@@ -64,27 +73,50 @@ def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_map_markers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the topic's messages into a stored copy of the marker table."""
-    output_dir = output_dir or scratch_folder(spark)
-    stored = read_stored_copy(spark, output_dir, "map_markers", seed_folder=data_dir)
+    """Merge the topic's messages into a stored copy of the marker table.
+
+    Only the squares of the map that have a message are read and rewritten.
+    """
+    seed, keys = read_table(spark, data_dir, "map_markers"), list(LOCATION)
+    square = F.struct(*(F.floor(F.col(name) / MARKER_SQUARE_DEGREES) for name in keys))
+    path = table_path(output_dir or scratch_folder(spark), "map_markers")
+    markers = KeyedTable(spark, path, seed.schema, keys, square, seed)
     messages = usable_messages(read_table(spark, data_dir, "topic_messages"))
-    news = merge_markers(marker_updates(messages))
     colour = F.coalesce(
-        severity.severity_colour(news["level"]), stored["colour"], F.lit(severity.UNRATED_COLOUR)
-    )
-    action = (
-        F.when(news["radius"].isNull(), "kept")
-        .when(stored["radius"].isNull(), "inserted")
-        .otherwise("updated")
+        severity.severity_colour(F.col("level")), "colour", F.lit(severity.UNRATED_COLOUR)
     )
-    merged = stored.join(news, list(LOCATION), "full").select(
-        *LOCATION,
-        F.coalesce(news["radius"], stored["radius"]).alias("radius"),
-        colour.alias("colour"),
-        F.coalesce(news["updated_at"], stored["updated_at"]).alias("updated_at"),
-        action.alias("merge_action"),
-    )
-    return save_table(merged, output_dir, "map_markers")
+    action = F.when(F.isnull("colour"), "inserted").otherwise("updated")
+    with stored(merge_markers(marker_updates(messages))) as news:
+        compared = news.join(markers.near(news).select(*keys, "colour"), keys, "left")
+        changes = materialize(compared.withColumns({"merge_action": action, "colour": colour}))
+    markers.upsert(changes)
+    merged = lookup(markers.read(), changes.select(*keys, "merge_action"), keys)
+    return merged.fillna({"merge_action": "kept"})
+
+
+def compact_message_topic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Shrink the topic to the messages from which a new consumer gets the same map and log.
+
+    Those are each location's newest usable message, its newest with a severity, and the log's.
+    They replace the folder's topic_messages in one step, so an interrupted run loses nothing.
+    """
+    records = read_table(spark, data_dir, "topic_messages")
+    with stored(usable_messages(records).select("msg_offset", *LOCATION, "level")) as messages:
+        is_rated, offset = F.isnotnull("level"), F.col("msg_offset")
+        newest = messages.groupBy(*LOCATION).agg(
+            F.max(offset).alias("sets_radius"), F.max(F.when(is_rated, offset)).alias("sets_colour")
+        )
+        logged = newest_first(messages.where(is_rated)).select(F.lit("in_log"), offset)
+        roles = newest.unpivot([], ["sets_radius", "sets_colour"], "role", "msg_offset")
+        flags = (
+            F.bool_or(F.col("role") == role).alias(role)
+            for role in ("sets_radius", "sets_colour", "in_log")
+        )
+        with stored(roles.dropna().union(logged).groupBy(offset).agg(*flags)) as needed:
+            kept = records.join(broadcast_if_small(needed), "msg_offset")
+            return save_table(kept, output_dir, "topic_messages", kept_versions=1)
 
 
 def marker_popups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,18 @@ SELECT from_offset, lat, lng, lead(from_offset) OVER in_order AS to_offset, leve
     lag(level) OVER in_order AS previous_severity, n_messages
 FROM runs WINDOW in_order AS (PARTITION BY lat, lng ORDER BY from_offset)
 """
+
+COMPACTED_TOPIC = f"""
+WITH {shared.MESSAGES},
+roles AS (
+    SELECT msg_offset, level IS NOT NULL AS is_rated,
+        msg_offset = max(msg_offset) OVER (PARTITION BY lat, lng) AS sets_radius,
+        is_rated AND msg_offset = max(msg_offset) OVER (PARTITION BY lat, lng, is_rated)
+            AS sets_colour,
+        is_rated AND row_number() OVER (PARTITION BY is_rated ORDER BY msg_offset DESC) <= 50
+            AS in_log
+    FROM messages
+)
+SELECT msg_offset, sent_at, payload, sets_radius, sets_colour, in_log
+FROM topic_messages JOIN roles USING (msg_offset) WHERE sets_radius OR sets_colour OR in_log
+"""

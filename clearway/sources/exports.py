@@ -1,73 +1,102 @@
 """CSV exports of past accidents.
 
-Loading works on *export lines*: rows of ``file_name``, ``position`` (any value that orders the
-lines of a file), ``line_text`` and ``is_header`` (true for the file's first line and every copy of
-it). They come from CSV files, or from the archive table that keeps such files line by line.
+Loading works on *export lines*: rows of ``file_name``, ``position`` (an array that orders the lines
+of a file) and ``line_text``. They come from CSV files, or from the archive table that keeps such
+files line by line. A file's first line is its header.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.operators.sizing import lookup, spread, with_known_size
-from clearway.sources.tables import file_stream
+from clearway.operators.sizing import lookup, with_known_size
+from clearway.sources.folders import Folder
+from clearway.sources.tables import file_stream, stored
 
 # An unpacked export is cut into files of at most this many lines, about 100 MB.
 LINES_PER_FILE = 250_000
+_UNPACKED_PIECE = r"/file_name=([^/]+)/piece=(\d+)/[^/]+\z"
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The export lines of all files under a folder. Large files are read by many tasks."""
-    return as_export_lines(_with_origin(spark.read.text(folder, recursiveFileLookup=True)))
+    """The export lines of all files under a folder. Large files are read by many tasks.
+
+    A file is named by its path within the folder. Lines end with LF or CRLF; a lone CR is text.
+    """
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return as_export_lines(_with_origin(text, folder))
 
 
 def stream_export_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text of the files that land under a folder; pass each batch to ``as_export_lines``."""
-    return _with_origin(file_stream(spark).text(folder))
+    return _with_origin(file_stream(spark).text(folder, lineSep="\n"), folder)
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
+    path = _unescaped(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""))
+    root = f"{Folder(text.sparkSession, folder).absolute_path()}/"
+    piece = F.regexp_extract(path, _UNPACKED_PIECE, 2).try_cast("long")
+    file_name = (
+        F.when(piece.isNotNull(), _unescaped(F.regexp_extract(path, _UNPACKED_PIECE, 1)))
+        .when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+        .otherwise(F.substring_index(path, "/", -1))
+    )
+    line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+        file_name.alias("file_name"),
+        F.array(F.zeroifnull(piece), "_metadata.file_block_start").alias("split"),
+        without_return.alias("line_text"),
     )
 
 
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def as_export_lines(text: DataFrame) -> DataFrame:
     """Export lines from text that comes straight from whole files, not yet shuffled."""
-    position = F.struct("split_start", F.monotonically_increasing_id().alias("row_no"))
-    lines = text.select("file_name", position.alias("position"), "line_text")
-    # Headers are compared by hash, so finding each file's first line needs no sort of its text.
-    headers = with_known_size(
-        lines.where(F.col("position.split_start") == 0)
-        .groupBy("file_name")
-        .agg(F.min_by(F.xxhash64("line_text"), "position.row_no").alias("header_hash"))
-    )
-    is_header = F.xxhash64("line_text") == F.col("header_hash")
-    return lookup(lines, headers, "file_name").select(*lines.columns, is_header.alias("is_header"))
+    position = F.array_append("split", F.monotonically_increasing_id())
+    return text.select("file_name", position.alias("position"), "line_text")
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``header`` of each ``file_name``, from export lines that are already stored."""
+    return lines.groupBy("file_name").agg(F.min_by("line_text", "position").alias("header"))
+
+
+@contextmanager
+def stored_with_headers(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Export lines and their ``first_lines``, from a single reading of the files."""
+    with stored(lines) as stored_lines, stored(first_lines(stored_lines)) as headers:
+        yield stored_lines, headers
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """The ``header`` of each ``file_name`` in the archive."""
-    first_lines = archive.where(F.col("line_no") == 1)
-    return with_known_size(first_lines.select("file_name", F.col("line_text").alias("header")))
+    headers = archive.where(F.col("line_no") == 1)
+    return with_known_size(headers.select("file_name", F.col("line_text").alias("header")))
 
 
 def archived_export_lines(archive: DataFrame) -> DataFrame:
-    """The export lines of the archive table."""
-    return lookup(spread(archive), archived_headers(archive), "file_name").select(
+    """The export lines of the archive table, in which ``is_header`` marks headers and copies."""
+    return lookup(archive, archived_headers(archive), "file_name").select(
         "file_name",
-        F.col("line_no").alias("position"),
+        F.array("line_no").alias("position"),
         "line_text",
         F.col("line_text").eqNullSafe(F.col("header")).alias("is_header"),
     )
 
 
-def unpack_archive(archive: DataFrame, folder: str) -> None:
+def unpack_archive(archive: DataFrame, folder: str, **outer_folders: Column) -> None:
     """Write archived exports back to CSV files in a new folder, to run them through a load again.
 
     Each export becomes a subfolder of one or more files that all start with its header, so that
-    no task has to write a huge export alone.
+    no task has to write a huge export alone. They are read under the export's own name, and end
+    their lines with CRLF, which leaves a line's own last CR intact. ``outer_folders`` group the
+    exports by expressions of their name.
     """
     lines = archive.withColumn("piece", F.floor((F.col("line_no") - 1) / LINES_PER_FILE))
     pieces = lines.select("file_name", "piece").distinct()
@@ -76,11 +105,13 @@ def unpack_archive(archive: DataFrame, folder: str) -> None:
         F.lit(None).cast("long").alias("line_no"),
         F.coalesce("header", F.lit("")).alias("line_text"),
     )
+    levels = [*outer_folders, *pieces.columns]
     (
         headers.unionByName(lines.where(F.col("line_no") != 1))
         .repartition(*pieces.columns)
-        .sortWithinPartitions(*pieces.columns, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy(*pieces.columns)
+        .withColumns(outer_folders)
+        .sortWithinPartitions(*levels, F.asc_nulls_first("line_no"))
+        .select(*levels, F.concat("line_text", F.lit("\r")))
+        .write.partitionBy(*levels)
         .text(folder)
     )

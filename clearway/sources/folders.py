@@ -1,9 +1,11 @@
 """Folders on the cluster's file system: scratch space, and results that appear all at once."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._files.makeQualified(self._path).toUri().getPath()
+
     def names(self, prefix: str) -> list[str]:
         """The names of the entries that start with ``prefix``."""
         if not self._files.isDirectory(self._path):
@@ -41,6 +50,16 @@ class Folder:
         finally:
             stream.close()
 
+    def write_json(self, value: object) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def read_json(self):
+        stream = self._files.open(self._path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         """Rename this folder to a path that doesn't exist yet."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -65,8 +84,13 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not runs_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clearway-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """Scratch space for a session on one machine that names none; its settings stay untouched."""
+    return f"file://{tempfile.mkdtemp(prefix='clearway-')}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -94,10 +118,12 @@ class NumberedParts:
     failed writer leaves the earlier ones intact. One writer at a time is assumed.
     """
 
+    # The parts that this process has written, which are the only ones that it ever removes.
+    _made_here: set[str] = set()
+
     def __init__(self, spark: SparkSession, path: str, label: str):
         self.root = Folder(spark, path)
         self._prefix = f"{label}="
-        self._made_here: dict[int, Folder] = {}
 
     def path(self, number: int) -> str:
         return f"{self.root.path}/{self._prefix}{number}"
@@ -105,10 +131,17 @@ class NumberedParts:
     def has(self, number: int) -> bool:
         return Folder(self.root.spark, self.path(number)).exists()
 
+    def numbers(self) -> list[int]:
+        """The numbers of all parts, ascending."""
+        names = self.root.names(self._prefix)
+        return sorted(int(name.removeprefix(self._prefix)) for name in names)
+
     def latest(self) -> int | None:
         """The greatest number of a part, or None if there is none yet."""
-        names = self.root.names(self._prefix)
-        return max((int(name.removeprefix(self._prefix)) for name in names), default=None)
+        return max(self.numbers(), default=None)
+
+    def next_number(self) -> int:
+        return max(self.numbers(), default=-1) + 1
 
     def commit(self, write: Callable[[str], None], number: int | None = None) -> int:
         """Have ``write`` fill a new folder, and publish it as the given or the next free part.
@@ -117,8 +150,7 @@ class NumberedParts:
         stays. The write still runs, because Spark requires a stateful batch to be consumed.
         """
         if number is None:
-            latest = self.latest()
-            number = 0 if latest is None else latest + 1
+            number = self.next_number()
         elif self.has(number + 1):
             raise ValueError(
                 f"{self.root.path} is already past part {number}; "
@@ -129,7 +161,7 @@ class NumberedParts:
             part = Folder(self.root.spark, self.path(number))
             if not part.exists():
                 staged.move_to(part)
-                self._made_here[number] = part
+                self._made_here.add(part.path)
         return number
 
     @contextmanager
@@ -142,7 +174,7 @@ class NumberedParts:
             staged._remove()
 
     def retire(self, numbers: Iterable[int]) -> None:
-        """Remove superseded parts, but only those that this object wrote itself."""
-        for number in numbers:
-            if number in self._made_here:
-                self._made_here.pop(number)._remove()
+        """Remove superseded parts, but only those that this process wrote itself."""
+        for path in self._made_here.intersection(map(self.path, numbers)):
+            self._made_here.remove(path)
+            Folder(self.root.spark, path)._remove()

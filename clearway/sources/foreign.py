@@ -1,8 +1,4 @@
-"""Data in the sources' own column names, such as ``Temperature(F)``, matched by name.
-
-This is the forgiving way in, for one-off files and DataFrames whose columns come in any order or
-are partly absent. Regular exports go through the strict loader, which accounts for every line.
-"""
+"""Data in the sources' own column names, such as ``Temperature(F)``, matched by name."""
 
 import re
 
@@ -10,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from clearway.functions.values import computed_once, decode
+from clearway.sources.schemas import REPORT
+from clearway.sources.tables import file_stream
+
 # Source names that differ from ours by more than case and the spelling of their unit.
 _RENAMED = {
     "id": "accident_id",
@@ -17,10 +17,11 @@ _RENAMED = {
     "stop": "stop_sign",
     "timezone": "timezone_name",
 }
+_UNIT = r"\((.+)\)"
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """CSV files that all have the same header; a line of another shape fails the job.
+    """Clean CSV files that all have the same header; a line of another shape fails the job.
 
     All columns are texts unless ``infer_types`` is set, which takes an extra pass.
     """
@@ -37,10 +38,26 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 
 def column_name(source_name: str) -> str:
     """Our name for a source's column: ``Humidity(%)`` is humidity_pct."""
-    name = re.sub(r"\((.+)\)", r"_\1", source_name.replace("%", "pct")).lower()
+    name = re.sub(_UNIT, r"_\1", source_name.replace("%", "pct")).lower()
     return _RENAMED.get(name, name)
 
 
+def column_names(source_names: Column) -> Column:
+    """``column_name`` of each in an array of names that come with the data."""
+
+    def ours(source_name: Column) -> Column:
+        spelled_out = F.replace(source_name, F.lit("%"), F.lit("pct"))
+        return F.lower(F.regexp_replace(spelled_out, _UNIT, "_$1"))
+
+    names = F.transform(source_names, ours)
+    return F.transform(names, lambda name: F.coalesce(decode(name, _RENAMED), name))
+
+
+def numeric_id(source_id: Column) -> Column:
+    """The number in an id such as ``A-17``, or null."""
+    return F.regexp_replace(source_id.cast("string"), r"\A\p{Alpha}+-?", "").try_cast("long")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly a declared schema, such as ``ACCIDENT`` or ``REPORT``.
 
@@ -52,7 +69,26 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     def value(field: StructField) -> Column:
         found = F.col(field.name) if field.name in named.columns else F.lit(None)
         if field.name == "accident_id":
-            found = F.regexp_replace(found.cast("string"), r"\A\p{Alpha}+-?", "")
+            found = numeric_id(found)
         return found.try_cast(field.dataType).alias(field.name)
 
     return named.select(*map(value, schema))
+
+
+def stream_json_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """A ``REPORT`` for each line of the JSON files that land in a folder, in our or source names.
+
+    A value of the wrong type is null, and so is all of a line that is no JSON object. A report
+    without an id keeps its line as ``raw_text``, by which it can be found if it is rejected.
+    """
+    lines = file_stream(spark).text(folder).where(F.trim("value") != "")
+    parsed = lines.select("value", computed_once(fields=F.from_json("value", "map<string,string>")))
+    names, values = column_names(F.map_keys("fields")), F.map_values("fields")
+    named = parsed.select("value", computed_once(names=names, texts=values))
+
+    def value(field: StructField) -> Column:
+        place = F.array_position("names", field.name).cast("int") - 1
+        return F.get("texts", place).try_cast(field.dataType).alias(field.name)
+
+    reports = named.select(*map(value, REPORT), F.col("value").alias("raw_text"))
+    return reports.withColumn("raw_text", F.when(F.isnull("event_id"), F.col("raw_text")))

@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from clearway.sources.folders import Folder, NumberedParts
 
+# A table keeps this many versions, the older ones for readers that are still on them.
+KEPT_VERSIONS = 3
+# In a version that holds only some buckets of its table: the version in which each bucket lies.
+BUCKET_LIST = "_buckets.json"
+
 
 class PartedTable:
     """Numbered Parquet folders; a subclass says which of them make up the table."""
@@ -27,7 +32,7 @@ class PartedTable:
     def write(self, rows: DataFrame, number: int | None = None) -> int:
         """Store rows as the given or the next part, unless that part is already there."""
         self._schema = rows.schema
-        return self._parts.commit(rows.write.parquet, number)
+        return self._commit(rows.write.parquet, number)
 
     def write_sifted(
         self,
@@ -36,7 +41,7 @@ class PartedTable:
         set_aside: Callable[[DataFrame], object],
         number: int | None = None,
     ) -> int:
-        """``write`` the rows to keep and hand the others to ``set_aside``, computing each once.
+        """``write`` the rows to keep, after ``set_aside`` has taken what it wants of them all.
 
         One partitioned write feeds both outputs, where a cache would have to hold all the rows.
         """
@@ -48,48 +53,113 @@ class PartedTable:
                 kept, others = both.child("kept=true"), both.child("kept=false")
                 kept.create()
                 others.create()
-                set_aside(self.spark.read.schema(rows.schema).parquet(others.path))
+                set_aside(self.spark.read.schema(rows.schema).parquet(kept.path, others.path))
                 kept.move_to(Folder(self.spark, path))
 
-        return self._parts.commit(write, number)
+        return self._commit(write, number)
+
+    def has(self, number: int) -> bool:
+        return self._parts.has(number)
 
     def read_part(self, number: int) -> DataFrame:
         """The rows of one part alone."""
         return self._read(self._parts.path(number))
 
+    def _commit(self, write: Callable[[str], None], number: int | None) -> int:
+        self._refuse_other_layouts()
+        return self._parts.commit(write, number)
+
+    def _refuse_other_layouts(self) -> None:
+        """A reader would miss or double the rows of a table that is written in two ways."""
+        root = self._parts.root
+        if root.is_file() or root.names("{version=,[!_.]*.parquet}"):
+            raise ValueError(f"{self.path} is replaced as a whole, so a stream can't append to it")
+
     def _read(self, *paths: str) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self._schema).limit(0)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*paths)
 
 
 class SnapshotTable(PartedTable):
-    """A table that is replaced as a whole; its content is its greatest ``version=N`` folder."""
+    """A table that is replaced as a whole; its content is its greatest ``version=N`` folder.
+
+    Plain Parquet at the path is its content until the first write, and is left as it is. If that
+    is a single file, the versions lie beside it in ``<path>.versions``. Of the versions that this
+    process writes, those that the last ``kept_versions`` no longer need are removed.
+    """
 
     label = "version"
-    # Superseded versions stay for this many further writes, for readers that are still on them.
-    GRACE_VERSIONS = 30
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        kept_versions: int = KEPT_VERSIONS,
+    ):
+        super().__init__(spark, path, schema)
+        self._kept_versions = max(1, kept_versions)
+        if self._parts.root.is_file():
+            self._parts = NumberedParts(spark, f"{path}.versions", self.label)
 
     def version(self) -> int | None:
         """The current version, or None before the first write."""
         return self._parts.latest()
 
+    def exists(self) -> bool:
+        folder = Folder(self.spark, self.path)
+        return folder.is_file() or bool(folder.names("[!_.]"))
+
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Publish a new version, which may be computed from the old one, and return its rows.
 
         A stream passes its batch id as the version, which makes a repeated batch harmless.
         """
-        version = self.write(rows, version)
-        self._parts.retire([version - self.GRACE_VERSIONS - 1])
-        return self.read(version)
+        return self.read(self.write(rows, version))
 
     def with_previous(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The rows of a micro-batch, together with what the batch before it stored here."""
         return rows.unionByName(self.read(batch_id - 1).select(rows.columns)) if batch_id else rows
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The given or the current version. A path without versions is read as plain Parquet."""
+        """The given or the current version."""
+        return self._read(*self.paths(version))
+
+    def paths(self, version: int | None = None) -> list[str]:
+        """Where the rows of the given or the current version lie, for batch and stream readers."""
         version = self.version() if version is None else version
-        return self._read(self.path) if version is None else self.read_part(version)
+        if version is None:
+            return [self.path]
+        self._refuse_other_layouts()
+        holders = self.bucket_versions(version)
+        return self._bucket_paths(holders) if holders else [self._parts.path(version)]
+
+    def bucket_versions(self, version: int | None) -> dict[str, int] | None:
+        """Which version holds each bucket as of this one; None if it is not bucketed."""
+        listed = Folder(self.spark, self._parts.path(version)).child(BUCKET_LIST)
+        return listed.read_json() if listed.exists() else None
+
+    def superseded(self) -> dict[int, str]:
+        """The paths of the versions that none of the kept ones needs, whoever wrote them."""
+        versions = self._parts.numbers()
+        needed = set(versions[-self._kept_versions :])
+        for kept in versions[-self._kept_versions :][:1]:
+            needed.update((self.bucket_versions(kept) or {}).values())
+        return {version: self._parts.path(version) for version in versions if version not in needed}
+
+    def _bucket_paths(self, holders: dict[str, int]) -> list[str]:
+        return [f"{self._parts.path(holder)}/bucket={bucket}" for bucket, holder in holders.items()]
+
+    def _commit(self, write: Callable[[str], None], number: int | None) -> int:
+        number = super()._commit(write, number)
+        self._parts.retire(self.superseded())
+        return number
+
+    def _refuse_other_layouts(self) -> None:
+        if self._parts.root.names(f"{PartedTable.label}="):
+            raise ValueError(f"A stream appends to {self.path}, so it can't also have versions")
 
 
 class AppendTable(PartedTable):
@@ -102,7 +172,7 @@ class AppendTable(PartedTable):
     def read(self) -> DataFrame:
         """All batches so far. Before the first, that takes a declared schema."""
         if self._schema and not self._parts.root.exists():
-            return self.spark.createDataFrame([], self._schema)
+            return self._read()
         return self._read(self.path).drop(self.label)
 
 

@@ -9,9 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from clearway.sources.folders import scratch_folder
+from clearway.sources.folders import scratch_folder, temporary_folder
 from clearway.sources.schemas import TABLES
-from clearway.sources.sinks import SnapshotTable
+from clearway.sources.sinks import KEPT_VERSIONS, SnapshotTable
 
 # A stream works off a backlog in micro-batches of about this much input.
 BATCH_BYTES = 64 * 1024**3
@@ -31,16 +31,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.select(*schema.names) if schema else rows
 
 
-def save_table(rows: DataFrame, folder: str | None, name: str) -> DataFrame:
+def save_table(
+    rows: DataFrame, folder: str | None, name: str, kept_versions: int = KEPT_VERSIONS
+) -> DataFrame:
     """Replace a table all at once and return the stored rows. No folder means scratch space."""
     spark = rows.sparkSession
-    return SnapshotTable(spark, table_path(folder or scratch_folder(spark), name)).replace(rows)
-
-
-def read_stored_copy(spark: SparkSession, folder: str, name: str, seed_folder: str) -> DataFrame:
-    """The table as last saved in ``folder``, or as found in ``seed_folder`` before any save."""
-    is_saved = SnapshotTable(spark, table_path(folder, name)).version() is not None
-    return read_table(spark, folder if is_saved else seed_folder, name)
+    path = table_path(folder or scratch_folder(spark), name)
+    return SnapshotTable(spark, path, kept_versions=kept_versions).replace(rows)
 
 
 def table_from_rows(spark: SparkSession, rows: list[dict], schema: StructType | str) -> DataFrame:
@@ -55,17 +52,32 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table as a stream of the files that it has now and gets later."""
-    # Written as a glob, the path may be a single file as well as a folder.
-    return file_stream(spark).schema(TABLES[name]).parquet(table_path(folder, f"{{{name}}}"))
+    """An input table as a stream of the files that it has now and gets later.
+
+    Of a table that is replaced as a whole, that is the current version and no later one.
+    """
+    paths = SnapshotTable(spark, table_path(folder, name)).paths()
+    # As a glob, the path can name a single file or several folders.
+    choices = ",".join(path.removeprefix(f"{folder}/") for path in paths)
+    return file_stream(spark).schema(TABLES[name]).parquet(f"{folder}/{{{choices}}}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into shared scratch space, where losing an executor can't undo the work."""
-    spark = rows.sparkSession
-    path = table_path(scratch_folder(spark), "rows")
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the space is freed when the block ends."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    path = table_path(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -4,16 +4,21 @@
 headers. ``subscribe`` returns a stream of ``TOPIC_RECORD`` rows from the earliest message on.
 """
 
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.functions.times import from_epoch
+from clearway.functions.values import number_array
 from clearway.sources.folders import Folder
 from clearway.sources.schemas import TOPIC_RECORD
 from clearway.sources.sinks import AppendTable
-from clearway.sources.tables import file_stream
+from clearway.sources.tables import cached, file_stream
+
+# Spark's rising row ids hold the partition above these bits, and the row within it in them.
+ROW_BITS = 33
 
 
 class Topic(Protocol):
@@ -37,21 +42,25 @@ class FolderTopic:
         Folder(spark, path).create()
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
-        """Store messages with offsets that rise in row order, above all earlier ones."""
+        """Store messages with offsets that follow the earlier ones in row order, without gaps."""
+        batches = AppendTable(self.spark, f"{self.path}/producer={producer}")
         if self._next_offset is None:
             reader = self.spark.read.schema(TOPIC_RECORD).option("recursiveFileLookup", True)
-            self._move_past(reader.parquet(self.path))
-        records = messages.select(
-            (F.monotonically_increasing_id() + self._next_offset).alias("msg_offset"),
-            from_epoch(F.unix_micros(F.current_timestamp()), "MICROSECOND").alias("sent_at"),
-            "*",
-        )
-        batches = AppendTable(self.spark, f"{self.path}/producer={producer}")
-        self._move_past(batches.append(records, batch_id))
-
-    def _move_past(self, records: DataFrame) -> None:
-        following = records.agg(F.max("msg_offset") + 1).first()[0]
-        self._next_offset = max(self._next_offset or 0, following or 0)
+            self._next_offset = reader.parquet(self.path).agg(F.max("msg_offset") + 1).first()[0]
+        # Until this write is known to have added messages, the next has to look the offset up.
+        first_offset, self._next_offset = self._next_offset or 0, None
+        is_repeat = batches.has(batch_id)
+
+        partition = F.shiftright("row_id", ROW_BITS).cast("int")
+        with cached(messages.withColumn("row_id", F.monotonically_increasing_id())) as numbered:
+            sizes = dict(numbered.groupBy(partition).count().collect())
+            in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+            starts = list(accumulate(in_order, initial=first_offset))
+            offset = number_array(starts)[partition] + F.col("row_id") % 2**ROW_BITS
+            sent_at = from_epoch(F.unix_micros(F.current_timestamp()), "MICROSECOND")
+            records = numbered.select(offset.alias("msg_offset"), sent_at.alias("sent_at"), "*")
+            batches.write(records.drop("row_id"), batch_id)
+        self._next_offset = first_offset if is_repeat else starts[-1]
 
     def subscribe(self, consumer: str) -> DataFrame:
         return file_stream(self.spark).schema(TOPIC_RECORD).parquet(self.path)

@@ -14,7 +14,7 @@ from clearway.operators.keys import first_deliveries
 from clearway.operators.markers import LOCATION, drawn_markers, marker_updates, merge_markers
 from clearway.operators.messages import message_identity, usable_messages
 from clearway.operators.running import running_totals
-from clearway.sources.sinks import MergeTable, SnapshotTable, sum_by
+from clearway.sources.sinks import MergeTable, sum_by
 from clearway.sources.tables import cached, stream_table
 from clearway.streaming.consumer import TopicJob
 from clearway.streaming.job import StreamJob
@@ -106,8 +106,8 @@ class ActiveMarkers(TopicJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.state = SnapshotTable(spark, self.path("marker_state"))
-        self.table = SnapshotTable(spark, self.path("active_markers"))
+        self.state = self.snapshot_table("marker_state")
+        self.table = self.snapshot_table("active_markers")
 
     def store_messages(self, messages: DataFrame, batch_id: int) -> None:
         expiry = F.timestamp_add("HOUR", F.lit(ACTIVE_HOURS), "updated_at")

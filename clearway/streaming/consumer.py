@@ -21,11 +21,9 @@ from clearway.operators.messages import (
     parse_messages,
     usable_messages,
 )
-from clearway.operators.sizing import spread
 from clearway.sources.folders import scratch_folder
-from clearway.sources.replay import replay_table
-from clearway.sources.sinks import AppendTable, MergeTable, SnapshotTable
-from clearway.sources.tables import cached, read_table, stream_table
+from clearway.sources.sinks import AppendTable, MergeTable
+from clearway.sources.tables import cached, stream_table
 from clearway.streaming.job import StreamJob
 
 DEFAULT_CONSUMER = "live-map"
@@ -75,7 +73,7 @@ class RecentLog(TopicJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.table = SnapshotTable(spark, self.path("recent_log"))
+        self.table = self.snapshot_table("recent_log")
 
     def store_messages(self, messages: DataFrame, batch_id: int) -> None:
         entries = self.table.with_previous(log_entries(messages), batch_id)
@@ -102,7 +100,7 @@ class ConsumerService(StreamJob):
         self.ledger = AppendTable(spark, self.path("ledger"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_messages(spread(batch))) as parsed:
+        with cached(parse_messages(batch)) as parsed:
             self.dead_letters.append(dead_letters(parsed), batch_id)
             usable = keep_usable(parsed)
             self.map.store_messages(usable, batch_id)
@@ -153,9 +151,6 @@ def stream_recent_log(
 def run_consumer_service(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the stored topic through the whole consumer, restarting it midway; give its ledger."""
-    service = ConsumerService(spark, output_dir)
-    records = read_table(spark, data_dir, "topic_messages")
-    for topic in replay_table(records, "sent_at", service.landing_dir):
-        service.catch_up(topic)
-    return service.result()
+    """Stream the topic through the whole consumer from where it last stopped; give its ledger."""
+    topic = stream_table(spark, data_dir, "topic_messages")
+    return ConsumerService(spark, output_dir).catch_up(topic).result()

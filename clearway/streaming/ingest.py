@@ -1,16 +1,24 @@
 """Loading CSV exports as they land in a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.functions.severity import is_severe
 from clearway.functions.times import month_start
-from clearway.operators.csv_records import store_lines
-from clearway.sources.exports import as_export_lines
-from clearway.sources.replay import replay_exports
+from clearway.operators.csv_records import (
+    accepted_lines,
+    check_lines,
+    rejected_lines,
+    store_checked,
+)
+from clearway.operators.history import action_of_all_merges, history_table, restatements
+from clearway.sources.exports import as_export_lines, stream_export_text, unpack_archive
+from clearway.sources.folders import NumberedParts
 from clearway.sources.schemas import ACCIDENT
 from clearway.sources.sinks import AppendTable
-from clearway.sources.tables import read_table
+from clearway.sources.tables import read_table, stored
 from clearway.streaming.job import StreamJob
 
 
@@ -23,26 +31,61 @@ class ExportLoader(StreamJob):
         self.quarantine = AppendTable(spark, self.path("quarantine"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        store_lines(as_export_lines(batch), self.history, self.quarantine, batch_id)
+        store_checked(check_lines(as_export_lines(batch)), self.history, self.quarantine, batch_id)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
+    def monthly_counts(self) -> DataFrame:
+        """The stored rows, their distinct ids and the severe ones, by the month of their start."""
+        months = self.result().groupBy(month_start(F.col("start_time")).alias("month_start"))
+        return months.agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("accident_id").alias("n_accident_ids"),
+            F.count_if(is_severe()).alias("n_severe"),
+        )
+
+
+class ExportMerger(StreamJob):
+    """Upserts the files of ``stream_export_text`` into accident_history, which starts as ``seed``.
+
+    An accident keeps the line of the export with the greatest name, in whatever order they land.
+    Rejected lines are appended to landed_quarantine.
+    """
+
+    checkpoint_name = "_merge_checkpoint"
+
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, seed: DataFrame | None = None
+    ):
+        super().__init__(spark, output_dir)
+        self.history = history_table(spark, self.output_dir, seed)
+        self.quarantine = AppendTable(spark, self.path("landed_quarantine"))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        with stored(check_lines(as_export_lines(batch))) as checked:
+            self.quarantine.write(rejected_lines(checked), batch_id)
+            news = restatements(accepted_lines(checked), self.history)
+            with stored(news.where(~F.col("overtaken"))) as changes:
+                self.history.upsert(changes)
+
+    def result(self) -> DataFrame:
+        action = action_of_all_merges().alias("merge_action")
+        return self.history.read().select(*ACCIDENT.names, action)
+
+
+def stream_archive(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
+    """The archived exports as a stream of CSV files, which the first call unpacks to a folder."""
+    unpacked = NumberedParts(spark, csv_dir, "archive")
+    if not unpacked.has(0):
+        unpacked.commit(partial(unpack_archive, read_table(spark, data_dir, "accident_csv_lines")))
+    return stream_export_text(spark, csv_dir)
+
 
 def stream_ingest_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived exports into a history, with a restart midway, and count by month."""
+    """Stream the archived exports into a history, each file once, and count its rows by month."""
     loader = ExportLoader(spark, output_dir)
-    archive = read_table(spark, data_dir, "accident_csv_lines")
-    for exports in replay_exports(archive, loader.landing_dir):
-        loader.catch_up(exports)
-    return (
-        loader.result()
-        .groupBy(month_start(F.col("start_time")).alias("month_start"))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("accident_id").alias("n_accident_ids"),
-            F.count_if(is_severe()).alias("n_severe"),
-        )
-    )
+    exports = stream_archive(spark, data_dir, f"{loader.output_dir}/exports")
+    return loader.catch_up(exports).monthly_counts()

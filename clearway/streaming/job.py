@@ -1,6 +1,7 @@
 """What all streaming jobs share: starting, resuming and restarting after a failure."""
 
 import logging
+import re
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -12,13 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from clearway.sources.folders import runs_on_one_machine, scratch_folder
+from clearway.sources.sinks import SnapshotTable
 from clearway.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
 POLL_INTERVAL = "2 seconds"
+# A stream replaces a table every few seconds, so its readers need more versions to stay.
+KEPT_VERSIONS = 30
 FIRST_RETRY_SECONDS = 1
 LONGEST_RETRY_SECONDS = 60
+# A batch that fails this often in a row, for another reason than an outage, will not get better.
+MAX_FAILURES = 5
+_OUTAGE = re.compile(
+    r"(Connect|Socket|Timeout|UnknownHost|NoRouteToHost|Network|Disconnect|Retriable|FetchFailed)"
+    r"\w*(Exception|Error)|ExecutorLostFailure"
+)
 
 # No job here drops late rows, so state grows with the stream and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -44,7 +54,7 @@ class StreamJob(ABC):
     ``store`` again after a crash, so ``store`` writes only to sinks that ignore a repeat.
     """
 
-    output_mode = "append"
+    checkpoint_name = "_checkpoint"
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
@@ -67,8 +77,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(source)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.output_dir}/{self.checkpoint_name}")
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
@@ -80,30 +90,38 @@ class StreamJob(ABC):
         self.start(source, every=None).awaitTermination()
         return self
 
-    def run_forever(self, source: DataFrame, every: str | None = POLL_INTERVAL) -> None:
-        """Run until stopped, resuming from the checkpoint after a failure such as an outage."""
-        pause = FIRST_RETRY_SECONDS
+    def run_forever(
+        self, source: DataFrame, every: str | None = POLL_INTERVAL, max_failures: int = MAX_FAILURES
+    ) -> None:
+        """Run until stopped, resuming from the checkpoint after a failure.
+
+        An outage is waited out however long it lasts. Any other failure is raised once it has
+        struck ``max_failures`` times without a batch getting through.
+        """
+        pause, n_failures = FIRST_RETRY_SECONDS, 0
         while True:
             query = self.start(source, every)
             try:
                 query.awaitTermination()
                 return
-            except StreamingQueryException:
+            except StreamingQueryException as failure:
                 if query.lastProgress:
-                    pause = FIRST_RETRY_SECONDS
+                    pause, n_failures = FIRST_RETRY_SECONDS, 0
+                n_failures += not _OUTAGE.search(str(failure))
+                if n_failures >= max_failures:
+                    raise
                 log.exception("%s failed; resuming in %d s", type(self).__name__, pause)
                 time.sleep(pause)
                 pause = min(2 * pause, LONGEST_RETRY_SECONDS)
 
-    @property
-    def landing_dir(self) -> str:
-        """Where a replay of stored input for this job puts its files."""
-        return f"{self.output_dir}/landing"
-
     def path(self, table: str) -> str:
         """Where one of the job's tables lies."""
         return table_path(self.output_dir, table)
 
+    def snapshot_table(self, name: str) -> SnapshotTable:
+        """One of the job's tables that each batch replaces."""
+        return SnapshotTable(self.spark, self.path(name), kept_versions=KEPT_VERSIONS)
+
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:

@@ -9,18 +9,19 @@ from clearway.functions.values import any_of, as_bit, is_missing
 from clearway.models.tabular import InputEncoding
 from clearway.operators.features import MEASUREMENTS, report_start
 from clearway.operators.keys import first_deliveries
-from clearway.operators.sizing import lookup
+from clearway.operators.sizing import broadcast_if_small, lookup
 from clearway.operators.vocabulary import (
     VOCABULARY_SIZES,
     commonest,
     name_unknown_weather,
     value_counts,
 )
-from clearway.sources.sinks import MergeTable, SnapshotTable, sum_by
+from clearway.sources.sinks import MergeTable, sum_by
 from clearway.sources.tables import read_table, stream_table
 from clearway.streaming.job import StreamJob
 
 LATE_SECONDS = HOUR
+VALUE_KEYS = ("column_name", "category_value")
 
 
 class ReportQuality(StreamJob):
@@ -59,27 +60,26 @@ class ReportQuality(StreamJob):
 class LiveVocabulary(StreamJob):
     """Keeps the commonest cities, streets and weather of all reports so far.
 
-    Exact counts live in Spark's state store, and a batch emits only those that changed. Counts
-    never fall, so the new vocabulary is among these and the old one.
+    Exact counts of all values live in a table. Counts never fall, so the new vocabulary is among
+    the old one and the values of the batch.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, encoding: InputEncoding, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         self.encoding = encoding
-        self.table = SnapshotTable(spark, self.path("live_vocabulary"))
+        self.counts = MergeTable(spark, self.path("value_counts"), sum_by(*VALUE_KEYS))
+        self.table = self.snapshot_table("live_vocabulary")
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        reports = first_deliveries(source.select("event_id", *VOCABULARY_SIZES), "event_id")
-        return value_counts(name_unknown_weather(reports), list(VOCABULARY_SIZES))
+        return first_deliveries(source.select("event_id", *VOCABULARY_SIZES), "event_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = (
-            self.table.with_previous(batch, batch_id)
-            .groupBy("column_name", "category_value")
-            .agg(F.max("n_rows").alias("n_rows"))
-        )
+        self.counts.upsert(value_counts(name_unknown_weather(batch), [*VOCABULARY_SIZES]), batch_id)
+        news = self.counts.read_part(batch_id).select(*VALUE_KEYS)
+        contenders = broadcast_if_small(self.table.with_previous(news, batch_id))
+        counts = self.counts.read().withColumn("value", F.struct(*VALUE_KEYS))
+        contenders = contenders.select(F.struct(*VALUE_KEYS).alias("value"))
+        candidates = counts.join(contenders, "value", "semi").drop("value")
         is_known = self.encoding.is_known(F.col("column_name"), F.col("category_value"))
         vocabulary = commonest(candidates, VOCABULARY_SIZES).withColumn("is_known", is_known)
         self.table.replace(vocabulary, batch_id)

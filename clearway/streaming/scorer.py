@@ -1,7 +1,6 @@
 """The scoring service: reports in, prediction messages out."""
 
 import logging
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,11 @@ from pyspark.sql import functions as F
 from clearway.models.scoring import in_arrival_order, prediction_messages
 from clearway.models.store import Models, ModelStore
 from clearway.models.tabular import load_table_forests
-from clearway.operators.features import split_scorable
+from clearway.operators.features import SERVING_SOURCES, split_scorable
 from clearway.operators.keys import first_deliveries
 from clearway.operators.messages import parse_messages
-from clearway.sources.replay import replay_table
 from clearway.sources.sinks import AppendTable
-from clearway.sources.tables import cached, read_table
+from clearway.sources.tables import cached, stream_table
 from clearway.sources.topics import FolderTopic, Topic
 from clearway.streaming.job import StreamJob
 
@@ -25,7 +23,9 @@ class ScoringService(StreamJob):
     """Publishes one message for each report, and sets the unscorable ones aside.
 
     If no topic is given, it publishes to the folder ``topic`` beside its tables. With
-    ``aligned`` it derives the inputs as training did; see ``with_aligned_inputs``.
+    ``aligned`` it derives the inputs as training did; see ``with_aligned_inputs``. With
+    ``in_order`` each batch is sorted by arrival before it is sent, at the price of a shuffle.
+    A report without an id can't be told from its copies, so each such row counts as a report.
     """
 
     def __init__(
@@ -35,23 +35,29 @@ class ScoringService(StreamJob):
         output_dir: str | None = None,
         topic: Topic | None = None,
         aligned: bool = False,
+        in_order: bool = False,
     ):
         super().__init__(spark, output_dir)
         self.models = models
         self.aligned = aligned
+        self.in_order = in_order
         self.topic = topic or FolderTopic(spark, f"{self.output_dir}/topic")
         self.rejects = AppendTable(spark, self.path("rejected_reports"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        return first_deliveries(source, "event_id")
+        needed = ("event_id", "received_at", "raw_text", *SERVING_SOURCES)
+        reports = source.select(*(name for name in needed if name in source.columns))
+        has_id = F.isnotnull("event_id")
+        return first_deliveries(reports.where(has_id), "event_id").union(reports.where(~has_id))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids count within a checkpoint, so the id that it gives the query names the producer.
         producer = f"scorer-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         with cached(batch):
             scorable, rejects = split_scorable(batch)
-            self.rejects.append(rejects, batch_id)
-            self.topic.publish(self.messages(in_arrival_order(scorable)), producer, batch_id)
+            self.rejects.write(rejects, batch_id)
+            reports = in_arrival_order(scorable) if self.in_order else scorable
+            self.topic.publish(self.messages(reports), producer, batch_id)
 
     def messages(self, reports: DataFrame) -> DataFrame:
         """The messages for one batch of scorable reports."""
@@ -65,6 +71,11 @@ class ScoringService(StreamJob):
         rejected = self.rejects.read().select("event_id", F.lit("rejected").alias("status"))
         return sent.unionByName(rejected, allowMissingColumns=True)
 
+    def outcomes(self) -> DataFrame:
+        """The main columns of the result."""
+        predictions = ("severity", "duration_class", "duration_name")
+        return self.result().select("event_id", "status", *predictions, "lat", "lng", "payload")
+
 
 class ReloadingScoringService(ScoringService):
     """A scoring service that switches, between two batches, to models newly saved in a store.
@@ -79,10 +90,11 @@ class ReloadingScoringService(ScoringService):
         output_dir: str | None = None,
         topic: Topic | None = None,
         aligned: bool = False,
+        in_order: bool = False,
     ):
         self.model_store = store
         self.versions = store.latest_versions()
-        super().__init__(spark, store.load(self.versions), output_dir, topic, aligned)
+        super().__init__(spark, store.load(self.versions), output_dir, topic, aligned, in_order)
 
     def messages(self, reports: DataFrame) -> DataFrame:
         latest = self.model_store.latest_versions()
@@ -92,20 +104,15 @@ class ReloadingScoringService(ScoringService):
         headers = {f"{name}_version": F.lit(number) for name, number in self.versions.items()}
         return super().messages(reports).withColumns(headers)
 
-
-def replay_reports(job: StreamJob, data_dir: str) -> Iterator[DataFrame]:
-    """A job's stream of the stored live reports, after their earlier and their later half."""
-    reports = read_table(job.spark, data_dir, "live_reports")
-    return replay_table(reports, "received_at", job.landing_dir)
+    def versions_used(self) -> DataFrame:
+        """Each report's status and predictions, with the model versions that made them."""
+        versions = ("severity_version", "duration_version")
+        return self.result().select("event_id", "status", *versions, "severity", "duration_class")
 
 
 def stream_scoring_service(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stream the live reports through the scoring service, restarting it midway."""
+    """Stream the live reports through the scoring service, going on where it last stopped."""
     service = ScoringService(spark, load_table_forests(spark, data_dir), output_dir)
-    for reports in replay_reports(service, data_dir):
-        service.catch_up(reports)
-    return service.result().select(
-        "event_id", "status", "severity", "duration_class", "duration_name", "lat", "lng", "payload"
-    )
+    return service.catch_up(stream_table(spark, data_dir, "live_reports")).outcomes()

@@ -1,12 +1,16 @@
 """Following the stream of logged model scores."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clearway.functions.times import HOUR, epoch_seconds, from_epoch, month_start, seconds_between
+from clearway.functions.times import DAY, HOUR, epoch_seconds, month_start, seconds_between
+from clearway.operators.history import id_range
+from clearway.operators.joins import salted_join
 from clearway.operators.keys import first_deliveries
-from clearway.operators.metrics import LABELS, label_scores
+from clearway.operators.metrics import LABELS, accident_labels, label_scores
 from clearway.operators.sizing import broadcast_if_small
+from clearway.sources.buckets import DailyLog, bucket_of, buckets_in
+from clearway.sources.folders import scratch_folder
 from clearway.sources.sinks import AppendTable, MergeTable, sum_by
 from clearway.sources.tables import cached, read_table, stream_table
 from clearway.streaming.job import StreamJob
@@ -20,13 +24,13 @@ class ScorePairs(StreamJob):
     """Pairs the severity and duration scores that one version gave an accident within an hour.
 
     Partners may arrive any time apart. A stream-to-stream join would then hold every entry in its
-    state for good, and all of a much-scored accident in one task. Here entries wait in a table, and
-    each batch is joined with those near it in time, so adaptive execution can split a hot key.
+    state for good, and all of a much-scored accident in one task. Here entries wait in a table by
+    day, and each batch has a salted join with just the days on which it can have partners.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.entries = MergeTable(spark, self.path("score_entries"), merge=lambda rows: rows)
+        self.entries = DailyLog(spark, self.path("score_entries"))
         self.pairs = AppendTable(spark, self.path("score_pairs"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -34,16 +38,17 @@ class ScorePairs(StreamJob):
         return first_deliveries(answered.drop("probability"), "score_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.entries.upsert(batch.withColumn("arrived_in", F.lit(batch_id).cast("long")), batch_id)
-        entries, time, arrived_in = self.entries.read(), F.col("scored_at"), F.col("arrived_in")
-        new = self.entries.read_part(batch_id).where(arrived_in == batch_id)
-        span = new.agg(epoch_seconds(F.min(time)), epoch_seconds(F.max(time)) + 1)
-        first, last = map(F.lit, span.fillna(0).first())
-        near = entries.where(
-            time.between(from_epoch(first - PAIRING_SECONDS), from_epoch(last + PAIRING_SECONDS))
-        )
-        new, earlier = broadcast_if_small(new), near.where(arrived_in < batch_id)
-        self.pairs.append(_pair_up(new, near).unionByName(_pair_up(earlier, new)), batch_id)
+        stamps = {"arrived_in": F.lit(batch_id).cast("long"), "day": _day_number(0)}
+        new = self.entries.append_days(batch.withColumns(stamps), batch_id)
+        near = self.entries_near(new)
+        earlier = near.where(F.col("arrived_in") < batch_id)
+        self.pairs.write(_pair_up(new, near).unionByName(_pair_up(earlier, new)), batch_id)
+
+    def entries_near(self, entries: DataFrame) -> DataFrame:
+        """The stored entries of the days within pairing reach of the given stored ones."""
+        reach = F.array(_day_number(-PAIRING_SECONDS), _day_number(PAIRING_SECONDS))
+        days = entries.select(F.explode(reach)).distinct().collect()
+        return self.entries.read_days([day for (day,) in days])
 
     def result(self) -> DataFrame:
         """All pairs, and the entries that are in none so far."""
@@ -58,6 +63,10 @@ class ScorePairs(StreamJob):
         return pairs.unionByName(alone.withColumns(own_side).select(pairs.columns))
 
 
+def _day_number(seconds_later: int) -> Column:
+    return F.floor((epoch_seconds(F.col("scored_at")) + seconds_later) / DAY)
+
+
 def _pair_columns(model_name: str) -> dict[str, str]:
     """What a pair calls the fields of one model's entry."""
     return {"score_id": f"{model_name}_score_id", "prediction": LABELS[model_name]}
@@ -79,16 +88,22 @@ def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
     severities = side(left, "severity", 0)
     durations = side(right, "duration", -PAIRING_SECONDS, PAIRING_SECONDS)
     apart = F.abs(seconds_between(F.col("severity_at"), F.col("duration_at")))
-    pairs = severities.join(durations, [*PAIRING_KEYS, "slot"]).where(apart <= PAIRING_SECONDS)
-    return pairs.select(*PAIRING_KEYS, *SCORE_IDS, *LABELS.values())
+    pairs = salted_join(severities, durations, [*PAIRING_KEYS, "slot"], "severity_score_id")
+    return pairs.where(apart <= PAIRING_SECONDS).select(*PAIRING_KEYS, *SCORE_IDS, *LABELS.values())
 
 
 class RunningAccuracy(StreamJob):
-    """Counts each model's right and wrong scores by the month in which they were made."""
+    """Counts each model's right and wrong scores by the month in which they were made.
+
+    The history's labels are copied once into buckets of ids, and a batch reads only its own.
+    """
 
     def __init__(self, spark: SparkSession, history: DataFrame, output_dir: str | None = None):
         super().__init__(spark, output_dir)
-        self.history = history
+        labels = accident_labels(history).withColumn("bucket", bucket_of(id_range()))
+        path = f"{scratch_folder(spark)}/labels"
+        labels.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+        self.labels = spark.read.schema(labels.schema).parquet(path)
         self.table = MergeTable(spark, self.path("accuracy"), sum_by("model_name", "month_start"))
 
     def prepare(self, source: DataFrame) -> DataFrame:
@@ -99,12 +114,11 @@ class RunningAccuracy(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counting first leaves a much-scored accident few rows to join, and gives the batch a
-        # known size; a small one is broadcast, so the history is pruned and scanned, not shuffled.
+        # known size; a small one is broadcast, so the labels are scanned, not shuffled.
         with cached(batch.groupBy(batch.columns).count()) as scores:
-            low, high = scores.agg(F.min("accident_id"), F.max("accident_id")).first()
-            in_range = self.history.where(F.col("accident_id").between(low, high))
+            wanted = F.col("bucket").isin(buckets_in(scores, bucket_of(id_range())))
             is_correct = (F.col("prediction") == F.col("label")).cast("int")
-            tallies = label_scores(broadcast_if_small(scores), in_range).select(
+            tallies = label_scores(broadcast_if_small(scores), self.labels.where(wanted)).select(
                 "model_name",
                 "month_start",
                 F.col("count").alias("n_cases"),

@@ -1,55 +1,113 @@
-"""Training, scoring and consuming run together."""
+"""Loading, training, scoring and consuming run together."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from clearway.models.fitted import FitSettings, Trainer
+from clearway.models.scoring import with_scores
 from clearway.models.store import ModelStore
 from clearway.models.tabular import load_table_forests
-from clearway.plans.training import retrain
+from clearway.operators.metrics import LABELS
+from clearway.plans.training import retrain, training_rows
 from clearway.sources.folders import scratch_folder
+from clearway.sources.tables import read_table, stream_table
 from clearway.streaming.consumer import ConsumerService
-from clearway.streaming.scorer import ReloadingScoringService, ScoringService, replay_reports
+from clearway.streaming.ingest import ExportMerger, stream_archive
+from clearway.streaming.scorer import ReloadingScoringService, ScoringService
 
 
-def retrain_and_serve_map(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Train both models, score the report stream, and build the map from the messages alone.
+def serve_map(store: ModelStore, reports: DataFrame, output_dir: str) -> DataFrame:
+    """Score the reports that have arrived, consume their messages, and return the map.
 
-    The three parts share only the model folder and the topic, and both streams restart midway.
+    Scorer and consumer share only the topic, and both go on where their last run stopped.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    store = ModelStore(spark, f"{output_dir}/models")
-    retrain(spark, data_dir, store)
-    scorer = ScoringService(spark, store.load(), f"{output_dir}/scorer")
-    consumer = ConsumerService(spark, output_dir)
-    for reports in replay_reports(scorer, data_dir):
-        scorer.catch_up(reports)
-        consumer.catch_up(scorer.topic.subscribe(consumer.name))
+    scorer = ScoringService(store.spark, store.load(), f"{output_dir}/scorer").catch_up(reports)
+    consumer = ConsumerService(store.spark, output_dir)
+    consumer.catch_up(scorer.topic.subscribe(consumer.name))
     return consumer.map.result().select("lat", "lng", "n_messages", "radius", "colour")
 
 
-def stream_swap_retrained_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+def retrain_and_serve_map(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FitSettings = FitSettings(),
 ) -> DataFrame:
-    """Retrain while the scoring stream runs, and let it switch without losing a report.
+    """Train both models, score the report stream, and build the map from the messages alone."""
+    output_dir = output_dir or scratch_folder(spark)
+    store = ModelStore(spark, f"{output_dir}/models")
+    retrain(spark, data_dir, store, settings)
+    return serve_map(store, stream_table(spark, data_dir, "live_reports"), output_dir)
+
 
-    The stream starts on the saved forests and is never stopped. The earlier half of the reports
-    arrives before the new models are saved and the later half after; each row names the versions
-    that scored it.
+@contextmanager
+def scoring_in_background(
+    data_dir: str, reports: DataFrame, output_dir: str | None = None
+) -> Iterator[tuple[ReloadingScoringService, StreamingQuery]]:
+    """Keep a scorer that follows its model store running, and let it catch up before it stops.
+
+    A new store starts with the saved forests in ``data_dir``.
     """
+    spark = reports.sparkSession
     output_dir = output_dir or scratch_folder(spark)
     store = ModelStore(spark, f"{output_dir}/models")
-    store.save(load_table_forests(spark, data_dir))
+    if not store.released_versions():
+        store.save(load_table_forests(spark, data_dir))
     scorer = ReloadingScoringService(spark, store, f"{output_dir}/scorer")
-    waves = replay_reports(scorer, data_dir)
-    query = scorer.start(next(waves), every="100 milliseconds")
+    query = scorer.start(reports, every="100 milliseconds")
     try:
-        query.processAllAvailable()
-        retrain(spark, data_dir, store)
-        next(waves)
+        yield scorer, query
         query.processAllAvailable()
     finally:
         query.stop()
-    return scorer.result().select(
-        "event_id", "status", "severity_version", "duration_version", "severity", "duration_class"
+
+
+def stream_swap_retrained_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FitSettings = FitSettings(),
+) -> DataFrame:
+    """Retrain while the scoring stream runs, and let it switch without losing a report.
+
+    The stream is never stopped or drained for the fit. Each row names the versions that scored it.
+    """
+    reports = stream_table(spark, data_dir, "live_reports")
+    with scoring_in_background(data_dir, reports, output_dir) as (scorer, _):
+        retrain(spark, data_dir, scorer.model_store, settings)
+    return scorer.versions_used()
+
+
+def refresh_and_retrain(
+    exports: DataFrame,
+    merger: ExportMerger,
+    store: ModelStore,
+    settings: FitSettings = FitSettings(),
+) -> DataFrame:
+    """Merge the exports that have landed, then refit and replace both models on the whole history.
+
+    Returns each cleaned accident with what the newly saved models predict for it.
+    """
+    rows = training_rows(merger.catch_up(exports).result(), "merge_action")
+    store.save(Trainer(rows, settings).fit_both())
+    return with_scores(rows, store.load()).select(
+        *("accident_id", "merge_action", "city", "street", "weather_condition", *LABELS.values()),
+        *(F.col(f"{name}_score.prediction").alias(f"predicted_{name}") for name in LABELS),
     )
+
+
+def refresh_history_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FitSettings = FitSettings(),
+) -> DataFrame:
+    """Stream the archived exports into a stored copy of the history, and retrain on all of it."""
+    merger = ExportMerger(spark, output_dir, read_table(spark, data_dir, "accident_history"))
+    exports = stream_archive(spark, data_dir, f"{merger.output_dir}/exports")
+    store = ModelStore(spark, f"{merger.output_dir}/models")
+    return refresh_and_retrain(exports, merger, store, settings)
