@@ -29,7 +29,7 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 def _arrow_result(sql: str, data_dir: str):
     with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
+        for path in (path for path in Path(data_dir).glob("*.parquet") if path.stem in sql):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()

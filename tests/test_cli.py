@@ -43,6 +43,25 @@ def test_every_way_of_loading(spark, run, tmp_path):
         assert read_table(spark, f"{tmp_path}/{folder}", "accident_history").count() == n_accidents
 
 
+def test_merging_into_a_watched_history_is_refused_unless_the_watch_merges(spark, run, tmp_path):
+    run("watch", "exports", "appended", "--once")
+    with pytest.raises(ValueError, match="A stream appends"):
+        run("merge", "exports", "appended")
+    run("load", "named", "merged", "--by-name")
+    run("watch", "exports", "merged", "--once", "--merge")
+    run("merge", "exports", "merged")
+    assert read_table(spark, f"{tmp_path}/merged", "accident_history").count() == 2501
+    listed = run(f"superseded {tmp_path}/merged accident_history", "--keep=1")
+    assert [path.rpartition("/")[2] for path in listed.split()] == ["version=0", "version=1"]
+
+
+def test_training_and_scoring_by_header_names(spark, run, tmp_path):
+    assert "all.csv" in run("train", "exports", "models", "--by-name", "--max-bins=300")
+    run("score-csv", "models", "exports", "topic", "scorer")
+    n_rejected = read_table(spark, f"{tmp_path}/scorer", "rejected_lines").count()
+    assert spark.read.parquet(f"{tmp_path}/topic").count() + n_rejected == 2501
+
+
 def test_imported_forest_becomes_the_next_version(spark, run, odd_dir, tmp_path):
     run("train", "exports", "models", "--hold-out")
     run("import-model duration", odd_dir, "models")

@@ -90,6 +90,8 @@ JOBS = {
     patterns.peak_open_accidents: patterns_sql.CITY_PEAKS,
     hotspots.hotspot_cells: hotspots_sql.RANKED_CELLS,
     hotspots.hotspot_regions: hotspots_sql.DENSE_REGIONS,
+    hotspots.link_secondary_accidents: hotspots_sql.ACCIDENT_CHAINS,
+    topic.compact_message_topic: topic_sql.COMPACTED_TOPIC,
     topic.dead_letter_messages: topic_sql.DEAD_LETTERS,
     topic.message_delivery_audit: topic_sql.DELIVERY_BY_DAY,
     topic.upsert_map_markers: topic_sql.MERGED_MARKERS,

@@ -5,7 +5,10 @@ import random
 from collections import Counter
 from datetime import datetime
 
+from clearway.operators import history
+from clearway.operators.csv_records import check_lines
 from clearway.plans import loading, loading_sql
+from clearway.sources import exports
 from clearway.sources.exports import read_export_lines
 from clearway.sources.foreign import conform
 from clearway.sources.schemas import ACCIDENT, REPORT
@@ -53,7 +56,7 @@ def test_bad_lines_are_quarantined_and_a_rerun_replaces_both_tables(spark, tmp_p
         loading.load_exports(spark, csv_dir, str(tmp_path))
     quarantine = read_table(spark, str(tmp_path), "quarantine").collect()
     assert sorted((row.line_text, row.reason) for row in quarantine) == sorted(reasons.items())
-    assert all(row.file_name.endswith("/a.csv") for row in quarantine)
+    assert {row.file_name for row in quarantine} == {"a.csv"}
     assert read_table(spark, str(tmp_path), "accident_history").count() == 2
 
 
@@ -81,8 +84,9 @@ def test_last_line_wins_when_a_file_is_read_by_many_tasks(spark, odd_dir, tmp_pa
     export(tmp_path / "csv", "b.csv", HEADER, line(accident_id=0, description="later file"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         lines = read_export_lines(spark, csv_dir)
-        history = read_table(spark, odd_dir, "accident_history")
-        merged = loading.merge_exports(history, lines, str(tmp_path))
+        seed = read_table(spark, odd_dir, "accident_history")
+        table = history.history_table(spark, str(tmp_path), seed)
+        merged = loading.merge_exports(table, lines, str(tmp_path))
     replaced = merged.where("merge_action != 'kept'").select("accident_id", "description")
     assert dict(replaced.collect()) == {0: "later file", **{n: str(2093 + n) for n in range(1, 7)}}
 
@@ -94,15 +98,49 @@ def test_merging_the_same_exports_again_changes_no_accident(spark, odd_dir, tmp_
     assert actions["replaced"] and not actions["inserted"]
 
 
+def test_a_small_merge_rewrites_only_its_own_ids(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "IDS_PER_RANGE", 10)
+    table = history.history_table(spark, str(tmp_path))
+    for name, ids in {"all": range(50), "few": (12, 13)}.items():
+        csv_dir = export(tmp_path / name, "a.csv", HEADER, *(line(n, city=name) for n in ids))
+        merged = loading.merge_exports(table, read_export_lines(spark, csv_dir), str(tmp_path))
+    versions = (tmp_path / "accident_history.parquet").glob("version=*/bucket=*")
+    assert Counter(bucket.parent.name for bucket in versions) == {"version=0": 5, "version=1": 1}
+    assert table.near(spark.sql("SELECT 12 AS accident_id")).count() == 10
+    found = Counter(map(tuple, merged.select("city", "merge_action").collect()))
+    assert found == {("all", "kept"): 48, ("few", "replaced"): 2}
+    assert read_table(spark, str(tmp_path), "accident_history").count() == 50
+
+
+def test_audit_and_load_agree_on_carriage_returns_and_file_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_FILE", 2)
+    name, record = "2024/été 5%+x=1.csv", line(description="a, b").replace("a, b", "a\rb")
+    texts = [HEADER, record, "bad\r", HEADER, line()]
+    archive = [{"file_name": name, "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]
+    folder = odd_tables.write(tmp_path, {"accident_csv_lines": archive})
+    loaded = loading.ingest_history_csv(spark, folder, folder).collect()
+    assert {row.description for row in loaded} == {"a\rb", None}
+    assert loading.audit_csv_load(spark, folder).first().n_accepted == len(loaded)
+    assert read_table(spark, folder, "quarantine").collect() == [(name, "bad\r", "bad_shape")]
+
+
+def test_text_is_scanned_once_and_files_are_named_within_their_folder(spark, tmp_path):
+    export(tmp_path / "a b", "é.csv", HEADER, line())
+    checked = check_lines(read_export_lines(spark, str(tmp_path)))
+    assert checked._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+    assert checked.first().file_name == "a b/é.csv"
+
+
 def test_files_are_loaded_by_the_names_in_their_header(spark, tmp_path):
+    reasons = {"2,damp,18,,,": "bad_type", ",50,A-19,,,": "bad_required", "2,50,20": "bad_shape"}
     csv_dir = export(
         tmp_path / "csv",
         "all.csv",
         "Severity,Humidity(%),ID,Stop,Start_Time,Remark",
         '3,91.0,A-17,True,2016-02-08 05:46:00.000000000,"not, ours"',
-        "2,damp,18,,,",
-        ",50,A-19,,,",
+        *reasons,
     )
+    export(tmp_path / "csv", "other.csv", "id,SEVERITY", "18,2")
     loaded = loading.load_by_name(spark, csv_dir, str(tmp_path))
     assert loaded.schema == ACCIDENT
     found = loaded.select("accident_id", "severity", "humidity_pct", "stop_sign", "start_time")
@@ -110,7 +148,8 @@ def test_files_are_loaded_by_the_names_in_their_header(spark, tmp_path):
         (17, 3, 91.0, True, datetime(2016, 2, 8, 5, 46)),
         (18, 2, None, None, None),
     ]
-    assert read_table(spark, str(tmp_path), "unlabelled_accidents").first().accident_id == 19
+    quarantine = read_table(spark, str(tmp_path), "quarantine")
+    assert dict(quarantine.select("line_text", "reason").collect()) == reasons
 
 
 def test_reports_in_source_names_conform(spark):

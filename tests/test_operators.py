@@ -17,7 +17,7 @@ from clearway.operators.sizing import collect_at_most
 from clearway.plans.preparation import split_train_test
 from clearway.sources.tables import table_from_rows
 from tests import odd_tables
-from tests.support import assert_same_rows, by_key, rows_of, run_sql, settings
+from tests.support import assert_same_rows, by_key, rows_of, run_sql
 
 
 def test_running_totals_continue_across_blocks(spark):
@@ -77,12 +77,13 @@ def test_regions_match_a_flood_fill(spark, tile_sides):
     assert {row[:2]: row[2:] for row in label_regions(table, tile_sides).collect()} == expected
 
 
-def test_copies_are_dropped_within_and_across_arrow_batches(spark):
+def test_copies_are_dropped_before_the_shuffle_and_without_python(spark):
     keys = [0 if n % 3 == 0 else n % 50 for n in range(400)] + [0] * 40
     rows = table_from_rows(spark, [{"key": key, "n": -key} for key in keys], "key long, n long")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = first_deliveries(rows.coalesce(2), "key").collect()
-    assert sorted(found) == [(key, -key) for key in range(50)]
+    found = first_deliveries(rows.repartition(2), "key")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan and "Arrow" not in plan
+    assert sorted(found.collect()) == [(key, -key) for key in range(50)]
 
 
 def test_quality_metrics_equal_those_of_spark_ml(spark):

@@ -3,13 +3,17 @@
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from clearway.sources import folders
+from clearway.sources.buckets import KeyedTable
 from clearway.sources.sinks import AppendTable, MergeTable, SnapshotTable, sum_by
+from clearway.sources.tables import read_table, save_table
 from clearway.sources.topics import FolderTopic, KafkaTopic, open_topic
+from clearway.streaming.consumer import stream_parse_messages
 
 
 def ids(rows) -> list[int]:
@@ -29,13 +33,52 @@ def test_failed_replacement_leaves_the_old_table(spark, tmp_path):
     assert ids(table.replace(table.read().where("id > 0"))) == [1, 2]
 
 
-def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(SnapshotTable, "GRACE_VERSIONS", 1)
-    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
-    table = SnapshotTable(spark, str(tmp_path))
+def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/version=0")
     for _ in range(4):
+        table = SnapshotTable(spark, str(tmp_path), kept_versions=2)
         table.replace(spark.range(1))
     assert names_in(tmp_path) == ["version=0", "version=3", "version=4"]
+    assert table.superseded() == {0: f"{tmp_path}/version=0"}
+
+
+def test_versions_that_hold_a_current_bucket_stay(spark, tmp_path):
+    def rows(n_keys, value):
+        return spark.range(n_keys).withColumn("value", F.lit(value))
+
+    table = KeyedTable(
+        spark, str(tmp_path), rows(0, 0).schema, ["id"], F.col("id"), kept_versions=1
+    )
+    for value, n_keys in enumerate([2, 1, 1, 0]):
+        table.upsert(rows(n_keys, value))
+    assert sorted(table.read().collect()) == [(0, 2), (1, 0)]
+    assert names_in(tmp_path) == ["version=0", "version=2", "version=3"]
+
+
+def test_a_table_has_one_layout(spark, tmp_path):
+    appended, replaced, plain = (f"{tmp_path}/{name}" for name in ("appended", "replaced", "plain"))
+    AppendTable(spark, appended).append(spark.range(1), 0)
+    SnapshotTable(spark, replaced).replace(spark.range(1))
+    spark.range(1).write.parquet(plain)
+    with pytest.raises(ValueError, match="A stream appends"):
+        SnapshotTable(spark, appended).replace(spark.range(2))
+    for path in (replaced, plain):
+        with pytest.raises(ValueError, match="replaced as a whole"):
+            AppendTable(spark, path).append(spark.range(2), 0)
+    spark.range(1).write.parquet(f"{replaced}/batch=0")
+    with pytest.raises(ValueError, match="A stream appends"):
+        SnapshotTable(spark, replaced).read()
+
+
+def test_single_file_saved_over_twice_is_read_and_streamed_once(spark, odd_dir, tmp_path):
+    records, folder = read_table(spark, odd_dir, "topic_messages"), str(tmp_path)
+    pq.write_table(records.limit(5).toArrow(), tmp_path / "topic_messages.parquet")
+    for _ in range(2):
+        save_table(records, folder, "topic_messages")
+    assert read_table(spark, folder, "topic_messages").count() == records.count()
+    n_usable = stream_parse_messages(spark, odd_dir).count()
+    assert stream_parse_messages(spark, folder).count() == n_usable
+    assert pq.read_table(tmp_path / "topic_messages.parquet").num_rows == 5
 
 
 def test_repeated_batch_is_appended_once(spark, tmp_path):
@@ -61,13 +104,13 @@ def test_folding_counts_every_batch_once(spark, tmp_path, monkeypatch):
     assert "batch=0" not in names_in(tmp_path)
 
 
-def test_offsets_rise_across_batches_producers_and_restarts(spark, tmp_path):
+def test_offsets_are_dense_across_batches_producers_and_restarts(spark, tmp_path):
     for producer, batch_id, start in [("b", 0, 0), ("b", 1, 10), ("b", 1, 10), ("a", 0, 20)]:
         messages = spark.range(start, start + 10, 1, 3).selectExpr("'' key", "'' payload", "id")
         FolderTopic(spark, str(tmp_path)).publish(messages, producer, batch_id)
     published = FolderTopic(spark, str(tmp_path)).read().orderBy("msg_offset").collect()
     assert [row.id for row in published] == list(range(30))
-    assert len({row.msg_offset for row in published}) == 30
+    assert [row.msg_offset for row in published] == list(range(30))
 
 
 def test_messages_survive_the_columns_of_the_kafka_connector(spark):

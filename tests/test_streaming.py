@@ -7,11 +7,15 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from clearway.models.fitted import Trainer
 from clearway.models.tabular import load_table_forests
-from clearway.plans import monitoring_sql, scoring_sql, topic_sql
+from clearway.plans import loading_sql, monitoring_sql, scoring_sql, topic, topic_sql
+from clearway.sources.exports import stream_export_text, unpack_archive
 from clearway.sources.folders import NumberedParts
-from clearway.sources.tables import stream_table
+from clearway.sources.foreign import stream_json_reports
+from clearway.sources.tables import read_table, stream_table
 from clearway.sources.topics import FolderTopic
 from clearway.streaming import (
     activity,
@@ -203,8 +207,24 @@ def test_whole_system_shows_the_last_message_of_each_location(spark, learnable_d
     assert len(markers) == len(counts) and len({row.colour for row in markers}) == 2
 
 
-def test_switch_to_retrained_models_loses_no_report(spark, learnable_dir):
-    found = by_key(rows_of(system.stream_swap_retrained_models(spark, learnable_dir)), "event_id")
+def test_switch_to_retrained_models_loses_no_report(spark, learnable_dir, tmp_path, monkeypatch):
+    reports, fit_both = odd_tables.build_learnable()["live_reports"], Trainer.fit_both
+    odd_tables.add_part(tmp_path, "live_reports", reports[::3])
+    stream = stream_table(spark, str(tmp_path), "live_reports")
+    with system.scoring_in_background(learnable_dir, stream) as (service, query):
+
+        def fit_while_reports_arrive(trainer):
+            odd_tables.add_part(tmp_path, "live_reports", reports[1::3])
+            models = fit_both(trainer)
+            query.processAllAvailable()
+            return models
+
+        monkeypatch.setattr(Trainer, "fit_both", fit_while_reports_arrive)
+        system.retrain(spark, learnable_dir, service.model_store)
+        odd_tables.add_part(tmp_path, "live_reports", reports[2::3])
+    found = by_key(rows_of(service.versions_used()), "event_id")
+    assert {found[row["event_id"]]["severity_version"] for row in reports[1::3]} <= {0, None}
+    assert all(row["severity_version"] == row["duration_version"] for row in found.values())
     delivered = by_key(run_sql("SELECT DISTINCT * FROM live_reports", learnable_dir), "event_id")
     old_scores = by_key(run_sql(scoring_sql.REPORT_SCORES, learnable_dir), "event_id")
     assert found.keys() == delivered.keys()
@@ -216,3 +236,102 @@ def test_switch_to_retrained_models_loses_no_report(spark, learnable_dir):
     assert all(found[key]["severity"] == old_scores[key]["severity"] for key in before)
     learned = [(found[k]["severity"] == 2) == (delivered[k]["visibility_mi"] > 5) for k in after]
     assert sum(learned) > 0.9 * len(after)
+
+
+def test_swapping_in_place_scores_every_report(spark, learnable_dir):
+    found = system.stream_swap_retrained_models(spark, learnable_dir)
+    assert found.count() == len(
+        run_sql("SELECT DISTINCT event_id FROM live_reports", learnable_dir)
+    )
+
+
+def test_reports_without_ids_and_broken_lines_each_get_an_outcome(spark, odd_dir, tmp_path):
+    readings = (
+        "Temperature(F)", "Humidity(%)", "Pressure(in)", "Visibility(mi)", "Wind_Speed(mph)"
+    )
+    report = {
+        "Start_Time": "2025-01-02 03:04:05", "Start_Lat": 30, "Start_Lng": -90, "City": "Ashby"
+    }
+    # The broken lines are made up for the test.
+    broken = ['{"Start_Lat": 3', "no JSON"]
+    lines = [json.dumps(report | dict.fromkeys(readings, 9.5))] * 10 + broken
+    (tmp_path / "reports.json").write_text("\n".join(lines))
+    service = scorer.ScoringService(spark, load_table_forests(spark, odd_dir))
+    found = service.catch_up(stream_json_reports(spark, str(tmp_path))).result().collect()
+    outcomes = Counter((row.status, row.city, row.temperature) for row in found)
+    assert outcomes == {("sent", "Ashby", 9.5): 10, ("rejected", None, None): 2}
+    assert {row.raw_text for row in service.rejects.read().collect()} == set(broken)
+
+
+def test_scorer_can_send_in_order_of_arrival(spark, odd_dir):
+    service = scorer.ScoringService(spark, load_table_forests(spark, odd_dir), in_order=True)
+    sent = service.catch_up(stream_table(spark, odd_dir, "live_reports")).topic.read()
+    arrivals = read_table(
+        spark, odd_dir, "live_reports"
+    ).select("event_id", "received_at").distinct()
+    offsets = sent.join(arrivals, "event_id").sort("received_at", "event_id").select("msg_offset")
+    assert [offset for (offset,) in offsets.collect()] == list(range(sent.count()))
+
+
+def test_a_lasting_fault_ends_a_stream_but_an_outage_does_not(spark, odd_dir, monkeypatch):
+    faults = [ConnectionRefusedError()] * 3 + [ValueError("fault made up for the test")] * 2
+
+    def fail(*_):
+        raise faults.pop(0)
+
+    monkeypatch.setattr(consumer.MessageArchive, "store", fail)
+    monkeypatch.setattr("clearway.streaming.job.FIRST_RETRY_SECONDS", 0)
+    records = stream_table(spark, odd_dir, "topic_messages")
+    with pytest.raises(StreamingQueryException, match="made up"):
+        consumer.MessageArchive(spark).run_forever(records, every=None, max_failures=2)
+    assert not faults
+
+
+def test_a_late_score_is_paired_from_its_own_days_only(spark, tmp_path):
+    entry = {"accident_id": 1, "model_name": "severity", "model_version": 1, "prediction": 2}
+    times = [datetime(2024, month, day, 12) for month in range(1, 13) for day in (10, 12)]
+    rows = [{**entry, "score_id": no, "scored_at": at} for no, at in enumerate(times)]
+    odd_tables.add_part(tmp_path, "score_log", rows)
+    job = scores.ScorePairs(spark).catch_up(stream_table(spark, str(tmp_path), "score_log"))
+    near = job.entries_near(job.entries.read().where("score_id IN (0, 23)"))
+    assert sorted(row.score_id for row in near.collect()) == [0, 23]
+    assert len({path.rpartition("/")[0] for path in near.inputFiles()}) == 2
+
+
+def test_exports_merge_alike_in_any_order_and_despite_a_crash(
+    spark, sample_dir, tmp_path, crash_after_write
+):
+    archive = read_table(spark, sample_dir, "accident_csv_lines")
+    names = sorted(name for (name,) in archive.select("file_name").distinct().collect())
+    seed = read_table(spark, sample_dir, "accident_history")
+    crash_after_write(2)
+    for wave, own in enumerate([names[len(names) // 2 :], names[: len(names) // 2], names[:1]]):
+        unpack_archive(archive.where(F.col("file_name").isin(own)), f"{tmp_path}/csv/{wave}")
+        merger = ingest.ExportMerger(spark, f"{tmp_path}/tables", seed)
+        merger.run_forever(stream_export_text(spark, f"{tmp_path}/csv"), every=None)
+    assert_matches_sql(merger.result(), loading_sql.MERGED_HISTORY, sample_dir)
+
+
+def test_refreshed_history_is_learned_whole(spark, tmp_path):
+    tables = odd_tables.build_learnable()
+    tables["accident_history"] = tables["accident_history"][1000:]
+    tables["accident_csv_lines"] = tables["accident_csv_lines"][:1500]
+    found = system.refresh_history_and_retrain(spark, odd_tables.write(tmp_path, tables)).collect()
+    assert {row.merge_action for row in found} == {"inserted", "replaced", "kept"}
+    assert len({row.accident_id for row in found}) == len(found)
+    assert sum(row.predicted_severity == row.severity for row in found) > 0.8 * len(found)
+    assert sum(row.predicted_duration == row.duration_class for row in found) > 0.8 * len(found)
+
+
+def test_compacted_topic_gives_the_same_map_and_log(spark, sample_dir, tmp_path):
+    folder = str(tmp_path)
+    topic.compact_message_topic(spark, sample_dir, folder)
+    again = topic.compact_message_topic(spark, folder, folder)
+    assert_matches_sql(again, topic_sql.COMPACTED_TOPIC, sample_dir)
+    assert [path.name for path in tmp_path.glob("*/version=*")] == ["version=1"]
+    assert_matches_sql(
+        consumer.stream_recent_log(spark, folder), consumer_sql.NEWEST_LOG_ENTRIES, sample_dir
+    )
+    drawn = consumer.stream_map_markers(spark, folder).drop("n_messages")
+    sql = f"SELECT * EXCLUDE n_messages FROM ({consumer_sql.CURRENT_MARKERS})"
+    assert_matches_sql(drawn, sql, sample_dir)
