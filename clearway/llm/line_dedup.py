@@ -66,8 +66,8 @@ def _longest_copies(suffixes: DataFrame, work: Workspace) -> DataFrame:
     undecided = suffixes.withColumns({"n_copied": F.lit(0).cast("long"), "is_open": F.lit(True)})
     decided = []
     for bits in RANGE_BITS:
-        ranges = undecided.withColumn("range", F.shiftright("rank", bits))
-        closed = ranges.groupBy("range").applyInArrow(_close_intervals, undecided.schema.toNullable())
+        ranges = undecided.withColumn("range", F.shiftright("rank", bits)).groupBy("range")
+        closed = ranges.applyInArrow(_close_intervals, undecided.schema.toNullable())
         closed = work.store(f"ranges of {bits} bits", closed)
         decided.append(closed.where(~F.col("is_open")))
         undecided = closed.where("is_open")

@@ -38,7 +38,8 @@ def personalised_pagerank(
         F.count("*").alias("n_edges"), F.collect_set("salt").alias("salts")
     )
     exits = work.store("exits", exits)
-    restarts = work.store("restarts", seeds.select("walk", "host", F.lit(1 - damping).alias("score")))
+    restart = F.lit(1 - damping).alias("score")
+    restarts = work.store("restarts", seeds.select("walk", "host", restart))
 
     scores = restarts
     for step in range(1, n_steps + 1):

@@ -69,8 +69,9 @@ class Passages:
     def _excerpts(self, begins: np.ndarray, ends: np.ndarray) -> pa.Table:
         digests, starts = self._in_texts(begins)
         view = memoryview(self.data)
-        content = [bytes(view[begin:end]) for begin, end in zip(begins.tolist(), ends.tolist())]
-        return pa.table({"digest": digests, "start": starts, "content": pa.array(content, "binary")})
+        ranges = zip(begins.tolist(), ends.tolist())
+        content = pa.array([bytes(view[begin:end]) for begin, end in ranges], pa.binary())
+        return pa.table({"digest": digests, "start": starts, "content": content})
 
     def _in_texts(self, positions: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         passage = np.searchsorted(self.bounds, positions, "right") - 1

@@ -59,7 +59,9 @@ class Sanitiser:
             terms = matches.where(F.col("kind") == "term").withColumn("value", F.lower("value"))
             disclosing = work.store("forms", self._disclosing_forms(texts, mentions, terms))
             replacements = work.store("forms", self._replacements(disclosing))
-            masked = salted_lookup(terms, F.col("value"), replacements, "digest", may_broadcast=True)
+            masked = salted_lookup(
+                terms, F.col("value"), replacements, "digest", may_broadcast=True
+            )
             label = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
             spans = mentions.withColumn("replacement", label).unionByName(masked)
             spans = keep(_listed(spans.where(F.col("replacement").isNotNull())))
@@ -76,7 +78,9 @@ class Sanitiser:
     def _stem(self, term: Column) -> Column:
         return F.concat(F.left(term, F.lit(self.stem_chars)), F.lit("*"))
 
-    def _disclosing_forms(self, texts: DataFrame, mentions: DataFrame, terms: DataFrame) -> DataFrame:
+    def _disclosing_forms(
+        self, texts: DataFrame, mentions: DataFrame, terms: DataFrame
+    ) -> DataFrame:
         """The terms and stems that reach the threshold for some entity."""
         forms = F.explode(F.array("value", self._stem(F.col("value")))).alias("form")
         close = terms.withColumn("entity", F.explode("close_entities"))

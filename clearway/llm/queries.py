@@ -93,9 +93,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
-    return pack(checked_pieces(read_table(spark, data_dir, "documents"), tokenizer_path).drop("ids"))
+    pieces = checked_pieces(read_table(spark, data_dir, "documents"), tokenizer_path)
+    return pack(pieces.drop("ids"))
 
 
 def checked_pieces(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

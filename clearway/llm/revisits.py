@@ -43,7 +43,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     It has record_id, canonical_url, warc_date, the response_id and response_date of the latest
     complete 200 response from strictly before it, and an ``outcome``:
 
-    - ``resolved``: the merged ``http_headers`` and the ``payload`` are set; otherwise they are null;
+    - ``resolved``: only then are the merged ``http_headers`` and the ``payload`` set;
     - ``changed``: the validators differ, so the archive lacks the version that was meant;
     - ``unverifiable``: only one side has validators, or they have none of the same kind;
     - ``no_response``: the archive has no earlier full response;
@@ -87,7 +87,7 @@ def _with_latest_response(captures: DataFrame) -> DataFrame:
     latest = (F.max, F.when(F.col("is_response") & is_placed, response))
     running = running_totals(blocked, ["canonical_url"], order, F.col("block"), response=latest)
     revisits = running.where(~F.col("is_response")).withColumn("is_placed", is_placed)
-    return revisits.select(*captures.columns, "is_placed", F.col("running_response").alias("response"))
+    return revisits.withColumnRenamed("running_response", "response")
 
 
 def _judged(revisits: DataFrame) -> DataFrame:
@@ -125,10 +125,11 @@ def _validators_agree(fresh: Column, stored: Column) -> Column:
 
 def _merged(fresh: Column, stored: Column) -> Column:
     """The stored headers that the revisit leaves alone, then those that it may set."""
-    per_connection = F.split(F.lower(F.coalesce(header(fresh, "Connection"), F.lit(""))), r"\s*,\s*")
+    connection = F.lower(F.coalesce(header(fresh, "Connection"), F.lit("")))
+    per_connection = F.split(connection, r"\s*,\s*")
 
     def without(headers: Column, names: Column) -> Column:
-        return let(names, lambda n: F.filter(headers, lambda h: ~F.array_contains(n, F.lower(h["name"]))))
+        return F.filter(headers, lambda one: ~F.array_contains(names, F.lower(one["name"])))
 
     def applied(updates: Column) -> Column:
         names = F.transform(updates, lambda update: F.lower(update["name"]))

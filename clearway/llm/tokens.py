@@ -103,7 +103,10 @@ class Encoder:
 
     def _keeps_words_apart(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
-        takes_space = (t.lstrip or t.rstrip or t.content.split() != [t.content] for t in self._added)
+        takes_space = (
+            token.lstrip or token.rstrip or token.content.split() != [token.content]
+            for token in self._added
+        )
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)

@@ -102,13 +102,15 @@ class TopKSearch:
         vec_ids = candidates["vec_id"].to_numpy()[candidate]
         heads = block.select(["block", "shard"]).take(np.zeros(len(queries), np.int64))
         heads = heads.append_column("query_row", queries["row"])
-        return self._lists(heads.append_column("query_id", queries["vec_id"]), query, vec_ids, scores)
+        heads = heads.append_column("query_id", queries["vec_id"])
+        return self._lists(heads, query, vec_ids, scores)
 
     def _merge(self, lists: pa.Table) -> pa.Table:
         rows = lists["query_row"].to_numpy()
         _, firsts, query_of = np.unique(rows, return_index=True, return_inverse=True)
         query = query_of[pc.list_parent_indices(lists["scores"]).to_numpy()]
-        vec_ids, scores = (pc.list_flatten(lists[name]).to_numpy() for name in ("vec_ids", "scores"))
+        vec_ids = pc.list_flatten(lists["vec_ids"]).to_numpy()
+        scores = pc.list_flatten(lists["scores"]).to_numpy()
         heads = lists.drop_columns(["vec_ids", "scores"]).take(firsts)
         return self._lists(heads, query, vec_ids, scores)
 
@@ -130,7 +132,8 @@ def _to_tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -
     """Pack rows into ``n_own`` even bundles, and address a copy of each to all its tiles."""
     bundles = rows.groupBy(F.pmod(F.xxhash64("row"), F.lit(n_own)).alias(own))
     packed = bundles.agg(F.collect_list(F.struct("row", "vec_id", "vector")).alias("rows"))
-    return packed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1))))
+    partners = F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1))
+    return packed.withColumn(other, F.explode(partners))
 
 
 def _unpacked(bundle: pa.Table) -> pa.Table:

@@ -55,7 +55,7 @@ class UrlFilter:
     n_steps: int = 20
 
     def judge_pages(self, pages: DataFrame) -> DataFrame:
-        """Add host, path, rule (null if none fits), trust, distrust and verdict to ``url``, ``html``.
+        """Add host, path, rule (or null), trust, distrust and verdict to ``url`` and ``html``.
 
         A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null html
         has no links, and html of any length is searched whole. A link counts once however many

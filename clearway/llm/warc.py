@@ -81,7 +81,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     def fields(warc: Column) -> Column:
         head = warc["head"]
         declared = _field(head, "Content-Length").try_cast("int")
-        is_whole = (F.octet_length(warc["body"]) >= declared) & _field(head, "WARC-Truncated").isNull()
+        is_truncated = _field(head, "WARC-Truncated").isNotNull()
+        is_whole = (F.octet_length(warc["body"]) >= declared) & ~is_truncated
 
         def with_http(http: Column) -> Column:
             status = F.regexp_extract(http["head"], r"^HTTP/[0-9.]+ +([0-9]{3})", 1).try_cast("int")

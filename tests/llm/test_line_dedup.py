@@ -34,7 +34,9 @@ def test_suffix_array_is_sorted_and_has_the_common_prefixes(spark):
     docs = [generator.choices("abc", (8, 3, 1), k=generator.randint(1, 14)) for _ in range(60)]
     lines = [(doc, no, line) for doc, own in enumerate(docs) for no, line in enumerate(own)]
     with Workspace() as work:
-        stored = work.store("lines", spark.createDataFrame(lines, "doc int, line_no int, line string"))
+        stored = work.store(
+            "lines", spark.createDataFrame(lines, "doc int, line_no int, line string")
+        )
         rows = line_suffix_array(stored, work).orderBy("rank").collect()
     suffixes = ["".join(docs[row.doc][row.line_no :]) for row in rows]
     assert suffixes == sorted("".join(docs[doc][no:]) for doc, no, _ in lines)

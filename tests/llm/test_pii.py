@@ -107,6 +107,7 @@ def test_very_long_directory_is_masked_whole(spark):
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "192.0.2.1"), (1, None), (2, ""), (2, "")]
     docs = Sanitiser().sanitise(documents(spark, rows, **CLASHING))
-    assert [row.sanitised_text for row in docs.orderBy("doc_id").collect()] == ["[IP]", None, "", ""]
+    texts = [row.sanitised_text for row in docs.orderBy("doc_id").collect()]
+    assert texts == ["[IP]", None, "", ""]
     assert_clashing_columns_survive(docs)
     assert sanitised(spark, []) == []

@@ -58,4 +58,5 @@ def test_no_rows(spark, tmp_path):
 
 def test_run_packs_part_of_the_sample(spark, small_sample_dir):
     n_packed = corpus_pipeline.run(spark, small_sample_dir).select("doc_id").distinct().count()
-    assert 0.3 < n_packed / spark.read.parquet(f"{small_sample_dir}/documents.parquet").count() < 0.7
+    n_docs = spark.read.parquet(f"{small_sample_dir}/documents.parquet").count()
+    assert 0.3 < n_packed / n_docs < 0.7

@@ -48,7 +48,8 @@ def base_counts(text):
 
 
 def test_each_rule_catches_its_kind_of_junk(spark):
-    rows = apply_quality_rules(documents(spark, [CLEAN, *JUNK.values()])).orderBy("doc_id").collect()
+    docs = documents(spark, [CLEAN, *JUNK.values()])
+    rows = apply_quality_rules(docs).orderBy("doc_id").collect()
     assert [row.failed_rules for row in rows] == [[], *([name] for name in JUNK)]
     assert [row.kept for row in rows] == [True] + [False] * len(JUNK)
 
@@ -67,7 +68,8 @@ def test_query_counts_as_brute_force_does(spark, tmp_path):
 
 @pytest.mark.parametrize(("lang", "kept"), [("en", False), ("fi", True), (None, True)])
 def test_stop_words_are_asked_only_of_known_languages(spark, lang, kept):
-    assert apply_quality_rules(documents(spark, [JUNK["stop_word_ratio"]], lang=lang)).first().kept == kept
+    docs = documents(spark, [JUNK["stop_word_ratio"]], lang=lang)
+    assert apply_quality_rules(docs).first().kept == kept
 
 
 def test_own_table_includes_its_limits(spark):

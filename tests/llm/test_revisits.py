@@ -21,7 +21,9 @@ def message(lines, body=b""):
 def record(kind, name, url, second, block, *fields):
     date = f"2024-03-10T02:{second // 60:02}:{second % 60:02}Z"
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", f"WARC-Date: {date}"]
-    return message([*head, f"WARC-Target-URI: {url}", *fields, f"Content-Length: {len(block)}"], block)
+    return message(
+        [*head, f"WARC-Target-URI: {url}", *fields, f"Content-Length: {len(block)}"], block
+    )
 
 
 def response(name, url, second, *headers, status=200, payload=b"page", fields=()):
@@ -62,8 +64,12 @@ def test_validators_decide(spark):
 
 def test_permitted_headers_replace_the_stored_ones(spark):
     payload = bytes(range(256)) * 8000 + b"\r\n\r\nend"
-    stored = ["Content-Length: 9", "Vary: a", "Vary: b", "Server: old", "X-Hop: 1", "X-Long: a\r\n\tb"]
-    fresh = ["content-length: 0", "VARY: c", "Age: 1", "Age: 2", "Connection: close, X-Hop", "X-Hop: 2"]
+    stored = [
+        "Content-Length: 9", "Vary: a", "Vary: b", "Server: old", "X-Hop: 1", "X-Long: a\r\n\tb"
+    ]
+    fresh = [
+        "content-length: 0", "VARY: c", "Age: 1", "Age: 2", "Connection: close, X-Hop", "X-Hop: 2"
+    ]
     full = response("full", "http://a.test", 0, *stored, payload=payload)
     (row,) = resolve(spark, [full, revisit("again", "HTTP://A.test:80/#top", 1, *fresh)])
     assert row.payload == payload
@@ -116,7 +122,9 @@ def test_odd_records(spark):
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_files_give_their_records_back(spark, tmp_path, pack):
-    records = [response("full", "http://a.test", 0, payload=b"\r\n\r\nWARC/1.1\r\n"), revisit(1, "", 1)]
+    records = [
+        response("full", "http://a.test", 0, payload=b"\r\n\r\nWARC/1.1\r\n"), revisit(1, "", 1)
+    ]
     (tmp_path / "crawl.warc").write_bytes(b"".join(pack(one + b"\r\n\r\n") for one in records))
     assert [row.record for row in read_warc(spark, str(tmp_path)).collect()] == records
 

@@ -14,7 +14,8 @@ from clearway.llm.substring_dedup import SubstringDedup
 from clearway.sources.tables import read_table
 from tests.llm.support import CLASHING, assert_clashing_columns_survive, documents, edited, prose
 
-repetitive_bytes = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 70])).map(b"".join)
+FRAGMENTS = [b"\0", b"a", b"\xff", b"ab" * 9, b"\0" * 70]
+repetitive_bytes = st.lists(st.sampled_from(FRAGMENTS)).map(b"".join)
 
 
 def brute_force(texts, width):
@@ -79,12 +80,15 @@ def test_removes_what_brute_force_removes(spark, dedup):
     texts += [f"{twice} and {twice}", copied, copied, very_long, very_long[262_000:262_600]]
     first, second = prose(generator, 70), prose(generator, 70)
     texts += [first + second, f"{first}!", f"?{second}", f"é{prose(generator, 3)}"]
-    assert results_of(dedup.remove_repeats(documents(spark, texts))) == brute_force(texts, dedup.width)
+    docs = dedup.remove_repeats(documents(spark, texts))
+    assert results_of(docs) == brute_force(texts, dedup.width)
 
 
 def test_a_match_never_reaches_across_documents(spark):
     whole = prose(random.Random(5), 200)[:1000]
-    halves = [prose(random.Random(6), 99) + whole[150:500], whole[500:850] + prose(random.Random(7), 99)]
+    halves = [
+        prose(random.Random(6), 99) + whole[150:500], whole[500:850] + prose(random.Random(7), 99)
+    ]
     docs = SubstringDedup().remove_repeats(documents(spark, [*halves, whole]))
     assert [spans for spans, _ in results_of(docs)] == [[], [], []]
 

@@ -24,7 +24,7 @@ def site(host, *targets):
 
 def test_query_splits_urls_and_takes_the_longest_rule(spark):
     expected = {
-        "https://WWW.Example.org/en/12?x#y": ("www.example.org", "/en/12", "example.org/en/1", BLOCK),
+        "ftp://M.Example.org/en/12?x#y": ("m.example.org", "/en/12", "example.org/en/1", BLOCK),
         "https://example.org/en/2": ("example.org", "/en/2", "org/", ALLOW),
         "https://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
         "https://notexample.org/es/": ("notexample.org", "/es/", "org/", ALLOW),
@@ -53,7 +53,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     ]
     url_filter = UrlFilter([UrlRule(ALLOW, "edu"), UrlRule(BLOCK, "bad.biz")], n_steps=4)
     rows = url_filter.judge_pages(pages(spark, graph)).collect()
-    assert {row.host for row in rows if row.verdict == BLOCK} == {"bad.biz", "farm.net", "feeder.net"}
+    blocked = {row.host for row in rows if row.verdict == BLOCK}
+    assert blocked == {"bad.biz", "farm.net", "feeder.net"}
 
 
 def test_scores_are_those_of_matrix_iteration(spark):
@@ -78,7 +79,9 @@ def test_only_anchors_to_other_hosts_are_links(spark):
         "<p>" + "text " * 200_000 + "<a href='/local'><a href=//a.net/self><link href='//css.net'>"
         "<A class=x HREF = 'HTTP://B.net?q'><a href=//c.net><a href=//c.net><a data-href='//d.net'>"
     )
-    links = host_links(pages(spark, [("http://a.net/", html), (None, html), ("http://e.net", None)]))
+    links = host_links(
+        pages(spark, [("http://a.net/", html), (None, html), ("http://e.net", None)])
+    )
     assert sorted(links.collect()) == [("a.net", "b.net"), ("a.net", "c.net")]
 
 
