@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.operators.sizing import lookup, with_known_size
-from clearway.sources.folders import Folder
+from clearway.sources.folders import Folder, NumberedParts
 from clearway.sources.tables import file_stream, stored
 
 # An unpacked export is cut into files of at most this many lines, about 100 MB.
@@ -115,3 +115,11 @@ def unpack_archive(archive: DataFrame, folder: str, **outer_folders: Column) ->
         .write.partitionBy(*levels)
         .text(folder)
     )
+
+
+def stream_archive(archive: DataFrame, folder: str) -> DataFrame:
+    """``stream_export_text`` of the archived exports, which the first call unpacks to a folder."""
+    unpacked = NumberedParts(archive.sparkSession, folder, "archive")
+    if not unpacked.has(0):
+        unpacked.commit(lambda path: unpack_archive(archive, path))
+    return stream_export_text(archive.sparkSession, folder)

@@ -1,7 +1,5 @@
 """Loading CSV exports as they land in a folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,7 @@ from clearway.operators.csv_records import (
     store_checked,
 )
 from clearway.operators.history import action_of_all_merges, history_table, restatements
-from clearway.sources.exports import as_export_lines, stream_export_text, unpack_archive
-from clearway.sources.folders import NumberedParts
+from clearway.sources.exports import as_export_lines, stream_archive
 from clearway.sources.schemas import ACCIDENT
 from clearway.sources.sinks import AppendTable
 from clearway.sources.tables import read_table, stored
@@ -74,18 +71,11 @@ class ExportMerger(StreamJob):
         return self.history.read().select(*ACCIDENT.names, action)
 
 
-def stream_archive(spark: SparkSession, data_dir: str, csv_dir: str) -> DataFrame:
-    """The archived exports as a stream of CSV files, which the first call unpacks to a folder."""
-    unpacked = NumberedParts(spark, csv_dir, "archive")
-    if not unpacked.has(0):
-        unpacked.commit(partial(unpack_archive, read_table(spark, data_dir, "accident_csv_lines")))
-    return stream_export_text(spark, csv_dir)
-
-
 def stream_ingest_csv_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived exports into a history, each file once, and count its rows by month."""
     loader = ExportLoader(spark, output_dir)
-    exports = stream_archive(spark, data_dir, f"{loader.output_dir}/exports")
+    archive = read_table(spark, data_dir, "accident_csv_lines")
+    exports = stream_archive(archive, f"{loader.output_dir}/exports")
     return loader.catch_up(exports).monthly_counts()

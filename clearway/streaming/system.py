@@ -13,10 +13,11 @@ from clearway.models.store import ModelStore
 from clearway.models.tabular import load_table_forests
 from clearway.operators.metrics import LABELS
 from clearway.plans.training import retrain, training_rows
+from clearway.sources.exports import stream_archive
 from clearway.sources.folders import scratch_folder
 from clearway.sources.tables import read_table, stream_table
 from clearway.streaming.consumer import ConsumerService
-from clearway.streaming.ingest import ExportMerger, stream_archive
+from clearway.streaming.ingest import ExportMerger
 from clearway.streaming.scorer import ReloadingScoringService, ScoringService
 
 
@@ -108,6 +109,7 @@ def refresh_history_and_retrain(
 ) -> DataFrame:
     """Stream the archived exports into a stored copy of the history, and retrain on all of it."""
     merger = ExportMerger(spark, output_dir, read_table(spark, data_dir, "accident_history"))
-    exports = stream_archive(spark, data_dir, f"{merger.output_dir}/exports")
+    archive = read_table(spark, data_dir, "accident_csv_lines")
+    exports = stream_archive(archive, f"{merger.output_dir}/exports")
     store = ModelStore(spark, f"{merger.output_dir}/models")
     return refresh_and_retrain(exports, merger, store, settings)
