@@ -32,14 +32,15 @@ class Sanitiser:
     """Protects every e-mail address, IP address, card number and phone number of a corpus.
 
     With ``alpha`` 1, only terms that never occur without an entity are masked; more masks more.
-    A term counts as close within ``context_chars`` of the entity, and must be so in ``min_texts``
-    distinct texts, as a single meeting is no evidence. Terms are masked in the texts that hold an
-    identifier, or with ``everywhere`` in all. ``stem_chars`` letters remain of a generalised term.
+    A term counts as close if it starts within ``context_chars`` of the entity's start. One such
+    text is evidence enough, as a word found only there points to it; ``min_texts`` asks for more.
+    Terms are masked in the texts that hold an identifier, or with ``everywhere`` in all. A
+    generalised term keeps ``stem_chars`` letters.
     """
 
     alpha: float = 1.05
-    context_chars: int = 200
-    min_texts: int = 3
+    context_chars: int = 100
+    min_texts: int = 1
     stem_chars: int = 3
     everywhere: bool = False
 

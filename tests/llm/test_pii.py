@@ -1,8 +1,10 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -43,9 +45,11 @@ def assert_reports_plain_matches(spark, data_dir):
         assert re.sub(",term:.*", "", row.spans) == ",".join(spans)
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row[1:5] == tuple(sum(s.startswith(kind) for s in spans) for kind in PLAIN_RULES)
+    return rows
 
 
-def sanitised(spark, texts, sanitiser=Sanitiser()):
+def sanitised(spark, texts, min_texts=3, **options):
+    sanitiser = Sanitiser(min_texts=min_texts, **options)
     rows = sanitiser.sanitise(documents(spark, texts)).orderBy("doc_id").collect()
     return [row.sanitised_text for row in rows]
 
@@ -60,7 +64,8 @@ def test_query_finds_what_the_plain_patterns_find(spark, tmp_path):
 
 
 def test_query_on_the_sample(spark, sample_dir):
-    assert_reports_plain_matches(spark, sample_dir)
+    rows = assert_reports_plain_matches(spark, sample_dir)
+    assert any(row.n_terms for row in rows)
 
 
 @pytest.fixture(scope="module")
@@ -77,9 +82,44 @@ def test_disclosing_terms_are_generalised_or_removed(spark, corpus):
     assert texts[22:] == corpus[22:]
 
 
+def test_masked_terms_are_those_whose_mutual_information_reaches_the_threshold(spark):
+    generator = random.Random(3)
+    vocabulary = prose(generator, 1500).split()
+    vocabulary[40:400:20] = [f"10.0.0.{number}" for number in range(18)]
+    weights = [1 / rank for rank in range(1, 1501)]
+    texts = [" ".join(generator.choices(vocabulary, weights, k=40)) for _ in range(300)]
+    n_form, n_entity, n_both = Counter(), Counter(), Counter()
+    for text in texts:
+        terms, entities = re.finditer("[a-z]+", text), list(re.finditer("[0-9.]+", text))
+        forms = [(term.start(), form) for term in terms for form in (term[0], f"{term[0][:3]}*")]
+        n_form.update({form for _, form in forms})
+        n_entity.update({entity[0] for entity in entities})
+        n_both.update(
+            {(e[0], f) for e in entities for at, f in forms if abs(at - e.start()) <= 100}
+        )
+    disclosing = {
+        form
+        for (entity, form), count in n_both.items()
+        if math.log(300 * count / n_entity[entity] / n_form[form])
+        >= math.log(300 / n_entity[entity]) / 1.3
+    }
+
+    def replacement(term):
+        stem = f"{term[0][:3]}*"
+        masked = "[REMOVED]" if stem in disclosing or len(term[0]) == 3 else stem
+        return masked if term[0] in disclosing else term[0]
+
+    expected = [
+        re.sub("[0-9.]+", "[IP]", re.sub("[a-z]+", replacement, text)) if "." in text else text
+        for text in texts
+    ]
+    assert "*" in "".join(expected) and "[REMOVED]" in "".join(expected)
+    assert sanitised(spark, texts, min_texts=1, alpha=1.3) == expected
+
+
 def test_threshold_and_scope_are_adjustable(spark, corpus):
-    assert sanitised(spark, corpus, Sanitiser(alpha=1))[0].startswith("Ask Zuberbühler of par*")
-    assert sanitised(spark, corpus, Sanitiser(everywhere=True))[1] == "[REMOVED] left"
+    assert sanitised(spark, corpus, alpha=1)[0].startswith("Ask Zuberbühler of par*")
+    assert sanitised(spark, corpus, everywhere=True)[1] == "[REMOVED] left"
 
 
 def test_copies_and_distant_terms_are_no_evidence(spark):
