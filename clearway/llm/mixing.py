@@ -82,13 +82,12 @@ class Mixture:
 
         Null is a value like any other in the targets' columns. A null or negative ``n_tokens``
         counts as 0. The draw is a hash of seed and doc_id, so it survives a retry, and rows with
-        the same id, or none, share their luck. No rows give no rows.
+        the same id, or none, share their luck. No rows give no rows. The documents are read twice.
         """
-        stored = keep(docs)
         cell = F.struct(*self.targets)
         n_tokens = F.sum(F.greatest("n_tokens", F.lit(0)).cast("double")).alias("n_tokens")
         with Workspace() as work:
-            cells = work.store("cells", stored.groupBy(cell.alias("cell")).agg(n_tokens))
+            cells = work.store("cells", docs.groupBy(cell.alias("cell")).agg(n_tokens))
             rates = keep(self._rake(cells, work).select("cell", "rate"))
 
         def draw(fitted: Column) -> dict[str, Column]:
@@ -96,7 +95,7 @@ class Mixture:
             n_copies = F.ceil(fitted["rate"] - bits / 2**RANDOM_BITS)
             return {"sampling_rate": fitted["rate"], "n_copies": n_copies.cast("int")}
 
-        return salted_lookup(stored, cell, rates, "doc_id", draw, may_broadcast=True)
+        return salted_lookup(docs, cell, rates, "doc_id", draw, may_broadcast=True)
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The mixture itself: a row for each draw of a document, with ``copy_no`` from 0."""

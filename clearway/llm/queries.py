@@ -16,6 +16,7 @@ from clearway.llm.texts import WORD, text_or_empty
 from clearway.llm.tokens import default_tokenizer_path, token_pieces
 from clearway.llm.top_k import TopKSearch, quantize
 from clearway.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule
+from clearway.llm.workspace import keep
 from clearway.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
@@ -56,7 +57,8 @@ def with_mixing_columns(docs: DataFrame) -> DataFrame:
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability of entering a balanced mixture, and if it does."""
     docs = with_mixing_columns(read_table(spark, data_dir, "documents"))
-    return BALANCED_MIXTURE.calibrate(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    measured = keep(docs.select("doc_id", "source", "lang", "topic", "n_tokens"))
+    return BALANCED_MIXTURE.calibrate(measured)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
