@@ -48,6 +48,7 @@ used AS (
     SELECT accident_id AS id, radians(start_lat) AS lat, radians(start_lng) AS lng,
         floor(epoch(start_time))::BIGINT AS began, floor(epoch(end_time))::BIGINT AS ended
     FROM trimmed WHERE start_lat BETWEEN -90 AND 90 AND start_lng BETWEEN -180 AND 180
+        AND NOT isnan(start_lat + start_lng)
 ),
 primaries AS (
     SELECT a.id, b.id AS primary_id, a.began - b.began AS gap_seconds,
