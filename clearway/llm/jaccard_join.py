@@ -3,8 +3,8 @@
 1. Copies of a text are joined once, through the first of them.
 2. Each text gets its PartEnum signatures, and keeps the rarest that suffice to meet any partner.
    Most texts share none of those with another, and are done.
-3. The rest form *families* by their most crowded signature, cut into blocks of bounded size.
-   Blocks that share a signature meet in a *tile*, one task's work, which checks the candidates.
+3. The rest form *families* by their most crowded signature. Related families are pooled and cut
+   into blocks of bounded size. Blocks that share a signature are checked together in a *tile*.
 
 Shingles are compared by 64-bit hashes. Nothing else is approximate, and no bucket is capped.
 """

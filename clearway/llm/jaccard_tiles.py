@@ -9,12 +9,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway.llm.partenum import PartEnum
 from clearway.llm.skew import salted_lookup
 from clearway.llm.workspace import Workspace
+from clearway.operators.joins import salted_join
 
 NODE = "struct<doc_id long, digest binary>"
 # A text counts as at least this many shingles, which bounds the number of texts in a block.
@@ -42,12 +43,16 @@ def verified_links(
 ) -> DataFrame:
     """The similar pairs ``a``, ``b`` with their ``similarity``, among texts that share a signature.
 
-    Pairs within a family whose texts are both marked ``is_linked`` are left out. With ``forest``,
-    a tile gives only as many links as it takes to connect the same texts.
+    Pairs within a family whose texts are both marked ``is_linked`` may be left out. With
+    ``forest``, a tile gives only as many links as it takes to connect the same texts.
     """
-    blocks = work.store("blocks", _blocks(members, block_shingles))
-    blocked = members.select("node", "signatures", "shingles").join(blocks, "node")
-    tiles = work.store("tiles", _tiles_within_units(blocks).union(_tiles_across_units(blocked)))
+    unit = F.struct("family", "is_linked").alias("unit")
+    texts = members.select("node", unit, "n_shingles", "signatures", "shingles")
+    pools = work.store("blocks", _pools(texts, block_shingles))
+    pooled = salted_join(texts, pools, ["unit"], "node")
+    block = _block("pool", F.pmod(F.xxhash64("node", "pool"), "n_blocks")).alias("block")
+    blocked = work.store("blocks", pooled.select(block, "node", "signatures", "shingles"))
+    tiles = work.store("tiles", _tiles(blocked))
     sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "block")
     dealt = tiles.select(F.struct("left", "right").alias("tile"), sides).join(blocked, "block")
 
@@ -58,40 +63,51 @@ def verified_links(
     return by_tile.applyInArrow(check, f"a {NODE}, b {NODE}, similarity double")
 
 
-def _blocks(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal each *unit*, the linked or the other texts of a family, into blocks."""
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
-    texts = members.select("node", F.struct("family", "is_linked").alias("unit"), weight)
-    units = texts.groupBy("unit").agg(
-        F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"), F.count("*").alias("n_texts")
-    )
-    sized = salted_lookup(texts, F.col("unit"), units, "node")
-    number = F.pmod(F.xxhash64("node", "unit"), "n_blocks").alias("number")
-    return sized.select("node", F.struct("unit", number).alias("block"), "n_texts")
+def _pools(texts: DataFrame, block_shingles: int) -> DataFrame:
+    """The ``pool`` and its ``n_blocks`` for each *unit*, the linked or the other texts of a family.
 
+    A unit that has no pair left to check gets none. Any other joins the family that holds its
+    signatures most often, so that the many small families around a common passage fill a few
+    blocks and do not meet two by two. A large linked unit is a pool that never meets itself.
+    """
+    held = texts.withColumn("signature", F.explode("signatures"))
+    held = held.groupBy("signature", "unit").count()
+    meets_itself = ~F.col("unit.is_linked") & (F.col("count") > 1)
+    signatures = held.groupBy("signature").agg(
+        ((F.count("*") > 1) | F.bool_or(meets_itself)).alias("has_pairs"),
+        F.max("count").alias("most"),
+        F.max_by("unit.family", "count").alias("leader"),
+    )
+    contested = held.join(signatures.where("has_pairs"), "signature")
+    leaders = contested.groupBy("unit").agg(F.max_by("leader", "most").alias("leader"))
+    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
+    weights = texts.groupBy("unit").agg(F.sum(weight).alias("weight"))
 
-def _block(unit: Column | str, number: Column | str) -> Column:
-    return F.named_struct(F.lit("unit"), unit, F.lit("number"), number)
+    is_linked = F.col("unit.is_linked") & (2 * F.col("weight") >= block_shingles)
+    family = F.when(is_linked, F.col("unit.family")).otherwise(F.col("leader"))
+    units = leaders.join(weights, "unit")
+    units = units.withColumn("pool", F.struct(family.alias("family"), is_linked.alias("is_linked")))
+    n_blocks = F.ceil(F.sum("weight").over(Window.partitionBy("pool")) / block_shingles)
+    return units.select("unit", "pool", n_blocks.alias("n_blocks"))
 
 
-def _tiles_within_units(blocks: DataFrame) -> DataFrame:
-    """The texts of a unit share its signature, so each block meets itself and those before it."""
-    open_blocks = blocks.where(~F.col("block.unit.is_linked") & (F.col("n_texts") > 1))
-    earlier = F.explode(F.sequence(F.lit(0).cast("long"), "block.number"))
-    tiles = open_blocks.select("block").distinct().withColumn("earlier", earlier)
-    return tiles.select(_block("block.unit", "earlier"), "block").toDF("left", "right")
+def _block(pool: str, number: Column | str) -> Column:
+    return F.named_struct(F.lit("pool"), pool, F.lit("number"), number)
 
 
-def _tiles_across_units(blocked: DataFrame) -> DataFrame:
-    """The pairs of blocks of different units that have a signature in common."""
+def _tiles(blocked: DataFrame) -> DataFrame:
+    """The pairs of blocks, ``left`` and ``right``, that have a signature in common."""
     held = blocked.select(F.explode("signatures").alias("signature"), "block.*")
     numbers = F.sort_array(F.collect_set("number"))
-    holders = held.groupBy("signature", "unit").agg(numbers.alias("numbers"))
-    others = holders.toDF("signature", "other_unit", "other_numbers")
-    meeting = holders.join(others, "signature").where(F.col("unit") < F.col("other_unit"))
-    tiles = meeting.drop("signature").distinct().withColumn("number", F.explode("numbers"))
+    holders = held.groupBy("signature", "pool").agg(numbers.alias("numbers"))
+    others = holders.toDF("signature", "other_pool", "other_numbers")
+    pool, other_pool = F.col("pool"), F.col("other_pool")
+    must_meet = (pool < other_pool) | ((pool == other_pool) & ~pool["is_linked"])
+    tiles = holders.join(others, "signature").where(must_meet).drop("signature").distinct()
+    tiles = tiles.withColumn("number", F.explode("numbers"))
     tiles = tiles.withColumn("other_number", F.explode("other_numbers"))
-    return tiles.select(_block("unit", "number"), _block("other_unit", "other_number")).distinct()
+    left, right = _block("pool", "number"), _block("other_pool", "other_number")
+    return tiles.where(left <= right).select(left.alias("left"), right.alias("right")).distinct()
 
 
 def _check_tile(tile: pa.Table, scheme: PartEnum, forest: bool) -> pa.Table:
