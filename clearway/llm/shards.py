@@ -10,14 +10,15 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from clearway.llm.arrays import binary_rows, flat_bytes, run_bounds
 from clearway.llm.workspace import ship_package
+from clearway.operators.joins import shuffle_partitions
 
 SHARD_BYTES = 4 * 1024**2
-PACKED_COUNTS = "shard long, bucket long, keys binary, counts binary"
+PACKED_COUNTS = "shard int, bucket int, keys binary, counts binary"
 MAX_COUNT = 2**31 - 1
 
 CorpusCounts = Callable[[np.ndarray], np.ndarray]
@@ -29,7 +30,8 @@ class Shards:
     def __init__(self, rows: DataFrame, key: list[str], shard_bytes: int = SHARD_BYTES):
         ship_package(rows.sparkSession)
         self.count = 1 + (rows.agg(F.sum("n_bytes")).first()[0] or 0) // shard_bytes
-        self._rows = rows.withColumn("shard", F.pmod(F.xxhash64(*key), F.lit(self.count)))
+        shard = F.pmod(F.xxhash64(*key), F.lit(self.count)).cast("int")
+        self._shards = dealt_in_turn(rows.withColumn("shard", shard), "shard")
 
     def apply_with_counts(
         self,
@@ -47,8 +49,8 @@ class Shards:
         def count_in_shard(shard: pa.Table) -> pa.Table:
             keys, counts = np.unique(_keys(fingerprints(shard), n_buckets), return_counts=True)
             bounds = run_bounds(keys >> 32)
-            buckets = keys[bounds[:-1]] >> 32
-            shards = np.full(len(buckets), shard["shard"][0].as_py())
+            buckets = (keys[bounds[:-1]] >> 32).astype(np.int32)
+            shards = np.full_like(buckets, shard["shard"][0].as_py())
             return _packed(shards, buckets, bounds, keys, counts)
 
         def finish_shard(shard: pa.Table, answers: pa.Table) -> pa.Table:
@@ -62,12 +64,17 @@ class Shards:
 
             return finish(shard, corpus_counts)
 
-        sent = self._rows.groupBy("shard").applyInArrow(count_in_shard, PACKED_COUNTS)
-        answered = sent.groupBy("bucket").applyInArrow(_answer_repeats, PACKED_COUNTS)
-        paired = self._rows.groupBy("shard").cogroup(answered.groupBy("shard"))
+        sent = self._shards.applyInArrow(count_in_shard, PACKED_COUNTS)
+        answered = dealt_in_turn(sent, "bucket").applyInArrow(_answer_repeats, PACKED_COUNTS)
+        paired = self._shards.cogroup(dealt_in_turn(answered, "shard"))
         return paired.applyInArrow(finish_shard, schema)
 
 
+def dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group rows by a small integer. Hashing so few, large groups would load tasks unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
+
+
 def _keys(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((fingerprints >> 1) % np.uint64(n_buckets << 32)).astype(np.int64)
 
@@ -91,5 +98,6 @@ def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The whole keys and the counts in packed rows, and the bounds of the rows among them."""
     low_bits, byte_bounds = flat_bytes(rows["keys"])
     bounds = byte_bounds // 4
-    keys = np.repeat(rows["bucket"].to_numpy() << 32, np.diff(bounds)) | low_bits.view(np.uint32)
+    buckets = rows["bucket"].to_numpy().astype(np.int64)
+    keys = np.repeat(buckets << 32, np.diff(bounds)) | low_bits.view(np.uint32)
     return keys, flat_bytes(rows["counts"])[0].view(np.uint32).astype(np.int64), bounds

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from clearway.llm.arrays import flat_bytes, mix, run_bounds, slices_by_size
 from clearway.llm.columns import let, places
 from clearway.llm.passages import ANCHOR_BYTES, Passages
-from clearway.llm.shards import MAX_COUNT, SHARD_BYTES, CorpusCounts, Shards
+from clearway.llm.shards import MAX_COUNT, SHARD_BYTES, CorpusCounts, Shards, dealt_in_turn
 from clearway.llm.skew import salted_lookup
 from clearway.llm.suffix_arrays import (
     WORD_BYTES,
@@ -36,13 +36,13 @@ from clearway.llm.workspace import Workspace, keep
 SPAN = "digest binary, start long, end long"
 # A shard gives one row with the spans of its own repeats, and one with a run for each part.
 SHARD_OUTPUT = (
-    f"spans array<struct<{SPAN}>>, part long, suffixes binary, "
+    f"spans array<struct<{SPAN}>>, part int, suffixes binary, "
     "passages array<struct<digest binary, start long, content binary>>"
 )
 SHARD_OUTPUT_IN_ARROW = pa.schema(
     {
         "spans": pa.list_(pa.struct({"digest": "binary", "start": "i8", "end": "i8"})),
-        "part": "i8",
+        "part": "i4",
         "suffixes": "binary",
         "passages": pa.list_(pa.struct({"digest": "binary", "start": "i8", "content": "binary"})),
     }
@@ -79,7 +79,8 @@ class SubstringDedup:
             pieces = work.store("index", self._pieces(distinct_texts(long_docs)))
             index = work.store("index", self._shard_indexes(pieces))
             within_shards = index.where(F.col("part").isNull()).select(F.inline("spans"))
-            across_shards = self._merged_parts(index.where(F.col("part").isNotNull()))
+            runs = index.where(F.col("part").isNotNull())
+            across_shards = work.store("merged", self._merged_parts(runs))
             spans = within_shards.union(across_shards).union(_copied_texts(long_docs))
             removed = keep(_maximal_spans(spans))
         return salted_lookup(docs, text_digest(), removed, "doc_id", _cut_out)
@@ -163,7 +164,7 @@ class SubstringDedup:
                     merged, repeated = merge_suffixes(passages.data, sorted_runs, self.width)
                     yield from passages.spans(repeated, self.width).to_batches()
 
-        return runs.drop("spans").groupBy("part").applyInArrow(merge, SPAN)
+        return dealt_in_turn(runs.drop("spans"), "part").applyInArrow(merge, SPAN)
 
 
 def _side_by_side(runs: pa.RecordBatch) -> tuple[Passages, list[np.ndarray]]:
