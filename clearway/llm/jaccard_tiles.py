@@ -20,6 +20,9 @@ from clearway.operators.joins import salted_join
 NODE = "struct<doc_id long, digest binary>"
 # A text counts as at least this many shingles, which bounds the number of texts in a block.
 LEAST_WEIGHT = 512
+# A pool is named by this many bits of the family that leads it.
+LEADER_BITS = 43
+MAX_STANDING = 2 ** (63 - LEADER_BITS) - 1
 # The features that one matrix product takes at a time.
 MATRIX_COLUMNS = 4096
 
@@ -73,13 +76,13 @@ def _pools(texts: DataFrame, block_shingles: int) -> DataFrame:
     held = texts.withColumn("signature", F.explode("signatures"))
     held = held.groupBy("signature", "unit").count()
     meets_itself = ~F.col("unit.is_linked") & (F.col("count") > 1)
-    signatures = held.groupBy("signature").agg(
-        ((F.count("*") > 1) | F.bool_or(meets_itself)).alias("has_pairs"),
-        F.max("count").alias("most"),
-        F.max_by("unit.family", "count").alias("leader"),
-    )
+    has_pairs = ((F.count("*") > 1) | F.bool_or(meets_itself)).alias("has_pairs")
+    # One number for count and family, so that a tie falls the same way when a task is retried.
+    family_bits = F.shiftrightunsigned("unit.family", 64 - LEADER_BITS)
+    standing = F.shiftleft(F.least("count", F.lit(MAX_STANDING)), LEADER_BITS) + family_bits
+    signatures = held.groupBy("signature").agg(has_pairs, F.max(standing).alias("standing"))
     contested = held.join(signatures.where("has_pairs"), "signature")
-    leaders = contested.groupBy("unit").agg(F.max_by("leader", "most").alias("leader"))
+    leaders = contested.groupBy("unit").agg((F.max("standing") % 2**LEADER_BITS).alias("leader"))
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
     weights = texts.groupBy("unit").agg(F.sum(weight).alias("weight"))
 
