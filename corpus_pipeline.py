@@ -38,8 +38,11 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id in each group of near duplicates, and it only once."""
     firsts = JaccardJoin().classes(_set_aside(docs)).where("is_first")
-    keyed = firsts.withColumn("document", F.struct("doc_id", text_digest()))
-    return _restored(first_per_key(keyed, "document", F.col("source"), F.col("lang")), docs)
+    # Only a repeated id can make several rows first, so most tables need no further shuffle.
+    if not docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        keyed = firsts.withColumn("document", F.struct("doc_id", text_digest()))
+        firsts = first_per_key(keyed, "document", F.col("source"), F.col("lang"))
+    return _restored(firsts, docs)
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
