@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearway.llm.components import connected_components
-from clearway.llm.jaccard_tiles import links_to_centres, verified_links
+from clearway.llm.jaccard_tiles import links_to_centres, verified_links, with_pools
 from clearway.llm.partenum import EMPTY_CROWDING, PartEnum
 from clearway.llm.shards import SHARD_BYTES, CorpusCounts, Shards
 from clearway.llm.shingles import shingle_sets
@@ -51,12 +51,13 @@ class JaccardJoin:
 
         The component is the least doc_id that links lead to, the document's own included, and
         ``is_first`` marks that document and any rows that repeat its id and text. Texts that are
-        similar to their family's centre are connected through it, and so are never compared with
-        each other: a large group of near copies takes work in proportion to its size.
+        similar to their pool's centre are connected through it, and so are never compared with
+        each other. Of a large group of near copies, only the outliers meet all the others.
         """
         with Workspace() as work:
             texts = self._signed_texts(docs, work)
-            members = work.store("members", links_to_centres(_candidates(texts), self.scheme))
+            pooled = with_pools(_candidates(texts), work)
+            members = work.store("members", links_to_centres(pooled, self.scheme))
             in_tiles = verified_links(members, self.scheme, self.block_shingles, work, forest=True)
             to_centres = members.where("is_linked").select("node", "centre")
             components = connected_components(to_centres.union(in_tiles.select("a", "b")), work)
@@ -72,8 +73,8 @@ class JaccardJoin:
         document. The smaller id is on the left.
         """
         with Workspace() as work:
-            members = _candidates(self._signed_texts(docs, work))
-            members = members.withColumn("is_linked", F.lit(False))
+            pooled = with_pools(_candidates(self._signed_texts(docs, work)), work)
+            members = pooled.withColumn("is_linked", F.lit(False))
             links = verified_links(members, self.scheme, self.block_shingles, work, forest=False)
             left, right = _doc_id(F.least("a", "b")), _doc_id(F.greatest("a", "b"))
             return keep(links.select(left.alias("left_id"), right.alias("right_id"), "similarity"))

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clearway.llm.partenum import PartEnum
@@ -27,10 +27,30 @@ MAX_STANDING = 2 ** (63 - LEADER_BITS) - 1
 MATRIX_COLUMNS = 4096
 
 
-def links_to_centres(candidates: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Add the family's most typical text, ``centre``, and whether this one ``is_linked`` to it."""
+def with_pools(candidates: DataFrame, work: Workspace) -> DataFrame:
+    """Add a ``pool``, and drop the families that turn out to have no pair to check.
+
+    Each family joins the one that holds its signatures most often. So the many small families
+    around a common passage fill a few blocks, and do not meet two by two.
+    """
+    held = candidates.withColumn("signature", F.explode("signatures"))
+    held = held.groupBy("signature", "family").count()
+    # One number for count and family, so that a tie falls the same way when a task is retried.
+    family_bits = F.shiftrightunsigned("family", 64 - LEADER_BITS)
+    standing = F.shiftleft(F.least("count", F.lit(MAX_STANDING)), LEADER_BITS) + family_bits
+    signatures = held.groupBy("signature").agg(
+        F.sum("count").alias("n_texts"), F.max(standing).alias("standing")
+    )
+    shared = held.join(signatures.where(F.col("n_texts") > 1), "signature")
+    pools = shared.groupBy("family").agg((F.max("standing") % 2**LEADER_BITS).alias("pool"))
+    pooled = salted_join(candidates, work.store("pools", pools), ["family"], "node")
+    return work.store("pools", pooled)
+
+
+def links_to_centres(pooled: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Add the pool's most typical text, ``centre``, and whether this one ``is_linked`` to it."""
     most_typical = F.max_by(F.struct("node", "shingles"), F.struct("crowding", "node"))
-    centres = candidates.groupBy("family").agg(most_typical.alias("centre"))
+    centres = pooled.groupBy("pool").agg(most_typical.alias("centre"))
 
     def compare(match: Column) -> dict[str, Column]:
         theirs = match["centre"]["shingles"]
@@ -38,7 +58,7 @@ def links_to_centres(candidates: DataFrame, scheme: PartEnum) -> DataFrame:
         is_linked = scheme.are_similar(n_common, F.col("n_shingles"), F.size(theirs))
         return {"centre": match["centre"]["node"], "is_linked": is_linked}
 
-    return salted_lookup(candidates, F.col("family"), centres, "node", compare)
+    return salted_lookup(pooled, F.col("pool"), centres, "node", compare)
 
 
 def verified_links(
@@ -46,15 +66,10 @@ def verified_links(
 ) -> DataFrame:
     """The similar pairs ``a``, ``b`` with their ``similarity``, among texts that share a signature.
 
-    Pairs within a family whose texts are both marked ``is_linked`` may be left out. With
-    ``forest``, a tile gives only as many links as it takes to connect the same texts.
+    Pairs within a pool whose texts are both marked ``is_linked`` are left out. With ``forest``, a
+    tile gives only as many links as it takes to connect the same texts.
     """
-    unit = F.struct("family", "is_linked").alias("unit")
-    texts = members.select("node", unit, "n_shingles", "signatures", "shingles")
-    pools = work.store("blocks", _pools(texts, block_shingles))
-    pooled = salted_join(texts, pools, ["unit"], "node")
-    block = _block("pool", F.pmod(F.xxhash64("node", "pool"), "n_blocks")).alias("block")
-    blocked = work.store("blocks", pooled.select(block, "node", "signatures", "shingles"))
+    blocked = _in_blocks(members, block_shingles, work)
     tiles = work.store("tiles", _tiles(blocked))
     sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "block")
     dealt = tiles.select(F.struct("left", "right").alias("tile"), sides).join(blocked, "block")
@@ -66,50 +81,40 @@ def verified_links(
     return by_tile.applyInArrow(check, f"a {NODE}, b {NODE}, similarity double")
 
 
-def _pools(texts: DataFrame, block_shingles: int) -> DataFrame:
-    """The ``pool`` and its ``n_blocks`` for each *unit*, the linked or the other texts of a family.
+def _in_blocks(members: DataFrame, block_shingles: int, work: Workspace) -> DataFrame:
+    """Deal each *unit*, the linked or the other texts of a pool, into blocks of bounded size."""
+    unit = F.struct("pool", "is_linked")
+    weight = F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT)))
+    units = members.groupBy(unit.alias("unit")).agg(F.ceil(weight / block_shingles).alias("n"))
+    large_units = work.store("large units", units.where(F.col("n") > 1))
 
-    A unit that has no pair left to check gets none. Any other joins the family that holds its
-    signatures most often, so that the many small families around a common passage fill a few
-    blocks and do not meet two by two. A large linked unit is a pool that never meets itself.
-    """
-    held = texts.withColumn("signature", F.explode("signatures"))
-    held = held.groupBy("signature", "unit").count()
-    meets_itself = ~F.col("unit.is_linked") & (F.col("count") > 1)
-    has_pairs = ((F.count("*") > 1) | F.bool_or(meets_itself)).alias("has_pairs")
-    # One number for count and family, so that a tie falls the same way when a task is retried.
-    family_bits = F.shiftrightunsigned("unit.family", 64 - LEADER_BITS)
-    standing = F.shiftleft(F.least("count", F.lit(MAX_STANDING)), LEADER_BITS) + family_bits
-    signatures = held.groupBy("signature").agg(has_pairs, F.max(standing).alias("standing"))
-    contested = held.join(signatures.where("has_pairs"), "signature")
-    leaders = contested.groupBy("unit").agg((F.max("standing") % 2**LEADER_BITS).alias("leader"))
-    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT))
-    weights = texts.groupBy("unit").agg(F.sum(weight).alias("weight"))
+    def place(large: Column) -> dict[str, Column]:
+        number = F.pmod(F.xxhash64("node", "pool"), F.coalesce(large["n"], F.lit(1)))
+        return {"block": _block(unit, number)}
 
-    is_linked = F.col("unit.is_linked") & (2 * F.col("weight") >= block_shingles)
-    family = F.when(is_linked, F.col("unit.family")).otherwise(F.col("leader"))
-    units = leaders.join(weights, "unit")
-    units = units.withColumn("pool", F.struct(family.alias("family"), is_linked.alias("is_linked")))
-    n_blocks = F.ceil(F.sum("weight").over(Window.partitionBy("pool")) / block_shingles)
-    return units.select("unit", "pool", n_blocks.alias("n_blocks"))
+    return salted_lookup(members, unit, large_units, "node", place, may_broadcast=True)
 
 
-def _block(pool: str, number: Column | str) -> Column:
-    return F.named_struct(F.lit("pool"), pool, F.lit("number"), number)
+def _block(unit: Column | str, number: Column | str) -> Column:
+    return F.named_struct(F.lit("unit"), unit, F.lit("number"), number)
 
 
 def _tiles(blocked: DataFrame) -> DataFrame:
     """The pairs of blocks, ``left`` and ``right``, that have a signature in common."""
     held = blocked.select(F.explode("signatures").alias("signature"), "block.*")
-    numbers = F.sort_array(F.collect_set("number"))
-    holders = held.groupBy("signature", "pool").agg(numbers.alias("numbers"))
-    others = holders.toDF("signature", "other_pool", "other_numbers")
-    pool, other_pool = F.col("pool"), F.col("other_pool")
-    must_meet = (pool < other_pool) | ((pool == other_pool) & ~pool["is_linked"])
-    tiles = holders.join(others, "signature").where(must_meet).drop("signature").distinct()
+    holders = held.groupBy("signature", "unit").agg(
+        F.sort_array(F.collect_set("number")).alias("numbers"),
+        ((F.count("*") > 1) & ~F.col("unit.is_linked")).alias("meets_itself"),
+    )
+    others = holders.toDF("signature", "other_unit", "other_numbers", "other_meets_itself")
+    is_wanted = (F.col("unit") < F.col("other_unit")) | (
+        (F.col("unit") == F.col("other_unit")) & F.col("meets_itself") & F.col("other_meets_itself")
+    )
+    meeting = holders.join(others, "signature").where(is_wanted)
+    tiles = meeting.select("unit", "numbers", "other_unit", "other_numbers").distinct()
     tiles = tiles.withColumn("number", F.explode("numbers"))
     tiles = tiles.withColumn("other_number", F.explode("other_numbers"))
-    left, right = _block("pool", "number"), _block("other_pool", "other_number")
+    left, right = _block("unit", "number"), _block("other_unit", "other_number")
     return tiles.where(left <= right).select(left.alias("left"), right.alias("right")).distinct()
 
 
