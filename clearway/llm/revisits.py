@@ -12,9 +12,10 @@ from clearway.llm.columns import let
 from clearway.llm.skew import salted_lookup, with_sorted_blocks
 from clearway.llm.urls import canonical_url
 from clearway.llm.warc import header
-from clearway.llm.workspace import keep
+from clearway.llm.workspace import Workspace, keep
 from clearway.operators.keys import first_per_key
 from clearway.operators.running import running_totals
+from clearway.operators.sizing import broadcast_if_small
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 # Headers that describe the stored bytes or a single connection, and that a revisit can't change.
@@ -49,9 +50,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - ``no_response``: the archive has no earlier full response;
     - ``unplaceable``: the revisit has no usable URL or date.
 
-    Of responses with one date the greatest id wins. A repeated response counts once, and a repeated
-    revisit gets a row each time. Other records, null ones included, and other columns are ignored.
-    Payloads of any size are kept whole; they join last, and only those that are needed.
+    Of responses with one date the greatest id wins. A repeated record counts once. Other records,
+    null ones included, and other columns are ignored, and no records give no rows.
+    Payloads of any size are kept whole. They join last, from a second reading of the records.
     """
     is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").contains(NOT_MODIFIED_PROFILE)
     is_full = (F.col("warc_type") == "response") & (F.col("http_status") == 200)
@@ -63,19 +64,23 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.coalesce("http_headers", F.array()).alias("http_headers"),
         "payload",
     )
-    stored = keep(captures)
-    judged = keep(_judged(_with_latest_response(stored.drop("payload"))))
-
-    capture = F.struct("canonical_url", "warc_date", "record_id").alias("capture")
-    responses = stored.where("is_response").select(capture, "payload")
-    source = F.struct(
-        "canonical_url",
-        F.col("response_date").alias("warc_date"),
-        F.col("response_id").alias("record_id"),
-    )
-    wanted = F.when(F.col("outcome") == "resolved", source)
-    payloads = first_per_key(responses, "capture", F.col("payload"))
-    return salted_lookup(judged, wanted, payloads, F.struct("record_id", "warc_date"))
+    with Workspace() as work:
+        headers = work.store("headers", captures.drop("payload").distinct())
+        judged = keep(_judged(_with_latest_response(headers)))
+    return _with_payloads(judged, captures.where("is_response"))
+
+
+def _with_payloads(judged: DataFrame, responses: DataFrame) -> DataFrame:
+    def capture(date: str, record_id: str) -> Column:
+        return F.struct("canonical_url", F.col(date).alias("date"), F.col(record_id).alias("id"))
+
+    source = F.when(F.col("outcome") == "resolved", capture("response_date", "response_id"))
+    payloads = responses.select(capture("warc_date", "record_id").alias("capture"), "payload")
+    # While the revisits are few, their hashes keep all other payloads out of the shuffle.
+    wanted = broadcast_if_small(keep(judged.select(F.xxhash64(source).alias("wanted")).distinct()))
+    payloads = payloads.join(wanted, F.xxhash64("capture") == F.col("wanted"), "semi")
+    payloads = first_per_key(payloads, "capture", F.col("payload"))
+    return salted_lookup(judged, source, payloads, F.struct("record_id", "warc_date"))
 
 
 def _with_latest_response(captures: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def test_odd_records(spark):
         *(None, b"", b"\xff\xfe garbage"),
     ]
     assert [(row.record_id, row.outcome, row.payload) for row in resolve(spark, records)] == [
-        *[("a", "resolved", b"")] * 2,
+        ("a", "resolved", b""),
         ("b", "no_response", None),
         ("c", "unplaceable", None),
         ("d", "unplaceable", None),
