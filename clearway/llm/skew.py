@@ -10,6 +10,8 @@ from clearway.operators.running import MAX_BLOCKS, borders_up_to, sample_borders
 from clearway.operators.sizing import BROADCAST_BYTES, input_bytes
 
 BLOCKS_PER_PARTITION = 4
+# Narrow rows compress so well that the size of their files alone is no bound on a broadcast.
+BROADCAST_ROWS = 500_000
 
 
 def salted_lookup(
@@ -24,13 +26,13 @@ def salted_lookup(
 
     ``columns`` makes the columns to set from the matching row, a struct that is null without a
     match. By default they are the table's other columns. With ``may_broadcast``, a stored table
-    is broadcast instead if its files are small.
+    is broadcast instead if it has small files and few rows.
     """
     key_name, match = spare_name(rows, "key"), spare_name(rows, "match")
     table_key, *values = table.columns
     keyed = rows.withColumn(key_name, key)
     matches = table.select(F.col(table_key).alias(key_name), F.struct(*values).alias(match))
-    if may_broadcast and input_bytes(table) <= BROADCAST_BYTES:
+    if may_broadcast and input_bytes(table) <= BROADCAST_BYTES and table.count() <= BROADCAST_ROWS:
         joined = keyed.join(F.broadcast(matches), key_name, "left")
     else:
         joined = salted_join(keyed, matches, [key_name], spread_by, "left")
