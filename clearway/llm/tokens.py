@@ -49,6 +49,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
                 ids, bounds = encoder.encode(rows["text"])
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield _cut(rows["doc_id"], ids, bounds, max_length)
+        # The worker outlives the task, and would hold on to its hash tables' memory.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(encode, PIECES)
