@@ -42,7 +42,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int =
         suffixes = line_suffix_array(work.store("lines", _hashed_lines(docs)), work)
         runs = keep(_maximal_runs(_longest_copies(suffixes, work)))
     found = spare_name(docs, "found")
-    runs = runs.select(F.struct("doc", "runs").alias(found))
+    # The runs grow with the corpus, and compress too well for Spark to judge their size.
+    runs = runs.select(F.struct("doc", "runs").alias(found)).hint("merge")
     joined = docs.join(runs, _doc_key() == F.col(found)["doc"], "left")
     return joined.withColumns(_deleted(F.col(found), min_chars, min_lines)).drop(found)
 
