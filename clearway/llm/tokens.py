@@ -95,9 +95,10 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[: max(0, len(data) - 1)] = (data[:-1] == ord(" ")) | (data[:-1] == ord("\n"))
         spaces = np.flatnonzero(is_cut)
-        # Before more white space or a special token, a run of white space stays together.
+        # A run of white space stays together unless a word of the same text follows it.
         no_words = [*SPACE_LEADS, *(token.content.encode()[0] for token in self._added)]
         is_cut[spaces[np.isin(data[spaces + 1], no_words)]] = False
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         ids, word_bounds = flat_bytes(self._look_up(binary_rows(data, cuts)))
