@@ -9,7 +9,7 @@
 Hashes only rule windows out and route them. Every repeat is established on the bytes themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -79,8 +79,8 @@ class SubstringDedup:
             pieces = work.store("index", self._pieces(distinct_texts(long_docs)))
             index = work.store("index", self._shard_indexes(pieces))
             within_shards = index.where(F.col("part").isNull()).select(F.inline("spans"))
-            runs = index.where(F.col("part").isNotNull())
-            across_shards = work.store("merged", self._merged_parts(runs))
+            parts = dealt_in_turn(index.where(F.col("part").isNotNull()).drop("spans"), "part")
+            across_shards = work.store("merged", parts.applyInArrow(self._merger(), SPAN))
             spans = within_shards.union(across_shards).union(_copied_texts(long_docs))
             removed = keep(_maximal_spans(spans))
         return salted_lookup(docs, text_digest(), removed, "doc_id", _cut_out)
@@ -150,7 +150,7 @@ class SubstringDedup:
         excerpts, moved = passages.around(suffixes, self.width)
         return {"suffixes": moved.astype(np.int32).tobytes(), "passages": excerpts.to_pylist()}
 
-    def _merged_parts(self, runs: DataFrame) -> DataFrame:
+    def _merger(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Only distinct windows are carried along, however many shards send a frequent one."""
             passages, merged = None, None
@@ -164,7 +164,7 @@ class SubstringDedup:
                     merged, repeated = merge_suffixes(passages.data, sorted_runs, self.width)
                     yield from passages.spans(repeated, self.width).to_batches()
 
-        return dealt_in_turn(runs.drop("spans"), "part").applyInArrow(merge, SPAN)
+        return merge
 
 
 def _side_by_side(runs: pa.RecordBatch) -> tuple[Passages, list[np.ndarray]]:

@@ -5,11 +5,13 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clearway.llm import queries, suffix_arrays
+from clearway.llm.passages import Passages
 from clearway.llm.substring_dedup import SubstringDedup
 from clearway.sources.tables import read_table
 from tests.llm.support import CLASHING, assert_clashing_columns_survive, documents, edited, prose
@@ -61,6 +63,21 @@ def test_merging_in_chunks_finds_the_windows_of_several_runs(monkeypatch):
     assert set(repeated) == {at for run in by_run for w, at in run.items() if counts[w] > 1}
 
 
+def test_runs_that_arrive_in_separate_batches_still_meet():
+    generator, dedup = random.Random(11), SubstringDedup()
+    shared = prose(generator, 100)[:450]
+    texts = [f"<{shared}>", prose(generator, 100), prose(generator, 100), f"[[{shared}]"]
+
+    def run_of(number, text):
+        shard = pa.table({"digest": [bytes([number])], "start": [0], "content": [text.encode()]})
+        index = dedup._index_shard(Passages.of(shard), lambda keys: np.full(len(keys), 2), 1)
+        return index.drop_columns("spans").slice(1).to_batches()[0]
+
+    spans = dedup._merger()(run_of(*numbered) for numbered in enumerate(texts))
+    found = {tuple(span.values()) for batch in spans for span in batch.to_pylist()}
+    assert found == {(b"\0", 1, 451), (b"\3", 2, 452)}
+
+
 @pytest.mark.parametrize(
     "dedup",
     [
