@@ -138,6 +138,8 @@ class SnapshotTable(PartedTable):
 
     def bucket_versions(self, version: int | None) -> dict[str, int] | None:
         """Which version holds each bucket as of this one; None if it is not bucketed."""
+        if version is None:
+            return None
         listed = Folder(self.spark, self._parts.path(version)).child(BUCKET_LIST)
         return listed.read_json() if listed.exists() else None
 
@@ -145,8 +147,8 @@ class SnapshotTable(PartedTable):
         """The paths of the versions that none of the kept ones needs, whoever wrote them."""
         versions = self._parts.numbers()
         needed = set(versions[-self._kept_versions :])
-        for kept in versions[-self._kept_versions :][:1]:
-            needed.update((self.bucket_versions(kept) or {}).values())
+        # A bucket only ever moves to a newer version, so the oldest kept list names all others.
+        needed.update((self.bucket_versions(min(needed, default=None)) or {}).values())
         return {version: self._parts.path(version) for version in versions if version not in needed}
 
     def _bucket_paths(self, holders: dict[str, int]) -> list[str]:
