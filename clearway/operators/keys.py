@@ -14,15 +14,17 @@ def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, order: str | None = None) -> DataFrame:
     """Pass each key of a stream in update mode once, however late its copies come.
 
     ``dropDuplicates`` would shuffle every copy to the key's task. An aggregate thins a flood of
     them out where they are read, at the price of keeping a row per key: select few columns first.
+    Of copies that arrive together, the least by the column ``order`` passes; without it, any one.
     """
     # On a stream this is the time of the micro-batch, which a repeat after a crash keeps.
     batch_time = F.current_timestamp()
     seen = stream.select(key, F.struct(*stream.columns).alias("row"), batch_time.alias("time"))
     is_new = (F.min("time") == F.max("time")).alias("is_new")
-    by_key = seen.groupBy(key).agg(F.first("row").alias("row"), is_new)
+    first = F.min_by("row", F.col("row")[order]) if order else F.first("row")
+    by_key = seen.groupBy(key).agg(first.alias("row"), is_new)
     return by_key.where("is_new").select("row.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clearway.functions.times import from_epoch
 from clearway.functions.values import number_array
+from clearway.operators.keys import first_deliveries
 from clearway.sources.folders import Folder
 from clearway.sources.schemas import TOPIC_RECORD
 from clearway.sources.sinks import AppendTable
@@ -19,6 +20,8 @@ from clearway.sources.tables import cached, file_stream
 
 # Spark's rising row ids hold the partition above these bits, and the row within it in them.
 ROW_BITS = 33
+# The headers that say which report a message is about: its id, or its place in a file.
+ORIGIN_HEADERS = ("event_id", "file_name", "position")
 
 
 class Topic(Protocol):
@@ -73,7 +76,10 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka broker. Needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    Spark writes to Kafka at least once: a batch that is repeated after a crash is sent again.
+    Spark writes to Kafka at least once: a batch that is repeated after a crash is sent again. So
+    a message gets the header ``message_id``, made of its producer and origin, and a subscriber
+    passes each id once, for which it keeps the first copy in its state store. A message without
+    an origin, or from a producer that sets no id, counts each time that it comes.
     """
 
     # Offsets are per partition, so the partition number fills the low digits of ``msg_offset``.
@@ -88,7 +94,7 @@ class KafkaTopic:
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, "kafka.acks": "all"}
-        self.to_kafka_rows(messages).write.format("kafka").options(**options).save()
+        self.to_kafka_rows(messages, producer).write.format("kafka").options(**options).save()
 
     def subscribe(self, consumer: str) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**self.source_options(consumer))
@@ -100,12 +106,16 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "groupIdPrefix": consumer,
+            "includeHeaders": "true",
             "maxOffsetsPerTrigger": str(self.MESSAGES_PER_BATCH),
         }
 
     @staticmethod
-    def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    def to_kafka_rows(messages: DataFrame, producer: str) -> DataFrame:
         """Messages in the columns that Spark's Kafka sink takes."""
+        origin = F.concat_ws("/", *(name for name in ORIGIN_HEADERS if name in messages.columns))
+        message_id = F.when(origin != "", F.concat(F.lit(f"{producer}/"), origin))
+        messages = messages.withColumn("message_id", message_id)
         headers = [
             F.struct(F.lit(name), F.col(name).cast("string"))
             for name in messages.columns
@@ -119,12 +129,17 @@ class KafkaTopic:
 
     @classmethod
     def from_kafka_rows(cls, rows: DataFrame) -> DataFrame:
-        """Rows of Spark's Kafka source as topic records."""
-        return rows.select(
-            (F.col("offset") * cls.MAX_PARTITIONS + F.col("partition")).alias("msg_offset"),
+        """Rows of Spark's Kafka source as topic records, without those that were sent again."""
+        offset = F.col("offset") * cls.MAX_PARTITIONS + F.col("partition")
+        ids = F.filter("headers", lambda header: header["key"] == "message_id")
+        message_id = F.get(ids, 0)["value"]
+        records = rows.select(
+            F.struct(message_id, F.when(message_id.isNull(), offset)).alias("identity"),
+            offset.alias("msg_offset"),
             from_epoch(F.unix_micros("timestamp"), "MICROSECOND").alias("sent_at"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         )
+        return first_deliveries(records, "identity", order="msg_offset").drop("identity")
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

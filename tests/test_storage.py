@@ -1,5 +1,6 @@
 """Tables and topics stay whole through crashes, repeats and restarts."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from clearway.sources.buckets import KeyedTable
 from clearway.sources.sinks import AppendTable, MergeTable, SnapshotTable, sum_by
 from clearway.sources.tables import read_table, save_table
 from clearway.sources.topics import FolderTopic, KafkaTopic, open_topic
-from clearway.streaming.consumer import stream_parse_messages
+from clearway.streaming.consumer import ConsumerService, stream_parse_messages
 
 
 def ids(rows) -> list[int]:
@@ -114,18 +115,43 @@ def test_offsets_are_dense_across_batches_producers_and_restarts(spark, tmp_path
 
 
 def test_messages_survive_the_columns_of_the_kafka_connector(spark):
-    sent = KafkaTopic.to_kafka_rows(spark.sql("SELECT '1,2' key, '\"Zoë\"' payload, 7 event_id"))
-    assert sent.first().headers == [("event_id", b"7")]
+    messages = spark.sql("SELECT '1,2' key, '\"Zoë\"' payload, 7 event_id")
+    sent = KafkaTopic.to_kafka_rows(messages, "scorer")
+    assert sent.first().headers == [("event_id", b"7"), ("message_id", b"scorer/7")]
+    unnamed = KafkaTopic.to_kafka_rows(messages.drop("event_id"), "scorer")
+    assert unnamed.first().headers == [("message_id", None)]
     delivered = sent.selectExpr("*", "5L offset", "2 partition", "timestamp_seconds(60) timestamp")
     record = KafkaTopic.from_kafka_rows(delivered).first()
     assert record == (50_002, datetime(1970, 1, 1, 0, 1), '"Zoë"')
 
 
+def test_messages_sent_again_after_a_crash_count_once(spark, tmp_path):
+    landing, output = str(tmp_path / "rows"), str(tmp_path / "consumer")
+    payload = json.dumps({"severity": 2, "location": {"lat": 1, "lng": 2}})
+
+    def consume(producer, *entries):
+        """Land (offset, event id) in the connector's columns, and restart the consumer on them."""
+        messages = spark.createDataFrame(entries, "key string, event_id long")
+        rows = KafkaTopic.to_kafka_rows(messages.withColumn("payload", F.lit(payload)), producer)
+        rows = rows.selectExpr("*", "bigint(string(key)) offset", "0 partition", "now() timestamp")
+        rows.write.parquet(landing, mode="append")
+        records = KafkaTopic.from_kafka_rows(spark.readStream.schema(rows.schema).parquet(landing))
+        return ConsumerService(spark, output).catch_up(records)
+
+    consume("scorer", ("2", 7), ("0", 7), ("1", 8), ("3", None), ("4", None))
+    consume("scorer", ("5", 8), ("6", 9))
+    service = consume("another scorer", ("7", 7))
+    offsets = [row.msg_offset // KafkaTopic.MAX_PARTITIONS for row in service.result().collect()]
+    assert sorted(offsets) == [0, 1, 3, 4, 6, 7]
+    assert service.map.result().first().n_messages == 6
+
+
 def test_topic_addresses(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     options = open_topic(spark, "kafka://one:9092,two:9092/predictions").source_options("map")
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
     assert (options["subscribe"], options["startingOffsets"]) == ("predictions", "earliest")
+    assert options["includeHeaders"] == "true"
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         open_topic(spark, "kafka://one:9092")
 
