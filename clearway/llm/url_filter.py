@@ -59,7 +59,8 @@ class UrlFilter:
 
         A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null html
         has no links, and html of any length is searched whole. A link counts once however many
-        pages repeat it. Every row gets a result, and no rows give no rows.
+        pages repeat it. Every row gets a result, and no rows give no rows. The rows of a hot host
+        are spread over tasks by URL, and those of a hot or null URL by ``page_id``, if present.
         """
         host, path = host_of(F.col("url")), path_of(F.col("url"))
         hosts = self.judge_hosts(pages.select(host), host_links(pages))
@@ -74,7 +75,8 @@ class UrlFilter:
             }
 
         located = pages.withColumns({"host": host, "path": path})
-        return salted_lookup(located, F.col("host"), hosts, "url", verdicts, may_broadcast=True)
+        page = F.struct("url", "page_id") if "page_id" in pages.columns else F.col("url")
+        return salted_lookup(located, F.col("host"), hosts, page, verdicts, may_broadcast=True)
 
     def judge_hosts(self, hosts: DataFrame, links: DataFrame) -> DataFrame:
         """``host``, ``trust``, ``distrust`` and ``verdict`` for the seeds and all that they reach.

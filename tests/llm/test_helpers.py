@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clearway.llm import queries, skew, workspace
 from clearway.llm.arrays import mix
 from clearway.llm.shards import Shards
+from clearway.llm.url_filter import BLOCK, UrlFilter
 from clearway.llm.workspace import SHUFFLE_CLEANUP, Workspace, keep
 from clearway.sources.tables import read_table
 from tests.llm.support import PYTHON_OPERATORS
@@ -50,6 +51,16 @@ def test_hot_key_is_spread_when_the_table_is_not_broadcast(spark, monkeypatch, m
     assert max(Counter(row.task for row in rows).values()) < 4000
 
 
+def test_pages_of_one_url_are_spread_when_the_hosts_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    pages = spark.range(8000).selectExpr("id page_id", "'http://casino.test/' url", "'' html")
+    with settings(spark, NO_ADAPTATION):
+        judged = UrlFilter(blocked_words=["casino"], n_steps=1).judge_pages(keep(pages))
+        rows = judged.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.verdict for row in rows] == [BLOCK] * 8000
+    assert max(Counter(row.task for row in rows).values()) < 4000
+
+
 def test_shards_learn_the_counts_of_the_whole_corpus(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 2000) word", "1 n_bytes")
 
