@@ -4,8 +4,7 @@ import pytest
 
 from clearway.session import build_session
 from tests import odd_tables
-
-pytest.register_assert_rewrite("tests.support", "tests.expected_messages")
+from tests.support import assert_same_rows, rows, rows_of
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +24,17 @@ def spark():
     return session
 
 
+@pytest.fixture
+def check(spark, tmp_path):
+    """Runs a job on the given tables, and compares its rows with tuples in any order."""
+
+    def check_job(job, expected, **tables):
+        result = job(spark, odd_tables.write(tmp_path, tables))
+        assert_same_rows(rows_of(result), rows(" ".join(result.columns), *expected))
+
+    return check_job
+
+
 def _sample(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.skip("Set TEST_DATA_DIR to the folder of the sample tables")

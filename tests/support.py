@@ -35,14 +35,19 @@ def _arrow_result(sql: str, data_dir: str):
         return connection.sql(sql).to_arrow_table()
 
 
+def rows(columns: str, *entries: tuple) -> list[dict]:
+    """Tuples as rows of the space-separated columns."""
+    return [dict(zip(columns.split(), entry, strict=True)) for entry in entries]
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     return [row.asDict() for row in result.collect()]
 
 
-def by_key(rows: list[dict], key: str) -> dict:
+def by_key(table: list[dict], key: str) -> dict:
     """Rows by a column that must be unique."""
-    keyed = {row[key]: row for row in rows}
-    assert len(keyed) == len(rows)
+    keyed = {row[key]: row for row in table}
+    assert len(keyed) == len(table)
     return keyed
 
 

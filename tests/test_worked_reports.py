@@ -1,42 +1,26 @@
 """Reports and lookups on a handful of made-up accidents, against results worked out by hand."""
 
+import json
 import math
 from datetime import date, datetime, timedelta
 
-import pytest
-
 from clearway.plans import (
     enrichment,
     evaluation,
     hotspots,
+    loading,
     outcomes,
     patterns,
     preparation,
     profiling,
     topic,
 )
-from clearway.sources.schemas import ROAD_FLAGS
-from tests import odd_tables
-from tests.support import assert_same_rows, rows_of
+from clearway.sources.schemas import ACCIDENT, ROAD_FLAGS
+from tests.support import rows
 
 SUNDAY = datetime(2024, 3, 10)
 
 
-@pytest.fixture
-def check(spark, tmp_path):
-    """Runs a job on the given tables, and compares its rows with tuples in any order."""
-
-    def check_job(job, expected, **tables):
-        result = job(spark, odd_tables.write(tmp_path, tables))
-        assert_same_rows(rows_of(result), rows(" ".join(result.columns), *expected))
-
-    return check_job
-
-
-def rows(columns: str, *entries: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), entry, strict=True)) for entry in entries]
-
-
 def history(columns: str, *entries: tuple) -> list[dict]:
     """Accidents from id 0 on."""
     return [{"accident_id": no} | row for no, row in enumerate(rows(columns, *entries))]
@@ -341,3 +325,134 @@ def test_dead_letters_name_their_first_fault(check):
         entries[:-1],
         topic_messages=rows("msg_offset sent_at payload", *(entry[:3] for entry in entries)),
     )
+
+
+def test_a_column_gets_the_narrowest_type_that_fits_all_its_records(check):
+    header = "id,size,when,open,note,spare"
+    lines = [
+        header,
+        '1,2,2024-02-29 07:00:00.5,TRUE,"1,5",',
+        header,
+        "2147483648,1e3,,false,7,",
+        "too,short",
+    ]
+    check(
+        loading.infer_csv_column_types,
+        [
+            ("a.csv", 1, "id", "bigint", 2),
+            ("a.csv", 2, "size", "double", 2),
+            ("a.csv", 3, "when", "timestamp", 1),
+            ("a.csv", 4, "open", "boolean", 2),
+            ("a.csv", 5, "note", "string", 2),
+            ("a.csv", 6, "spare", "string", 0),
+        ],
+        accident_csv_lines=rows(
+            "file_name line_no line_text", *(("a.csv", *line) for line in enumerate(lines, 1))
+        ),
+    )
+
+
+def test_profile_tells_null_nan_and_empty_apart(check):
+    filled = {"accident_id": (0, 0, 0, 4), "city": (1, 0, 1, 3), "start_lat": (1, 1, 0, 1)}
+    columns = enumerate(ACCIDENT.names, 1)
+    check(
+        profiling.profile_history,
+        [(name, no, 4, *filled.get(name, (4, 0, 0, 0))) for no, name in columns],
+        accident_history=history(
+            "city start_lat", ("Ash", 0.0), ("ash", -0.0), ("", math.nan), (None, None)
+        ),
+    )
+
+
+def test_hazards_are_read_from_the_wording_as_it_stands(check):
+    check(
+        enrichment.weather_hazard_flags,
+        [
+            (0, True, True, "low", 19.6),
+            (1, False, False, "normal", None),
+            (2, False, False, "reduced", 43.0),
+            (3, None, None, None, None),
+        ],
+        live_reports=rows(
+            "event_id weather_condition temperature_f wind_speed_mph",
+            (0, "Heavy Rain", 20.0, 0.5),
+            (1, "Hailstorm", 20.0, math.nan),
+            (2, "Mist", 50.0, 10.0),
+            (3, None, None, 1.0),
+        ),
+    )
+
+
+def test_an_accident_counts_once_in_its_first_weather_category(check):
+    check(
+        patterns.weather_and_street_impact,
+        [("damp", "highway", 3, 1 / 3, 2 / 3, 10.0), (None, None, 1, 1.0, 2.0, None)],
+        accident_history=history(
+            "weather_condition street severity start_time end_time",
+            ("Mist", "Ring", 3, *lasting(10)),
+            ("Mist", "Ring", 2, *lasting(30)),
+            ("Mist", "Ring", 1, *lasting(0)),
+            ("mist", "Lane", 4, *lasting(-5)),
+        ),
+        weather_categories=rows("category wordings", ("fog", ["Mist"]), ("damp", ["Mist"])),
+        street_profiles=STREETS,
+    )
+
+
+def messages(*entries: tuple) -> list[dict]:
+    """Messages from offset 0 on, each from a latitude, a longitude and its other fields."""
+    payloads = ({"location": {"lat": lat, "lng": lng}} | fields for lat, lng, fields in entries)
+    sent = ((no, SUNDAY, json.dumps(payload)) for no, payload in enumerate(payloads))
+    return rows("msg_offset sent_at payload", *sent)
+
+
+def test_a_message_matches_the_first_accident_at_its_place_and_second(check):
+    timed = {"details": {"time": "2024-03-10 00:00:00"}}
+    check(
+        outcomes.published_prediction_outcomes,
+        [(0, 0, 2, 2.5, 3, 15, 20.0), (1, 0, 2, None, 3, None, 20.0)],
+        topic_messages=messages(
+            (1.5, 2, timed | {"severity": 2.5, "duration": 15}),
+            (1.5, 2.0, timed | {"severity": "3"}),
+            (1.51, 2, timed),
+            (1.5, 2, {}),
+        ),
+        accident_history=history(
+            "start_lat start_lng severity start_time end_time",
+            (1.5, 2.0, 3, SUNDAY.replace(microsecond=900_000), at(minutes=20)),
+            (1.5, 2.0, 1, *lasting(5)),
+            (1.5, 2.0, 1, None, None),
+        ),
+    )
+
+
+def test_a_popup_shows_the_last_message_with_a_usable_severity(check):
+    details = {"estimated_duration": "Short", "city": "Ash", "weather": "Fog", "temperature": 20}
+    check(
+        topic.marker_popups,
+        [(1.0, 2.0, 1, "Severe (3)", "Short", "Ash, Unknown", "Fog", 20.0, None)],
+        topic_messages=messages(
+            (1, 2, {"severity": 1, "duration_name": "Long"}),
+            (1, 2, {"severity": 2.5, "duration_name": "", "details": details}),
+            (1, 2, {"severity": 4.5}),
+            (3, 4, {}),
+        ),
+    )
+
+
+def test_markers_of_one_tile_merge_until_the_zoom_parts_them(check):
+    severe = 1, 1, 6, "#f97316"
+    unrated = 1, 0, 12, "#9ca3af"
+    check(
+        topic.cluster_map_markers,
+        [
+            *((z, 2**z // 2, 2**z // 2, -0.02, 0.13, 2, 1, 12, severe[-1]) for z in (4, 6, 8, 10)),
+            (12, 2048, 2048, -0.01, 0.01, *severe),
+            (12, 2050, 2048, -0.03, 0.25, *unrated),
+        ],
+        topic_messages=messages(
+            (-0.01, 0.01, {"severity": 3, "duration_name": "Very Short"}),
+            (-0.03, 0.25, {"duration_name": "Long"}),
+            (91, 0, {"severity": 4}),
+        ),
+    )
