@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clearway.operators.joins import spare_name
+
 
 def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     """Each key's first row in ``order``. Without an order, rows of one key must be copies.
@@ -10,8 +12,9 @@ def first_per_key(rows: DataFrame, key: str, *order: Column) -> DataFrame:
     Spark applies the limit within each task before the shuffle, so a hot key sends one row per
     task. Unlike ``dropDuplicates`` it passes wide rows along whole instead of field by field.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order, key))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place, in_order = spare_name(rows, "place"), Window.partitionBy(key).orderBy(*order, key)
+    numbered = rows.withColumn(place, F.row_number().over(in_order))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def first_deliveries(stream: DataFrame, key: str, order: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clearway.operators.intervals import overlap_summary
 from clearway.operators.keys import first_deliveries
+from clearway.operators.keys import first_per_key
 from clearway.operators.metrics import quality_metrics
 from clearway.operators.regions import GRID_SIDE, TILE_SIDES, label_regions
 from clearway.operators.running import balanced_blocks, running_totals
@@ -128,3 +129,8 @@ def test_a_table_that_outgrows_its_bound_is_not_fetched(spark):
     assert len(collect_at_most(spark.range(5), 5, "The table")) == 5
     with pytest.raises(ValueError, match="The table has more than"):
         collect_at_most(spark.range(6), 5, "The table")
+
+
+def test_first_row_of_a_key_keeps_a_column_named_like_the_helper(spark):
+    entries = spark.createDataFrame([(1, "b"), (1, "a"), (None, "c")], "key int, _place string")
+    assert dict(first_per_key(entries, "key", F.col("_place")).collect()) == {1: "a", None: "c"}
