@@ -72,7 +72,9 @@ def verified_links(
     blocked = _in_blocks(members, block_shingles, work)
     tiles = work.store("tiles", _tiles(blocked))
     sides = F.posexplode(F.array_distinct(F.array("left", "right"))).alias("side", "block")
-    dealt = tiles.select(F.struct("left", "right").alias("tile"), sides).join(blocked, "block")
+    wanted = tiles.select(F.struct("left", "right").alias("tile"), "common", sides)
+    # A few texts that touch a large block would otherwise each draw a copy of all of it.
+    dealt = wanted.join(blocked, "block").where(F.arrays_overlap("signatures", "common"))
 
     def check(tile: pa.Table) -> pa.Table:
         return _check_tile(tile, scheme, forest)
@@ -100,7 +102,10 @@ def _block(unit: Column | str, number: Column | str) -> Column:
 
 
 def _tiles(blocked: DataFrame) -> DataFrame:
-    """The pairs of blocks, ``left`` and ``right``, that have a signature in common."""
+    """The pairs of blocks, ``left`` and ``right``, that have signatures in ``common``.
+
+    Every list is part of one block's signatures, and so is bounded as the blocks are.
+    """
     held = blocked.select(F.explode("signatures").alias("signature"), "block.*")
     holders = held.groupBy("signature", "unit").agg(
         F.sort_array(F.collect_set("number")).alias("numbers"),
@@ -111,11 +116,13 @@ def _tiles(blocked: DataFrame) -> DataFrame:
         (F.col("unit") == F.col("other_unit")) & F.col("meets_itself") & F.col("other_meets_itself")
     )
     meeting = holders.join(others, "signature").where(is_wanted)
-    tiles = meeting.select("unit", "numbers", "other_unit", "other_numbers").distinct()
+    tiles = meeting.groupBy("unit", "numbers", "other_unit", "other_numbers")
+    tiles = tiles.agg(F.collect_list("signature").alias("common"))
     tiles = tiles.withColumn("number", F.explode("numbers"))
     tiles = tiles.withColumn("other_number", F.explode("other_numbers"))
     left, right = _block("unit", "number"), _block("other_unit", "other_number")
-    return tiles.where(left <= right).select(left.alias("left"), right.alias("right")).distinct()
+    tiles = tiles.where(left <= right).groupBy(left.alias("left"), right.alias("right"))
+    return tiles.agg(F.flatten(F.collect_list("common")).alias("common"))
 
 
 def _check_tile(tile: pa.Table, scheme: PartEnum, forest: bool) -> pa.Table:
