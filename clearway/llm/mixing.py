@@ -82,8 +82,11 @@ class Mixture:
 
         Null is a value like any other in the targets' columns. A null or negative ``n_tokens``
         counts as 0. The draw is a hash of seed and doc_id, so it survives a retry, and rows with
-        the same id, or none, share their luck. No rows give no rows. The documents are read twice.
+        the same id share their luck. A row without an id is drawn by its ``text``, or in a table
+        without texts by its ``n_tokens``. No rows give no rows. The documents are read twice.
         """
+        content = F.col("text" if "text" in docs.columns else "n_tokens")
+        document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), content))
         cell = F.struct(*self.targets)
         n_tokens = F.sum(F.greatest("n_tokens", F.lit(0)).cast("double")).alias("n_tokens")
         with Workspace() as work:
@@ -91,11 +94,11 @@ class Mixture:
             rates = keep(self._rake(cells, work).select("cell", "rate"))
 
         def draw(fitted: Column) -> dict[str, Column]:
-            bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id"), 64 - RANDOM_BITS)
+            bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), document), 64 - RANDOM_BITS)
             n_copies = F.ceil(fitted["rate"] - bits / 2**RANDOM_BITS)
             return {"sampling_rate": fitted["rate"], "n_copies": n_copies.cast("int")}
 
-        return salted_lookup(docs, cell, rates, "doc_id", draw, may_broadcast=True)
+        return salted_lookup(docs, cell, rates, document, draw, may_broadcast=True)
 
     def sample(self, docs: DataFrame) -> DataFrame:
         """The mixture itself: a row for each draw of a document, with ``copy_no`` from 0."""

@@ -65,6 +65,13 @@ def test_the_sample_does_not_depend_on_partitioning(corpus):
     assert sorted(samples[0]) == sorted(samples[1])
 
 
+@pytest.mark.parametrize("content", [["string(id) text", "1 n_tokens"], ["id n_tokens"]])
+def test_documents_without_an_id_are_drawn_one_by_one(spark, content):
+    docs = spark.range(4000).selectExpr("bigint(null) doc_id", "'web' source", *content)
+    sample = Mixture({"source": Flattened(1)}, token_share=0.25).sample(docs)
+    assert sample.count() == pytest.approx(1000, rel=0.1)
+
+
 def test_a_scarce_value_is_taken_whole_or_repeated(spark):
     tokens, equal = {"web": 900, "books": 100}, {"source": Flattened(0)}
     capped = rates_by_source(spark, tokens, Mixture(equal))
