@@ -6,8 +6,12 @@ from contextlib import contextmanager
 
 import pytest
 
+import corpus_pipeline
 from clearway.llm import queries
+from clearway.llm.revisits import resolve_revisits
+from clearway.llm.warc import parse_records
 from clearway.sources.tables import read_table
+from tests.llm.test_revisits import response, revisit
 from tests.support import assert_same_rows, rows_of
 
 
@@ -41,6 +45,14 @@ def url_verdicts(spark, data_dir):
     return queries.url_verdicts(read_table(spark, data_dir, "pages"))
 
 
+def resolved_revisits(spark, _):
+    """Made-up captures of seven URLs, of which every third is a full response."""
+    captures = [
+        ((revisit if no % 3 else response)(no, f"http://a.test/{no % 7}", no),) for no in range(600)
+    ]
+    return resolve_revisits(parse_records(spark.createDataFrame(captures, "record binary")))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -52,6 +64,8 @@ def url_verdicts(spark, data_dir):
         queries.packed_pieces,
         queries.deduplicated_lines,
         url_verdicts,
+        resolved_revisits,
+        corpus_pipeline.run,
     ],
 )
 def test_lost_shuffle_output_changes_no_row(spark, small_sample_dir, query):
