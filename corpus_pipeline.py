@@ -5,17 +5,21 @@ tables. All but the last return the columns that they were given, even those nam
 operator's results. Any column may be null, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clearway.llm.jaccard_join import JaccardJoin
 from clearway.llm.line_dedup import remove_repeated_lines
-from clearway.llm.packing import pack
+from clearway.llm.packing import assemble_sequences, pack
 from clearway.llm.quality import apply_quality_rules
 from clearway.llm.queries import BALANCED_MIXTURE, checked_pieces, with_mixing_columns
 from clearway.llm.texts import WORD, text_digest
 from clearway.llm.workspace import Workspace, keep
 from clearway.operators.keys import first_per_key
+from clearway.session import build_session
+from clearway.sources.folders import Folder
 from clearway.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -74,6 +78,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last_stage(spark, docs, sf_dir))
 
 
+def write_sequences(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Run the stages, and write the padded sequences that a trainer reads to a new folder."""
+    if Folder(spark, output_dir).exists():
+        raise FileExistsError(f"{output_dir} exists already")
+    assemble_sequences(run(spark, data_dir)).write.parquet(output_dir, compression="zstd")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=write_sequences.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    write_sequences(build_session("corpus-pipeline"), arguments.data_dir, arguments.output_dir)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Give extra columns names that no operator's results have."""
     names = enumerate(docs.columns)
@@ -82,3 +101,7 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 
 def _restored(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select(*_set_aside(docs).columns).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

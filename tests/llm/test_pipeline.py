@@ -60,3 +60,15 @@ def test_run_packs_part_of_the_sample(spark, small_sample_dir):
     n_packed = corpus_pipeline.run(spark, small_sample_dir).select("doc_id").distinct().count()
     n_docs = spark.read.parquet(f"{small_sample_dir}/documents.parquet").count()
     assert 0.3 < n_packed / n_docs < 0.7
+
+
+def test_sequences_are_written_once_to_a_new_folder(spark, tmp_path):
+    table(spark, map(article, range(40))).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/sequences")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_sequences(spark, str(tmp_path), f"{tmp_path}/sequences")
+    sequences = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert 15 < sum(len(sequence.pieces) for sequence in sequences) < 35
+    for sequence in sequences:
+        assert sequence.n_tokens == sum(piece.length for piece in sequence.pieces)
+        assert 4 * sequence.n_tokens <= len(sequence.input_ids) <= 4 * 2048
