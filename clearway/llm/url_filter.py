@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clearway.llm.link_graph import host_links, personalised_pagerank
 from clearway.llm.skew import salted_lookup
-from clearway.llm.urls import host_of, path_of
+from clearway.llm.urls import host_of, lower_ascii, path_of
 from clearway.llm.workspace import Workspace, keep
 
 ALLOW, BLOCK = "allow", "block"
@@ -46,6 +46,10 @@ class UrlFilter:
     hyphens. Any other host that a rule for the path ``/`` fits is a seed with that rule's verdict.
     Seeds keep their verdict. Another host is blocked if its distrust is at least ``min_distrust``
     and above its trust. After ``n_steps`` steps, at most ``damping ** n_steps`` is still under way.
+
+    Rules become one expression, so they must be few. Long allow and block lists are passed as the
+    table ``listed``, whose ``host`` and ``verdict`` name further seeds, without their subdomains.
+    Rows without a host or a known verdict are ignored; a host seeded both ways is a blocked seed.
     """
 
     rules: Sequence[UrlRule] = ()
@@ -54,7 +58,7 @@ class UrlFilter:
     damping: float = 0.85
     n_steps: int = 20
 
-    def judge_pages(self, pages: DataFrame) -> DataFrame:
+    def judge_pages(self, pages: DataFrame, listed: DataFrame | None = None) -> DataFrame:
         """Add host, path, rule (or null), trust, distrust and verdict to ``url`` and ``html``.
 
         A URL that is null or has no ``://`` has an empty host and path, and is allowed. Null html
@@ -63,7 +67,7 @@ class UrlFilter:
         are spread over tasks by URL, and those of a hot or null URL by ``page_id``, if present.
         """
         host, path = host_of(F.col("url")), path_of(F.col("url"))
-        hosts = self.judge_hosts(pages.select(host), host_links(pages))
+        hosts = self.judge_hosts(pages.select(host), host_links(pages), listed)
 
         def verdicts(judged: Column) -> dict[str, Column]:
             rule = _longest_rule(self.rules, F.col("host"), F.col("path"))
@@ -78,7 +82,9 @@ class UrlFilter:
         page = F.struct("url", "page_id") if "page_id" in pages.columns else F.col("url")
         return salted_lookup(located, F.col("host"), hosts, page, verdicts, may_broadcast=True)
 
-    def judge_hosts(self, hosts: DataFrame, links: DataFrame) -> DataFrame:
+    def judge_hosts(
+        self, hosts: DataFrame, links: DataFrame, listed: DataFrame | None = None
+    ) -> DataFrame:
         """``host``, ``trust``, ``distrust`` and ``verdict`` for the seeds and all that they reach.
 
         Seeds are sought in the one column of ``hosts`` and at both ends of the distinct ``links``.
@@ -86,10 +92,11 @@ class UrlFilter:
         with Workspace() as work:
             links = work.store("links", links.select("source", "target"))
             named = links.select(F.explode(F.array("source", "target")).alias("host")).union(hosts)
-            seeds = named.select(self._seed_verdict().alias("walk"), "host").dropna().distinct()
+            seeds = work.store("seeds", self._seeds(named, listed))
             along = links.select(F.lit(ALLOW).alias("walk"), "source", "target")
             edges = along.union(links.select(F.lit(BLOCK), "target", "source"))
             scores = personalised_pagerank(edges, seeds, self.damping, self.n_steps, work)
+            scores = scores.unionByName(seeds.toDF("host", "seeded"), allowMissingColumns=True)
 
             def score_of(walk: str) -> Column:
                 score = F.sum(F.when(F.col("walk") == walk, F.col("score")).otherwise(0.0))
@@ -97,10 +104,19 @@ class UrlFilter:
 
             trust, distrust = score_of(ALLOW), score_of(BLOCK)
             is_suspect = (distrust >= self.min_distrust) & (distrust > trust)
-            verdict = F.coalesce(self._seed_verdict(), F.when(is_suspect, BLOCK).otherwise(ALLOW))
+            verdict = F.coalesce(F.max("seeded"), F.when(is_suspect, BLOCK).otherwise(ALLOW))
             columns = trust.alias("trust"), distrust.alias("distrust"), verdict.alias("verdict")
             return keep(scores.groupBy("host").agg(*columns))
 
+    def _seeds(self, hosts: DataFrame, listed: DataFrame | None) -> DataFrame:
+        """Each seed's ``host`` once, with its verdict as the ``walk`` that it starts."""
+        seeds = hosts.select("host", self._seed_verdict().alias("verdict"))
+        if listed is not None:
+            seeds = seeds.union(listed.select(lower_ascii(F.col("host")), "verdict"))
+        seeds = seeds.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
+        walk = F.when(F.bool_or(F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
+        return seeds.groupBy("host").agg(walk.alias("walk"))
+
     def _seed_verdict(self) -> Column:
         host = F.col("host")
         by_rule = _longest_rule(self.rules, host, F.lit("/"))["verdict"]

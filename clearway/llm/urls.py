@@ -11,10 +11,13 @@ TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid)(=|$)"
 DEFAULT_PORTS = {"http": 80, "https": 443}
 
 
+def lower_ascii(name: Column) -> Column:
+    return F.translate(name, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), AFTER_SCHEME, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return lower_ascii(F.regexp_extract(F.coalesce(url, F.lit("")), AFTER_SCHEME, 1))
 
 
 def path_of(url: Column) -> Column:

@@ -57,6 +57,23 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"bad.biz", "farm.net", "feeder.net"}
 
 
+def test_listed_hosts_are_seeds_that_keep_their_verdict(spark):
+    entries = [("BAD.biz", BLOCK), ("bad.biz", BLOCK), ("bad.biz", ALLOW), ("watch.net", ALLOW)]
+    entries += [("lapsed.edu", BLOCK), (None, BLOCK), ("", BLOCK), ("alone.net", "unsure")]
+    graph = [site(host, "bad.biz") for host in ("farm.net", "watch.net")] + [(None, None)]
+    graph += map(site, ("bad.biz", "www.bad.biz", "lapsed.edu", "alone.net"))
+    judged = UrlFilter([UrlRule(ALLOW, "edu")], n_steps=2).judge_pages(
+        pages(spark, graph), spark.createDataFrame(entries, "host string, verdict string")
+    )
+    assert {row.host: (row.verdict, row.rule, row.distrust) for row in judged.collect()} == {
+        "bad.biz": (BLOCK, None, 0.15),
+        "farm.net": (BLOCK, None, 0.06375),
+        "watch.net": (ALLOW, None, 0.06375),
+        "lapsed.edu": (ALLOW, "edu/", 0.15),
+        **dict.fromkeys(["www.bad.biz", "alone.net", ""], (ALLOW, None, 0.0)),
+    }
+
+
 def test_scores_are_those_of_matrix_iteration(spark):
     generator = random.Random(1)
     edges = {(generator.randrange(25), generator.randrange(30)) for _ in range(80)}
