@@ -34,15 +34,15 @@ class Sanitiser:
     With ``alpha`` 1, only terms that never occur without an entity are masked; more masks more.
     A term counts as close if it starts within ``context_chars`` of the entity's start. One such
     text is evidence enough, as a word found only there points to it; ``min_texts`` asks for more.
-    Terms are masked in the texts that hold an identifier, or with ``everywhere`` in all. A
-    generalised term keeps ``stem_chars`` letters.
+    Terms are masked in all texts, or without ``everywhere`` only in those that hold an identifier.
+    A generalised term keeps ``stem_chars`` letters.
     """
 
     alpha: float = 1.05
     context_chars: int = 100
     min_texts: int = 1
     stem_chars: int = 3
-    everywhere: bool = False
+    everywhere: bool = True
 
     def sanitise(self, docs: DataFrame) -> DataFrame:
         """Add ``sanitised_text`` and ``pii_spans``: start, end, kind and replacement, by start.
@@ -54,12 +54,14 @@ class Sanitiser:
         """
         with Workspace() as work:
             texts = work.store("texts", distinct_texts(docs))
-            exposed = texts if self.everywhere else texts.where(has_identifier())
-            matches = work.store("matches", self._matches_in_context(exposed))
+            matches = work.store("matches", self._matches_in_context(texts.where(has_identifier())))
             mentions = matches.where(F.col("entity").isNotNull())
             terms = matches.where(F.col("kind") == "term").withColumn("value", F.lower("value"))
             disclosing = work.store("forms", self._disclosing_forms(texts, mentions, terms))
-            replacements = work.store("forms", self._replacements(disclosing))
+            if self.everywhere:
+                elsewhere = _terms_elsewhere(texts, mentions, disclosing, work)
+                terms = terms.unionByName(elsewhere, allowMissingColumns=True)
+            replacements = work.store("forms", self._replacements(disclosing.select("form")))
             masked = salted_lookup(
                 terms, F.col("value"), replacements, "digest", may_broadcast=True
             )
@@ -82,7 +84,7 @@ class Sanitiser:
     def _disclosing_forms(
         self, texts: DataFrame, mentions: DataFrame, terms: DataFrame
     ) -> DataFrame:
-        """The terms and stems that reach the threshold for some entity."""
+        """The terms and stems that reach the threshold for some entity, with their ``count``."""
         forms = F.explode(F.array("value", self._stem(F.col("value")))).alias("form")
         close = terms.withColumn("entity", F.explode("close_entities"))
         close = close.select("digest", "entity", forms).distinct()
@@ -96,15 +98,11 @@ class Sanitiser:
         commonest = F.col("n_both") * F.exp(information * (1 - 1 / self.alpha) + ROUNDING)
         limits = together.groupBy("form").agg(F.max(commonest).alias("max_texts"))
         counted = self._form_counts(texts).join(limits, "form")
-        return counted.where(F.col("count") <= F.col("max_texts")).select("form")
+        return counted.where(F.col("count") <= F.col("max_texts")).select("form", "count")
 
     def _form_counts(self, texts: DataFrame) -> DataFrame:
         """In how many texts each term and each stem occurs."""
-        spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
-        forms = let(
-            F.transform(spellings, lambda term: F.lower(term)),
-            lambda terms: F.array_union(terms, F.transform(terms, self._stem)),
-        )
+        forms = let(_terms(), lambda terms: F.array_union(terms, F.transform(terms, self._stem)))
         return texts.select(F.explode(forms).alias("form")).groupBy("form").count()
 
     def _replacements(self, disclosing: DataFrame) -> DataFrame:
@@ -118,6 +116,30 @@ class Sanitiser:
         return salted_lookup(disclosing.where(~term.endswith("*")), stem, stems, "form", choose)
 
 
+def _terms() -> Column:
+    """The terms of ``text`` in lower case, once for each spelling."""
+    spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
+    return F.transform(spellings, lambda term: F.lower(term))
+
+
+def _terms_elsewhere(
+    texts: DataFrame, mentions: DataFrame, disclosing: DataFrame, work: Workspace
+) -> DataFrame:
+    """The located terms of the texts that hold a disclosing term but no identifier.
+
+    Offsets are costly, so these texts are picked first. A term that occurs in just one text is
+    not sought, as that text is the one with its identifier.
+    """
+    sought = disclosing.where(~F.col("form").endswith("*") & (F.col("count") > 1))
+    sought = work.store("sought", sought)
+    held = texts.select("digest", F.explode(_terms()).alias("term"))
+    held = salted_lookup(held, F.col("term"), sought, "digest", may_broadcast=True)
+    holders = held.where(F.col("count").isNotNull()).select("digest").distinct()
+    holders = holders.join(mentions.select("digest").distinct(), "digest", "anti")
+    picked = work.store("picked", texts.join(work.store("holders", holders), "digest", "semi"))
+    return locate(picked, {"term": TERM}).withColumn("value", F.lower("value"))
+
+
 def _listed(spans: DataFrame) -> DataFrame:
     """Each text's spans in order, each with the byte up to which earlier ones have ``masked``.
 

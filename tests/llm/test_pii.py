@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from clearway.llm import queries
+from clearway.llm import queries, skew
 from clearway.llm.pii import Sanitiser
 from clearway.sources.tables import read_table
 from tests.llm.support import CLASHING, assert_clashing_columns_survive, documents, prose
@@ -42,7 +42,7 @@ def assert_reports_plain_matches(spark, data_dir):
             for match in re.finditer(pattern, texts[row.doc_id] or "")
             if is_valid(match[0])
         ]
-        assert re.sub(",term:.*", "", row.spans) == ",".join(spans)
+        assert re.sub("(^|,)term:.*", "", row.spans) == ",".join(spans)
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row[1:5] == tuple(sum(s.startswith(kind) for s in spans) for kind in PLAIN_RULES)
     return rows
@@ -78,10 +78,25 @@ def corpus():
 
 def test_disclosing_terms_are_generalised_or_removed(spark, corpus):
     texts = sanitised(spark, corpus)
-    assert texts[:3] == ["Ask [REMOVED] of par* at [EMAIL] today 0", corpus[1], "Quixwell: [EMAIL]"]
+    assert texts[0] == "Ask [REMOVED] of par* at [EMAIL] today 0"
+    assert texts[1:3] == ["[REMOVED] left", "Quixwell: [EMAIL]"]
     assert texts[22:] == corpus[22:]
 
 
+@pytest.mark.parametrize("broadcast_rows", [skew.BROADCAST_ROWS, 0])
+def test_query_masks_terms_where_their_identifier_is_absent(
+    spark, tmp_path, monkeypatch, corpus, broadcast_rows
+):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    alone = "😀 ZUBERBÜHLER, not Zuberbühlers: zuberbühler"
+    texts = [alone, alone, corpus[0], *corpus[2:]]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.spans for row in rows[:2]] == ["term:2:13,term:33:44"] * 2
+    assert rows[2].spans == "email:32:46,term:4:15,term:19:28,term:53:54"
+    assert not any(row.spans for row in rows[23:])
+
+
 def test_masked_terms_are_those_whose_mutual_information_reaches_the_threshold(spark):
     generator = random.Random(3)
     vocabulary = prose(generator, 1500).split()
@@ -109,10 +124,7 @@ def test_masked_terms_are_those_whose_mutual_information_reaches_the_threshold(s
         masked = "[REMOVED]" if stem in disclosing or len(term[0]) == 3 else stem
         return masked if term[0] in disclosing else term[0]
 
-    expected = [
-        re.sub("[0-9.]+", "[IP]", re.sub("[a-z]+", replacement, text)) if "." in text else text
-        for text in texts
-    ]
+    expected = [re.sub("[0-9.]+", "[IP]", re.sub("[a-z]+", replacement, text)) for text in texts]
     assert "*" in "".join(expected) and "[REMOVED]" in "".join(expected)
     assert sanitised(spark, texts, min_texts=1, alpha=1.3) == expected
 
@@ -120,6 +132,7 @@ def test_masked_terms_are_those_whose_mutual_information_reaches_the_threshold(s
 def test_threshold_and_scope_are_adjustable(spark, corpus):
     assert sanitised(spark, corpus, alpha=1)[0].startswith("Ask Zuberbühler of par*")
     assert sanitised(spark, corpus, everywhere=True)[1] == "[REMOVED] left"
+    assert sanitised(spark, corpus, everywhere=False)[1] == corpus[1]
 
 
 def test_copies_and_distant_terms_are_no_evidence(spark):
