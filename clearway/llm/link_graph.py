@@ -26,9 +26,9 @@ def personalised_pagerank(
     """Run several walks at once, and return ``walk``, ``host`` and ``score`` where it is above 0.
 
     ``edges`` has distinct rows of ``walk``, ``source`` and ``target``, and ``seeds`` of ``walk``
-    and ``host``. Each seed gets ``1 - damping`` at every step, and each host hands ``damping`` of
-    its score on, evenly over its edges. A score is thus counted in seeds, and means the same in a
-    graph of any size. What reaches a host without edges ends there.
+    and ``host``. Each seed gets ``1 - damping`` at every step, times its ``weight`` if there is
+    such a column, and each host hands ``damping`` of its score on, evenly over its edges. Scores
+    are not scaled to the size of the graph. What reaches a host without edges ends there.
 
     Edges are salted by their target, so a host with very many is joined in many tasks.
     """
@@ -38,7 +38,8 @@ def personalised_pagerank(
         F.count("*").alias("n_edges"), F.collect_set("salt").alias("salts")
     )
     exits = work.store("exits", exits)
-    restart = F.lit(1 - damping).alias("score")
+    weight = F.col("weight") if "weight" in seeds.columns else F.lit(1)
+    restart = ((1 - damping) * weight).alias("score")
     restarts = work.store("restarts", seeds.select("walk", "host", restart))
 
     scores = restarts

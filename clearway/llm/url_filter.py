@@ -17,9 +17,10 @@ from clearway.llm.link_graph import host_links, personalised_pagerank
 from clearway.llm.skew import salted_lookup
 from clearway.llm.urls import host_of, lower_ascii, path_of
 from clearway.llm.workspace import Workspace, keep
+from clearway.operators.joins import salted_join
 
 ALLOW, BLOCK = "allow", "block"
-# Scores are rounded before they are compared, as the order of a sum changes its last digits.
+# Scores count to this many digits, as the order of a sum changes its last ones.
 SCORE_DIGITS = 9
 
 
@@ -44,8 +45,12 @@ class UrlFilter:
 
     The blocked seeds are the hosts with one of ``blocked_words`` in their name, between dots or
     hyphens. Any other host that a rule for the path ``/`` fits is a seed with that rule's verdict.
-    Seeds keep their verdict. Another host is blocked if its distrust is at least ``min_distrust``
-    and above its trust. After ``n_steps`` steps, at most ``damping ** n_steps`` is still under way.
+    Seeds keep their verdict. A blocked seed weighs as much as the number of hosts that link to it,
+    so each of them gets the same distrust however many they are.
+
+    Another host is blocked if its distrust is above its trust and it links to a blocked host, seed
+    or not. If it links only to allowed hosts, its distrust must also reach ``min_distrust``. After
+    ``n_steps`` steps, a share of at most ``damping ** n_steps`` is still under way.
 
     Rules become one expression, so they must be few. Long allow and block lists are passed as the
     table ``listed``, whose ``host`` and ``verdict`` name further seeds, without their subdomains.
@@ -95,18 +100,24 @@ class UrlFilter:
             seeds = work.store("seeds", self._seeds(named, listed))
             along = links.select(F.lit(ALLOW).alias("walk"), "source", "target")
             edges = along.union(links.select(F.lit(BLOCK), "target", "source"))
-            scores = personalised_pagerank(edges, seeds, self.damping, self.n_steps, work)
+            weighted = _weighted(seeds, links)
+            scores = personalised_pagerank(edges, weighted, self.damping, self.n_steps, work)
             scores = scores.unionByName(seeds.toDF("host", "seeded"), allowMissingColumns=True)
+            return keep(_settled(work.store("judged", self._by_scores(scores)), links, work))
+
+    def _by_scores(self, scores: DataFrame) -> DataFrame:
+        """Each host's scores and verdict, which is null where distrust prevails but is faint."""
 
-            def score_of(walk: str) -> Column:
-                score = F.sum(F.when(F.col("walk") == walk, F.col("score")).otherwise(0.0))
-                return F.round(score, SCORE_DIGITS)
+        def score_of(walk: str) -> Column:
+            return F.sum(F.when(F.col("walk") == walk, F.col("score")).otherwise(0.0))
 
-            trust, distrust = score_of(ALLOW), score_of(BLOCK)
-            is_suspect = (distrust >= self.min_distrust) & (distrust > trust)
-            verdict = F.coalesce(F.max("seeded"), F.when(is_suspect, BLOCK).otherwise(ALLOW))
-            columns = trust.alias("trust"), distrust.alias("distrust"), verdict.alias("verdict")
-            return keep(scores.groupBy("host").agg(*columns))
+        trust, distrust = (F.round(score_of(walk), SCORE_DIGITS) for walk in (ALLOW, BLOCK))
+        # Compared unrounded, as a score that very many hosts share rounds to 0.
+        is_suspect = score_of(BLOCK) > score_of(ALLOW) * (1 + 10**-SCORE_DIGITS)
+        by_scores = F.when(~is_suspect, ALLOW).when(distrust >= self.min_distrust, BLOCK)
+        verdict = F.coalesce(F.max("seeded"), by_scores)
+        columns = trust.alias("trust"), distrust.alias("distrust"), verdict.alias("verdict")
+        return scores.groupBy("host").agg(*columns)
 
     def _seeds(self, hosts: DataFrame, listed: DataFrame | None) -> DataFrame:
         """Each seed's ``host`` once, with its verdict as the ``walk`` that it starts."""
@@ -126,6 +137,30 @@ class UrlFilter:
         return F.when(host.rlike(rf"(^|[.-])({word})($|[.:-])"), BLOCK).otherwise(by_rule)
 
 
+def _weighted(seeds: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a ``weight``: for a blocked seed the number of hosts that link to it, or else 1."""
+    linked = links.groupBy(F.col("target").alias("host")).count()
+    weight = F.coalesce(F.when(F.col("walk") == BLOCK, F.col("count")), F.lit(1))
+    return seeds.join(linked, "host", "left").select("walk", "host", weight.alias("weight"))
+
+
+def _settled(judged: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """Block hosts without a verdict for as long as some link to a blocked one; allow the rest."""
+    host, verdict = F.col("host"), F.col("verdict")
+    while not (undecided := judged.where(verdict.isNull()).select(host.alias("source"))).isEmpty():
+        blocked = judged.where(verdict == BLOCK).select(host.alias("target"))
+        links = work.store("open links", salted_join(links, undecided, ["source"], "target"))
+        feeding = salted_join(links, blocked, ["target"], "source")
+        feeders = feeding.select(F.col("source").alias("host"), F.lit(BLOCK).alias("by_link"))
+        feeders = work.store("feeders", feeders.distinct())
+        if feeders.isEmpty():
+            break
+        judged = judged.join(feeders, "host", "left")
+        judged = judged.withColumn("verdict", F.coalesce(verdict, "by_link")).drop("by_link")
+        judged = work.store("judged", judged)
+    return judged.fillna({"verdict": ALLOW})
+
+
 def _longest_rule(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
     """The name and verdict of the rule that decides, or null."""
     fitting = [

@@ -57,6 +57,28 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     assert blocked == {"bad.biz", "farm.net", "feeder.net"}
 
 
+def test_a_farm_is_blocked_alike_whatever_its_size(spark):
+    graph = []
+    for size in (1, 13, 1000):
+        for no in range(size):
+            farm = f"farm.{size}.{no}.net"
+            graph += [site(farm, f"{size}.bad.biz"), site(f"feeder.{size}.{no}.net", farm)]
+    rows = UrlFilter([UrlRule(BLOCK, "bad.biz")], n_steps=3).judge_pages(pages(spark, graph))
+    assert {(row.host.split(".")[0], row.verdict, row.distrust) for row in rows.collect()} == {
+        ("farm", BLOCK, 0.1275),
+        ("feeder", BLOCK, 0.108375),
+    }
+
+
+def test_a_crowd_is_blocked_behind_a_blocked_hub_but_not_behind_a_trusted_one(spark):
+    bad = [site("hub.net", "bad.biz"), site("feeder.net", "farm0.net")]
+    bad += [site(f"farm{no}.net", "hub.net") for no in range(1000)]
+    good = [site("hub.edu", "bad.biz"), *(site(f"reader{no}.net", "hub.edu") for no in range(1000))]
+    url_filter = UrlFilter([UrlRule(ALLOW, "edu"), UrlRule(BLOCK, "bad.biz")], n_steps=3)
+    rows = url_filter.judge_pages(pages(spark, bad + good)).orderBy("page_id").collect()
+    assert [row.verdict for row in rows] == [BLOCK] * len(bad) + [ALLOW] * len(good)
+
+
 def test_listed_hosts_are_seeds_that_keep_their_verdict(spark):
     entries = [("BAD.biz", BLOCK), ("bad.biz", BLOCK), ("bad.biz", ALLOW), ("watch.net", ALLOW)]
     entries += [("lapsed.edu", BLOCK), (None, BLOCK), ("", BLOCK), ("alone.net", "unsure")]
@@ -66,9 +88,9 @@ def test_listed_hosts_are_seeds_that_keep_their_verdict(spark):
         pages(spark, graph), spark.createDataFrame(entries, "host string, verdict string")
     )
     assert {row.host: (row.verdict, row.rule, row.distrust) for row in judged.collect()} == {
-        "bad.biz": (BLOCK, None, 0.15),
-        "farm.net": (BLOCK, None, 0.06375),
-        "watch.net": (ALLOW, None, 0.06375),
+        "bad.biz": (BLOCK, None, 0.3),
+        "farm.net": (BLOCK, None, 0.1275),
+        "watch.net": (ALLOW, None, 0.1275),
         "lapsed.edu": (ALLOW, "edu/", 0.15),
         **dict.fromkeys(["www.bad.biz", "alone.net", ""], (ALLOW, None, 0.0)),
     }
