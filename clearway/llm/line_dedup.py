@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clearway.llm.columns import let, places, total
 from clearway.llm.line_suffixes import PLACE_BITS, line_suffix_array
-from clearway.llm.texts import sortable_id
+from clearway.llm.texts import WORD, sortable_id
 from clearway.llm.workspace import Workspace, keep, ship_package
 from clearway.operators.joins import spare_name
 from clearway.operators.keys import first_per_key
@@ -25,11 +25,12 @@ from clearway.operators.keys import first_per_key
 RANGE_BITS = (16, PLACE_BITS + 6, 63)
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 40, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_chars: int = 0, min_lines: int = 1) -> DataFrame:
     """Delete from ``text`` each run of whole lines that also starts at an earlier place.
 
-    A run counts if it has ``min_lines`` lines and ``min_chars`` characters without the breaks, so
-    short lines go only as part of a longer copy. Lines end at ``\\n`` and are compared verbatim,
+    Every run that holds a word counts, however short, so only blank lines need to be part of a
+    longer copy to go. To spare short runs, ask for ``min_lines`` lines and ``min_chars``
+    characters, without the breaks between them. Lines end at ``\\n`` and are compared verbatim,
     by 128-bit hashes. Earlier means in a document with a smaller id, or higher up in the same one,
     and is judged on the input. Adds ``removed_runs``, the maximal runs as line numbers from 0 with
     an exclusive end, which may overlap, and ``n_removed_lines``.
@@ -121,15 +122,16 @@ def _deleted(found: Column, min_chars: int, min_lines: int) -> dict[str, Column]
     def line_numbers(run: Column) -> Column:
         return F.sequence(run["start"], run["end"] - 1)
 
-    def long_runs(lines: Column) -> Column:
-        def is_long(run: Column) -> Column:
+    def counted_runs(lines: Column) -> Column:
+        def counts(run: Column) -> Column:
+            has_word = F.exists(line_numbers(run), lambda line_no: lines[line_no].rlike(WORD))
             n_chars = total(line_numbers(run), lambda line_no: F.length(lines[line_no]))
-            return (run["end"] - run["start"] >= min_lines) & (n_chars >= min_chars)
+            return has_word & (run["end"] - run["start"] >= min_lines) & (n_chars >= min_chars)
 
-        return F.filter(F.coalesce(found["runs"], F.array()), is_long)
+        return F.filter(F.coalesce(found["runs"], F.array()), counts)
 
     def removed(lines: Column) -> Column:
-        return F.array_distinct(F.flatten(F.transform(long_runs(lines), line_numbers)))
+        return F.array_distinct(F.flatten(F.transform(counted_runs(lines), line_numbers)))
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(places(F.size(lines)), removed(lines))
@@ -137,7 +139,7 @@ def _deleted(found: Column, min_chars: int, min_lines: int) -> dict[str, Column]
 
     lines = F.when(found.isNotNull(), F.split("text", "\n"))
     return {
-        "removed_runs": let(lines, long_runs),
+        "removed_runs": let(lines, counted_runs),
         "n_removed_lines": F.size(let(lines, removed)).cast("long"),
         "text": F.when(found.isNull(), F.col("text")).otherwise(let(lines, remaining)),
     }

@@ -8,17 +8,18 @@ from clearway.llm.line_dedup import remove_repeated_lines
 from clearway.llm.line_suffixes import line_suffix_array
 from clearway.llm.workspace import Workspace
 from clearway.sources.tables import read_table
-from tests.llm.support import CLASHING, assert_clashing_columns_survive, documents
+from tests.llm.support import CLASHING, WORD, assert_clashing_columns_survive, documents
 
 
-def brute_force(texts, min_chars=40, min_lines=1):
+def brute_force(texts, min_chars=0, min_lines=1):
     seen, results = set(), []
     for text in texts:
         lines, removed = text.split("\n"), set()
         for start in range(len(lines)):
             for end in range(start + 1, len(lines) + 1):
                 run = tuple(lines[start:end])
-                if run in seen and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+                is_long = len(run) >= min_lines and sum(map(len, run)) >= min_chars
+                if run in seen and is_long and any(map(WORD.search, run)):
                     removed.update(range(start, end))
                 seen.add(run)
         results.append("\n".join(line for no, line in enumerate(lines) if no not in removed))
@@ -46,7 +47,11 @@ def test_suffix_array_is_sorted_and_has_the_common_prefixes(spark):
 
 @pytest.mark.parametrize(
     ("range_bits", "limits"),
-    [(line_dedup.RANGE_BITS, {}), ((2, 33, 63), {"min_chars": 5, "min_lines": 5})],
+    [
+        (line_dedup.RANGE_BITS, {}),
+        (line_dedup.RANGE_BITS, {"min_chars": 40}),
+        ((2, 33, 63), {"min_chars": 5, "min_lines": 5}),
+    ],
 )
 def test_deletes_what_brute_force_deletes(spark, monkeypatch, range_bits, limits):
     monkeypatch.setattr(line_dedup, "RANGE_BITS", range_bits)
@@ -62,10 +67,17 @@ def test_deletes_what_brute_force_deletes(spark, monkeypatch, range_bits, limits
     assert texts_of(docs) == brute_force(texts, **limits)
 
 
-def test_short_lines_go_only_inside_a_long_copy(spark):
+def test_short_copies_go_and_lone_blank_lines_stay(spark):
+    texts = ["a\nRead more\nb\n\nc\n \t\nd", "e\nRead more\nf\n\ng\n \t\nh", "i\n*\nj\n*", "", ""]
+    rows = remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], "e\nf\n\ng\n \t\nh", "i\n*\nj", "", ""]
+    assert [row.removed_runs for row in rows] == [[], [(1, 2)], [(3, 4)], [], []]
+
+
+def test_with_a_least_length_short_lines_go_only_inside_a_long_copy(spark):
     notice = "This notice is long enough to count on its own."
     texts = [f"Yes\n{notice}\nBye", f"Hello\nYes\n{notice}\nBye\nEnd", "Yes\nother\nBye", None, ""]
-    rows = remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    rows = remove_repeated_lines(documents(spark, texts), min_chars=40).orderBy("doc_id").collect()
     assert [row.text for row in rows] == [texts[0], "Hello\nEnd", texts[2], None, ""]
     assert [row.n_removed_lines for row in rows] == [0, 3, 0, 0, 0]
     assert [row.removed_runs for row in rows] == [[], [(1, 4)], [], [], []]
