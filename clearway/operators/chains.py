@@ -1,8 +1,13 @@
-"""Linking accidents to the earlier one that they may have followed from, and tracing the chains."""
+"""Linking accidents to the earlier one that they may have followed from, and tracing the chains.
+
+Joins between accidents are marked as merge joins. Spark judges a side by its compressed files and
+overlooks exploded rows, so it would otherwise gather millions of them on one machine to broadcast.
+"""
 
 import math
+from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise, product
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,83 +18,137 @@ from clearway.sources.tables import materialize
 
 # Each look back into the past reaches this many times as far as the one before.
 LOOK_BACK_FACTOR = 32
+# In a cell of space and time with more accidents than this, they are not all compared.
+CROWDED_CELL = 512
 _START = ("second", "lat", "lng")
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Slots of ``seconds``, and cubes whose side is ``reaches`` times ``max_miles``.
+
+    Cubes know no poles or date line.
+    """
+
+    max_miles: float
+    reaches: int
+    seconds: int
+
+    def locate(self, starts: DataFrame) -> DataFrame:
+        """Add the one ``cell`` in which each start lies."""
+        cube = map(F.floor, self._axes().values())
+        return starts.withColumn("cell", F.xxhash64(self._slot(F.col("second")), *cube))
+
+    def spread(self, earlier: DataFrame, least_gap: int, most_gap: int) -> DataFrame:
+        """Each accident as ``other`` in every ``cell`` that it blocks so long after its start."""
+        first = F.col("second") + least_gap
+        last = F.least(F.col("second") + most_gap, F.col("end_second") - 1)
+        axes, reach = self._axes(), 1 / self.reaches
+        spans = {"slot": (self._slot(first), self._slot(last))}
+        for name in axes:
+            spans[f"cube_{name}"] = F.floor(F.col(name) - reach), F.floor(F.col(name) + reach)
+        rows = earlier.where(first <= last).withColumns(axes)
+        for name, span in spans.items():
+            rows = rows.withColumn(name, F.explode(F.sequence(*span)))
+        other = F.struct(*earlier.columns).alias("other")
+        return rows.select(F.xxhash64(*spans).alias("cell"), other)
+
+    def _slot(self, second: Column) -> Column:
+        return F.floor(second / self.seconds)
+
+    def _axes(self) -> dict[str, Column]:
+        lat, lng = F.radians("lat"), F.radians("lng")
+        radius = EARTH_RADIUS_MILES / (self.reaches * self.max_miles)
+        across = radius * F.cos(lat)
+        return {"x": across * F.cos(lng), "y": across * F.sin(lng), "z": radius * F.sin(lat)}
+
+
 def with_primaries(accidents: DataFrame, max_miles: float) -> DataFrame:
     """Add ``primary``: of the earlier accidents nearby that are still open, the last to start.
 
     The stored ``accidents`` have accident_id, lat, lng, ``second`` and ``end_second``. The primary
     is a struct of gap_seconds, accident_id (the least of a tie) and gap_miles, or null.
 
-    The search looks ever further back, and only for the starts that have found nothing yet. So
-    where accidents are dense, each meets just the last few seconds' and not all that are open.
+    A start meets all the accidents that reach its cell in one join, unless the cell is crowded.
     """
-    longest = accidents.agg(F.max(F.col("end_second") - F.col("second"))).first()[0] or 0
-    n_looks = 1 + math.ceil(math.log(max(longest, 1), LOOK_BACK_FACTOR))
-    reaches = [0, *(min(LOOK_BACK_FACTOR**look, max(longest, 1)) for look in range(n_looks))]
+    duration = F.greatest(F.col("end_second") - F.col("second"), F.lit(1))
+    longest, mean = (n or 1 for n in accidents.agg(F.max(duration), F.avg(duration)).first())
     earlier = accidents.groupBy(*_START, "end_second").agg(F.min("accident_id").alias("id"))
     earlier = materialize(earlier)
 
-    waiting, settled = earlier.select(*_START).distinct(), []
-    for nearest, furthest in pairwise(reaches):
-        found = materialize(_latest_open(waiting, earlier, max_miles, nearest + 1, furthest))
-        settled.append(found.where(F.isnotnull("primary")))
-        waiting = found.where(F.isnull("primary")).drop("primary")
+    # On average an accident reaches three of these cells. One of them is that of its own start.
+    grid = _Grid(max_miles, reaches=8, seconds=math.ceil(2 * mean))
+    starts, placed = grid.locate(earlier.select(*_START)), grid.spread(earlier, 0, longest)
+    sizes = placed.groupBy("cell").count()
+    crowded = materialize(sizes.where(F.col("count") > CROWDED_CELL).select("cell"))
+    roomy_starts, roomy_placed = (rows.join(crowded, "cell", "anti") for rows in (starts, placed))
+    pairs = roomy_starts.hint("merge").join(roomy_placed, "cell")
+    settled = [_latest_open(pairs, max_miles, 1, longest)]
+    if not crowded.isEmpty():
+        waiting = starts.join(crowded, "cell", "semi").select(*_START).distinct()
+        nearby = placed.join(crowded, "cell", "semi").select("other.*").distinct()
+        settled += _look_back(waiting, materialize(nearby), max_miles, longest)
     primaries = reduce(DataFrame.union, settled)
-    return salted_join(accidents, primaries, [*_START], "accident_id", "left")
+    return salted_join(accidents.hint("merge"), primaries, [*_START], "accident_id", "left")
 
 
-def _latest_open(
-    starts: DataFrame, earlier: DataFrame, max_miles: float, least_gap: int, most_gap: int
-) -> DataFrame:
-    """Each start with its best ``primary`` among those a range of seconds before it, if any.
+def _look_back(
+    waiting: DataFrame, earlier: DataFrame, max_miles: float, longest: int
+) -> list[DataFrame]:
+    """The starts that find a ``primary``, with it, from each of several looks into the past.
 
-    Space is cut into cubes, which know no poles or date line, of twice the reach: the candidates
-    of a point lie in eight of them, and in two slots of time.
+    The search looks ever further back, and only for the starts that have found nothing yet. So
+    where accidents are dense, each meets just the last few seconds' and not all that are open.
     """
-    second, reach = F.col("second"), max_miles / EARTH_RADIUS_MILES
-
-    def cell(time: Column, *shifts: float) -> Column:
-        lat, lng = F.radians("lat"), F.radians("lng")
-        axes = F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat)
-        cube = (F.floor(axis / (2 * reach) + shift) for axis, shift in zip(axes, shifts))
-        return F.xxhash64(F.floor(time / most_gap), *cube)
-
-    times = second - least_gap, second - most_gap
-    cells = F.array(*(cell(*corner) for corner in product(times, *[(-0.5, 0.5)] * 3)))
-    probes = starts.withColumn("cell", F.explode(F.array_distinct(cells)))
-    placed = earlier.select(cell(second, 0, 0, 0).alias("cell"), F.struct("*").alias("other"))
-
-    other = F.col("other")
+    n_looks = 1 + math.ceil(math.log(longest, LOOK_BACK_FACTOR))
+    gaps = [0, *(min(LOOK_BACK_FACTOR**look, longest) for look in range(n_looks))]
+    settled = []
+    for nearest, furthest in pairwise(gaps):
+        waiting = materialize(waiting).hint("merge")
+        if waiting.isEmpty():
+            break
+        grid = _Grid(max_miles, reaches=2, seconds=furthest)
+        placed = grid.spread(earlier, nearest + 1, furthest)
+        pairs = salted_join(grid.locate(waiting), placed, ["cell"], F.struct(*_START))
+        settled.append(materialize(_latest_open(pairs, max_miles, nearest + 1, furthest)))
+        waiting = waiting.join(settled[-1], [*_START], "anti")
+    return settled
+
+
+def _latest_open(pairs: DataFrame, max_miles: float, least_gap: int, most_gap: int) -> DataFrame:
+    """The starts that have a ``primary`` a range of seconds before them, each with its best."""
+    second, other = F.col("second"), F.col("other")
     gap = second - other["second"]
     miles = miles_between(F.col("lat"), F.col("lng"), other["lat"], other["lng"])
     is_candidate = gap.between(least_gap, most_gap) & (other["end_second"] > second)
     primary = F.struct(
         gap.alias("gap_seconds"), other["id"].alias("accident_id"), miles.alias("gap_miles")
     )
-    pairs = salted_join(probes, placed, ["cell"], F.struct(*_START))
     candidates = pairs.where(is_candidate & (miles <= max_miles)).withColumn("primary", primary)
-    with_all = candidates.select(*_START, "primary").unionByName(starts, allowMissingColumns=True)
-    return with_all.groupBy(*_START).agg(F.min("primary").alias("primary"))
+    return candidates.groupBy(*_START).agg(F.min("primary").alias("primary"))
 
 
 def with_roots(links: DataFrame) -> DataFrame:
     """Add the ``root_id`` at which following ``primary_id`` ends, and the steps: ``chain_depth``.
 
     Every pass doubles the steps that the unfinished accidents have gone, so a chain of any length
-    takes few. The many accidents that point at one root are salted.
+    takes few. Roots take no part in them. The many accidents that point at one root are salted.
     """
     started = {
         "root_id": F.coalesce("primary_id", "accident_id"),
         "chain_depth": F.isnotnull("primary_id").cast("long"),
         "is_final": F.isnull("primary_id"),
     }
-    chains = materialize(links.withColumns(started))
+    jumped = {
+        "root_id": F.coalesce("ahead.root_id", "root_id"),
+        "chain_depth": F.col("chain_depth") + F.zeroifnull("ahead.chain_depth"),
+        "is_final": F.coalesce("ahead.is_final", F.lit(True)),
+    }
+    links = materialize(links.withColumns(started))
+    roots, chains = links.where("is_final"), links.where(~F.col("is_final"))
     while not (unfinished := chains.where(~F.col("is_final"))).isEmpty():
         ahead = chains.select("accident_id", F.struct(*started)).toDF("root_id", "ahead")
-        jumped = {name: F.col("ahead")[name] for name in started}
-        jumped["chain_depth"] += F.col("chain_depth")
-        further = salted_join(unfinished, ahead, ["root_id"], "accident_id").withColumns(jumped)
-        chains = materialize(chains.where("is_final").unionByName(further.drop("ahead")))
-    return chains.drop("is_final")
+        further = salted_join(unfinished.hint("merge"), ahead, ["root_id"], "accident_id", "left")
+        further = further.withColumns(jumped).drop("ahead")
+        chains = materialize(chains.where("is_final").unionByName(further))
+    return roots.unionByName(chains).drop("is_final")
