@@ -195,7 +195,8 @@ class Trainer:
         return FittedForest(PipelineModel([*self._encoders, forest]))
 
     def fit_both(self) -> dict[str, FittedForest]:
-        return for_each(self._encoded.sparkSession, LABELS, self.fit)
+        with self.prepared():
+            return for_each(self._encoded.sparkSession, LABELS, self.fit, self.fits_at_once)
 
 
 def _count_values(rows: DataFrame, max_bins: int) -> tuple[int, int]:
