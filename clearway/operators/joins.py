@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A filter of keys has at most this many words of 64 bits, however many keys there are.
+FILTER_WORDS = 2**19
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -34,3 +37,22 @@ def salted_join(
     salted = rows.withColumn(salt_name, salt(rows, spread_by))
     copies = salted.select(*on, salt_name).distinct().join(other, on)
     return salted.join(copies, [*on, salt_name], how).drop(salt_name)
+
+
+def split_by_keys(rows: DataFrame, other: DataFrame, on: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and those whose key surely doesn't.
+
+    A Bloom filter is broadcast, so ``rows`` are not shuffled. Only the first part needs an exact
+    join. It takes in more rows without a match as ``other`` grows past a few million keys.
+    """
+    word_name, bits_name = spare_name(rows, "word"), spare_name(rows, "bits")
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    word, mask = F.pmod(digest, F.lit(FILTER_WORDS)), F.lit(0)
+    for shift in (40, 46, 52):
+        place = (F.shiftrightunsigned(digest, shift) % 64).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    words = other.groupBy(word.alias(word_name)).agg(F.bit_or(mask).alias(bits_name))
+    probed = rows.join(F.broadcast(words), word == F.col(word_name), "left")
+    may_occur = F.col(bits_name).bitwiseAND(mask).eqNullSafe(mask)
+    possible, absent = probed.where(may_occur), probed.where(~may_occur)
+    return possible.drop(word_name, bits_name), absent.drop(word_name, bits_name)

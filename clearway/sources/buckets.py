@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clearway.operators.joins import split_by_keys
 from clearway.operators.sizing import broadcast_if_small
 from clearway.sources.folders import Folder
 from clearway.sources.sinks import BUCKET_LIST, KEPT_VERSIONS, AppendTable, SnapshotTable
 
 N_BUCKETS = 4096
 DAYS_PER_BUCKET = 32
+# An upsert may add a file to a bucket. Buckets that average this many are dealt anew instead.
+FILES_PER_BUCKET = 8
 
 
 def bucket_of(locality: Column) -> Column:
@@ -63,9 +66,16 @@ class KeyedTable(SnapshotTable):
         """Replace or add rows by key, all at once. They are read several times."""
         holders = self.bucket_versions(self.version()) or {}
         version = self._parts.next_number()
-        unchanged = self.near(rows).join(broadcast_if_small(rows), self._keys, "anti")
-        rewritten = rows.select(self._schema.names).unionByName(unchanged)
-        rewritten = rewritten.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        stored = self.near(rows).withColumn("bucket", self._bucket)
+        doubtful, untouched = split_by_keys(stored, rows, self._keys)
+        unchanged = doubtful.join(broadcast_if_small(rows), self._keys, "anti")
+        dealt = rows.select(*self._schema.names, self._bucket.alias("bucket"))
+        dealt = dealt.unionByName(unchanged)
+        if holders and _has_few_files(stored):
+            # These rows are read bucket by bucket, so they go to their new files without a shuffle.
+            rewritten = dealt.hint("rebalance", "bucket").unionByName(untouched)
+        else:
+            rewritten = dealt.unionByName(untouched).hint("rebalance", "bucket")
 
         def write(path: str) -> None:
             rewritten.write.partitionBy("bucket").parquet(path)
@@ -76,6 +86,11 @@ class KeyedTable(SnapshotTable):
         self._commit(write, version)
 
 
+def _has_few_files(buckets: DataFrame) -> bool:
+    folders = [path.rpartition("/")[0] for path in buckets.inputFiles()]
+    return len(folders) < FILES_PER_BUCKET * len(set(folders))
+
+
 class DailyLog(AppendTable):
     """An append table of rows with a ``day`` number, from which single days are cheap to read.
 

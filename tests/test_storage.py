@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clearway.sources import folders
+from clearway.operators import joins
+from clearway.sources import buckets, folders
 from clearway.sources.buckets import KeyedTable
 from clearway.sources.sinks import AppendTable, MergeTable, SnapshotTable, sum_by
 from clearway.sources.tables import read_table, save_table
@@ -56,6 +57,42 @@ def test_versions_that_hold_a_current_bucket_stay(spark, tmp_path):
     assert names_in(tmp_path) == ["version=0", "version=2", "version=3"]
 
 
+def records_shuffled(spark, group: str) -> int:
+    """The shuffle records that the jobs of a group have written."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(no).shuffleWriteRecords() for no in stages)
+
+
+def test_an_upsert_does_not_shuffle_the_rows_that_it_leaves_alone(spark, tmp_path):
+    seed = spark.range(20_000).withColumn("value", F.lit(0))
+    table = KeyedTable(spark, str(tmp_path), seed.schema, ["id"], F.col("id") % 3, seed)
+    changes = seed.where("id % 1000 = 0")
+    table.upsert(changes)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "upsert")
+    try:
+        table.upsert(changes.withColumn("value", F.lit(1)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 20 <= records_shuffled(spark, "upsert") < 200
+    assert sorted(table.read().collect()) == [(no, no % 1000 == 0) for no in range(20_000)]
+
+
+def test_upserts_stay_exact_with_a_full_filter_and_keep_files_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    monkeypatch.setattr(buckets, "FILES_PER_BUCKET", 2)
+    seed = spark.range(200).select(F.nullif("id", F.lit(0)).alias("id"), F.lit(-1).alias("value"))
+    table = KeyedTable(spark, str(tmp_path), seed.schema, ["id"], F.isnull("value"), seed)
+    for value in range(5):
+        changes = seed.where(F.col("id") % 8 == value)
+        table.upsert(changes.select(F.col("id").cast("int"), F.lit(value).alias("value")))
+        assert len(table.read().inputFiles()) <= 2
+    expected = [(None, -1), *((no, no % 8 if no % 8 < 5 else -1) for no in range(1, 200))]
+    assert table.read().orderBy("id").collect() == expected
+
+
 def test_a_table_has_one_layout(spark, tmp_path):
     appended, replaced, plain = (f"{tmp_path}/{name}" for name in ("appended", "replaced", "plain"))
     AppendTable(spark, appended).append(spark.range(1), 0)
