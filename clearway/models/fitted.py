@@ -1,7 +1,7 @@
 """Forests fitted with Spark ML."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -72,11 +72,21 @@ class FittedForest:
 
         Spark doesn't move a filter past a string indexer, so filter before scoring.
         """
-        score = F.struct(
-            F.col("prediction").cast("int").alias("prediction"),
-            vector_to_array("probability").alias("probability"),
-        )
-        return self.pipeline.transform(rows).select(*rows.columns, score.alias(into))
+        return score_together(rows, {into: self})
+
+    def encodes_like(self, other: "FittedForest") -> bool:
+        """Whether both make the same vector of every row, as forests fitted together do."""
+        return self._encoding == other._encoding
+
+    @cached_property
+    def _encoding(self) -> tuple:
+        *encoders, forest = self.pipeline.stages
+        # Defaults are left out, because they hold column names that differ for every instance.
+        settings = [
+            {param.name: stage.getOrDefault(param) for param in stage.params if stage.isSet(param)}
+            for stage in encoders
+        ]
+        return settings, self.known_values, forest.getFeaturesCol()
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the impurity decrease, averaged over the trees."""
@@ -115,6 +125,24 @@ class FittedForest:
         return TableForest(InputEncoding(inputs), fetch_nodes(voting))
 
 
+def score_together(rows: DataFrame, forests: Mapping[str, FittedForest]) -> DataFrame:
+    """Add the scores of forests that encode alike, each under its key, from one vector a row.
+
+    A pipeline for each would repeat the encoding, and Spark would fuse them all into one method
+    that is too long for the JVM to compile.
+    """
+    score = F.struct(
+        F.col("prediction").cast("int").alias("prediction"),
+        vector_to_array("probability").alias("probability"),
+    )
+    first, *_ = forests.values()
+    scored = PipelineModel(first.pipeline.stages[:-1]).transform(rows)
+    for into, forest in forests.items():
+        voted = forest.pipeline.stages[-1].transform(scored)
+        scored = voted.select(*scored.columns, score.alias(into))
+    return scored.select(*rows.columns, *forests)
+
+
 @dataclass(frozen=True)
 class FitSettings:
     """``max_bins`` must exceed the number of values of every category.

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clearway.models.fitted import FittedForest, score_together
 from clearway.models.store import Models
 from clearway.operators.features import (
     INPUTS,
@@ -19,11 +20,21 @@ from clearway.operators.vocabulary import VOCABULARY_SIZES
 
 def with_scores(rows: DataFrame, models: Models, suffix: str = "score") -> DataFrame:
     """Add each model's prediction and probability as the struct ``<model name>_<suffix>``."""
-    for name, model in models.items():
-        rows = model.score(rows, f"{name}_{suffix}")
+    by_column = {f"{name}_{suffix}": model for name, model in models.items()}
+    if _share_encoders(models):
+        return score_together(rows, by_column)
+    for column, model in by_column.items():
+        rows = model.score(rows, column)
     return rows
 
 
+def _share_encoders(models: Models) -> bool:
+    if len(models) < 2 or not all(isinstance(model, FittedForest) for model in models.values()):
+        return False
+    first, *others = models.values()
+    return all(map(first.encodes_like, others))
+
+
 def labelled_predictions(accidents: DataFrame, models: Models, *keep: str) -> DataFrame:
     """A row of model_name, label and prediction for each accident and model that has a label."""
     cases = [
