@@ -12,6 +12,10 @@ from clearway.llm.suffix_arrays import WORD_BYTES, words_at
 ANCHOR_BYTES = 32
 ANCHOR_BITS = 5
 
+# One width for all windows, or one for each. Windows of different widths must be in order.
+Widths = int | np.ndarray
+Windows = tuple[np.ndarray, Widths]
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -53,14 +57,14 @@ class Passages:
         is_long = ends - begins >= width
         return self._excerpts(begins[is_long], ends[is_long])
 
-    def around(self, windows: np.ndarray, width: int) -> tuple[pa.Table, np.ndarray]:
+    def around(self, windows: np.ndarray, width: Widths) -> tuple[pa.Table, np.ndarray]:
         """The excerpts that the given windows cover, and the windows' positions in those."""
         begins, ends = _covered(windows, width)
         shifts = np.cumsum(ends - begins) - ends
         moved = windows + shifts[np.searchsorted(begins, windows, "right") - 1]
         return self._excerpts(begins, ends), moved
 
-    def spans(self, windows: np.ndarray, width: int) -> pa.Table:
+    def spans(self, windows: np.ndarray, width: Widths) -> pa.Table:
         """What the given windows cover of their texts: ``digest``, ``start`` and ``end``."""
         begins, ends = _covered(windows, width)
         digests, starts = self._in_texts(begins)
@@ -78,8 +82,9 @@ class Passages:
         return self.digests.take(passage), self.starts[passage] + positions - self.bounds[passage]
 
 
-def _covered(windows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _covered(windows: np.ndarray, width: Widths) -> tuple[np.ndarray, np.ndarray]:
     """The begins and ends of overlapping windows. Those of different passages never overlap."""
     windows = np.sort(windows).astype(np.int64)
-    is_first = np.diff(windows, prepend=-width) >= width
-    return windows[is_first], windows[np.roll(is_first, -1)] + width
+    ends = windows + width
+    is_first = windows >= np.append(0, ends)[:-1]
+    return windows[is_first], ends[np.roll(is_first, -1)]

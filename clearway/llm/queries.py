@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clearway.llm.columns import count_where
+from clearway.llm.columns import count_where, total
 from clearway.llm.identifiers import IDENTIFIERS
 from clearway.llm.jaccard_join import JaccardJoin
 from clearway.llm.line_dedup import remove_repeated_lines
@@ -62,8 +62,11 @@ def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What removing all repeated strings of 400 bytes takes from each document."""
-    docs = SubstringDedup().remove_repeats(read_table(spark, data_dir, "documents"))
+    """What removing all repeated strings of 400 bytes takes from each document.
+
+    ``n_repeated`` counts those bytes and the ones that stay in repeated passages of over 50 words.
+    """
+    docs = SubstringDedup(phrase_words=51).remove_repeats(read_table(spark, data_dir, "documents"))
     n_bytes = F.octet_length(text_or_empty()).cast("long")
     return docs.select(
         "doc_id",
@@ -71,6 +74,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        total(F.col("repeated_spans"), lambda s: s["end"] - s["start"]).alias("n_repeated"),
     )
 
 

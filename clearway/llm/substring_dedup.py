@@ -6,6 +6,9 @@
 4. The array's distinct windows are dealt, still sorted and with their bytes, to *parts*, so that
    equal windows of all shards meet. Each part merges its runs by binary search.
 
+Phrases of many words that are shorter than a window can go through the same shards and parts. Their
+suffixes start at words, and are ranked by prefix doubling.
+
 Hashes only rule windows out and route them. Every repeat is established on the bytes themselves.
 """
 
@@ -15,12 +18,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway.llm.arrays import flat_bytes, mix, run_bounds, slices_by_size
 from clearway.llm.columns import let, places
-from clearway.llm.passages import ANCHOR_BYTES, Passages
+from clearway.llm.passages import ANCHOR_BYTES, Passages, Widths, Windows
+from clearway.llm.phrases import WHITE_SPACE, merge_phrases, phrases_in
 from clearway.llm.shards import MAX_COUNT, SHARD_BYTES, CorpusCounts, Shards, dealt_in_turn
 from clearway.llm.skew import salted_lookup
 from clearway.llm.suffix_arrays import (
@@ -30,7 +35,7 @@ from clearway.llm.suffix_arrays import (
     suffix_array,
     words_at,
 )
-from clearway.llm.texts import bytes_between, distinct_texts, text_digest, text_or_empty
+from clearway.llm.texts import WORD, bytes_between, distinct_texts, text_digest, text_or_empty
 from clearway.llm.workspace import Workspace, keep
 
 SPAN = "digest binary, start long, end long"
@@ -58,52 +63,97 @@ class SubstringDedup:
     Each row is a document whatever its id, so repeated rows are copies. No rows give no rows.
 
     The windows around an anchor are split over one part for each ``anchors_per_part`` occurrences.
+
+    Short words can make a long passage of few bytes. With ``phrase_words``, any phrase of that many
+    whole words that recurs with the same white space is reported too, but removes nothing.
     """
 
     width: int = 400
     shard_bytes: int = SHARD_BYTES
     anchors_per_part: int = 2048
+    phrase_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.width < ANCHOR_BYTES:
             raise ValueError(f"The width must be at least {ANCHOR_BYTES} bytes")
+        if self._shortest_repeat < ANCHOR_BYTES:
+            raise ValueError(f"A phrase must have more than {ANCHOR_BYTES // 2} words")
+
+    @property
+    def _shortest_repeat(self) -> int:
+        if self.phrase_words is None:
+            return self.width
+        return min(self.width, 2 * self.phrase_words - 1)
+
+    @property
+    def _piece_step(self) -> int:
+        return max(self.width, self.shard_bytes // 16)
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
         """Add ``removed_spans`` and ``kept_bytes`` to the documents.
 
         The spans are the maximal removed runs in order, as byte offsets with an exclusive end.
-        The remaining bytes are binary, as a cut may fall inside a character.
+        The remaining bytes are binary, as a cut may fall inside a character. ``phrase_words`` adds
+        ``repeated_spans``: the maximal runs that are removed or lie in a repeated phrase.
         """
-        long_docs = docs.where(F.octet_length("text") >= self.width)
+        long_docs = docs.where(F.octet_length("text") >= self._shortest_repeat)
+        has_window = F.octet_length("text") >= self.width
         with Workspace() as work:
             pieces = work.store("index", self._pieces(distinct_texts(long_docs)))
             index = work.store("index", self._shard_indexes(pieces))
-            within_shards = index.where(F.col("part").isNull()).select(F.inline("spans"))
-            parts = dealt_in_turn(index.where(F.col("part").isNotNull()).drop("spans"), "part")
-            across_shards = work.store("merged", parts.applyInArrow(self._merger(), SPAN))
-            spans = within_shards.union(across_shards).union(_copied_texts(long_docs))
-            removed = keep(_maximal_spans(spans))
-        return salted_lookup(docs, text_digest(), removed, "doc_id", _cut_out)
+            spans = self._repeats(work, index).union(_copied_texts(docs.where(has_window)))
+            found = _maximal_spans(spans)
+            if self.phrase_words:
+                copied = _copied_phrases(long_docs.where(~has_window), self.phrase_words)
+                spans = spans.union(self._repeats(work, index, of_phrases=True)).union(copied)
+                repeated = _maximal_spans(spans).withColumnRenamed("spans", "repeated")
+                found = repeated.join(found, "digest", "left")
+            found = keep(found)
+        return salted_lookup(docs, text_digest(), found, "doc_id", self._added_columns)
+
+    def _added_columns(self, found: Column) -> dict[str, Column]:
+        if not self.phrase_words:
+            return _cut_out(found)
+        return {**_cut_out(found), "repeated_spans": F.coalesce(found["repeated"], F.array())}
+
+    def _repeats(self, work: Workspace, index: DataFrame, of_phrases: bool = False) -> DataFrame:
+        """The spans of the windows, or else the phrases, that recur within or across shards."""
+        index = index.where(F.col("of_phrases") == of_phrases).drop("of_phrases")
+        within_shards = index.where(F.col("part").isNull()).select(F.inline("spans"))
+        parts = dealt_in_turn(index.where(F.col("part").isNotNull()).drop("spans"), "part")
+        across_shards = parts.applyInArrow(self._merger(of_phrases), SPAN)
+        return within_shards.union(work.store("phrases" if of_phrases else "merged", across_shards))
 
     def _pieces(self, texts: DataFrame) -> DataFrame:
         """Cut texts so that each window lies in exactly one piece, and no piece swamps a shard."""
-        step = max(self.width, self.shard_bytes // 16)
-        starts = F.sequence(F.lit(0), F.octet_length("text") - self.width, F.lit(step))
+        step, size = self._piece_step, self._piece_step + self.width - 1
+        last_window = F.greatest(F.octet_length("text") - self.width, F.lit(0))
+        starts = F.sequence(F.lit(0), last_window, F.lit(step))
 
         def piece(start: Column) -> Column:
-            content = F.substring(F.col("text").cast("binary"), start + 1, step + self.width - 1)
+            content = F.substring(F.col("text").cast("binary"), start + 1, size + 1)
             return F.struct(start.cast("long").alias("start"), content.alias("content"))
 
         pieces = texts.select("digest", F.inline(F.transform(starts, piece)))
+        pieces = pieces.withColumn("next_byte", F.substring("content", size + 1, 1))
+        pieces = pieces.withColumn("content", F.substring("content", 1, size))
         return pieces.withColumn("n_bytes", F.octet_length("content"))
 
     def _shard_indexes(self, pieces: DataFrame) -> DataFrame:
         shards = Shards(pieces, ["digest", "start"], self.shard_bytes)
         n_parts = shards.count
+
+        def index(shard: pa.Table, counts: CorpusCounts) -> pa.Table:
+            tables = [self._index_shard(Passages.of(shard), counts, n_parts)]
+            if self.phrase_words:
+                tables.append(self._index_phrases(shard, counts, n_parts))
+            rows = pa.concat_tables(tables)
+            return rows.append_column("of_phrases", [np.arange(len(rows)) >= len(tables[0])])
+
         return shards.apply_with_counts(
             lambda shard: Passages.of(shard).anchors()[1],
-            lambda shard, counts: self._index_shard(Passages.of(shard), counts, n_parts),
-            SHARD_OUTPUT,
+            index,
+            f"{SHARD_OUTPUT}, of_phrases boolean",
         )
 
     def _index_shard(self, shard: Passages, corpus_counts: CorpusCounts, n_parts: int) -> pa.Table:
@@ -116,15 +166,38 @@ class SubstringDedup:
         windows, equal_runs = suffixes[is_window], run_bounds(np.cumsum(differs)[is_window])
         n_equal = np.diff(equal_runs)
         spans = passages.spans(windows[np.repeat(n_equal > 1, n_equal)], self.width)
-        rows = [{"spans": spans.to_pylist()}]
 
         distinct = windows[equal_runs[:-1]]
         parts = self._routes(passages, distinct, corpus_counts) % n_parts
-        by_part = np.argsort(parts, kind="stable")
-        distinct, parts = distinct[by_part], parts[by_part]
-        for first, end in pairwise(run_bounds(parts)):
-            rows.append({"part": parts[first], **self._run(passages, distinct[first:end])})
-        return pa.Table.from_pylist(rows, SHARD_OUTPUT_IN_ARROW)
+        return _shard_output(passages, spans, distinct, self.width, parts)
+
+    def _index_phrases(self, pieces: pa.Table, counts: CorpusCounts, n_parts: int) -> pa.Table:
+        shard, phrases, widths = self._short_phrases(pieces)
+        anchors, fingerprints = shard.anchors()
+        unique = np.append(anchors[counts(fingerprints) == 1], len(shard.data))
+        may_recur = unique[np.searchsorted(unique, phrases)] + ANCHOR_BYTES > phrases + widths
+        excerpts, phrases = shard.around(phrases[may_recur], widths[may_recur])
+        passages = Passages.of(excerpts)
+
+        distinct, repeated = merge_phrases(passages, phrases, self.phrase_words)
+        parts = self._phrase_routes(passages, *distinct, counts) % n_parts
+        return _shard_output(passages, passages.spans(*repeated), *distinct, parts)
+
+    def _short_phrases(self, pieces: pa.Table) -> tuple[Passages, np.ndarray, np.ndarray]:
+        """The phrases that are shorter than a window; if a longer one recurs, so do its windows.
+
+        Pieces overlap and may cut a word. A phrase counts only in the last piece that holds the
+        byte before it, which with its ``next_byte`` also holds the byte after it.
+        """
+        content = pc.binary_join_element_wise(pieces["content"], pieces["next_byte"], b"")
+        shard = Passages.of(pieces.drop_columns("content").append_column("content", content))
+        phrases, widths = phrases_in(shard, self.phrase_words)
+        piece = np.searchsorted(shard.bounds, phrases, "right") - 1
+        offset = phrases - shard.bounds[piece]
+        is_first, is_last = shard.starts == 0, pc.binary_length(pieces["next_byte"]).to_numpy() == 0
+        is_own = (is_first[piece] | (offset > 0)) & (is_last[piece] | (offset <= self._piece_step))
+        is_sought = is_own & (widths < self.width)
+        return shard, phrases[is_sought], widths[is_sought]
 
     def _routes(self, passages: Passages, windows: np.ndarray, counts: CorpusCounts) -> np.ndarray:
         """A number for each window that depends on its bytes alone.
@@ -139,34 +212,71 @@ class SubstringDedup:
         while reach < n_places:
             step = min(reach, n_places - reach)
             rarest, reach = np.minimum(rarest[:-step], rarest[step:]), reach + step
-        rarest = rarest[windows]
+        return self._salted(rarest[windows], passages, windows, self.width)
 
+    def _phrase_routes(
+        self, passages: Passages, phrases: np.ndarray, widths: np.ndarray, counts: CorpusCounts
+    ) -> np.ndarray:
+        """As ``_routes``, for phrases in order, whose widths differ."""
+        anchors, fingerprints = passages.anchors()
+        rarities = np.append(counts(fingerprints) << 32 | fingerprints.astype(np.uint32), 0)
+        held = np.searchsorted(anchors, [phrases, phrases + widths - ANCHOR_BYTES + 1])
+        rarest = np.minimum.reduceat(rarities, held.T.ravel())[::2]
+        rarest = np.where(held[0] < held[1], rarest, MAX_COUNT << 32)
+        return self._salted(rarest, passages, phrases, widths)
+
+    def _salted(
+        self, rarest: np.ndarray, passages: Passages, windows: np.ndarray, width: Widths
+    ) -> np.ndarray:
         sums = np.cumulative_sum(mix(words_at(passages.data)), include_initial=True)
-        content = (sums[windows + self.width - WORD_BYTES + 1] - sums[windows]).view(np.int64)
+        content = (sums[windows + width - WORD_BYTES + 1] - sums[windows]).view(np.int64)
         return rarest + content % (1 + (rarest >> 32) // self.anchors_per_part)
 
-    def _run(self, passages: Passages, suffixes: np.ndarray) -> dict:
-        """Sorted suffixes with just the bytes that their windows need."""
-        excerpts, moved = passages.around(suffixes, self.width)
-        return {"suffixes": moved.astype(np.int32).tobytes(), "passages": excerpts.to_pylist()}
+    def _merger(
+        self, of_phrases: bool = False
+    ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def merge_runs(passages: Passages, runs: list[np.ndarray]) -> tuple[Windows, Windows]:
+            if of_phrases:
+                return merge_phrases(passages, np.concatenate(runs), self.phrase_words)
+            merged, repeated = merge_suffixes(passages.data, runs, self.width)
+            return (merged, self.width), (repeated, self.width)
+
+        # A phrase brings about as many bytes with it as four windows do.
+        slice_bytes = max(1, self.shard_bytes // 4) if of_phrases else self.shard_bytes
 
-    def _merger(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Only distinct windows are carried along, however many shards send a frequent one."""
             passages, merged = None, None
             for batch in batches:
-                for arrived in slices_by_size(batch, "suffixes", self.shard_bytes):
+                for arrived in slices_by_size(batch, "suffixes", slice_bytes):
                     if passages:
-                        so_far = [self._run(passages, merged)]
+                        so_far = [_run(passages, *merged)]
                         so_far = pa.RecordBatch.from_pylist(so_far, arrived.schema)
                         arrived = pa.concat_batches([arrived, so_far])
                     passages, sorted_runs = _side_by_side(arrived)
-                    merged, repeated = merge_suffixes(passages.data, sorted_runs, self.width)
-                    yield from passages.spans(repeated, self.width).to_batches()
+                    merged, repeated = merge_runs(passages, sorted_runs)
+                    yield from passages.spans(*repeated).to_batches()
 
         return merge
 
 
+def _shard_output(
+    passages: Passages, spans: pa.Table, distinct: np.ndarray, width: Widths, parts: np.ndarray
+) -> pa.Table:
+    rows = [{"spans": spans.to_pylist()}]
+    by_part, widths = np.argsort(parts, kind="stable"), np.broadcast_to(width, len(distinct))
+    for first, end in pairwise(run_bounds(parts[by_part])):
+        dealt = by_part[first:end]
+        rows.append({"part": parts[dealt[0]], **_run(passages, distinct[dealt], widths[dealt])})
+    return pa.Table.from_pylist(rows, SHARD_OUTPUT_IN_ARROW)
+
+
+def _run(passages: Passages, suffixes: np.ndarray, width: Widths) -> dict:
+    """Sorted suffixes with just the bytes that their windows need."""
+    excerpts, moved = passages.around(suffixes, width)
+    return {"suffixes": moved.astype(np.int32).tobytes(), "passages": excerpts.to_pylist()}
+
+
 def _side_by_side(runs: pa.RecordBatch) -> tuple[Passages, list[np.ndarray]]:
     """The passages of several runs as one, and each run's suffixes as positions in it."""
     passages = Passages.of(pa.Table.from_struct_array(runs["passages"].flatten()))
@@ -184,6 +294,15 @@ def _copied_texts(docs: DataFrame) -> DataFrame:
     return copies.where(F.col("count") > 1).select("digest", F.lit(0).alias("start"), "end")
 
 
+def _copied_phrases(docs: DataFrame, n_words: int) -> DataFrame:
+    """From the first word to the last of each text that several rows have, if it holds a phrase."""
+    copies = docs.groupBy("text").count().where(F.col("count") > 1)
+    start = F.octet_length("text") - F.octet_length(F.ltrim("text", F.lit(WHITE_SPACE)))
+    end = F.octet_length(F.rtrim("text", F.lit(WHITE_SPACE)))
+    copies = copies.where(F.regexp_count("text", F.lit(WORD)) >= n_words)
+    return copies.select(text_digest().alias("digest"), start.alias("start"), end.alias("end"))
+
+
 def _maximal_spans(spans: DataFrame) -> DataFrame:
     """Join the spans of each text that overlap or touch, and list them in order."""
     along_text = Window.partitionBy("digest").orderBy("start", "end")

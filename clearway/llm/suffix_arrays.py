@@ -85,15 +85,33 @@ def merge_suffixes(
     Returns one such run for all of them, and the suffixes whose window is in more than one run.
     """
     windows = np.ndarray(len(data) - width + 1, f"S{width}", data, strides=(1,))
+    heads = words_at(data, ">u8")
     waiting, repeated = deque(runs), [np.empty(0, np.int64)]
     while len(waiting) > 1:
         known, arriving = waiting.popleft(), waiting.popleft()
-        slots, is_known = _binary_search(windows, known, arriving)
+        slots, is_known = _search_by_heads(windows, heads, known, arriving)
         repeated += [known[slots[is_known]], arriving[is_known]]
         waiting.append(np.insert(known, slots[~is_known], arriving[~is_known]))
     return waiting[0], np.concatenate(repeated)
 
 
+def _search_by_heads(
+    windows: np.ndarray, heads: np.ndarray, known: np.ndarray, sought: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A binary search by the first eight bytes, so that only windows that tie there are copied."""
+    spare_bits = 8 * max(0, WORD_BYTES - windows.itemsize)
+    known_heads, sought_heads = heads[known] >> spare_bits, heads[sought] >> spare_bits
+    slots, ends = (np.searchsorted(known_heads, sought_heads, side) for side in ("left", "right"))
+    tied = np.flatnonzero(slots < ends)
+    groups = tied[run_starts(slots[tied])]
+    sizes = ends[groups] - slots[groups]
+    rivals = np.repeat(ends[groups] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+    is_found = np.zeros(len(sought), bool)
+    places, is_found[tied] = _binary_search(windows, known[rivals], sought[tied])
+    slots[tied] = np.minimum(np.append(rivals, len(known))[places], ends[tied])
+    return slots, is_found
+
+
 def _binary_search(
     windows: np.ndarray, known: np.ndarray, sought: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

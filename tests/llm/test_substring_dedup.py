@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -36,6 +37,28 @@ def brute_force(texts, width):
     return results
 
 
+def brute_force_repeats(texts, width, n_words):
+    """The spans of each text that are removed or lie in a repeated phrase of any length."""
+    contents = [(text or "").encode() for text in texts]
+    phrases = [
+        [slice(first.start(), last.end()) for first, last in zip(words, words[n_words - 1 :])]
+        for words in (list(re.finditer(rb"[^\x20\x09-\x0D]+", content)) for content in contents)
+    ]
+    counts = Counter(content[phrase] for content, own in zip(contents, phrases) for phrase in own)
+    results = []
+    for content, own, (removed, _) in zip(contents, phrases, brute_force(texts, width)):
+        repeated = np.zeros(len(content), bool)
+        for span in [*(slice(*s) for s in removed), *(p for p in own if counts[content[p]] > 1)]:
+            repeated[span] = True
+        runs = [list(run) for found, run in groupby(range(len(content)), repeated.item) if found]
+        results.append([(run[0], run[-1] + 1) for run in runs])
+    return results
+
+
+def short_words(generator, n_words):
+    return " ".join(word[:3] for word in prose(generator, n_words).split())
+
+
 def results_of(docs):
     rows = docs.orderBy("doc_id").collect()
     return [([tuple(span) for span in row.removed_spans], bytes(row.kept_bytes)) for row in rows]
@@ -101,6 +124,49 @@ def test_removes_what_brute_force_removes(spark, dedup):
     assert results_of(docs) == brute_force(texts, dedup.width)
 
 
+@pytest.mark.parametrize(
+    "dedup",
+    [
+        SubstringDedup(phrase_words=51),
+        SubstringDedup(shard_bytes=6_400, anchors_per_part=4, phrase_words=51),
+        SubstringDedup(width=68, shard_bytes=9_000, phrase_words=17),
+    ],
+)
+def test_reports_the_phrases_that_brute_force_finds(spark, dedup):
+    generator = random.Random(12)
+    phrase, inside, spaced, copied, twice = (short_words(generator, 51) for _ in range(5))
+    texts = [None, "", " " * 500, "a " * 51, "b " * 52, "é " * 300, phrase]
+    texts += [f"{prose(generator, n)}\n{phrase}\t{prose(generator, n % 9)}" for n in range(70)]
+    texts += [inside, f"x{inside}", f"{inside}x", spaced, spaced.replace(" ", "\n", 1)]
+    texts += [f"\n {copied}\r\n", short_words(generator, 50), f" {prose(generator, 90)} "] * 2
+    texts += [f"{twice} and {twice}", short_words(generator, 3_000)]
+    texts += [edited(generator, texts[-1], 50) for _ in range(3)] + [short_words(generator, 3_000)]
+    # The longest phrase that no window covers, whole or in longer words, around a piece's border.
+    for at in range(397, 403):
+        for before, after in ((" ", ""), (" ", " y"), (" ", "y"), ("y", " ")):
+            longest = short_words(generator, 51).ljust(399, "z")
+            texts += [longest, f"{prose(generator, 99)[:at]}{before}{longest}{after}"]
+    docs = dedup.remove_repeats(documents(spark, texts))
+    found = [[tuple(s) for s in row.repeated_spans] for row in docs.orderBy("doc_id").collect()]
+    assert found == brute_force_repeats(texts, dedup.width, dedup.phrase_words)
+    assert results_of(docs) == brute_force(texts, dedup.width)
+
+
+@pytest.mark.parametrize("texts", [[], [" " * 200], ["one-long-word" * 20]])
+def test_a_corpus_without_phrases(spark, texts):
+    docs = SubstringDedup(phrase_words=51).remove_repeats(documents(spark, texts))
+    assert [row.repeated_spans for row in docs.collect()] == [[] for _ in texts]
+
+
+def test_query_reports_a_repeat_of_over_50_words_that_is_too_short_to_remove(spark, tmp_path):
+    generator = random.Random(13)
+    shared = [short_words(generator, 51)] * 2 + [short_words(generator, 50)] * 2
+    texts = [f"{prose(generator, 60)} {passage} {prose(generator, 60)}" for passage in shared]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.n_removed, row.n_repeated) for row in rows] == [(0, 203), (0, 203), (0, 0), (0, 0)]
+
+
 def test_a_match_never_reaches_across_documents(spark):
     whole = prose(random.Random(5), 200)[:1000]
     halves = [
@@ -135,4 +201,6 @@ def test_query_reports_the_brute_force_result(spark, small_sample_dir):
         for doc, (spans, kept) in zip(docs, brute_force([doc.text for doc in docs], 400))
         for size in [len(doc.text.encode())]
     ]
+    repeats = brute_force_repeats([doc.text for doc in docs], 400, 51)
+    expected = [(*row, sum(end - at for at, end in spans)) for row, spans in zip(expected, repeats)]
     assert sorted(queries.repeated_substrings(spark, small_sample_dir).collect()) == expected
