@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from clearway.llm.columns import let
 from clearway.llm.identifiers import IDENTIFIERS, entity, has_identifier, locate
 from clearway.llm.skew import salted_lookup
-from clearway.llm.texts import bytes_between, distinct_texts, text_digest
+from clearway.llm.texts import bytes_between, distinct_texts, text_digest, text_or_empty
 from clearway.llm.workspace import Workspace, keep
+from clearway.operators.joins import split_by_keys
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
@@ -53,7 +54,7 @@ class Sanitiser:
         and get the same result. No rows give no rows.
         """
         with Workspace() as work:
-            texts = work.store("texts", distinct_texts(docs))
+            texts = work.store("texts", _each_text_once(docs, work))
             matches = work.store("matches", self._matches_in_context(texts.where(has_identifier())))
             mentions = matches.where(F.col("entity").isNotNull())
             terms = matches.where(F.col("kind") == "term").withColumn("value", F.lower("value"))
@@ -116,6 +117,18 @@ class Sanitiser:
         return salted_lookup(disclosing.where(~term.endswith("*")), stem, stems, "form", choose)
 
 
+def _each_text_once(docs: DataFrame, work: Workspace) -> DataFrame:
+    """The ``digest`` and ``text`` of each distinct text.
+
+    A text whose hash occurs once has no copy to meet, so it need not be shuffled.
+    """
+    hashed = docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("hash"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    doubtful, unique = split_by_keys(hashed, work.store("repeated", repeated), ["hash"])
+    unique = unique.select(text_digest().alias("digest"), text_or_empty().alias("text"))
+    return unique.unionByName(distinct_texts(doubtful).drop("doc_id"))
+
+
 def _terms() -> Column:
     """The terms of ``text`` in lower case, once for each spelling."""
     spellings = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
@@ -136,7 +149,9 @@ def _terms_elsewhere(
     held = salted_lookup(held, F.col("term"), sought, "digest", may_broadcast=True)
     holders = held.where(F.col("count").isNotNull()).select("digest").distinct()
     holders = holders.join(mentions.select("digest").distinct(), "digest", "anti")
-    picked = work.store("picked", texts.join(work.store("holders", holders), "digest", "semi"))
+    holders = work.store("holders", holders)
+    candidates, _ = split_by_keys(texts, holders, ["digest"])
+    picked = work.store("picked", candidates.join(holders, "digest", "semi"))
     return locate(picked, {"term": TERM}).withColumn("value", F.lower("value"))
 
 

@@ -8,8 +8,11 @@ from collections import Counter
 
 import pytest
 
-from clearway.llm import queries, skew
+from clearway.llm import pii, queries, skew
 from clearway.llm.pii import Sanitiser
+from clearway.llm.texts import distinct_texts
+from clearway.llm.workspace import Workspace
+from clearway.operators import joins
 from clearway.sources.tables import read_table
 from tests.llm.support import CLASHING, assert_clashing_columns_survive, documents, prose
 
@@ -164,3 +167,26 @@ def test_odd_rows_and_clashing_columns(spark):
     assert texts == ["[IP]", None, "", ""]
     assert_clashing_columns_survive(docs)
     assert sanitised(spark, []) == []
+
+
+def test_only_texts_with_a_copy_are_shuffled_to_drop_copies(spark, monkeypatch, corpus):
+    shuffled = Counter()
+
+    def watched(docs):
+        shuffled.update(row.text for row in docs.collect())
+        return distinct_texts(docs)
+
+    monkeypatch.setattr(pii, "distinct_texts", watched)
+    texts = sanitised(spark, [corpus[2], corpus[2], None, "", *corpus])
+    assert shuffled == {corpus[2]: 3, None: 1, "": 1}
+    assert texts[:4] == ["Quixwell: [EMAIL]", "Quixwell: [EMAIL]", None, ""]
+
+
+@pytest.mark.parametrize("filter_words", [joins.FILTER_WORDS, 1])
+def test_texts_count_once_whatever_their_ids(spark, monkeypatch, corpus, filter_words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    rows = [*corpus, *enumerate(corpus[:30]), (None, corpus[40]), (None, "no id"), (1, None)]
+    with Workspace() as work:
+        found = pii._each_text_once(documents(spark, rows), work).collect()
+    assert sorted(row.text for row in found) == sorted([*corpus, "no id", ""])
+    assert all(row.digest == hashlib.sha256(row.text.encode()).digest()[:16] for row in found)
