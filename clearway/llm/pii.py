@@ -58,7 +58,8 @@ class Sanitiser:
             matches = work.store("matches", self._matches_in_context(texts.where(has_identifier())))
             mentions = matches.where(F.col("entity").isNotNull())
             terms = matches.where(F.col("kind") == "term").withColumn("value", F.lower("value"))
-            disclosing = work.store("forms", self._disclosing_forms(texts, mentions, terms))
+            contexts = work.store("contexts", _contexts(terms))
+            disclosing = work.store("forms", self._disclosing_forms(texts, mentions, contexts))
             if self.everywhere:
                 elsewhere = _terms_elsewhere(texts, mentions, disclosing, work)
                 terms = terms.unionByName(elsewhere, allowMissingColumns=True)
@@ -82,17 +83,28 @@ class Sanitiser:
     def _stem(self, term: Column) -> Column:
         return F.concat(F.left(term, F.lit(self.stem_chars)), F.lit("*"))
 
+    def _each_form(self, terms: Column) -> Column:
+        """A row for each distinct ``form`` among some terms and their stems."""
+        forms = let(terms, lambda terms: F.array_union(terms, F.transform(terms, self._stem)))
+        return F.explode(forms).alias("form")
+
+    def _joint_counts(self, mentions: DataFrame, contexts: DataFrame) -> DataFrame:
+        """In how many texts an entity occurs, ``n_entity``, and close to a ``form``, ``n_both``.
+
+        Both are 1 for every entity of a single text, so all of those share one row for a form.
+        """
+        entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("n_entity"))
+        contexts = salted_lookup(contexts, F.col("entity"), entities, "digest")
+        recurring = F.when(F.col("n_entity") > 1, F.col("entity")).alias("recurring")
+        close = contexts.select(recurring, "n_entity", self._each_form(F.col("terms")))
+        n_both = F.least(F.count("*"), "n_entity").alias("n_both")
+        return close.groupBy("recurring", "n_entity", "form").agg(n_both)
+
     def _disclosing_forms(
-        self, texts: DataFrame, mentions: DataFrame, terms: DataFrame
+        self, texts: DataFrame, mentions: DataFrame, contexts: DataFrame
     ) -> DataFrame:
         """The terms and stems that reach the threshold for some entity, with their ``count``."""
-        forms = F.explode(F.array("value", self._stem(F.col("value")))).alias("form")
-        close = terms.withColumn("entity", F.explode("close_entities"))
-        close = close.select("digest", "entity", forms).distinct()
-        together = close.groupBy("entity", "form").agg(F.count("*").alias("n_both"))
-        together = together.where(F.col("n_both") >= self.min_texts)
-        entities = mentions.groupBy("entity").agg(F.count_distinct("digest").alias("n_entity"))
-        together = salted_lookup(together, F.col("entity"), entities, "form")
+        together = self._joint_counts(mentions, contexts).where(F.col("n_both") >= self.min_texts)
 
         # The condition solved for the term's count, so that each form needs only its best entity.
         information = F.log(F.lit(texts.count()) / F.col("n_entity"))
@@ -103,8 +115,7 @@ class Sanitiser:
 
     def _form_counts(self, texts: DataFrame) -> DataFrame:
         """In how many texts each term and each stem occurs."""
-        forms = let(_terms(), lambda terms: F.array_union(terms, F.transform(terms, self._stem)))
-        return texts.select(F.explode(forms).alias("form")).groupBy("form").count()
+        return texts.select(self._each_form(_terms())).groupBy("form").count()
 
     def _replacements(self, disclosing: DataFrame) -> DataFrame:
         term, stem = F.col("form"), self._stem(F.col("form"))
@@ -135,6 +146,12 @@ def _terms() -> Column:
     return F.transform(spellings, lambda term: F.lower(term))
 
 
+def _contexts(terms: DataFrame) -> DataFrame:
+    """One row for each ``entity`` of each text, with the ``terms`` that stand close to it there."""
+    close = terms.withColumn("entity", F.explode("close_entities"))
+    return close.groupBy("digest", "entity").agg(F.collect_set("value").alias("terms"))
+
+
 def _terms_elsewhere(
     texts: DataFrame, mentions: DataFrame, disclosing: DataFrame, work: Workspace
 ) -> DataFrame:

@@ -190,3 +190,19 @@ def test_texts_count_once_whatever_their_ids(spark, monkeypatch, corpus, filter_
         found = pii._each_text_once(documents(spark, rows), work).collect()
     assert sorted(row.text for row in found) == sorted([*corpus, "no id", ""])
     assert all(row.digest == hashlib.sha256(row.text.encode()).digest()[:16] for row in found)
+
+
+def test_entities_are_looked_up_once_for_each_of_their_texts(spark, monkeypatch, corpus):
+    looked_up = Counter()
+
+    def watched(rows, key, table, *arguments, **options):
+        if "n_entity" in table.columns:
+            looked_up.update(row.entity for row in rows.collect())
+        return skew.salted_lookup(rows, key, table, *arguments, **options)
+
+    monkeypatch.setattr(pii, "salted_lookup", watched)
+    singles = [f"Yarrowby 192.0.2.{no} YARROWBY 192.0.2.{no}" for no in range(3)]
+    texts = sanitised(spark, [*singles, *corpus])
+    assert sorted(looked_up.values()) == [1, 1, 1, 1, 20]
+    # Three texts with an address each are not three texts of evidence for one address.
+    assert texts[:3] == ["Yarrowby [IP] YARROWBY [IP]"] * 3
