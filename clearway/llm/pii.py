@@ -59,7 +59,8 @@ class Sanitiser:
             mentions = matches.where(F.col("entity").isNotNull())
             terms = matches.where(F.col("kind") == "term").withColumn("value", F.lower("value"))
             contexts = work.store("contexts", _contexts(terms))
-            disclosing = work.store("forms", self._disclosing_forms(texts, mentions, contexts))
+            limits = work.store("forms", self._limits(texts, mentions, contexts))
+            disclosing = work.store("forms", self._disclosing_forms(texts, limits))
             if self.everywhere:
                 elsewhere = _terms_elsewhere(texts, mentions, disclosing, work)
                 terms = terms.unionByName(elsewhere, allowMissingColumns=True)
@@ -100,22 +101,24 @@ class Sanitiser:
         n_both = F.least(F.count("*"), "n_entity").alias("n_both")
         return close.groupBy("recurring", "n_entity", "form").agg(n_both)
 
-    def _disclosing_forms(
-        self, texts: DataFrame, mentions: DataFrame, contexts: DataFrame
-    ) -> DataFrame:
-        """The terms and stems that reach the threshold for some entity, with their ``count``."""
+    def _limits(self, texts: DataFrame, mentions: DataFrame, contexts: DataFrame) -> DataFrame:
+        """The forms close to an entity, with the ``max_texts`` up to which they disclose one."""
         together = self._joint_counts(mentions, contexts).where(F.col("n_both") >= self.min_texts)
 
         # The condition solved for the term's count, so that each form needs only its best entity.
         information = F.log(F.lit(texts.count()) / F.col("n_entity"))
         commonest = F.col("n_both") * F.exp(information * (1 - 1 / self.alpha) + ROUNDING)
-        limits = together.groupBy("form").agg(F.max(commonest).alias("max_texts"))
-        counted = self._form_counts(texts).join(limits, "form")
+        return together.groupBy("form").agg(F.max(commonest).alias("max_texts"))
+
+    def _disclosing_forms(self, texts: DataFrame, limits: DataFrame) -> DataFrame:
+        """The terms and stems that reach the threshold for some entity, with their ``count``."""
+        counted = self._form_counts(texts, limits).join(limits, "form")
         return counted.where(F.col("count") <= F.col("max_texts")).select("form", "count")
 
-    def _form_counts(self, texts: DataFrame) -> DataFrame:
-        """In how many texts each term and each stem occurs."""
-        return texts.select(self._each_form(_terms())).groupBy("form").count()
+    def _form_counts(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+        """In how many texts each wanted term and stem occurs. Some others are counted as well."""
+        forms, _ = split_by_keys(texts.select(self._each_form(_terms())), wanted, ["form"])
+        return forms.groupBy("form").count()
 
     def _replacements(self, disclosing: DataFrame) -> DataFrame:
         term, stem = F.col("form"), self._stem(F.col("form"))

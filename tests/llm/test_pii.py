@@ -206,3 +206,17 @@ def test_entities_are_looked_up_once_for_each_of_their_texts(spark, monkeypatch,
     assert sorted(looked_up.values()) == [1, 1, 1, 1, 20]
     # Three texts with an address each are not three texts of evidence for one address.
     assert texts[:3] == ["Yarrowby [IP] YARROWBY [IP]"] * 3
+
+
+def test_terms_far_from_every_identifier_are_not_counted(spark, monkeypatch, corpus):
+    counts, form_counts = {}, Sanitiser._form_counts
+
+    def watched(*arguments):
+        counted = form_counts(*arguments)
+        counts.update(counted.collect())
+        return counted
+
+    monkeypatch.setattr(Sanitiser, "_form_counts", watched)
+    assert sanitised(spark, [*corpus, corpus[1], None, ""])[1] == "[REMOVED] left"
+    assert (counts["zuberbühler"], counts["par*"]) == (21, 320)
+    assert not {"noon", "park", "left"} & set(counts)
