peak_open_accidents: shuffle an accident once, as one row

Symptom: Finding the peaks of 1,000,000 accidents (0.07 GB) wrote and read 84 MB of shuffle.
Evidence: Every accident became a start row and an end row, and 1.9 million rows crossed two shuffles; grouping them by second removed almost none.
Fix: An accident now goes straight to the task of its city and two-week block, as a start and a length, and is split there. Only crowded partitions are still grouped by second first, which keeps a hot block bounded. They are found by counting a narrow scratch table, so the history is still read once.
Effect: at 1 GB of input CPU 265 -> 262 s, shuffle 0.84 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 270 -> 105 MB; at 6 GB of input CPU 857 -> 674 s, shuffle 5.07 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.77 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 471 -> 202 MB; with hot keys, at 1 GB of input CPU 292 -> 258 s, shuffle 0.84 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.29 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 270 -> 105 MB.

@@ -6,9 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clearway.functions.times import DAY
+from clearway.operators.joins import salt, shuffle_partitions
+from clearway.sources.tables import materialize
 
-# A group has at most one change for each second, so a block of two weeks has 1.2 million at most.
+# A crowded block is cut down to one change for each second, so to 1.2 million in two weeks.
 BLOCK_SECONDS = 14 * DAY
+# A partition is crowded if it has over twice the mean number of rows, and more than these.
+FEW_ROWS = 10_000
 
 
 def overlap_summary(
@@ -23,21 +27,14 @@ def overlap_summary(
     An interval is open from its ``start`` second up to but not including its ``end``; empty ones
     are ignored. It adds one at its start and takes one away at its end, and the running sum of
     those changes is the number open. That sum is taken within blocks of time, and only one
-    summary row for each block meets the rest of its group.
+    summary row for each block meets the rest of its group. The rows are read once, when this is
+    called, into a narrow scratch table.
     """
-    is_start = F.col("end_no") == 0
-    changes = (
-        rows.where(end > start)
-        .select(*keys, F.posexplode(F.array(start, end)).alias("end_no", "second"))
-        .groupBy(*keys, "second")
-        .agg(
-            F.count_if(is_start).alias("n_starts"),
-            F.sum(F.when(is_start, 1).otherwise(-1)).alias("change"),
-        )
-        .withColumn("block", F.floor(F.col("second") / block_seconds))
-    )
+    block = [*keys, "block"]
+    steps = materialize(_steps(rows.where(end > start), keys, start, end, block_seconds))
+    changes = _changes(_dealt_by_block(steps, block), block)
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = _summarize_blocks(changes, [*keys, "block"]).withColumn(
+    blocks = _summarize_blocks(changes, block).withColumn(
         "open_before", F.zeroifnull(F.sum("change").over(earlier))
     )
     peak, trough = (F.col("open_before") + F.col(level) for level in ("highest", "lowest"))
@@ -49,13 +46,65 @@ def overlap_summary(
     )
 
 
+def _steps(
+    rows: DataFrame, keys: Sequence[str], start: Column, end: Column, block_seconds: int
+) -> DataFrame:
+    """A ``change`` at a ``second`` of a ``block``, undone after ``length`` seconds if that is set.
+
+    An interval within one block is a single row. Any other is a row for its start and one for its
+    end, without a length.
+    """
+    within_block = F.floor(start / block_seconds) == F.floor(end / block_seconds)
+    length = F.when(within_block, end - start).alias("length")
+    is_start = F.col("end_no") == 0
+    return (
+        rows.select(*keys, length, F.array(start, end).alias("ends"))
+        .select(*keys, "length", F.posexplode("ends").alias("end_no", "second"))
+        .where(is_start | F.isnull("length"))
+        .select(
+            *keys,
+            F.floor(F.col("second") / block_seconds).alias("block"),
+            "second",
+            "length",
+            is_start.cast("int").alias("n_starts"),
+            F.when(is_start, 1).otherwise(-1).alias("change"),
+        )
+    )
+
+
+def _dealt_by_block(steps: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Bring each block's steps together, first adding up by second those that crowd a task."""
+    n_partitions, share = shuffle_partitions(steps), salt(steps, *block)
+    sizes = dict(steps.groupBy(share).count().collect())
+    most = max(FEW_ROWS, 2 * sum(sizes.values()) / n_partitions)
+    if crowded := [no for no, size in sizes.items() if size > most]:
+        by_second = _changes(steps.where(share.isin(crowded)), block).groupBy(*block, "second")
+        summed = by_second.agg(F.sum("n_starts").alias("n_starts"), F.sum("change").alias("change"))
+        steps = steps.where(~share.isin(crowded)).unionByName(summed, allowMissingColumns=True)
+    # The number is given because most rows become two afterwards, so partitions must not be merged.
+    return steps.repartition(n_partitions, *block)
+
+
+def _changes(steps: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Every step, and for each one with a length the opposite change at its end."""
+    second, change = F.col("second"), F.col("change")
+    opening = F.struct(second, "n_starts", change)
+    closing = F.struct(
+        (second + F.col("length")).alias("second"),
+        F.lit(0).alias("n_starts"),
+        (-change).alias("change"),
+    )
+    return steps.select(*block, F.inline(F.array(opening, closing))).where(second.isNotNull())
+
+
 def _summarize_blocks(changes: DataFrame, block: Sequence[str]) -> DataFrame:
     """One row for each block, with levels counted from whatever was open at its beginning.
 
     Covered time is the sum of the instants at which nothing is open any more, less those at which
-    something opens again. Within a block that can happen only at its lowest level.
+    something opens again. Within a block that can happen only at its lowest level. Of the changes
+    of one second the falling ones come first, so that no level on the way makes a false peak.
     """
-    in_order = Window.partitionBy(*block).orderBy("second")
+    in_order = Window.partitionBy(*block).orderBy("second", "change")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     second, level, lowest = F.col("second"), F.col("level"), F.col("lowest")

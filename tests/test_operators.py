@@ -18,7 +18,7 @@ from clearway.operators.sizing import collect_at_most
 from clearway.plans.preparation import split_train_test
 from clearway.sources.tables import table_from_rows
 from tests import odd_tables
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, rows_of, run_sql, settings
 
 
 def test_running_totals_continue_across_blocks(spark):
@@ -60,6 +60,43 @@ def test_overlaps_match_a_count_for_every_second(spark, block_seconds):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("block_seconds", [10, 1000])
+def test_overlaps_of_touching_repeated_and_incomplete_intervals(spark, block_seconds):
+    touching = [(1, 0, 5), (1, 5, 10), (1, 10, 12), (1, 12, 25), (1, 25, 26)]
+    repeated = [(None, 2, 4), (None, 4, 6), (None, 4, 30)] * 2
+    incomplete = [(2, None, 3), (2, 3, None), (2, 3, 3)]
+    rows = [dict(zip(("key", "start", "end"), row)) for row in touching + repeated + incomplete]
+    table = table_from_rows(spark, rows, "key int, start long, end long")
+    found = overlap_summary(table, ["key"], F.col("start"), F.col("end"), block_seconds)
+    assert set(map(tuple, found.collect())) == {(1, 5, 1, 0, 26), (None, 6, 4, 4, 28)}
+
+
+def shuffled_rows(plan) -> list[int]:
+    """How many rows each shuffle of a finished plan wrote, from the first on."""
+    children = (plan.children().apply(no) for no in range(plan.children().size()))
+    before = [n_rows for child in children for n_rows in shuffled_rows(child)]
+    written = plan.metrics().get("shuffleRecordsWritten")
+    return [*before, written.get().value()] if written.isDefined() else before
+
+
+def test_an_interval_is_shuffled_once_and_as_one_row(spark):
+    start = F.col("id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table = spark.range(1000).withColumn("key", start % 3)
+        found = overlap_summary(table, ["key"], start, start + 10_000)
+        assert sum(row.n_intervals for row in found.collect()) == 1000
+        assert shuffled_rows(found._jdf.queryExecution().executedPlan()) == [1000, 3]
+
+
+def test_a_crowded_block_is_cut_down_to_its_seconds_before_any_shuffle(spark):
+    start, end = F.col("id") % 100, 100 + F.col("id") % 101
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table = spark.range(0, 30_000, numPartitions=1).withColumn("key", F.lit(1))
+        found = overlap_summary(table, ["key"], start, end)
+        assert list(map(tuple, found.collect())) == [(1, 30_000, 30_000, 99, 200)]
+        assert shuffled_rows(found._jdf.queryExecution().executedPlan()) == [201, 201, 1]
+
+
 @pytest.mark.parametrize("tile_sides", [TILE_SIDES, (4, 16, GRID_SIDE)])
 def test_regions_match_a_flood_fill(spark, tile_sides):
     rng = random.Random(3)
